@@ -6,6 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column slows down the building of each plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_SETTINGS = {
     # Of a field that a nested JSON object repeats, the last one counts, as at the top level.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -23,9 +30,7 @@ def build_session(
     app_name: str = "playtally", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Cluster size and shuffle width are left to the deployment."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
