@@ -15,29 +15,42 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.commands import JOBS, named_queries
 from playtally.session import build_session
 from playtally.sinks.parquet import save_table
+from playtally.sources.tables import StreamSource
+from playtally.sources.workspace import scratch_space
 from playtally.streaming.runtime import CATCH_UP, Trigger
 
 SHOWN_ROWS = 20
 
-_READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+# How an option is read, by the type of its parameter. Other parameters keep their defaults.
+_READERS = {
+    str: str,
+    StreamSource: str,
+    int: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command. Its working folders are removed when its result is saved or shown."""
     options = vars(build_parser().parse_args(arguments))
     function, save_to = options.pop("function"), options.pop("save_to", None)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("playtally").setLevel(logging.INFO)
 
-    outcome = function(spark or build_session(), **options)
-    if isinstance(outcome, DataFrame):
-        (save_table(outcome, save_to) if save_to else outcome).show(SHOWN_ROWS, truncate=60)
-    elif isinstance(outcome, StreamingQuery):
-        outcome.awaitTermination()
-    elif isinstance(outcome, list):
-        _await_all(outcome)
+    spark = spark or build_session()
+    with scratch_space(spark):
+        outcome = function(spark, **options)
+        if isinstance(outcome, DataFrame):
+            (save_table(outcome, save_to) if save_to else outcome).show(SHOWN_ROWS, truncate=60)
+        elif isinstance(outcome, StreamingQuery):
+            outcome.awaitTermination()
+        elif isinstance(outcome, list):
+            _await_all(outcome)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job and named query, described by its function's docstring."""
     parser = argparse.ArgumentParser(prog="playtally", description="Music listening analytics.")
     kinds = parser.add_subparsers(required=True)
     menu = {
@@ -45,7 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
         "query": ("run a named query on the tables of a data folder", named_queries()),
     }
     for kind, (purpose, functions) in menu.items():
-        commands = kinds.add_parser(kind, help=purpose).add_subparsers(required=True, metavar="NAME")
+        group = kinds.add_parser(kind, help=purpose)
+        commands = group.add_subparsers(required=True, metavar="NAME")
         for name, function in functions.items():
             text = inspect.getdoc(function)
             summary = text.splitlines()[0].replace("%", "%%")

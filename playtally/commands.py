@@ -72,11 +72,15 @@ JOBS: dict[str, Callable] = {
     "trending": trending.trending_in_store,
     "latest": stream_log.replay_latest,
     "snapshot": serving.write_snapshot,
+    "top-artists": sql_requests.serve_top_artists,
     "sql": sql_requests.ask,
+    "lake-sql": sql_requests.ask_lake,
     # Models
-    "recommend": recommender.run_recommender,
+    "train-recommender": recommender.run_recommender,
+    "recommend": recommender.apply_recommender,
     "segment": segments.run_segmentation,
-    "predict-skips": skips.run_skip_model,
+    "train-skips": skips.run_skip_model,
+    "predict-skips": skips.apply_skip_model,
     "embed-songs": embeddings.run_embeddings,
 }
 

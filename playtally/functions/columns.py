@@ -7,6 +7,7 @@ ColumnLike = Column | str
 
 
 def column(value: ColumnLike) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -20,6 +21,7 @@ def once(expensive: Column) -> Column:
 
 
 def or_zero(number: ColumnLike) -> Column:
+    """The number itself, or 0 if it is null."""
     return F.coalesce(number, F.lit(0))
 
 

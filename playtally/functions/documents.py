@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import ColumnLike, column, once
 from playtally.functions.text import DIGITS, NUMERIC
 
+_BASE64 = r"^[\p{Alnum}+/]*+={0,2}\z"
+_FOREIGN_TO_BASE64 = r"[^\p{Alnum}+/=]+"
+
+# The JSON type behind each VARIANT type. All others are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,8 +35,14 @@ _STANDARD_JSON = {
 
 def base64_bytes(text: ColumnLike) -> Column:
     """Decode base64, ignoring foreign characters such as line breaks. Bad padding gives null."""
-    clean = F.regexp_replace(text, "[^A-Za-z0-9+/=]+", "")
-    return F.when(F.octet_length(clean) % 4 == 0, F.try_to_binary(clean, F.lit("base64")))
+
+    def strictly(candidate: Column) -> Column:
+        is_padded = F.octet_length(candidate) % 4 == 0
+        return F.when(is_padded & candidate.rlike(_BASE64), F.unbase64(candidate))
+
+    # Nearly all records are clean, so the costly cleaning is only the second attempt.
+    cleaned = F.array_join(F.split(text, _FOREIGN_TO_BASE64), "")
+    return F.coalesce(strictly(column(text)), strictly(cleaned))
 
 
 def utf8_text(data: ColumnLike) -> Column:
@@ -56,12 +74,9 @@ def all_fields(text: ColumnLike) -> Column:
 
 def json_type(value: ColumnLike) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'; null for an absent field."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(kind.isin("string", "boolean", "array", "object"), kind)
-        .when(kind == "void", "null")
-        .when(kind.isNotNull(), "number")
-    )
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    named = [F.when(kind == variant_type, name) for variant_type, name in _JSON_TYPES.items()]
+    return F.coalesce(*named, F.when(kind.isNotNull(), "number"))
 
 
 def as_text(value: ColumnLike) -> Column:

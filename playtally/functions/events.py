@@ -63,6 +63,7 @@ def event_time() -> Column:
 
 
 def or_unknown(name: ColumnLike) -> Column:
+    """The name itself, even if it is empty, or 'Unknown' if it is null."""
     return F.coalesce(name, F.lit(UNKNOWN_NAME))
 
 

@@ -39,8 +39,8 @@ def folded(name: ColumnLike) -> Column:
     composed = F.reflect(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), column(name), F.lit(False)
     )
-    tidy = F.trim(F.regexp_replace(F.lower(composed), r"[ \t\r\n]+", " "))
-    return F.when(column(name).isNotNull(), tidy)
+    words = F.array_remove(F.split(F.lower(composed), r"[ \t\r\n]+"), "")
+    return F.when(column(name).isNotNull(), F.array_join(words, " "))
 
 
 def short_title(title: ColumnLike, longest: int, kept: int) -> Column:

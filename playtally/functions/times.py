@@ -26,15 +26,22 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """A Python moment as a literal."""
     return F.lit(as_utc(moment))
 
 
+def from_micros(epoch_micros: int | None) -> Column:
+    """Microseconds since the epoch as a literal instant."""
+    return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))
+
+
 def local_text(moment: datetime) -> str:
     """A Python moment in the format of `local_iso`."""
     return as_utc(moment).astimezone(ZoneInfo(LOCAL_ZONE)).isoformat()
 
 
 def micros(span: timedelta) -> int:
+    """The length of a span in microseconds."""
     return span // timedelta(microseconds=1)
 
 
@@ -65,6 +72,7 @@ def shifted(time: ColumnLike, span: timedelta) -> Column:
 
 
 def micros_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """Microseconds from `start` to `end`; negative if `end` is the earlier one."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 
@@ -74,10 +82,12 @@ def epoch_seconds(time: ColumnLike) -> Column:
 
 
 def utc_date(time: ColumnLike) -> Column:
+    """The calendar date in UTC."""
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
 def utc_hour(time: ColumnLike) -> Column:
+    """The hour of the UTC day, from 0 to 23."""
     return F.pmod(slot_number(time, HOUR), F.lit(24))
 
 
@@ -90,6 +100,7 @@ def utc_iso(time: ColumnLike) -> Column:
 
 
 def local_date(time: ColumnLike) -> Column:
+    """The calendar date in the local zone."""
     return utc_date(_wall_clock(time))
 
 

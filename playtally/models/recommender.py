@@ -8,7 +8,7 @@ two tables, so neither training nor scoring holds the catalogue in one place.
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import RECOMMENDER_CUTOFF
@@ -16,10 +16,10 @@ from playtally.functions.times import instant
 from playtally.models.quality import report_quality
 from playtally.operators.ranking import best_first, top_per_group, with_position
 from playtally.plans.flows import artist_moves, timed_listens
-from playtally.session import side_by_side
+from playtally.session import shuffle_width, side_by_side
 from playtally.sinks.parquet import save_table
 from playtally.sources import files
-from playtally.sources.tables import SCHEMAS, read_parquet, table_path
+from playtally.sources.tables import read_parquet, read_source, table_path
 from playtally.sources.workspace import fresh_folder, materialize
 
 LIST_SIZE = 10
@@ -32,25 +32,30 @@ SHRINKAGE = 20
 POPULARITY_DISCOUNT = 0.3
 
 _MODEL_SCHEMAS = {
-    "neighbours": "artist string, neighbour string, affinity double",
-    "popularity": "artist string, listeners bigint, position bigint",
+    "neighbours": "artist string, rank bigint, affinity double",
+    "popularity": "artist string, listeners bigint, rank bigint",
 }
 
 
 class TasteModel(NamedTuple):
+    """All artists by popularity, and each artist's neighbours, which go by their `rank` there."""
+
     neighbours: DataFrame
     popularity: DataFrame
 
     def save(self, path: str) -> None:
-        def write(name: str) -> None:
-            getattr(self, name).write.mode("overwrite").parquet(files.join(path, name))
-
-        side_by_side(self.neighbours.sparkSession, write, self._fields)
+        """Write both tables under one folder."""
+        for name, table in self._asdict().items():
+            save_table(table, files.join(path, name))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TasteModel":
-        tables = (read_parquet(spark, files.join(path, n), _MODEL_SCHEMAS[n]) for n in cls._fields)
-        return cls(*tables)
+        """A saved model, ready for `recommend`."""
+        tables = {
+            name: read_parquet(spark, files.join(path, name), schema)
+            for name, schema in _MODEL_SCHEMAS.items()
+        }
+        return cls(**tables)
 
 
 def tastes(listens: DataFrame) -> DataFrame:
@@ -60,20 +65,23 @@ def tastes(listens: DataFrame) -> DataFrame:
 
 def train(listens: DataFrame) -> TasteModel:
     """Learn each artist's nearest neighbours, and the ranking of all artists by listeners."""
-    ends = F.least("source", "target").alias("one"), F.greatest("source", "target").alias("other")
+    audiences = tastes(listens).groupBy("artist").agg(F.count("*").alias("listeners"))
+    ranked = with_position(audiences, best_first("listeners", "artist"))
+    popularity = ranked.withColumnRenamed("position", "rank")
+
+    ends = F.least("source", "target"), F.greatest("source", "target")
     pairs = artist_moves(listens, within=None).groupBy(*ends).agg(F.count_distinct("listener_id"))
     pairs = materialize(pairs.toDF("artist", "neighbour", "weight"), "pairs")
     links = pairs.union(pairs.select("neighbour", "artist", "weight"))
     evidence = links.groupBy("artist").agg(F.sum("weight") + SHRINKAGE)
+    evidence = materialize(evidence.join(popularity.drop("listeners"), "artist"), "evidence")
     affinity = F.col("weight") / F.col("own") / F.pow("theirs", POPULARITY_DISCOUNT)
     scored = (
-        links.join(evidence.toDF("artist", "own"), "artist")
-        .join(evidence.toDF("neighbour", "theirs"), "neighbour")
-        .select("artist", "neighbour", affinity.alias("affinity"))
+        links.join(evidence.drop("rank").toDF("artist", "own"), "artist")
+        .join(evidence.toDF("neighbour", "theirs", "rank"), "neighbour")
+        .select("artist", "rank", affinity.alias("affinity"))
     )
-    nearest = top_per_group(scored, ["artist"], best_first("affinity", "neighbour"), NEIGHBOURS)
-    audiences = tastes(listens).groupBy("artist").agg(F.count("*").alias("listeners"))
-    popularity = with_position(audiences, best_first("listeners", "artist"))
+    nearest = top_per_group(scored, ["artist"], best_first("affinity", "rank"), NEIGHBOURS)
     return TasteModel(nearest.drop("position"), popularity)
 
 
@@ -83,18 +91,22 @@ def recommend(model: TasteModel, heard: DataFrame, size: int = LIST_SIZE) -> Dat
     Artists that no neighbourhood leads to follow by popularity, with negative scores, so a list is
     short only if the listener has heard nearly everything.
     """
-    liked = heard.join(model.neighbours, "artist").select(
-        "listener_id",
-        F.col("neighbour").alias("artist"),
-        (F.sqrt("count") * F.col("affinity")).alias("affinity"),
+    pull = (F.sqrt("count") * F.col("affinity")).alias("pull")
+    liked = heard.join(model.neighbours, "artist").select("listener_id", "rank", pull)
+    known = heard.join(model.popularity, "artist").select("listener_id", "rank", "count")
+    # This much of the popularity ranking is sure to hold enough artists that are unheard.
+    depths = heard.groupBy("listener_id").agg((F.count("*") + size).alias("depth"))
+    popular = depths.select("listener_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
+    unheard = (
+        liked.unionByName(known, allowMissingColumns=True)
+        .unionByName(popular, allowMissingColumns=True)
+        .groupBy("listener_id", "rank")
+        .agg(F.sum("pull").alias("pull"), F.max("count").alias("listens"))
+        .where(F.col("listens").isNull())
+        .withColumn("score", F.coalesce("pull", -F.col("rank")))
     )
-    candidates = liked.unionByName(_popular(model, heard, size), allowMissingColumns=True)
-    return _best_unheard(candidates, heard, F.coalesce(F.sum("affinity"), -F.min("rank")), size)
-
-
-def recommend_popular(model: TasteModel, heard: DataFrame, size: int = LIST_SIZE) -> DataFrame:
-    """The baseline: for every listener the unheard artists with the most listeners."""
-    return _best_unheard(_popular(model, heard, size), heard, -F.min("rank"), size)
+    best = top_per_group(unheard, ["listener_id"], best_first("score", "rank"), size)
+    return best.join(model.popularity, "rank").select("listener_id", "position", "artist", "score")
 
 
 def hits(recommendations: DataFrame, later: DataFrame) -> int:
@@ -105,42 +117,32 @@ def hits(recommendations: DataFrame, later: DataFrame) -> int:
 def run_recommender(spark: SparkSession, source: str, output: str, cutoff: datetime) -> DataFrame:
     """Train on the listens before the cut-off, save the model and recommend with the saved model.
 
-    The hits among the later listens are reported beside those of the popularity baseline.
+    The hits among the later listens are reported beside those of recommending by popularity alone.
     """
-    listens = read_parquet(spark, source, SCHEMAS["listens"])
+    listens = read_source(spark, source, "listens")
     is_training = F.col("listened_at") < instant(cutoff)
-    train(listens.where(is_training)).save(files.join(output, "model"))
+    training, later = listens.where(is_training), listens.where(~is_training)
+    train(training).save(files.join(output, "model"))
     model = TasteModel.load(spark, files.join(output, "model"))
 
-    heard = materialize(tastes(listens.where(is_training)), "tastes")
+    # With a listener's rows side by side, most of their scores are summed before the shuffle.
+    heard = tastes(training).repartitionByRange(shuffle_width(spark), "listener_id", "artist")
+    heard = materialize(heard.sortWithinPartitions("listener_id"), "tastes")
     recommended = save_table(recommend(model, heard), files.join(output, "recommendations"))
-    lists = {"hits": recommended, "baseline_hits": recommend_popular(model, heard)}
-    counts = side_by_side(spark, lambda rows: hits(rows, listens.where(~is_training)), lists.values())
-    report_quality(spark, output, dict(zip(lists, counts)))
+    baseline = recommend(model._replace(neighbours=model.neighbours.limit(0)), heard)
+    own, popular = side_by_side(spark, lambda rows: hits(rows, later), [recommended, baseline])
+    report_quality(spark, output, {"hits": own, "baseline_hits": popular})
     return recommended
 
 
+def apply_recommender(spark: SparkSession, model: str, source: str) -> DataFrame:
+    """Recommend artists to the listeners of a history with a saved model, without training."""
+    return recommend(TasteModel.load(spark, model), tastes(read_source(spark, source, "listens")))
+
+
 def artist_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = RECOMMENDER_CUTOFF
 ) -> DataFrame:
     """Ten unheard artists for every listener."""
     source = table_path(data_dir, "listens")
     return run_recommender(spark, source, fresh_folder(spark, "recommender"), cutoff)
-
-
-def _popular(model: TasteModel, heard: DataFrame, size: int) -> DataFrame:
-    """Enough of the popularity ranking per listener to leave `size` artists that are unheard."""
-    depth = heard.groupBy("listener_id").agg((F.count("*") + size).alias("depth"))
-    ranks = depth.select("listener_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-    return ranks.join(model.popularity.select("artist", F.col("position").alias("rank")), "rank")
-
-
-def _best_unheard(candidates: DataFrame, heard: DataFrame, score: Column, size: int) -> DataFrame:
-    scored = (
-        candidates.unionByName(heard, allowMissingColumns=True)
-        .groupBy("listener_id", "artist")
-        .agg(score.cast("double").alias("score"), F.max("count").alias("listens"))
-        .where(F.col("listens").isNull())
-    )
-    best = top_per_group(scored, ["listener_id"], best_first("score", "artist"), size)
-    return best.select("listener_id", "position", "artist", "score")

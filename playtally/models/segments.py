@@ -1,6 +1,6 @@
 """Listener segments by the time of day at which people listen."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from playtally.plans.flows import timed_listens
 from playtally.session import side_by_side
 from playtally.sinks.parquet import save_table
 from playtally.sources import files
-from playtally.sources.tables import SCHEMAS, read_parquet, table_path
+from playtally.sources.tables import read_source, table_path
 from playtally.sources.workspace import fresh_folder, materialize
 
 # The four quarters of the UTC day, from midnight on.
@@ -23,7 +23,10 @@ SEEDS = (1, 2, 3)
 def day_shares(listens: DataFrame) -> DataFrame:
     """The share of each listener's listens in each quarter of the day."""
     quarter = F.floor(utc_hour("listened_at") / 6)
-    shares = [(F.count_if(quarter == n) / F.count("*")).alias(name) for n, name in enumerate(SHARES)]
+    shares = [
+        (F.count_if(quarter == number) / F.count("*")).alias(name)
+        for number, name in enumerate(SHARES)
+    ]
     return timed_listens(listens).groupBy("listener_id").agg(*shares)
 
 
@@ -34,8 +37,9 @@ def segment(listens: DataFrame) -> DataFrame:
         return shares.withColumn("segment", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
 
-    def fit(seed: int):
-        return KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+        return k_means.fit(points)
 
     models = side_by_side(listens.sparkSession, fit, SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -44,7 +48,7 @@ def segment(listens: DataFrame) -> DataFrame:
 
 def run_segmentation(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the tables `members` and `centres` under `output`, and return the members."""
-    listens = read_parquet(spark, source, SCHEMAS["listens"])
+    listens = read_source(spark, source, "listens")
     members = save_table(segment(listens), files.join(output, "members"))
     centres = members.groupBy("segment").agg(
         F.count("*").alias("listeners"), *(F.avg(name).alias(name) for name in SHARES)

@@ -97,6 +97,11 @@ def run_skip_model(spark: SparkSession, store: str, output: str, cutoff: datetim
     return scored
 
 
+def apply_skip_model(spark: SparkSession, model: str, store: str) -> DataFrame:
+    """Score the player events of a store with a saved model, without training."""
+    return score(PipelineModel.load(model), examples(read_events(spark, store)))
+
+
 def skip_prediction(
     spark: SparkSession, data_dir: str, cutoff: datetime = SKIP_MODEL_CUTOFF
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import or_zero
+from playtally.operators.skew import lookup
 from playtally.sinks.tables import AppendTable
 from playtally.sources.workspace import fresh_folder, materialize
 
@@ -33,13 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on its least neighbour."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min(links["low"]).alias("least"))
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    new_low = F.coalesce("least", "low").alias("low")
+    return lookup(links, least, ["low"], "left").select("high", new_low)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours on its least neighbour."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    siblings = links.join(least, "high").where("low != least").select("low", "least")
+    siblings = lookup(links, least, ["high"]).where("low != least").select("low", "least")
     return least.union(siblings).toDF("high", "low").distinct()
 
 
@@ -56,7 +58,8 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Every reachable `node`, its `hops` from the starts and its least `parent` one hop nearer."""
     spark = edges.sparkSession
     kind = starts.schema["node"].dataType.simpleString()
-    reached = AppendTable(spark, fresh_folder(spark, "hops"), f"node {kind}, hops int, parent {kind}")
+    schema = f"node {kind}, hops int, parent {kind}"
+    reached = AppendTable(spark, fresh_folder(spark, "hops"), schema)
     edges = materialize(edges.select("source", "target"), "edges")
     level, hops = starts.select("node", F.lit(None).alias("parent")), 0
     while True:
@@ -81,30 +84,27 @@ def page_rank(
     share only scales the solution, so it is held fixed for several steps, which then run as one
     Spark job. The passes end when no score moves by more than `tolerance` of itself in a step.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    moves = edges.join(outgoing, "source").select(
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
+    nodes = materialize(nodes.join(outgoing, "node", "left").fillna(0, "outgoing"), "nodes")
+    moves = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
         "source", "target", (F.col("weight") / F.col("outgoing")).alias("chance")
     )
-    # A loop without a chance keeps every node in the table and carries its score of the last step.
+    # A loop without a chance keeps every node in the table and carries its own figures along.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
     moves = materialize(moves.unionByName(loops, allowMissingColumns=True), "moves")
-    has_exit = moves.groupBy(F.col("source").alias("node")).agg(F.count("chance").alias("exits"))
-    has_exit = materialize(has_exit, "nodes")
 
-    scores = has_exit.select("node", F.lit(1.0).alias("score"), F.lit(0.0).alias("before"))
+    # Walkers mostly leave a node as often as they enter it, so its traffic is a good first guess.
+    scores = nodes.withColumns({"score": F.col("outgoing") + 1.0, "before": F.lit(0.0)})
+    score = F.col("score")
     while True:
-        size, total, stranded, change = (
-            scores.join(has_exit, "node")
-            .agg(
-                F.count("*"),
-                F.sum("score"),
-                or_zero(F.sum(F.when(F.col("exits") == 0, F.col("score")))),
-                F.max(F.abs(F.col("score") - F.col("before")) / F.col("score")),
-            )
-            .first()
-        )
+        size, total, stranded, change = scores.agg(
+            F.count("*"),
+            F.sum(score),
+            or_zero(F.sum(F.when(F.col("outgoing") == 0, score))),
+            F.max(F.abs(score - F.col("before")) / score),
+        ).first()
         if size == 0 or change <= tolerance:
-            return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+            return scores.select("node", (score / F.lit(total)).alias("score"))
         jump = ((1 - damping) * total + damping * stranded) / size
         for _ in range(WALK_STEPS_PER_PASS):
             scores = _walk(scores, moves, damping, jump)
@@ -112,8 +112,10 @@ def page_rank(
 
 
 def _walk(scores: DataFrame, moves: DataFrame, damping: float, jump: float) -> DataFrame:
-    flows = moves.join(scores.select(F.col("node").alias("source"), "score"), "source")
+    flows = lookup(moves, scores.withColumnRenamed("node", "source"), ["source"])
+    is_loop = F.col("chance").isNull()
     return flows.groupBy(F.col("target").alias("node")).agg(
+        F.max(F.when(is_loop, F.col("outgoing"))).alias("outgoing"),
         (jump + damping * or_zero(F.sum(F.col("score") * F.col("chance")))).alias("score"),
-        F.max(F.when(F.col("chance").isNull(), F.col("score"))).alias("before"),
+        F.max(F.when(is_loop, F.col("score"))).alias("before"),
     )

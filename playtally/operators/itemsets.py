@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.skew import lookup
 from playtally.session import shuffle_width
 from playtally.sources.workspace import materialize
 
@@ -40,7 +41,8 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
         )
         found.append(frequent.select(F.array(*prefix, "item").alias("items"), "count"))
         extensions = frequent.groupBy(*prefix).agg(F.collect_list("item").alias("extensions"))
-        open_sets = open_sets.join(extensions.where(F.size("extensions") > 1), prefix).select(
-            *prefix, "baskets", F.sort_array(F.array_intersect("items", "extensions")).alias("items")
+        promising = F.sort_array(F.array_intersect("items", "extensions"))
+        open_sets = lookup(open_sets, extensions.where(F.size("extensions") > 1), prefix).select(
+            *prefix, "baskets", promising.alias("items")
         )
     return reduce(DataFrame.unionByName, found)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.operators.skew import lookup
 from playtally.session import shuffle_width
 from playtally.sources.workspace import materialize
 
@@ -46,7 +47,7 @@ def overlapping_pairs(
     )
     members = heard.join(items, list(item)).select("listener_id", "id", "size")
     loads = members.groupBy("listener_id").agg(F.count("*").alias("load"))
-    members = materialize(members.join(loads, "listener_id"), "members")
+    members = materialize(lookup(members, loads, ["listener_id"]), "members")
 
     needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_similarity - _SLACK))
     cuts = materialize(_cuts(members.where(F.col("load") > hold_above), needed), "cuts")
@@ -101,9 +102,10 @@ def _meetings(prefixes: DataFrame, min_similarity: float) -> DataFrame:
         .agg(F.collect_list(F.struct("id", "size", "cut", "held")).alias("items"))
         .drop("tile")
     )
-    blocks = tiles.toDF("listener_id", "left").join(tiles.toDF("listener_id", "right"), "listener_id")
     return (
-        blocks.repartition(shuffle_width(prefixes.sparkSession))
+        tiles.toDF("listener_id", "left")
+        .join(tiles.toDF("listener_id", "right"), "listener_id")
+        .repartition(shuffle_width(prefixes.sparkSession))
         .select("right", F.inline("left").alias("id_a", "size_a", "cut_a", "held"))
         .select("*", F.inline("right").alias("id_b", "size_b", "cut_b", "held_b"))
         .where("cut_a < cut_b OR (cut_a = cut_b AND id_a < id_b)")

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import ColumnLike
-from playtally.operators.sequences import with_running_totals
-from playtally.sources.workspace import materialize
+from playtally.functions.columns import ColumnLike, or_zero
+from playtally.operators.sequences import earlier_ranges, in_ranges
 
 
 def best_first(measure: str, *names: str) -> list[Column]:
@@ -33,20 +32,24 @@ def top_per_group(
 
 
 def with_position(
-    rows: DataFrame,
-    order: Sequence[ColumnLike],
-    group: Sequence[str] = (),
-    running: dict[str, Column] | None = None,
+    rows: DataFrame, order: Sequence[ColumnLike], rankings: Sequence[str] = ()
 ) -> DataFrame:
-    """Number all rows of each group from 1, and add any `running` sums in the same order.
+    """Number all rows from 1, without sorting them in one task.
 
-    The rows are cut into ranges of the order, and only one total per range is brought together.
-    The ranges come from a sample, so they are written down before they are read twice.
+    The rows are cut into ranges of the order and numbered within those. What is broadcast is one
+    offset per range. `rankings` may name a column that tells a fixed few rankings apart.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    totals = {"position": F.lit(1), **(running or {})}
-    stored = materialize(ranged, "ranges")
-    return with_running_totals(stored, group, F.col("_range"), order, totals).drop("_range")
+    ranged = in_ranges(rows, [*rankings, *order])
+    ahead = or_zero(F.sum("size").over(earlier_ranges(rankings)))
+    offsets = (
+        ranged.groupBy(*rankings, "_range")
+        .agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))
+        .select(*rankings, "_range", (ahead + 1 - F.col("first_row")).alias("_offset"))
+    )
+    position = F.col("_row") + F.col("_offset")
+    return ranged.join(F.broadcast(offsets), [*rankings, "_range"]).select(
+        *rows.columns, position.alias("position")
+    )
 
 
 def leader(name: str, measure: str) -> Column:

@@ -1,111 +1,97 @@
 """Order-dependent work on keys that may be far too large for one task.
 
-A window by key alone would sort all rows of the hottest key in one place. These operators cut
-each key's rows into consecutive slots, do the work inside the slots, and connect the slots
-through one or two rows each. Only those few rows of a key ever meet.
+A window by key alone would sort all rows of the hottest key in one place. These operators cut the
+sorted rows into ranges of equal size, do the work inside each range, and start each range from a
+summary of those before it. Only the summaries of a key, one row per range, ever meet.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import ColumnLike, or_zero
-from playtally.functions.times import DAY, HOUR, MINUTE, micros, slot_number
+from playtally.functions.columns import ColumnLike
+from playtally.functions.times import micros
+from playtally.operators.skew import hot_keys
+from playtally.sources.workspace import materialize
 
 
-def with_running_totals(
+def in_ranges(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
+    """Sort the rows, adding their `_range` and a `_row` number that counts up within each range.
+
+    The borders come from a sample, so the outcome is written down before it is read twice.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(places), "ranges")
+
+
+def earlier_ranges(keys: Sequence[str]) -> WindowSpec:
+    """In a table with one row per key and range, the rows of the key's earlier ranges."""
+    return Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def with_running(
     rows: DataFrame,
     keys: Sequence[str],
-    slot: Column,
     order: Sequence[ColumnLike],
-    totals: dict[str, Column],
+    values: dict[str, Column],
+    aggregate: Callable[[str], Column] = F.sum,
+    include_own: bool = True,
 ) -> DataFrame:
-    """Add running sums per key, up to and including each row.
-
-    `slot` must never fall along `order`, and neither it nor the keys may be null. The rows are
-    read twice, so costly ones should be materialized first.
-    """
-    slotted = rows.withColumn("_slot", slot)
-    earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        slotted.groupBy(*keys, "_slot")
-        .agg(*(F.sum(value).alias(f"_{name}") for name, value in totals.items()))
-        .withColumns({f"_{name}": F.sum(f"_{name}").over(earlier) for name in totals})
+    """Add the running sum, maximum or minimum of each value along the order of its key's rows."""
+    ranged = in_ranges(rows, [*keys, *order]).withColumns(values)
+    openings = (
+        ranged.groupBy(*keys, "_range")
+        .agg(*(aggregate(name).alias(name) for name in values))
+        .withColumns({name: aggregate(name).over(earlier_ranges(keys)) for name in values})
+        .dropna("all", subset=list(values))
     )
     so_far = (
-        Window.partitionBy(*keys, "_slot").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy(*keys, "_range")
+        .orderBy(F.asc_nulls_first("_row"))
+        .rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
     )
-    return slotted.join(offsets, [*keys, "_slot"]).select(
-        *rows.columns,
-        *(
-            (or_zero(f"_{name}") + F.sum(value).over(so_far)).alias(name)
-            for name, value in totals.items()
-        ),
+    return (
+        ranged.unionByName(openings, allowMissingColumns=True)
+        .withColumns({name: aggregate(name).over(so_far) for name in values})
+        .where(F.col("_row").isNotNull())
+        .drop("_range", "_row")
     )
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = ()
-) -> DataFrame:
+def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add `previous`: the other columns of the key's preceding row, or null for its first row.
 
-    Rows are ordered by `time` and then `ties`, which together must be unique within a key.
+    The key must not be null, and `order` must tell its different rows apart. Repeats of a row
+    count once. Only hot keys are cut into ranges; all others take a single shuffle.
     """
-    row = F.struct(*(name for name in rows.columns if name not in keys))
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(time, *ties)
-    linked = rows.withColumn("_slot", slot_number(time, HOUR)).withColumns(
-        {"previous": F.lag(row).over(in_slot), "_closes": F.lead(time).over(in_slot).isNull()}
+    row = F.struct(*order, *(name for name in rows.columns if name not in (key, *order)))
+    hot = hot_keys(rows, key)
+    ordinary = (
+        rows.where(~F.col(key).isin(hot))
+        .withColumn("previous", F.lag(row).over(Window.partitionBy(key).orderBy(*order)))
+        .where(~row.eqNullSafe(F.col("previous")))
     )
-    opens = F.col("previous").isNull()
-    across_slots = Window.partitionBy(*keys).orderBy(time, *ties)
-    openers = (
-        linked.where(opens | F.col("_closes"))
-        .withColumn("_carried", F.lag(row).over(across_slots))
-        .where(opens)
-        .select(*rows.columns, F.col("_carried").alias("previous"))
+    if not hot:
+        return ordinary
+    crowded = rows.where(F.col(key).isin(hot)).distinct()
+    return ordinary.unionByName(
+        with_running(crowded, [key], order, {"previous": row}, F.max, include_own=False)
     )
-    return linked.where(~opens).select(*rows.columns, "previous").unionByName(openers)
 
 
-def with_latest_mark(rows: DataFrame, time: str, marks: DataFrame, value: str) -> DataFrame:
-    """As-of join: give each row the `value` of the latest mark at or before its `time`.
+def as_of_join(rows: DataFrame, row_id: str, time: str, marks: DataFrame, value: str) -> DataFrame:
+    """Give each row the `value` of the latest mark at or before its `time`, however old.
 
     `marks` has the same time column. Of simultaneous marks the greatest value wins, and a row
-    without a time or an earlier mark gets null. The mark is looked for in the row's own minute,
-    then in the earlier minutes of its day, then in earlier days, which takes one row per day.
+    without a time or an earlier mark gets null. `row_id` must be unique and never null.
     """
-    mark = F.struct(time, value).alias("_mark")
-    moments = (
-        rows.select(time)
-        .unionByName(marks.select(time, mark), allowMissingColumns=True)
-        .where(F.col(time).isNotNull())
-        .groupBy(time)
-        .agg(F.max(F.col("_mark")[value]).alias(value))
-        .select(
-            time,
-            F.when(F.col(value).isNotNull(), mark).alias("_mark"),
-            slot_number(time, DAY).alias("_day"),
-            slot_number(time, MINUTE).alias("_minute"),
-        )
-    )
-    minutes = moments.groupBy("_day", "_minute").agg(F.max("_mark").alias("_mark"))
-    days = minutes.groupBy("_day").agg(F.max("_mark").alias("_mark"))
-
-    def latest_before(window) -> Column:
-        return F.max("_mark").over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    day_starts = days.select("_day", latest_before(Window.orderBy("_day")).alias("_carried"))
-    earlier_today = latest_before(Window.partitionBy("_day").orderBy("_minute"))
-    minute_starts = minutes.join(day_starts, "_day").select(
-        "_minute", F.coalesce(earlier_today, "_carried").alias("_carried")
-    )
-    this_minute = F.max("_mark").over(Window.partitionBy("_minute").orderBy(time))
-    answers = moments.join(minute_starts, "_minute").select(
-        time, F.coalesce(this_minute, "_carried")[value].alias(value)
-    )
-    return rows.join(answers, time, "left")
+    stamped = marks.select(time, F.struct(time, value).alias("_mark"))
+    timeline = rows.unionByName(stamped, allowMissingColumns=True)
+    latest = with_running(timeline, [], [time, row_id], {"_mark": F.col("_mark")}, F.max)
+    return latest.where(F.col(row_id).isNotNull()).select(*rows.columns, f"_mark.{value}")
 
 
 def trailing_sums(
@@ -114,9 +100,9 @@ def trailing_sums(
     """Per key and distinct time, the `total` of `value` and the number of `rows` in the last span.
 
     Both ends of the span are included. A sliding window frame would add up the whole frame again
-    for every row. Here each moment enters once and leaves once, so the work stays linear. A slot
-    is exactly as long as a moment stays in the sum: it opens with all of the previous slot, and
-    all of that leaves before it closes.
+    for every row. Here each moment enters once and leaves once, so the work stays linear. Time is
+    cut into slots exactly as long as a moment stays in the sum: a slot opens with all of the one
+    before, and all of that leaves before it closes, so no slot needs to hear from another.
     """
     stay = micros(span) + 1
     moments = rows.groupBy(*keys, F.unix_micros(time).alias("_at")).agg(
@@ -124,7 +110,7 @@ def trailing_sums(
     )
     changes = (
         moments.withColumn("_leaves", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("_at", F.col("_at") + F.col("_leaves") * stay)
+        .withColumn("_at", F.col("_at") + F.col("_leaves") * F.lit(stay).cast("bigint"))
         .withColumn("_slot", F.col("_at") - F.pmod("_at", F.lit(stay)))
     )
     slot = Window.partitionBy(*keys, "_slot").orderBy("_at")

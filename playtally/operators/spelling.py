@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.skew import lookup
 from playtally.sources.workspace import materialize
 
 
@@ -27,7 +28,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
         .agg(F.min("source").alias("target"), F.count("*").alias("texts"))
         .where("texts > 1")
     )
-    replaced = variants.join(shared, ["position", "digest"]).where("source != target")
+    replaced = lookup(variants, shared, ["position", "digest"]).where("source != target")
     inserted = variants.join(texts.select(F.col("id").alias("target"), _digest(text)), "digest")
     return replaced.select("source", "target").union(inserted.select("source", "target"))
 

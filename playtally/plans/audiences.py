@@ -8,6 +8,7 @@ from playtally.operators.graphs import connected_components
 from playtally.operators.itemsets import frequent_sets
 from playtally.operators.overlap import TILE_ITEMS, overlapping_pairs
 from playtally.operators.ranking import best_first, top_per_group
+from playtally.operators.skew import lookup
 from playtally.sources.tables import read_table
 from playtally.sources.workspace import materialize
 
@@ -47,11 +48,11 @@ def scenes(listens: DataFrame, min_similarity: float = 0.25) -> DataFrame:
     audiences = heard(listens, "artist")
     pairs = overlapping_pairs(audiences, ["artist"], MIN_SHARED_LISTENERS, min_similarity)
     linked = connected_components(pairs.select("a.artist", "b.artist").toDF("source", "target"))
-    sizes = linked.groupBy("component").count()
+    members = lookup(linked, linked.groupBy("component").count(), ["component"])
     return (
         audiences.select("artist")
         .distinct()
-        .join(linked.join(sizes, "component").withColumnRenamed("node", "artist"), "artist", "left")
+        .join(members.withColumnRenamed("node", "artist"), "artist", "left")
         .select(
             "artist",
             F.coalesce("component", "artist").alias("scene"),

@@ -6,7 +6,8 @@ from pyspark.sql.types import StringType, TimestampType
 
 from playtally.functions.columns import or_zero
 from playtally.functions.text import is_filled, non_empty
-from playtally.operators.ranking import best_first, top_per_group, with_position
+from playtally.operators.ranking import best_first, top_per_group
+from playtally.operators.sequences import with_running
 from playtally.plans.rankings import preview
 from playtally.sources.tables import read_table
 from playtally.sources.workspace import materialize
@@ -86,11 +87,12 @@ def long_tail(listens: DataFrame) -> DataFrame:
     """
     counts = materialize(artist_counts(listens), "artists")
     total = counts.agg(F.sum("listen_count")).scalar()
-    ranked = with_position(
-        counts, best_first("listen_count", "artist"), running={"so_far": F.col("listen_count")}
-    )
+    running = {"position": F.lit(1), "so_far": F.col("listen_count")}
+    ranked = with_running(counts, [], best_first("listen_count", "artist"), running)
     before = F.col("so_far") - F.col("listen_count")
-    tier = F.when(before * 2 < total, "head").when(before * 5 < total * 4, "middle").otherwise("tail")
+    tier = (
+        F.when(before * 2 < total, "head").when(before * 5 < total * 4, "middle").otherwise("tail")
+    )
     return ranked.select(
         "artist",
         "listen_count",

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import once
 from playtally.functions.events import event_time
-from playtally.functions.times import HOUR, slot_number, utc_date
+from playtally.functions.times import utc_date
 from playtally.operators.ranking import best_first
-from playtally.operators.sequences import with_latest_mark, with_previous, with_running_totals
+from playtally.operators.sequences import as_of_join, with_previous, with_running
 from playtally.sources.charts import (
     entry_artist,
     entry_track,
@@ -18,7 +18,8 @@ from playtally.sources.charts import (
 from playtally.sources.tables import read_table
 from playtally.sources.workspace import materialize
 
-_POLL = ["chart_id", "polled_at", "poll_id"]
+_POLL_ORDER = ["polled_at", "poll_id"]
+_POLL = ["chart_id", *_POLL_ORDER]
 _SONG = ["artist", "track"]
 
 
@@ -31,7 +32,10 @@ def position_changes(polls: DataFrame) -> DataFrame:
     """The songs that entered, left or moved between a chart's consecutive usable polls."""
     old, new = F.col("old_position"), F.col("new_position")
     movement = (
-        F.when(old.isNull(), "entered").when(new.isNull(), "left").when(new < old, "up").otherwise("down")
+        F.when(old.isNull(), "entered")
+        .when(new.isNull(), "left")
+        .when(new < old, "up")
+        .otherwise("down")
     )
     changed = _compared_positions(polls).where(~old.eqNullSafe(new))
     return changed.select("poll_id", *_SONG, "chart_id", movement.alias("movement"), old, new)
@@ -39,8 +43,9 @@ def position_changes(polls: DataFrame) -> DataFrame:
 
 def runs(polls: DataFrame) -> DataFrame:
     """Each song's unbroken stays on each chart. A stay that still lasts has no `valid_to`."""
-    numbered = _count_along_polls(
-        _compared_positions(polls), ["chart_id", *_SONG], "run_no", F.col("old_position").isNull()
+    entrances = {"run_no": F.col("old_position").isNull().cast("int")}
+    numbered = with_running(
+        _compared_positions(polls), ["chart_id", *_SONG], _POLL_ORDER, entrances
     )
     return numbered.groupBy("chart_id", *_SONG, F.col("run_no").cast("int").alias("run_no")).agg(
         F.min("polled_at").alias("valid_from"),
@@ -53,21 +58,23 @@ def runs(polls: DataFrame) -> DataFrame:
 def outages(polls: DataFrame) -> DataFrame:
     """The stretches of consecutive failed polls of each chart, and when they ended."""
     usable = F.col("usable")
-    outcomes = with_entries(polls).select(*_POLL, "http_status", usable)
-    numbered = _count_along_polls(outcomes, ["chart_id"], "successes", usable)
+    outcomes = materialize(with_entries(polls).select(*_POLL, "http_status", usable), "outcomes")
+    numbered = with_running(outcomes, ["chart_id"], _POLL_ORDER, {"successes": usable.cast("int")})
     # A stretch of failures shares its count of earlier successes with the poll that ends it.
     stretch = F.col("successes") - usable.cast("int")
     return (
         numbered.groupBy("chart_id", stretch)
         .agg(
-            F.min_by("poll_id", F.struct("polled_at", "poll_id")).alias("first_poll_id"),
+            F.min_by("poll_id", F.struct(*_POLL_ORDER)).alias("first_poll_id"),
             F.min("polled_at").alias("started_at"),
             F.max(F.when(usable, F.col("polled_at"))).alias("recovered_at"),
             F.count_if(~usable).alias("failed_polls"),
             F.count_if(F.col("http_status").isNull()).alias("timeouts"),
         )
         .where("failed_polls > 0")
-        .select("first_poll_id", "chart_id", "started_at", "recovered_at", "failed_polls", "timeouts")
+        .select(
+            "first_poll_id", "chart_id", "started_at", "recovered_at", "failed_polls", "timeouts"
+        )
     )
 
 
@@ -77,7 +84,7 @@ def daily_growth(polls: DataFrame) -> DataFrame:
     days = readings.groupBy("chart_id", *_SONG, utc_date("polled_at").alias("poll_day")).agg(
         F.count("*").alias("readings"),
         F.max("playcount").alias("high"),
-        F.min_by("playcount", F.struct("polled_at", "poll_id", "position")).alias("opening"),
+        F.min_by("playcount", F.struct(*_POLL_ORDER, "position")).alias("opening"),
     )
     history = Window.partitionBy("chart_id", *_SONG).orderBy("poll_day")
     baseline = F.coalesce(F.lag("high_total").over(history), "opening")
@@ -90,8 +97,8 @@ def daily_growth(polls: DataFrame) -> DataFrame:
 
 def positions_at_event_time(events: DataFrame, polls: DataFrame) -> DataFrame:
     """For each event the then latest poll of the most polled chart, and its song's place there."""
-    busiest = polls.groupBy("chart_id").count().orderBy(*best_first("count", "chart_id")).first()
-    main_chart = polls.where(F.col("chart_id") == F.lit(busiest and busiest.chart_id))
+    busiest = polls.groupBy("chart_id").count().orderBy(*best_first("count", "chart_id")).limit(1)
+    main_chart = polls.where(F.col("chart_id") == busiest.select("chart_id").scalar())
     places = materialize(
         entries(main_chart)
         .groupBy("poll_id", F.col("polled_at").alias("time"), *_SONG)
@@ -100,7 +107,7 @@ def positions_at_event_time(events: DataFrame, polls: DataFrame) -> DataFrame:
     )
     timed = events.select("event_id", *_SONG, once(event_time()).alias("time"))
     return (
-        with_latest_mark(timed, "time", places.where("position = 1"), "poll_id")
+        as_of_join(timed, "event_id", "time", places.where("position = 1"), "poll_id")
         .join(places.drop("time"), ["poll_id", *_SONG], "left")
         .select("event_id", "poll_id", "position")
     )
@@ -152,7 +159,7 @@ def _compared_positions(polls: DataFrame) -> DataFrame:
     both_lists = F.posexplode(F.array("previous.songs", "songs")).alias("is_new", "list")
     position = F.col("position")
     return (
-        with_previous(listed, ["chart_id"], "polled_at", ["poll_id"])
+        with_previous(materialize(listed, "charts"), "chart_id", _POLL_ORDER)
         .select(*_POLL, both_lists)
         .select(*_POLL, "is_new", F.inline("list"))
         .dropna(subset=_SONG)
@@ -162,14 +169,3 @@ def _compared_positions(polls: DataFrame) -> DataFrame:
             F.min(F.when(F.col("is_new") == 1, position)).alias("new_position"),
         )
     )
-
-
-def _count_along_polls(rows: DataFrame, keys: list[str], name: str, counted: Column) -> DataFrame:
-    """Add how many rows of the key were `counted` so far, in the order of polling."""
-    return with_running_totals(
-        materialize(rows, "polls"),
-        keys,
-        slot_number("polled_at", HOUR),
-        ["polled_at", "poll_id"],
-        {name: counted.cast("int")},
-    )

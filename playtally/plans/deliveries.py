@@ -9,7 +9,7 @@ from playtally.functions.events import json_names
 from playtally.sinks.event_store import SENT_COLUMNS, enrich, event_store, quarantine_table
 from playtally.sinks.tables import unique_commit
 from playtally.sources.records import unpack_deliveries, validate_deliveries
-from playtally.sources.tables import SCHEMAS, read_parquet, read_table, table_path
+from playtally.sources.tables import read_source, read_table, table_path
 from playtally.sources.workspace import fresh_folder, materialize
 
 # The consumer's answer to a call with and without records.
@@ -57,7 +57,7 @@ def outcomes(deliveries: DataFrame) -> DataFrame:
 
 def quarantine_deliveries(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Put every record that cannot be decoded into the quarantine table, and return the table."""
-    records = validate_deliveries(read_parquet(spark, source, SCHEMAS["deliveries"]))
+    records = validate_deliveries(read_source(spark, source, "deliveries"))
     table = quarantine_table(spark, quarantine)
     table.upsert(unique_commit("sweep"), records.where(F.col("doc").isNull()))
     return table.read()
@@ -82,8 +82,8 @@ def backfill(spark: SparkSession, stream_log: str, deliveries: str, store: str)
     delivery that turns up after all doubles an event.
     """
     missed = missed_records(
-        read_parquet(spark, stream_log, SCHEMAS["stream_records"]),
-        read_parquet(spark, deliveries, SCHEMAS["deliveries"]),
+        read_source(spark, stream_log, "stream_records", parse=False),
+        read_source(spark, deliveries, "deliveries"),
     )
     as_delivered = missed.withColumns(
         {

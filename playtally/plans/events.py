@@ -66,7 +66,7 @@ def engagement(events: DataFrame) -> DataFrame:
 
 
 def survivors(events: DataFrame) -> DataFrame:
-    """The first processed of each set of copies, with all its columns and the number of `copies`."""
+    """The first processed of each set of copies, with all columns and the number of `copies`."""
     processed = F.col("_processed")
     others = [name for name in events.columns if name not in (*SENT_COLUMNS, "event_id")]
     first = F.min(F.struct(processed.isNull(), processed, "event_id", *others))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playtally.plans.rankings import RANKINGS, ranked_names
 from playtally.sinks.tables import SnapshotTable, unique_commit
-from playtally.sources.tables import SCHEMAS, read_parquet
+from playtally.sources.tables import read_source
 
 _EXPORTS = "exports"
 _SCHEMA = "ranking string, name string, listen_count bigint, first_export date, last_export date"
@@ -43,7 +43,7 @@ def merge_export(spark: SparkSession, source: str, table: str, export_day: date)
 
 
 def _merge(spark: SparkSession, source: str, path: str, wanted: Column) -> None:
-    listens = read_parquet(spark, source, SCHEMAS["listens"]).where(wanted)
+    listens = read_source(spark, source, "listens").where(wanted)
     days = listens.select("export_day", F.lit(_EXPORTS), F.col("export_day").cast("string"))
     additions = (
         ranked_names(listens, "export_day")

@@ -15,7 +15,7 @@ from playtally.sinks.parquet import save_table
 from playtally.sinks.tables import unique_commit
 from playtally.sources import files
 from playtally.sources.lake import inspect_lake, lake_day, lake_events
-from playtally.sources.tables import SCHEMAS, read_parquet, read_table, table_path
+from playtally.sources.tables import read_source, read_table, table_path
 from playtally.sources.whole_files import read_files
 from playtally.sources.workspace import fresh_folder, materialize
 
@@ -43,7 +43,7 @@ def export_store(spark: SparkSession, store: str, archive: str) -> DataFrame:
 
 def load_store(spark: SparkSession, source: str, store: str) -> None:
     """Put a Parquet export of events into a store. Versions with a known origin are kept."""
-    events = read_parquet(spark, source, SCHEMAS["music_events"])
+    events = read_source(spark, source, "music_events")
     event_store(spark, store).upsert(unique_commit("load"), as_store_rows(events))
 
 

@@ -7,13 +7,13 @@ from playtally.functions.text import is_filled
 from playtally.functions.times import local_date, local_week
 from playtally.operators.ranking import best_first, top_per_group
 from playtally.sinks.parquet import save_table
-from playtally.sources.tables import SCHEMAS, read_parquet, read_table, table_path
+from playtally.sources.tables import read_source, read_table, table_path
 from playtally.sources.workspace import fresh_folder
 
 
 def daily_chart(listens: DataFrame, size: int = 10) -> DataFrame:
     """The most listened songs of each day. The wider audience wins a tie."""
-    songs = listens.where(F.col("listened_at").isNotNull() & is_filled("artist") & is_filled("track"))
+    songs = listens.dropna(subset="listened_at").where(is_filled("artist") & is_filled("track"))
     counts = songs.groupBy(local_date("listened_at").alias("chart_day"), "artist", "track").agg(
         F.count("*").alias("listen_count"), F.count_distinct("listener_id").alias("listener_count")
     )
@@ -25,7 +25,7 @@ def daily_chart(listens: DataFrame, size: int = 10) -> DataFrame:
 
 def publish_daily_charts(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Write the daily charts as a table by day, replacing the days written, and return it."""
-    charts = daily_chart(read_parquet(spark, source, SCHEMAS["listens"]))
+    charts = daily_chart(read_source(spark, source, "listens"))
     return save_table(charts, table, by="chart_day")
 
 

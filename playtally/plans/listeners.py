@@ -56,10 +56,11 @@ def retention(listens: DataFrame) -> DataFrame:
         .withColumn("week", F.explode("weeks"))
     )
     offset = (F.datediff("week", "cohort_week") / 7).cast("int")
+    cohort = Window.partitionBy("cohort_week")
     return (
         weeks.groupBy("cohort_week", offset.alias("week_offset"))
         .agg(F.count("*").alias("active_listeners"))
-        .withColumn("cohort_size", F.max("active_listeners").over(Window.partitionBy("cohort_week")))
+        .withColumn("cohort_size", F.max("active_listeners").over(cohort))
         .withColumn("retention", F.col("active_listeners") / F.col("cohort_size"))
     )
 

@@ -1,5 +1,6 @@
 """The batch layer: artists, tracks and albums ranked by listens, stored as result folders."""
 
+import json
 import time
 from functools import reduce
 
@@ -17,18 +18,22 @@ from playtally.sources.workspace import fresh_folder, materialize
 
 # Each result folder, with the header of the column it ranks.
 RANKINGS = {"top-artists": "Artist", "top-tracks": "Track", "top-albums": "Album"}
+# The file beside the result folders that tells how long it took to make them.
+RUN_FILE = "run.json"
 SERVED_ROWS = 10
 PREVIEW_ROWS = 10
 
 
 def by_listens() -> list[Column]:
+    """The order of the batch rankings."""
     return best_first("listen_count", "name")
 
 
 def ranked_names(listens: DataFrame, *carried: str) -> DataFrame:
     """Each listen once per `ranking`, with its `name` there. Empty names join the null name."""
     names = [non_empty(REQUIRED_COLUMNS[head]).alias(name) for name, head in RANKINGS.items()]
-    return listens.select(*carried, *names).unpivot(list(carried), list(RANKINGS), "ranking", "name")
+    named = listens.select(*carried, *names)
+    return named.unpivot(list(carried), list(RANKINGS), "ranking", "name")
 
 
 def name_counts(listens: DataFrame) -> DataFrame:
@@ -41,16 +46,16 @@ def store_rankings(listens: DataFrame, results: str, parts: int | None = None) -
 
     `parts` fixes the number of files per folder; by default it follows the size of the ranking.
     """
+    spark, started = listens.sparkSession, time.monotonic()
     counts = materialize(name_counts(listens), "counts")
-    side_by_side(
-        listens.sparkSession,
-        lambda ranking: store_ranking(counts, results, ranking, parts),
-        RANKINGS,
-    )
+    side_by_side(spark, lambda ranking: store_ranking(counts, results, ranking, parts), RANKINGS)
+    run = {"seconds": round(time.monotonic() - started, 2)}
+    files.write_text(spark, files.join(results, RUN_FILE), json.dumps(run))
     return counts
 
 
 def store_ranking(counts: DataFrame, results: str, ranking: str, parts: int | None = None) -> None:
+    """Overwrite one result folder with its share of the `name_counts`."""
     rows = counts.where(F.col("ranking") == ranking)
     if parts is None:
         ordered = rows.orderBy(*by_listens())
@@ -72,7 +77,12 @@ def read_rankings(spark: SparkSession, results: str) -> DataFrame:
         read_ranking(spark, results, ranking).select(F.lit(ranking).alias("ranking"), "*")
         for ranking in RANKINGS
     )
-    return with_position(reduce(DataFrame.union, folders), by_listens(), group=["ranking"])
+    return with_position(reduce(DataFrame.union, folders), by_listens(), ["ranking"])
+
+
+def read_run(spark: SparkSession, results: str) -> DataFrame:
+    """One row with the `seconds` that it took to make the stored rankings."""
+    return spark.read.schema("seconds double").json(files.join(results, RUN_FILE))
 
 
 def rank_listens(spark: SparkSession, source: str, results: str, multi_line: bool = True) -> float:
@@ -98,8 +108,10 @@ def preview(title: str, rows: DataFrame) -> None:
     rows.show(PREVIEW_ROWS)
 
 
-def stored_top(spark: SparkSession, results: str, folder: str, size: int = SERVED_ROWS) -> DataFrame:
-    """The head of a stored ranking. All files are read, so their number and order do not matter."""
+def stored_top(
+    spark: SparkSession, results: str, folder: str, size: int = SERVED_ROWS
+) -> DataFrame:
+    """The head of a stored ranking, whatever the number and the order of its files."""
     return top(read_ranking(spark, results, folder), by_listens(), size)
 
 

@@ -7,13 +7,14 @@ from playtally.functions.text import non_empty
 from playtally.functions.times import utc_date
 from playtally.plans.flows import timed_listens
 from playtally.sinks.tables import KeyedTable, unique_commit
-from playtally.sources.tables import SCHEMAS, read_parquet, read_table, table_path
+from playtally.sources.tables import read_source, read_table, table_path
 from playtally.sources.workspace import fresh_folder
 
 # 2**14 registers give a standard error of about 0.8%. Small sets stay sparse and almost exact.
 SKETCH_BITS = 14
 
 METRICS = {"artists": "artist", "tracks": "track", "albums": "album", "listeners": "listener_id"}
+_KEY = ["export_day", "metric"]
 _SCHEMA = "export_day date, metric string, sketch binary, total_rows bigint"
 
 
@@ -24,13 +25,15 @@ def export_sketches(listens: DataFrame) -> DataFrame:
         listens.select("export_day", *values)
         .unpivot("export_day", list(METRICS), "metric", "value")
         .groupBy("export_day", "metric")
-        .agg(F.hll_sketch_agg("value", SKETCH_BITS).alias("sketch"), F.count("*").alias("total_rows"))
+        .agg(
+            F.hll_sketch_agg("value", SKETCH_BITS).alias("sketch"), F.count("*").alias("total_rows")
+        )
     )
 
 
 def estimates(sketches: DataFrame) -> DataFrame:
     """Unique values per export, and for all exports together under a null `export_day`."""
-    return sketches.groupingSets([["export_day", "metric"], ["metric"]], "export_day", "metric").agg(
+    return sketches.groupingSets([_KEY, ["metric"]], *_KEY).agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"),
         F.sum("total_rows").alias("total_rows"),
     )
@@ -38,8 +41,8 @@ def estimates(sketches: DataFrame) -> DataFrame:
 
 def summarize_exports(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Store the sketches of the exports at `source`, and estimate from all that are stored."""
-    sketches = KeyedTable(spark, table, _SCHEMA, key=["export_day", "metric"])
-    listens = read_parquet(spark, source, SCHEMAS["listens"])
+    sketches = KeyedTable(spark, table, _SCHEMA, key=_KEY)
+    listens = read_source(spark, source, "listens")
     sketches.upsert(unique_commit("exports"), export_sketches(listens))
     return estimates(sketches.read())
 
@@ -61,7 +64,8 @@ def trailing_reach(listens: DataFrame, days: int = 28) -> DataFrame:
 
 def approx_unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated unique artists, tracks, albums and listeners, per export and overall."""
-    return summarize_exports(spark, table_path(data_dir, "listens"), fresh_folder(spark, "sketches"))
+    source = table_path(data_dir, "listens")
+    return summarize_exports(spark, source, fresh_folder(spark, "sketches"))
 
 
 def artist_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:

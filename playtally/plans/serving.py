@@ -14,13 +14,20 @@ from playtally.functions.text import is_filled, short_title
 from playtally.functions.times import instant, local_text
 from playtally.operators.ranking import best_first, top_per_group, with_position
 from playtally.plans.latency import mean_latency
-from playtally.plans.rankings import RANKINGS, by_listens, name_counts, store_rankings, stored_top
-from playtally.plans.sql_requests import SOURCE_ERRORS
+from playtally.plans.rankings import (
+    RANKINGS,
+    by_listens,
+    name_counts,
+    read_run,
+    store_rankings,
+    stored_top,
+)
+from playtally.plans.sql_requests import SOURCE_ERRORS, brief
 from playtally.plans.trending import PANEL_MINUTES, recent_plays, trending_in_store
 from playtally.session import side_by_side
 from playtally.sources import files
 from playtally.sources.events import events_between
-from playtally.sources.tables import SCHEMAS, read_parquet, read_table, table_path
+from playtally.sources.tables import read_source, read_table, table_path
 from playtally.sources.workspace import fresh_folder
 
 SERVICE_NAME = "playtally"
@@ -54,7 +61,7 @@ def write_snapshot(
         return _in_position_order(stored_top(spark, results, folder))
 
     def latency() -> dict:
-        samples = read_parquet(spark, performance, SCHEMAS["stream_performance"])
+        samples = read_source(spark, performance, "stream_performance")
         return mean_latency(samples).first().asDict()
 
     def trending() -> list[dict]:
@@ -64,6 +71,7 @@ def write_snapshot(
         **{("batch_layer", name.replace("-", "_")): partial(ranking, name) for name in RANKINGS},
         ("speed_layer", "trending_now"): trending,
         ("performance", "stream_latency"): latency,
+        ("performance", "batch_run"): lambda: read_run(spark, results).first().asDict(),
     }
     document = {"system": {"service": SERVICE_NAME, "updated": local_text(as_of)}}
     for (section, name), content in zip(parts, side_by_side(spark, _or_error, parts.values())):
@@ -84,9 +92,10 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def kpis(events: DataFrame, listens: DataFrame, as_of: datetime) -> DataFrame:
     """The four headline figures, exact and with thousands separators."""
+    recent = recent_plays(events, as_of, PANEL_MINUTES)
     counted = {
         "total_events": events,
-        "active_songs": recent_plays(events, as_of, PANEL_MINUTES).select("artist", "track").distinct(),
+        "active_songs": recent.select("artist", "track").distinct(),
         "unique_artists": listens.where(is_filled("artist")).select("artist").distinct(),
         "unique_tracks": listens.where(is_filled("track")).select("track").distinct(),
     }
@@ -103,12 +112,14 @@ def chart_bars(listens: DataFrame) -> DataFrame:
     counts = name_counts(listens).withColumn("chart", F.substring_index("ranking", "-", -1))
     bars = F.coalesce(*(F.when(chart == name, size) for name, size in CHART_BARS.items()))
     titles = [
-        F.when(chart == name, short_title("name", *lengths)) for name, lengths in TITLE_LENGTHS.items()
+        F.when(chart == name, short_title("name", *lengths))
+        for name, lengths in TITLE_LENGTHS.items()
     ]
+    label = F.coalesce(*titles, "name")
     return (
         top_per_group(counts, ["chart"], by_listens(), max(CHART_BARS.values()))
         .where(F.col("position") <= bars)
-        .select("chart", "position", "name", F.coalesce(*titles, "name").alias("label"), "listen_count")
+        .select("chart", "position", "name", label.alias("label"), "listen_count")
     )
 
 
@@ -171,4 +182,4 @@ def _or_error(compute: Callable[[], list | dict]) -> list | dict:
     try:
         return compute()
     except SOURCE_ERRORS as error:
-        return {"error": str(error).partition("\n")[0]}
+        return {"error": brief(error)}

@@ -10,6 +10,7 @@ from playtally.functions.columns import once
 from playtally.functions.text import folded, is_filled
 from playtally.operators.graphs import connected_components
 from playtally.operators.ranking import best_first, leader, with_position
+from playtally.operators.skew import lookup
 from playtally.operators.spelling import one_edit_links
 from playtally.plans.catalog import artist_counts
 from playtally.sources.tables import read_table
@@ -20,7 +21,7 @@ MIN_TYPO_LENGTH = 8
 
 
 def folded_ranking(listens: DataFrame) -> DataFrame:
-    """Artists ranked without regard to case, spacing and Unicode form, under their usual spelling."""
+    """Artists ranked regardless of case, spacing and Unicode form, under their usual spelling."""
     artists = (
         _keyed_names(listens)
         .where(is_filled("artist_key"))
@@ -49,7 +50,7 @@ def spelling_clusters(listens: DataFrame) -> DataFrame:
         leader("artist", "listen_count").alias("canonical_artist"),
         F.sum("listen_count").alias("cluster_listens"),
     )
-    return clustered.join(clusters, "cluster").drop("cluster")
+    return lookup(clustered, clusters, ["cluster"]).drop("cluster")
 
 
 def artist_ranking_folded(spark: SparkSession, data_dir: str) -> DataFrame:

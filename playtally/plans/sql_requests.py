@@ -8,7 +8,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import or_zero
 from playtally.functions.events import EVENT_FIELDS, event_class, event_time
 from playtally.plans.rankings import RANKINGS, read_ranking, store_rankings, stored_top
 from playtally.session import side_by_side
@@ -36,9 +35,9 @@ TOP_ARTISTS_REQUEST = """
         ORDER BY total_playcount DESC NULLS LAST, artist NULLS LAST
         LIMIT 10
     )
-    SELECT row_number() OVER (ORDER BY total_playcount DESC NULLS LAST, artist NULLS LAST) AS position,
-           artist, total_playcount
+    SELECT row_number() OVER best_first AS position, artist, total_playcount
     FROM leaders
+    WINDOW best_first AS (ORDER BY total_playcount DESC NULLS LAST, artist NULLS LAST)
 """
 
 # Questions that analysts ask regularly. They run when the caller brings none.
@@ -50,8 +49,9 @@ STANDING_REQUESTS = {
     """,
     "live_against_history": """
         SELECT artist, events, coalesce(listen_count, 0) AS listens
-        FROM (SELECT artist, count(*) AS events FROM music_events WHERE artist != '' GROUP BY artist)
+        FROM (SELECT artist, count(*) AS events FROM music_events GROUP BY artist)
         LEFT JOIN top_artists ON name = artist
+        WHERE artist != ''
     """,
     "titles_gone_quiet": """
         SELECT name AS track, listen_count AS listens
@@ -62,6 +62,11 @@ STANDING_REQUESTS = {
 }
 
 
+def brief(error: Exception) -> str:
+    """The first line of an error, without the plan and the stack that Spark adds."""
+    return str(error).partition("\n")[0]
+
+
 def name_event_table(events: DataFrame, table: str = EVENT_TABLE) -> None:
     """Make events queryable, with their resolved `event_time` and their `event_class`."""
     derived = {"event_time": event_time(), "event_class": event_class("event_type")}
@@ -71,7 +76,8 @@ def name_event_table(events: DataFrame, table: str = EVENT_TABLE) -> None:
 def name_lake_table(spark: SparkSession, lake: str, table: str = LAKE_TABLE) -> None:
     """Make the readable documents of the JSON archive queryable as an event table."""
     events = lake_events(read_files(spark, lake, "lake_objects"), *EVENT_FIELDS)
-    name_event_table(events.select("object_path", lake_day().alias("lake_day"), *EVENT_FIELDS), table)
+    dated = events.select("object_path", lake_day().alias("lake_day"), *EVENT_FIELDS)
+    name_event_table(dated, table)
 
 
 def name_ranking_tables(spark: SparkSession, rankings: str) -> None:
@@ -81,7 +87,7 @@ def name_ranking_tables(spark: SparkSession, rankings: str) -> None:
 
 
 def query(spark: SparkSession, sql: str, events: str = EVENT_TABLE) -> DataFrame:
-    """The answer to SQL text. It runs as a subquery, so it cannot be a command that alters data."""
+    """The answer to SQL text. It runs as a subquery, so it cannot alter any data."""
     return spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)", args={"events": events})
 
 
@@ -97,7 +103,7 @@ def run_request(spark: SparkSession, sql: str, folder: str) -> DataFrame:
         texts = cells.select([cells[name].cast("string") for name in cells.columns]).fillna("")
         write_result(texts.toDF(*answer.columns), folder)
     except SOURCE_ERRORS as error:
-        log.warning("The request for %s failed: %s", folder, error)
+        log.warning("The request for %s failed: %s", folder, brief(error))
         return spark.range(0).drop("id")
     return read_result(spark, folder, answer.columns).fillna("")
 
@@ -109,21 +115,37 @@ def ask(spark: SparkSession, sql: str, store: str, rankings: str, output: str) -
     return run_request(spark, sql, output)
 
 
+def ask_lake(spark: SparkSession, sql: str, lake: str, output: str) -> DataFrame:
+    """Run SQL over the JSON archive, which it knows as `lake_events`, saving it at `output`."""
+    name_lake_table(spark, lake)
+    return run_request(spark, sql, output)
+
+
 def top_artists_or_batch(spark: SparkSession, results: str, events: str = EVENT_TABLE) -> DataFrame:
     """The top artists of an event table, or of the batch ranking if that table fails.
 
     `source` tells which one answered. An event table without rows is not a failure.
     """
+    columns = ["source", "position", "artist", "listen_count"]
+    problem = "it does not exist"
     try:
-        answer = materialize(query(spark, TOP_ARTISTS_REQUEST, events), "answer")
-        source, columns = "sql", ["artist", or_zero("total_playcount")]
+        if spark.catalog.tableExists(events):
+            answer = materialize(query(spark, TOP_ARTISTS_REQUEST, events), "answer")
+            return answer.fillna(0).select(F.lit("sql"), "*").toDF(*columns)
     except SOURCE_ERRORS as error:
-        log.warning("Serving the batch ranking, because the table %s failed: %s", events, error)
-        answer = stored_top(spark, results, "top-artists")
-        source, columns = "batch", ["name", "listen_count"]
-    return answer.select(F.lit(source), "position", *columns).toDF(
-        "source", "position", "artist", "listen_count"
-    )
+        problem = brief(error)
+    log.warning("Serving the batch ranking, because the table %s failed: %s", events, problem)
+    return stored_top(spark, results, "top-artists").select(F.lit("batch"), "*").toDF(*columns)
+
+
+def serve_top_artists(spark: SparkSession, store: str, results: str) -> DataFrame:
+    """The top artists of the event store at a path, or of the batch ranking if it is unreadable."""
+    try:
+        name_event_table(read_events(spark, store))
+    except SOURCE_ERRORS as error:
+        log.warning("The event store %s cannot be opened: %s", store, brief(error))
+        spark.catalog.dropTempView(EVENT_TABLE)
+    return top_artists_or_batch(spark, results)
 
 
 def sql_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:

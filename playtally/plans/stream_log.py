@@ -20,7 +20,7 @@ from playtally.functions.times import (
 )
 from playtally.operators.ranking import leader, top, top_per_group
 from playtally.sources.records import stream_events
-from playtally.sources.tables import SCHEMAS, read_parquet, read_table, table_path
+from playtally.sources.tables import read_source, read_table, table_path
 from playtally.sources.workspace import materialize
 
 # The feed looks this far back, takes this many records from a shard and shows this many events.
@@ -52,14 +52,15 @@ def latest_feed(records: DataFrame, as_of: datetime) -> DataFrame:
     was quiet since. Only those few records are ever parsed.
     """
     arrived, start = F.col("arrived_at"), instant(as_utc(as_of) - FEED_RANGE)
-    recent = materialize(shard_heads(records.where(arrived.between(start, instant(as_of)))), "recent")
+    in_range = records.where(arrived.between(start, instant(as_of)))
+    recent = materialize(shard_heads(in_range), "recent")
     quiet = records.where(arrived < start).join(recent, "shard_id", "left_anti")
     return feed_of(recent.unionByName(shard_heads(quiet)))
 
 
 def replay_latest(spark: SparkSession, stream_log: str, as_of: datetime) -> DataFrame:
     """Answer the request for the latest events from the stream log at a path."""
-    return latest_feed(read_parquet(spark, stream_log, SCHEMAS["stream_records"]), as_of)
+    return latest_feed(read_source(spark, stream_log, "stream_records", parse=False), as_of)
 
 
 def field_census(records: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def throughput_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak and mean throughput of the stream."""
-    return throughput(read_table(spark, data_dir, "stream_records"))
+    return throughput(read_table(spark, data_dir, "stream_records", parse=False))
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,4 +150,4 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly keying by artist loads the shards."""
-    return shard_load(read_table(spark, data_dir, "stream_records"))
+    return shard_load(read_table(spark, data_dir, "stream_records", parse=False))

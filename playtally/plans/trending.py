@@ -16,7 +16,7 @@ from playtally.functions.text import or_default
 from playtally.functions.times import MINUTE, as_utc, instant, local_text
 from playtally.operators.ranking import best_first, top, top_per_group
 from playtally.operators.sequences import trailing_sums
-from playtally.sinks.event_store import read_events
+from playtally.sinks.event_store import read_events_around
 from playtally.sources.events import as_plays, events_between, timed_events
 from playtally.sources.tables import read_table
 
@@ -27,14 +27,17 @@ EMPTY_BAR = "-"
 
 
 def by_plays() -> list[Column]:
+    """The order of all trending lists."""
     return best_first("play_count", "artist", "track")
 
 
 def recent_plays(events: DataFrame, as_of: datetime, minutes: int) -> DataFrame:
+    """The events of the minutes up to `as_of`, with missing names and counts filled in."""
     return as_plays(events_between(events, as_utc(as_of) - minutes * MINUTE, as_of))
 
 
 def song_totals(plays: DataFrame, *group: Column | str) -> DataFrame:
+    """The summed `play_count` of each song, within each group if any is given."""
     return plays.groupBy(*group, "artist", "track").agg(F.sum("playcount").alias("play_count"))
 
 
@@ -50,10 +53,13 @@ def trending_in_store(
     spark: SparkSession, store: str, as_of: datetime, minutes: int = TRENDING_MINUTES
 ) -> DataFrame:
     """Answer the trending request from the event store at a path."""
-    return trending(read_events(spark, store), as_of, minutes)
+    events = read_events_around(spark, store, as_utc(as_of) - minutes * MINUTE, as_of)
+    return trending(events, as_of, minutes)
 
 
-def panel(events: DataFrame, moments: Sequence[datetime], minutes: int = PANEL_MINUTES) -> DataFrame:
+def panel(
+    events: DataFrame, moments: Sequence[datetime], minutes: int = PANEL_MINUTES
+) -> DataFrame:
     """The labelled bars of the trending panel at each moment, padded to the full number."""
     padding = events.sparkSession.range(TRENDING_SIZE, numPartitions=1).drop("id")
     candidates = (

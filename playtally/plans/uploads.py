@@ -1,20 +1,16 @@
-"""Uploaded listen files, each with a header of its own: audit, type inference and loading.
-
-An upload is one row (`file_path`, `body`), so Spark spreads the work by file and needs no shuffle
-to pair records with their header.
-"""
+"""Uploaded listen files, each with a header of its own: audit, type inference and loading."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import once
-from playtally.functions.csv_text import csv_fields, csv_records
 from playtally.functions.text import NUMERIC, integer, non_empty
 from playtally.functions.times import iso_time
 from playtally.sinks.tables import AppendTable, unique_commit
 from playtally.sources import files
 from playtally.sources.listen_csv import REQUIRED_COLUMNS
 from playtally.sources.tables import read_table, table_path
+from playtally.sources.uploads import ACCEPTED, upload_records
 from playtally.sources.whole_files import read_files
 from playtally.sources.workspace import fresh_folder
 
@@ -27,31 +23,23 @@ REJECTED_SCHEMA = "file_path string, record_no int, reason string, detail string
 
 def audit(uploads: DataFrame) -> DataFrame:
     """Per file its status, the columns found and missing, and how many records do not fit."""
-    width = F.size("header")
-    widths = F.transform("records", lambda record: F.size(csv_fields(record)))
-    measured = _opened(uploads).withColumn("widths", once(widths))
-    counts = {
-        "records": F.size("widths"),
-        "long_records": F.size(F.filter("widths", lambda fields: fields > width)),
-        "short_records": F.size(F.filter("widths", lambda fields: fields < width)),
-    }
-    return measured.select(
-        "file_path",
-        "status",
-        F.col("header").alias("found_columns"),
-        "missing_columns",
-        *(count.cast("bigint").alias(name) for name, count in counts.items()),
+    return (
+        upload_records(uploads)
+        .groupBy("file_path", "status", F.col("header").alias("found_columns"), "missing_columns")
+        .agg(
+            F.count("record").alias("records"),
+            F.count_if(_surplus_fields() > 0).alias("long_records"),
+            F.count_if(_surplus_fields() < 0).alias("short_records"),
+        )
     )
 
 
 def infer_types(uploads: DataFrame) -> DataFrame:
     """Per file and column the first type that fits all its values, and how many are filled."""
-    # An empty record is added to each file, so that a file without records still lists its columns.
-    padded = _opened(uploads).withColumn("records", F.array_append("records", ""))
+    usable_fields = F.when(_surplus_fields() <= 0, F.col("fields")).alias("fields")
     cells = (
-        _split_records(padded)
-        .where(~_is_overlong())
-        .select("file_path", "fields", F.posexplode("header").alias("index", "column_name"))
+        upload_records(uploads)
+        .select("file_path", usable_fields, F.posexplode("header").alias("index", "column_name"))
         .withColumn("value", once(non_empty(F.get("fields", "index"))))
     )
     value = F.col("value")
@@ -77,29 +65,29 @@ def typed_listens(uploads: DataFrame) -> DataFrame:
         index = (F.array_position("header", name) - 1).cast("int")
         return once(non_empty(F.get("fields", index)))
 
-    records = _split_records(_opened(uploads).where("status = 'accepted'")).where(~_is_overlong())
+    kept = upload_records(uploads).where((F.col("status") == ACCEPTED) & (_surplus_fields() <= 0))
     wanted = {"Listener": "listener_id", "Time": "listened_at", **REQUIRED_COLUMNS}
-    texts = records.select("file_path", *(field(head).alias(name) for head, name in wanted.items()))
+    texts = kept.select("file_path", *(field(head).alias(name) for head, name in wanted.items()))
     return texts.withColumns(
         {"listener_id": integer("listener_id"), "listened_at": iso_time("listened_at")}
     )
 
 
 def rejections(uploads: DataFrame) -> DataFrame:
-    """What loading leaves out, and why: whole files (without `record_no`) and overlong records."""
-    accepted = F.col("status") == "accepted"
-    header_only = F.array(F.array_join("header", ","))
-    suspects = _opened(uploads).withColumn(
-        "records", F.when(accepted, F.col("records")).otherwise(header_only)
-    )
+    """What loading leaves out, and why: overlong records, and whole files without a `record_no`.
+
+    The `detail` is the record's text, or the header that was found in the file.
+    """
+    accepted = F.col("status") == ACCEPTED
+    stands_for_file = F.coalesce("record_no", F.lit(1)) == 1
     return (
-        _split_records(suspects)
-        .where(~accepted | _is_overlong())
+        upload_records(uploads)
+        .where(F.when(accepted, _surplus_fields() > 0).otherwise(stands_for_file))
         .select(
             "file_path",
             F.when(accepted, F.col("record_no")).alias("record_no"),
             F.when(accepted, "too_many_fields").otherwise(F.col("status")).alias("reason"),
-            F.col("record").alias("detail"),
+            F.when(accepted, F.col("record")).otherwise(F.concat_ws(",", "header")).alias("detail"),
         )
     )
 
@@ -139,46 +127,8 @@ def listen_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejections(read_table(spark, data_dir, "listen_files"))
 
 
-def _opened(uploads: DataFrame) -> DataFrame:
-    """Each file's `header`, raw `records`, `missing_columns` and `status`."""
-    is_csv = F.col("file_path").endswith(".csv")
-    has_header = F.size("lines") > 0
-    nothing = F.array().cast("array<string>")
-    header = F.when(has_header, csv_fields(F.get("lines", 0))).otherwise(nothing)
-    missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
-    status = (
-        F.when(~is_csv, "ignored")
-        .when(~has_header, "empty")
-        .when(F.size(missing) > 0, "missing_columns")
-        .otherwise("accepted")
-    )
-    return (
-        uploads.withColumn("lines", once(csv_records(F.when(is_csv, F.col("body")).otherwise(""))))
-        .withColumn("header", once(header))
-        .select(
-            "file_path",
-            "header",
-            F.slice("lines", 2, F.size("lines")).alias("records"),
-            F.when(has_header, missing).otherwise(nothing).alias("missing_columns"),
-            status.alias("status"),
-        )
-    )
-
-
-def _split_records(opened: DataFrame) -> DataFrame:
-    records = opened.select("file_path", "status", "header", F.posexplode("records"))
-    return records.select(
-        "file_path",
-        "status",
-        "header",
-        (F.col("pos") + 1).alias("record_no"),
-        F.col("col").alias("record"),
-        once(csv_fields("col")).alias("fields"),
-    )
-
-
-def _is_overlong() -> Column:
-    return F.size("fields") > F.size("header")
+def _surplus_fields() -> Column:
+    return F.array_size("fields") - F.array_size("header")
 
 
 def _absent_from(table: AppendTable, uploads: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,9 +12,14 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every column slows down the building of each plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations repeat their plans. These two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 SQL_SETTINGS = {
+    # Split the partition of a hot join key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Of a field that a nested JSON object repeats, the last one counts, as at the top level.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
@@ -45,7 +51,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks to spread a step over whose input is small but whose work is not."""
+    """The number of tasks that the deployment wants a large step to be shared between."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -54,7 +60,7 @@ def side_by_side(spark: SparkSession, action: Callable, arguments: Iterable) ->
     arguments = list(arguments)
     with ThreadPoolExecutor(max_workers=max(len(arguments), 1)) as pool:
         running = [
-            pool.submit(inheritable_thread_target(spark)(action), argument)
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), argument)
             for argument in arguments
         ]
         return [future.result() for future in running]

@@ -1,12 +1,15 @@
 """The keyed event store, shared by the consumer, the backfill and the merge from the archive."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.events import EVENT_FIELDS, event_columns, latency_ms, unknown_fields
-from playtally.functions.times import utc_iso
+from playtally.functions.times import from_micros, utc_iso
 from playtally.sinks.tables import KeyedTable
-from playtally.sources.tables import SCHEMAS, read_parquet
+from playtally.sources.events import events_between
+from playtally.sources.tables import SCHEMAS, read_source
 
 # Where a version of an event came from. Of two versions, the later in this order is kept.
 ORIGIN = {
@@ -44,7 +47,25 @@ def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The events of a store, or of a plain Parquet export of one."""
     store = event_store(spark, path)
-    return store.read() if store.exists() else read_parquet(spark, path, SCHEMAS["music_events"])
+    return store.read() if store.exists() else read_source(spark, path, "music_events")
+
+
+def read_events_around(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
+    """A part of `read_events` that holds all events timed from `start` to `end`.
+
+    Only a later version can replace an event. So nothing that was written before the first of
+    those events is needed, and a recent range does not cost a pass over the whole store.
+    """
+    store = event_store(spark, path)
+    if not store.exists():
+        return read_source(spark, path, "music_events")
+    written = F.col("written_at")
+    since, some_undated = (
+        events_between(store.versions(), start, end)
+        .agg(F.min(F.unix_micros(written)), F.bool_or(written.isNull()))
+        .first()
+    )
+    return store.read(narrow=None if some_undated else written >= from_micros(since))
 
 
 def as_store_rows(events: DataFrame) -> DataFrame:

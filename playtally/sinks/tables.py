@@ -43,6 +43,8 @@ class _Segment(NamedTuple):
 
 
 class _CommitTable:
+    """A folder of commits. Compaction sorts by `order_by`, so that filters can skip files."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str, order_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
@@ -52,9 +54,15 @@ class _CommitTable:
         self._superseded_at: dict[str, float] = {}
 
     def exists(self) -> bool:
+        """Whether any commit has been completed."""
         return bool(self._live())
 
+    def has(self, commit: str) -> bool:
+        """Whether the commit of this name has been completed."""
+        return self._find(commit) is not None
+
     def read(self) -> DataFrame:
+        """The rows as of now. Later commits do not change the returned DataFrame."""
         return self._scan(self._live())
 
     def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
@@ -111,7 +119,6 @@ class _CommitTable:
         return tail if len(tail) == FAN_IN and len(spans) == 1 else []
 
     def _compact(self, segments: Sequence[_Segment], rows: DataFrame) -> None:
-        """Replace segments by their rows, sorted so that filters can skip files and row groups."""
         ordered = rows.orderBy(*self._order_by) if self._order_by else rows
         self._write(_Segment(segments[0].first, segments[-1].last, "compacted"), ordered, segments)
 
@@ -120,7 +127,8 @@ class SnapshotTable(_CommitTable):
     """A table that each commit replaces whole. Readers see the old rows or the new, never a mix."""
 
     def replace(self, commit: str, rows: DataFrame) -> None:
-        if not self._find(commit):
+        """Make these rows, which may be computed from the present ones, the whole table."""
+        if not self.has(commit):
             self._write(_Segment(0, self._next_version(), commit), rows, self._live())
 
 
@@ -171,9 +179,13 @@ class KeyedTable(_CommitTable):
         current = self._newest(rows) if len(live) > 1 else rows
         return current.where(~F.col("_deleted")).drop("_version", "_deleted")
 
+    def versions(self) -> DataFrame:
+        """All stored rows, replaced ones included. Unlike `read`, this takes no shuffle."""
+        return super().read()
+
     def upsert(self, commit: str, rows: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or replace the rows, and remove the (other) keys in `deletes`, all at once."""
-        if self._find(commit):
+        if self.has(commit):
             return
         while due := self._due_for_compaction():
             stored = self._newest(self._scan(due))

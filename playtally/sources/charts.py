@@ -25,6 +25,7 @@ def with_entries(polls: DataFrame) -> DataFrame:
 
 
 def usable_polls(polls: DataFrame) -> DataFrame:
+    """The polls that hold a chart, with their `entries`."""
     return with_entries(polls.where(F.col("http_status") < FIRST_ERROR_STATUS)).where("usable")
 
 
@@ -49,14 +50,17 @@ def explode_entries(polls: DataFrame) -> DataFrame:
 
 
 def entry_artist(entry: Column) -> Column:
+    """The entry's artist, if it is a string."""
     return as_string(_field(entry, "artist.name"))
 
 
 def entry_track(entry: Column) -> Column:
+    """The entry's title, if it is a string."""
     return as_string(_field(entry, "name"))
 
 
 def entry_count(entry: Column, name: str) -> Column:
+    """One of the entry's running totals, if it is an integer or a string of digits."""
     return as_integer(_field(entry, name))
 
 

@@ -1,6 +1,6 @@
 """Stored events on a time axis."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from playtally.functions.columns import once, or_zero
 from playtally.functions.events import event_time, or_unknown
 from playtally.functions.times import DAY, as_utc, instant
 
+_GREATEST_OFFSET = timedelta(hours=18)
+
 
 def timed_events(events: DataFrame) -> DataFrame:
     """The events that have a readable time, with that time as `event_time`."""
@@ -35,9 +37,10 @@ def as_plays(events: DataFrame) -> DataFrame:
 def _dated_near(start: datetime, end: datetime) -> Column:
     """A coarse test on the stored texts, which Parquet can apply before any time is parsed.
 
-    ISO times sort by their date, and an offset moves that date by at most one day.
+    ISO times sort by their date, which differs from the UTC date only as far as an offset reaches.
     """
-    low, high = str(as_utc(start).date() - DAY), str(as_utc(end).date() + 2 * DAY)
+    low = (as_utc(start) - _GREATEST_OFFSET).date().isoformat()
+    high = (as_utc(end) + _GREATEST_OFFSET + DAY).date().isoformat()
     processed, sent = F.col("processed_at"), F.col("event_timestamp")
     unprocessed = processed.isNull() | (processed == "")
     return processed.between(low, high) | (unprocessed & sent.between(low, high))

@@ -4,17 +4,20 @@ from pyspark.sql import SparkSession
 
 
 def join(folder: str, *names: str) -> str:
+    """A path below a folder. Unlike `pathlib`, this keeps the scheme of a URI intact."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
     system, target = _locate(spark, path)
     return system.exists(target)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes, or None if the path is not that of a single file."""
     system, target = _locate(spark, path)
-    return system.isFile(target)
+    return system.getFileStatus(target).getLen() if system.isFile(target) else None
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -26,6 +29,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
     system, target = _locate(spark, path)
     stream = system.create(target, True)
     try:

@@ -4,6 +4,7 @@ A data folder holds each table as `<name>.parquet`, either one file or a folder
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playtally.session import configure
 from playtally.sources import files
@@ -36,27 +37,66 @@ SCHEMAS = {
     ),
 }
 
+# The tables whose rows hold text that is costly to parse.
+RAW_TEXT_TABLES = {"listen_files", "chart_polls", "stream_records", "deliveries", "lake_objects"}
+MIN_BYTES_PER_TASK = 2**17
+MAX_BYTES_PER_TASK = 2**27
+
 # A backlog is worked off in batches of this size, so a failure repeats only a part of it.
 MAX_BATCH_BYTES = 256 * 2**30
 
+# A path at which Parquet files land, or a streaming DataFrame from a connector of your choice.
+StreamSource = str | DataFrame
+
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table."""
     return files.join(data_dir, f"{table}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, table), SCHEMAS[table])
+def read_table(spark: SparkSession, data_dir: str, table: str, parse: bool = True) -> DataFrame:
+    """A table of a data folder. Pass `parse=False` if most of its raw text will not be parsed."""
+    return read_source(spark, table_path(data_dir, table), table, parse)
+
+
+def read_source(spark: SparkSession, path: str, table: str, parse: bool = True) -> DataFrame:
+    """The Parquet files at any path that have the layout of a table."""
+    rows = read_parquet(spark, path, SCHEMAS[table])
+    return _shared_out(rows, path) if parse and table in RAW_TEXT_TABLES else rows
+
+
+def stream_source(
+    spark: SparkSession, source: StreamSource, table: str, parse: bool = True
+) -> DataFrame:
+    """A stream of rows that have the layout of a table."""
+    if isinstance(source, DataFrame):
+        configure(spark)
+        return source.select(StructType.fromDDL(SCHEMAS[table]).names)
+    rows = stream_parquet(spark, source, SCHEMAS[table])
+    return _shared_out(rows, source) if parse and table in RAW_TEXT_TABLES else rows
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read with a declared schema, which saves a pass over the footers."""
     return configure(spark).read.schema(schema).parquet(path)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the files at a path, and those that land there later, as a stream."""
-    if files.is_file(spark, path):
+    if files.file_size(spark, path) is not None:
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     reader = configure(spark).readStream.schema(schema)
     return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
+
+
+def _shared_out(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a lone, smallish file, which one task would otherwise parse alone.
+
+    Folders and large files are split between tasks as they are, so they are never shuffled.
+    """
+    size = files.file_size(rows.sparkSession, path) or 0
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * MAX_BYTES_PER_TASK else rows

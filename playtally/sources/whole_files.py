@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.session import configure
-from playtally.sources.tables import SCHEMAS, read_parquet
+from playtally.sources.tables import SCHEMAS, read_source
 
 
 def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -15,7 +15,7 @@ def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     folder (or a pattern of folders) whose files are read at every depth.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return read_parquet(spark, path, SCHEMAS[table])
+        return read_source(spark, path, table)
     found = configure(spark).read.format("binaryFile").load(path, recursiveFileLookup=True)
     body = F.make_valid_utf8(F.col("content").cast("string"))
     columns = StructType.fromDDL(SCHEMAS[table]).names

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,14 +12,16 @@ from playtally.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach, grouped with the others of this application."""
-    application = spark.sparkContext.applicationId
-    return files.join(_shared_root(spark), "playtally", application, f"{label}-{uuid.uuid4().hex}")
+    parent = _scratch_folder.get() or _application_folder(spark)
+    return files.join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts lineage in a way that survives lost executors. It also gives later joins the table's
@@ -28,12 +33,28 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_root(spark: SparkSession) -> str:
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders that are made inside the block when the block ends.
+
+    Whatever was computed from them must have been saved or shown by then.
+    """
+    own, folder = files.OwnFolders(spark), fresh_folder(spark, "scratch")
+    own.claim(folder)
+    token = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        own.release(folder)
+
+
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playtally-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="playtally-"))
+        root = context.getCheckpointDir()
+    return files.join(root, "playtally", context.applicationId)

@@ -19,9 +19,9 @@ from playtally.sinks.event_store import SENT_COLUMNS, enrich, event_store, quara
 from playtally.sinks.tables import AppendTable
 from playtally.sources import files
 from playtally.sources.records import decode_payloads, unpack_payloads
-from playtally.sources.tables import SCHEMAS, stream_parquet, table_path
+from playtally.sources.tables import StreamSource, stream_source, table_path
 from playtally.sources.workspace import fresh_folder
-from playtally.streaming.runtime import CATCH_UP, LIVE, Trigger, for_each_batch
+from playtally.streaming.runtime import CATCH_UP, LIVE, Trigger, batch_number, for_each_batch
 
 # The consumer keeps these two tables inside the folder of the store.
 QUARANTINE_FOLDER = "quarantine"
@@ -44,6 +44,7 @@ class Consumer:
         self._progress = _progress_table(spark, store)
 
     def handle(self, commit: str, records: DataFrame) -> None:
+        """Decode a batch once, write its three outputs side by side, and log its progress."""
         started = time.monotonic()
         is_valid = F.col("reason").isNull()
         decoded = decode_payloads(records, *SENT_COLUMNS).withColumn(
@@ -71,7 +72,7 @@ class Consumer:
     def _log_progress(self, commit: str, tally: Row, seconds: float) -> None:
         records = tally.stored + tally.quarantined
         figures = {
-            "batch_id": int(commit.rpartition("-")[2]),
+            "batch_id": batch_number(commit),
             "logged_at": F.current_timestamp(),
             "records": records,
             "seconds": seconds,
@@ -86,14 +87,14 @@ class Consumer:
 
 def start_consumer(
     spark: SparkSession,
-    source: str,
+    source: StreamSource,
     store: str,
     archive: str,
     checkpoint: str,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Ingest the deliveries that land at `source` into the event store and the archive."""
-    records = unpack_payloads(stream_parquet(spark, source, SCHEMAS["deliveries"]))
+    records = unpack_payloads(stream_source(spark, source, "deliveries"))
     return for_each_batch(records, checkpoint, trigger, Consumer(spark, store, archive).handle)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.functions.text import non_empty
 from playtally.sinks.tables import AppendTable
 from playtally.sources.records import stream_events
-from playtally.sources.tables import SCHEMAS, stream_parquet
-from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
+from playtally.sources.tables import StreamSource, stream_source
+from playtally.streaming.runtime import LIVE, Trigger, catch_up, write_stream
 
 # Records that agree in these fields are the same event.
 IDENTITY = ["event_timestamp", "artist", "track", "country", "event_type"]
@@ -16,7 +16,7 @@ _SCHEMA = ", ".join(f"{name} string" for name in ("sequence_no", *IDENTITY))
 
 
 def start_dedup(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: Trigger = LIVE
+    spark: SparkSession, source: StreamSource, output: str, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Pass each event on once, however late its retries come. Untimed records are never merged.
 
@@ -26,7 +26,7 @@ def start_dedup(
     """
     untimed = F.when(non_empty("event_timestamp").isNull(), F.col("sequence_no"))
     events = (
-        stream_events(stream_parquet(spark, source, SCHEMAS["stream_records"]), *IDENTITY)
+        stream_events(stream_source(spark, source, "stream_records"), *IDENTITY)
         .withColumn("batch", F.current_timestamp())
         .groupBy(*IDENTITY, untimed.alias("untimed"))
         .agg(
@@ -35,10 +35,11 @@ def start_dedup(
         )
         .where("is_new")
     )
-    return for_each_batch(events, checkpoint, trigger, AppendTable(spark, output, _SCHEMA).append)
+    return write_stream(events, AppendTable(spark, output, _SCHEMA), checkpoint, trigger)
 
 
 def read_deduplicated(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `start_dedup` keeps."""
     return AppendTable(spark, output, _SCHEMA).read()
 
 

@@ -14,8 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.functions.times import micros, micros_between, shifted
 from playtally.sinks.tables import AppendTable, KeyedTable
 from playtally.sources import files
-from playtally.sources.tables import SCHEMAS, stream_parquet
-from playtally.streaming.runtime import LIVE, TimeRanges, Trigger, catch_up, for_each_batch
+from playtally.sources.tables import StreamSource, stream_source
+from playtally.sources.workspace import materialize
+from playtally.streaming.history import TimeRanges
+from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
 
 DEADLINE = timedelta(minutes=10)
 
@@ -23,13 +25,15 @@ DEADLINE = timedelta(minutes=10)
 _SIGHTING_SCHEMA = (
     "sequence_no string, seen_at timestamp, shard_id string, delivery_id bigint, batch string"
 )
-_LAG_SCHEMA = "sequence_no string, delivery_id bigint, shard_id string, lag_ms double, due_at timestamp"
+_LAG_SCHEMA = (
+    "sequence_no string, delivery_id bigint, shard_id string, lag_ms double, due_at timestamp"
+)
 
 
 def start_delivery_lag(
     spark: SparkSession,
-    stream_log: str,
-    deliveries: str,
+    stream_log: StreamSource,
+    deliveries: StreamSource,
     output: str,
     checkpoint: str,
     trigger: Trigger = LIVE,
@@ -43,25 +47,20 @@ def start_delivery_lag(
 
     def handle(commit: str, sightings: DataFrame) -> None:
         new = log.append(commit, sightings.withColumn("batch", F.lit(commit)))
-        nearby = TimeRanges(new, "seen_at", "seen_at", DEADLINE)
-        known = log.read().where(nearby.touch("seen_at", "seen_at"))
-        caught_up = _match(known.where(F.col("batch") != commit), new, "inner")
-        resolved = caught_up.select("sequence_no").distinct()
-        lags.upsert(commit, _match(new, known, "left").union(caught_up), deletes=resolved)
+        nearby = log.read().where(TimeRanges(new, "seen_at", "seen_at", DEADLINE).overlap())
+        nearby = nearby.withColumn("is_new", F.col("batch") == commit)
+        arrivals = _arrivals(nearby)
+        matches = materialize(_new_matches(arrivals, nearby), "matches")
+        matched = matches.select("sequence_no", "is_new").distinct()
+        waiting = arrivals.where("is_new").join(matched, "sequence_no", "left_anti")
+        rows = matches.unionByName(waiting, allowMissingColumns=True)
+        lags.upsert(commit, rows, deletes=matched.where("NOT is_new"))
 
-    arrivals = stream_parquet(spark, stream_log, SCHEMAS["stream_records"]).select(
-        "sequence_no", F.col("arrived_at").alias("seen_at"), "shard_id"
-    )
-    calls = stream_parquet(spark, deliveries, SCHEMAS["deliveries"]).select(
-        F.explode(F.array_distinct(F.array_compact("records.kinesis.sequence_no"))).alias("sequence_no"),
-        F.col("received_at").alias("seen_at"),
-        "delivery_id",
-    )
-    sightings = arrivals.unionByName(calls, allowMissingColumns=True)
-    return for_each_batch(sightings, checkpoint, trigger, handle)
+    return for_each_batch(_sightings(spark, stream_log, deliveries), checkpoint, trigger, handle)
 
 
 def read_delivery_lag(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `start_delivery_lag` keeps."""
     return _lag_table(spark, output).read()
 
 
@@ -75,18 +74,35 @@ def _lag_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, output, _LAG_SCHEMA, key=["sequence_no", "delivery_id"])
 
 
-def _match(arrival_side: DataFrame, call_side: DataFrame, how: str) -> DataFrame:
-    """Join the arrivals among some sightings with the calls among others."""
-    arrivals = arrival_side.where("delivery_id IS NULL").select("sequence_no", "shard_id", "seen_at")
-    calls = call_side.where("delivery_id IS NOT NULL").select(
-        F.col("sequence_no").alias("delivered_no"), F.col("seen_at").alias("received_at"), "delivery_id"
+def _sightings(spark: SparkSession, records: StreamSource, deliveries: StreamSource) -> DataFrame:
+    arrivals = stream_source(spark, records, "stream_records", parse=False).select(
+        "sequence_no", F.col("arrived_at").alias("seen_at"), "shard_id"
     )
-    lag = micros_between("seen_at", "received_at")
-    in_time = (F.col("sequence_no") == F.col("delivered_no")) & lag.between(0, micros(DEADLINE))
-    return arrivals.join(calls, in_time, how).select(
+    named = F.array_distinct(F.array_compact("records.kinesis.sequence_no"))
+    calls = stream_source(spark, deliveries, "deliveries", parse=False).select(
+        F.explode(named).alias("sequence_no"), F.col("received_at").alias("seen_at"), "delivery_id"
+    )
+    return arrivals.unionByName(calls, allowMissingColumns=True)
+
+
+def _arrivals(sightings: DataFrame) -> DataFrame:
+    return sightings.where("delivery_id IS NULL").select(
+        "sequence_no", "shard_id", "seen_at", shifted("seen_at", DEADLINE).alias("due_at"), "is_new"
+    )
+
+
+def _new_matches(arrivals: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The arrivals with each call that delivered them in time, where one of the two is new."""
+    calls = sightings.where("delivery_id IS NOT NULL").select(
         "sequence_no",
         "delivery_id",
-        "shard_id",
-        (lag / 1000).alias("lag_ms"),
-        shifted("seen_at", DEADLINE).alias("due_at"),
+        F.col("seen_at").alias("received_at"),
+        F.col("is_new").alias("is_new_call"),
+    )
+    lag = micros_between("seen_at", "received_at")
+    return (
+        arrivals.join(calls, "sequence_no")
+        .where("is_new OR is_new_call")
+        .where(lag.between(0, micros(DEADLINE)))
+        .withColumn("lag_ms", lag / 1000)
     )

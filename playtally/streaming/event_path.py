@@ -12,7 +12,7 @@ from playtally.operators.ranking import best_first, top
 from playtally.plans.trending import TRENDING_MINUTES, TRENDING_SIZE
 from playtally.sinks.event_store import event_store
 from playtally.sources import files
-from playtally.sources.tables import stream_parquet, table_path
+from playtally.sources.tables import StreamSource, stream_parquet, table_path
 from playtally.sources.workspace import fresh_folder, materialize
 from playtally.streaming.consumer import Consumer
 from playtally.streaming.producer import EVENT_TOPIC, MESSAGE_SCHEMA, start_producer
@@ -21,7 +21,7 @@ from playtally.streaming.runtime import CATCH_UP, LIVE, Trigger, for_each_batch
 
 def start_event_path(
     spark: SparkSession,
-    source: str,
+    source: StreamSource,
     messages: str,
     store: str,
     archive: str,
@@ -50,7 +50,8 @@ def song_activity(
 ) -> DataFrame:
     """Every stored song's events and play counts, with its place if it is trending at `as_of`."""
     song = ["artist", "track"]
-    is_recent = F.col("written_at").between(instant(as_utc(as_of) - minutes * MINUTE), instant(as_of))
+    start = as_utc(as_of) - minutes * MINUTE
+    is_recent = F.col("written_at").between(instant(start), instant(as_of))
     events = event_store(spark, store).read()
     songs = events.groupBy(*song).agg(
         F.count("*").alias("stored_events"),
@@ -60,13 +61,15 @@ def song_activity(
     songs = materialize(songs, "songs")
     active = songs.where(F.col("recent_playcount").isNotNull())
     leaders = top(active, best_first("recent_playcount", *song), TRENDING_SIZE)
-    return songs.join(leaders.select(*song, F.col("position").alias("trending_position")), song, "left")
+    places = leaders.select(*song, F.col("position").alias("trending_position"))
+    return songs.join(places, song, "left")
 
 
 def chart_to_trending_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Send all saved polls down the event path and answer from the resulting store."""
     root = fresh_folder(spark, "event-path")
-    folders = {name: files.join(root, name) for name in ("messages", "store", "archive", "checkpoint")}
+    names = ("messages", "store", "archive", "checkpoint")
+    folders = {name: files.join(root, name) for name in names}
     source = table_path(data_dir, "chart_polls")
     for query in start_event_path(spark, source, **folders, trigger=CATCH_UP):
         query.awaitTermination()

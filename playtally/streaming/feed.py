@@ -8,14 +8,17 @@ from playtally.functions.times import shifted
 from playtally.plans.stream_log import FEED_RANGE, feed_of, shard_heads
 from playtally.sinks.tables import AppendTable, SnapshotTable
 from playtally.sources import files
-from playtally.sources.tables import SCHEMAS, stream_parquet
-from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch, newest
+from playtally.sources.tables import SCHEMAS, StreamSource, stream_source
+from playtally.streaming.history import newest
+from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
 
-_FEED_SCHEMA = "position int, sequence_no string, event_timestamp string, artist string, track string"
+_FEED_SCHEMA = (
+    "position int, sequence_no string, event_timestamp string, artist string, track string"
+)
 
 
 def start_feed(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: Trigger = LIVE
+    spark: SparkSession, source: StreamSource, output: str, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Replace the stored feed whenever records arrive.
 
@@ -36,10 +39,12 @@ def start_feed(
         quiet = oldest.read().join(active, "shard_id", "left_anti")
         feed.replace(commit, feed_of(active.unionByName(quiet)))
 
-    return for_each_batch(stream_parquet(spark, source, schema), checkpoint, trigger, handle)
+    records = stream_source(spark, source, "stream_records", parse=False)
+    return for_each_batch(records, checkpoint, trigger, handle)
 
 
 def read_feed(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `start_feed` keeps."""
     return SnapshotTable(spark, output, _FEED_SCHEMA).read()
 
 

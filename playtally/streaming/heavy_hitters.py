@@ -12,7 +12,7 @@ from playtally.functions.columns import or_zero
 from playtally.operators.ranking import best_first
 from playtally.sinks.tables import SnapshotTable
 from playtally.sources.records import stream_songs
-from playtally.sources.tables import SCHEMAS, stream_parquet
+from playtally.sources.tables import StreamSource, stream_source
 from playtally.sources.workspace import materialize
 from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
 
@@ -23,15 +23,15 @@ _SCHEMA = "artist string, track string, estimated_events bigint, total_events bi
 
 
 def start_heavy_songs(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: Trigger = LIVE
+    spark: SparkSession, source: StreamSource, output: str, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
-    """Fold each batch's song counts into the summary, which never has more than `COUNTERS` rows."""
+    """Fold each batch's song counts into the summary, which has at most `COUNTERS` rows."""
     summary = SnapshotTable(spark, output, _SCHEMA)
 
     def handle(commit: str, songs: DataFrame) -> None:
         summary.replace(commit, _folded_in(summary.read(), songs))
 
-    songs = stream_songs(stream_parquet(spark, source, SCHEMAS["stream_records"]))
+    songs = stream_songs(stream_source(spark, source, "stream_records"))
     return for_each_batch(songs.select("artist", "track"), checkpoint, trigger, handle)
 
 
@@ -47,7 +47,7 @@ def heavy_tracks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _folded_in(summary: DataFrame, songs: DataFrame) -> DataFrame:
-    """Add the songs, keep the largest counters and, if none is free, lower all by the smallest."""
+    """Add the songs, keep the largest counters and, if none is free, lower all by the least."""
     is_fresh = F.col("estimated_events").isNull()
     merged = (
         summary.unionByName(songs, allowMissingColumns=True)

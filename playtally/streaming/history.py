@@ -1,0 +1,55 @@
+"""Narrowing a stream's stored history to the part that a micro-batch can affect."""
+
+from datetime import timedelta
+from functools import reduce
+from itertools import accumulate
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playtally.functions.times import DAY, from_micros, micros, slot_number
+
+MAX_TIME_RANGES = 16
+
+
+def newest(rows: DataFrame, time: str) -> Column:
+    """The greatest time of the rows as a literal, which filters can push into a scan."""
+    return from_micros(rows.agg(F.max(F.unix_micros(time))).first()[0])
+
+
+class TimeRanges:
+    """A few ranges of time that cover all given rows, widened by a margin.
+
+    Stored rows outside them cannot interact with those rows, so a batch reads only its own
+    neighbourhood of a long history. One stray row from years ago adds a range of its own instead
+    of stretching a single range over everything in between. The ranges are worked out from one
+    summary per calendar day.
+    """
+
+    def __init__(self, rows: DataFrame, start: str, end: str, margin: timedelta = timedelta()):
+        self._start, self._end = F.col(start), F.col(end)
+        days = rows.groupBy(slot_number(start, DAY)).agg(
+            (F.min(F.unix_micros(start)) - micros(margin)).alias("low"),
+            (F.max(F.unix_micros(end)) + micros(margin)).alias("high"),
+        )
+        self.ranges = _bridge_gaps(sorted(days.select("low", "high").collect()))
+
+    def overlap(self) -> Column:
+        """Whether a stored row, timed by the same two columns, reaches into one of the ranges."""
+        tests = (
+            (self._end >= from_micros(low)) & (self._start <= from_micros(high))
+            for low, high in self.ranges
+        )
+        return reduce(or_, tests, F.lit(False))
+
+
+def _bridge_gaps(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join sorted spans across all but the widest gaps."""
+    if not spans:
+        return []
+    lows = [low for low, _ in spans]
+    reach = list(accumulate((high for _, high in spans), max))
+    gaps = sorted(((lows[i] - reach[i - 1], i) for i in range(1, len(spans))), reverse=True)
+    cuts = sorted(index for gap, index in gaps[: MAX_TIME_RANGES - 1] if gap > 0)
+    return [(lows[first], reach[stop - 1]) for first, stop in zip([0, *cuts], [*cuts, len(spans)])]

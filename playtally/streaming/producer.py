@@ -19,7 +19,7 @@ from playtally.sources.charts import (
     with_entries,
 )
 from playtally.sources.records import stream_events
-from playtally.sources.tables import SCHEMAS, read_parquet, stream_parquet
+from playtally.sources.tables import StreamSource, read_parquet, stream_source
 from playtally.streaming.runtime import LIVE, Trigger, catch_up
 
 EVENT_TOPIC = "events"
@@ -34,45 +34,42 @@ def messages(polls: DataFrame) -> DataFrame:
 
     The time of the poll serves as the producer's clock, so a replay gives the same messages.
     """
-    first_bad = F.nullif(F.array_position(F.transform("entries", _is_complete), False), F.lit(0))
+    complete = F.transform("tracks", _is_complete)
     entries = (
         with_entries(polls)
-        .withColumn("first_bad", once(first_bad))
-        .select("*", F.posexplode_outer("entries").alias("index", "entry"))
+        .withColumn("tracks", once(F.transform("entries", _track)))
+        .withColumn("first_bad", once(F.nullif(F.array_position(complete, False), F.lit(0))))
+        .withColumns({"timestamp": local_iso("polled_at"), "sent_time": epoch_seconds("polled_at")})
+        .select("*", F.posexplode_outer("tracks").alias("index", "entry"))
         .withColumn("position", F.col("index") + 1)
         .where(F.col("first_bad").isNull() | (F.col("position") <= F.col("first_bad")))
         .withColumn("problem", _problem())
     )
-    entry, is_event = F.col("entry"), F.col("problem").isNull()
-    event = F.struct(
-        local_iso("polled_at").alias("timestamp"),
-        entry_track(entry).alias("track"),
-        entry_artist(entry).alias("artist"),
-        entry_count(entry, "listeners").alias("listeners"),
-        entry_count(entry, "playcount").alias("playcount"),
-        epoch_seconds("polled_at").alias("sent_time"),
-    )
-    report = F.struct("problem", "chart_id", "http_status", "entry")
+    is_event = F.col("problem").isNull()
+    event = F.to_json(F.struct("timestamp", "entry.*", "sent_time"))
+    raw_entry = F.get("entries", "index").alias("entry")
+    report = F.to_json(F.struct("problem", "chart_id", "http_status", raw_entry))
     return entries.select(
         "poll_id",
         "position",
         F.col("polled_at").alias("published_at"),
-        F.when(is_event, entry_artist(entry)).otherwise(F.col("problem")).alias("key"),
-        F.when(is_event, F.to_json(event)).otherwise(F.to_json(report)).alias("value"),
+        F.coalesce("problem", "entry.artist").alias("key"),
+        F.when(is_event, event).otherwise(report).alias("value"),
         F.when(is_event, EVENT_TOPIC).otherwise(PROBLEM_TOPIC).alias("topic"),
     )
 
 
 def start_producer(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: Trigger = LIVE
+    spark: SparkSession, source: StreamSource, output: str, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Publish the messages of the chart responses that are saved at `source`."""
-    published = messages(stream_parquet(spark, source, SCHEMAS["chart_polls"]))
+    published = messages(stream_source(spark, source, "chart_polls"))
     writer = published.writeStream.format("parquet").partitionBy("topic")
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start(output)
 
 
 def read_topic(spark: SparkSession, output: str, topic: str = EVENT_TOPIC) -> DataFrame:
+    """The committed messages of one topic."""
     return read_parquet(spark, output, MESSAGE_SCHEMA).where(F.col("topic") == topic)
 
 
@@ -95,15 +92,21 @@ def chart_producer_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return problems.select("poll_id", "position", F.col("key").alias("problem"))
 
 
-def _is_complete(entry: Column) -> Column:
-    return (
-        entry_track(entry).isNotNull()
-        & entry_artist(entry).isNotNull()
-        & entry_count(entry, "listeners").isNotNull()
-        & entry_count(entry, "playcount").isNotNull()
+def _track(entry: Column) -> Column:
+    """What an event takes from a chart entry. A field that is absent or mistyped is null."""
+    return F.struct(
+        entry_track(entry).alias("track"),
+        entry_artist(entry).alias("artist"),
+        entry_count(entry, "listeners").alias("listeners"),
+        entry_count(entry, "playcount").alias("playcount"),
     )
 
 
+def _is_complete(track: Column) -> Column:
+    has_names = track["track"].isNotNull() & track["artist"].isNotNull()
+    return has_names & track["listeners"].isNotNull() & track["playcount"].isNotNull()
+
+
 def _problem() -> Column:
     return (
         F.when(F.col("http_status").isNull(), "timeout")

@@ -1,48 +1,71 @@
-"""Starting streams, and narrowing stored history to what a micro-batch can affect."""
+"""Starting streams that write to the library's tables."""
 
 from collections.abc import Callable
-from datetime import timedelta
-from functools import reduce
-from itertools import accumulate
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.times import DAY, micros, slot_number
+from playtally.sinks.tables import AppendTable, KeyedTable
 from playtally.sources import files
 from playtally.sources.tables import table_path
-from playtally.sources.workspace import fresh_folder
+from playtally.sources.workspace import fresh_folder, scratch_space
 
 Trigger = dict[str, str | bool]
 
 LIVE: Trigger = {"processingTime": "5 seconds"}
 CATCH_UP: Trigger = {"availableNow": True}
 
-MAX_TIME_RANGES = 16
-
 
 def for_each_batch(
     stream: DataFrame,
     checkpoint: str,
     trigger: Trigger,
-    handle: Callable[[str, DataFrame], object],
+    handle: Callable[[str, DataFrame], None],
 ) -> StreamingQuery:
     """Start a stream that calls `handle(commit, batch)` with its new or updated rows.
 
     The commit name is the same when a batch is replayed after a stop, and differs between streams,
-    so a table can tell a repeat from another writer.
+    so a table can tell a repeat from another writer. A batch leaves no working folders behind.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(f"{stream_id}-{batch_id}", batch)
+        spark = batch.sparkSession
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_space(spark):
+            handle(f"{stream_id}-{batch_id}", batch)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).foreachBatch(run).start()
 
 
+def batch_number(commit: str) -> int:
+    """Which batch of its stream a commit name from `for_each_batch` stands for."""
+    return int(commit.rpartition("-")[2])
+
+
+def write_stream(
+    stream: DataFrame,
+    table: AppendTable | KeyedTable,
+    checkpoint: str,
+    trigger: Trigger,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StreamingQuery:
+    """Start a stream, which may keep state, that writes its new or updated rows to a table.
+
+    `finish` runs on each batch as an ordinary query, in which Spark can split hot join keys.
+    """
+    write = table.upsert if isinstance(table, KeyedTable) else table.append
+
+    def handle(commit: str, rows: DataFrame) -> None:
+        if table.has(commit):
+            # The table needs nothing from a replayed batch, but the state advances only if it runs.
+            rows.write.format("noop").mode("append").save()
+        else:
+            write(commit, finish(rows))
+
+    return for_each_batch(stream, checkpoint, trigger, handle)
+
+
 def catch_up(
     start: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, *tables: str
 ) -> str:
@@ -52,44 +75,3 @@ def catch_up(
     sources = [table_path(data_dir, table) for table in tables]
     start(spark, *sources, output, files.join(root, "checkpoint"), CATCH_UP).awaitTermination()
     return output
-
-
-def newest(rows: DataFrame, time: str) -> Column:
-    """The greatest time of the rows as a literal, which filters can push into a scan."""
-    return _at(rows.agg(F.max(F.unix_micros(time))).first()[0])
-
-
-class TimeRanges:
-    """A few ranges of time that cover all given rows, widened by a margin.
-
-    Stored rows outside them cannot interact with those rows, so a batch reads only its own
-    neighbourhood of a long history. One stray row from years ago adds a range of its own instead
-    of stretching a single range over everything in between.
-    """
-
-    def __init__(self, rows: DataFrame, start: str, end: str, margin: timedelta):
-        days = rows.groupBy(slot_number(start, DAY)).agg(
-            (F.min(F.unix_micros(start)) - micros(margin)).alias("low"),
-            (F.max(F.unix_micros(end)) + micros(margin)).alias("high"),
-        )
-        self.ranges = _bridge_gaps(sorted(days.select("low", "high").collect()))
-
-    def touch(self, start: str, end: str) -> Column:
-        """Whether the stored period from `start` to `end` reaches into one of the ranges."""
-        tests = ((F.col(end) >= _at(low)) & (F.col(start) <= _at(high)) for low, high in self.ranges)
-        return reduce(or_, tests, F.lit(False))
-
-
-def _bridge_gaps(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Join sorted spans across all but the widest gaps."""
-    if not spans:
-        return []
-    lows = [low for low, _ in spans]
-    reach = list(accumulate((high for _, high in spans), max))
-    gaps = sorted(((lows[i] - reach[i - 1], i) for i in range(1, len(spans))), reverse=True)
-    cuts = sorted(index for gap, index in gaps[: MAX_TIME_RANGES - 1] if gap > 0)
-    return [(lows[first], reach[stop - 1]) for first, stop in zip([0, *cuts], [*cuts, len(spans)])]
-
-
-def _at(epoch_micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))

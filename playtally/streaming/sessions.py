@@ -6,8 +6,6 @@ gap. Listens in one slot always share a session, so they are summed up first, an
 formed from at most one row per listener and slot.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,17 +15,20 @@ from playtally.functions.times import micros, micros_between, slot_number
 from playtally.plans.flows import SESSION_GAP
 from playtally.sinks.tables import AppendTable, KeyedTable
 from playtally.sources import files
-from playtally.sources.tables import SCHEMAS, stream_parquet
+from playtally.sources.tables import StreamSource, stream_source
 from playtally.sources.workspace import materialize
-from playtally.streaming.runtime import LIVE, TimeRanges, Trigger, catch_up, for_each_batch
+from playtally.streaming.history import TimeRanges
+from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
 
 _KEY = ["listener_id", "session_start"]
 _PERIOD = ("session_start", "session_end")
-_SPAN_SCHEMA = "listener_id bigint, session_start timestamp, session_end timestamp, listen_count bigint"
+_SPAN_SCHEMA = (
+    "listener_id bigint, session_start timestamp, session_end timestamp, listen_count bigint"
+)
 
 
 def start_sessions(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: Trigger = LIVE
+    spark: SparkSession, source: StreamSource, output: str, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Keep the session table current. A session that grows into another is deleted from it."""
     sessions = _session_table(spark, output)
@@ -37,13 +38,16 @@ def start_sessions(
 
     def handle(commit: str, listens: DataFrame) -> None:
         new = pieces.append(commit, _merged(listens, "slot", "artist"))
-        stored = sessions.read(narrow=TimeRanges(new, *_PERIOD, SESSION_GAP).touch(*_PERIOD))
+        stored = sessions.read(narrow=TimeRanges(new, *_PERIOD, SESSION_GAP).overlap())
         changed = materialize(_regrouped(_merged(new, "slot").drop("slot"), stored), "sessions")
-        their_pieces = pieces.read().where(TimeRanges(changed, *_PERIOD, timedelta()).touch(*_PERIOD))
-        absorbed = changed.select("listener_id", "session_end", F.explode("absorbed").alias("session_start"))
+        their_pieces = pieces.read().where(TimeRanges(changed, *_PERIOD).overlap())
+        # A deletion carries the end of the larger session, so it is read wherever its target is.
+        absorbed = changed.select(
+            "listener_id", "session_end", F.explode("absorbed").alias("session_start")
+        )
         sessions.upsert(commit, _with_artist_count(changed, their_pieces), deletes=absorbed)
 
-    listens = stream_parquet(spark, source, SCHEMAS["listens"]).dropna(subset=["listener_id", "listened_at"])
+    listens = stream_source(spark, source, "listens").dropna(subset=["listener_id", "listened_at"])
     spans = listens.select(
         "listener_id",
         *(F.col("listened_at").alias(name) for name in _PERIOD),
@@ -55,6 +59,7 @@ def start_sessions(
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `start_sessions` keeps."""
     return _session_table(spark, output).read()
 
 
@@ -79,7 +84,7 @@ def _merged(spans: DataFrame, *group: str, **extra: Column) -> DataFrame:
 
 
 def _regrouped(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sessions that hold a new span, with the starts of the stored ones that they `absorbed`."""
+    """The sessions that hold a new span, with the starts of the stored ones they `absorbed`."""
     neighbours = stored.join(new.select("listener_id").distinct(), "listener_id", "left_semi")
     spans = new.unionByName(
         neighbours.withColumn("stored_start", F.col("session_start")), allowMissingColumns=True

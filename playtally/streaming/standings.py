@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.operators.ranking import top_per_group
 from playtally.sinks.tables import KeyedTable
 from playtally.sources.charts import explode_entries, usable_polls
-from playtally.sources.tables import SCHEMAS, stream_parquet
+from playtally.sources.tables import StreamSource, stream_source
 from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
 
 _SCHEMA = (
@@ -18,7 +18,7 @@ _RECENCY = ["polled_at", "poll_id"]
 
 
 def start_standings(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: Trigger = LIVE
+    spark: SparkSession, source: StreamSource, output: str, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Replace a chart's rows whenever a newer usable poll of it arrives.
 
@@ -32,11 +32,12 @@ def start_standings(
         newest = top_per_group(usable_polls(polls), ["chart_id"], newest_first, 1).drop("position")
         table.upsert(commit, explode_entries(newest))
 
-    polls = stream_parquet(spark, source, SCHEMAS["chart_polls"])
+    polls = stream_source(spark, source, "chart_polls")
     return for_each_batch(polls, checkpoint, trigger, handle)
 
 
 def read_standings(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `start_standings` keeps."""
     return _standings_table(spark, output).read()
 
 

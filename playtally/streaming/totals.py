@@ -11,19 +11,19 @@ from playtally.functions.text import is_filled
 from playtally.functions.times import HOUR, slot_start
 from playtally.sinks.tables import KeyedTable
 from playtally.sources.records import stream_events, stream_songs
-from playtally.sources.tables import SCHEMAS, read_parquet, stream_parquet
+from playtally.sources.tables import StreamSource, read_source, stream_source
 from playtally.sources.workspace import materialize
-from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
+from playtally.streaming.runtime import LIVE, Trigger, catch_up, write_stream
 
 TICK = timedelta(seconds=5)
 SHOWN_TICKS = 15
 
 
 def start_artist_totals(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: Trigger = LIVE
+    spark: SparkSession, source: StreamSource, output: str, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Keep every artist's events, summed play count and latest track from the raw stream."""
-    records = stream_parquet(spark, source, SCHEMAS["stream_records"])
+    records = stream_source(spark, source, "stream_records")
     events = stream_events(records, "artist", "track", "playcount")
     totals = events.groupBy("artist").agg(
         F.count("*").alias("event_count"),
@@ -31,19 +31,20 @@ def start_artist_totals(
         F.max("arrived_at").alias("last_arrived_at"),
         F.max_by("track", F.struct("arrived_at", "sequence_no")).alias("last_track"),
     )
-    return for_each_batch(totals, checkpoint, trigger, _artist_table(spark, output).upsert)
+    return write_stream(totals, _artist_table(spark, output), checkpoint, trigger)
 
 
 def read_artist_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `start_artist_totals` keeps."""
     return _artist_table(spark, output).read()
 
 
 def start_metric_history(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: Trigger = LIVE
+    spark: SparkSession, source: StreamSource, output: str, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Keep throughput and mean latency per tick. A late sample corrects its own tick."""
     ticks = (
-        stream_parquet(spark, source, SCHEMAS["stream_performance"])
+        stream_source(spark, source, "stream_performance")
         .where(F.col("measured_at").isNotNull())
         .groupBy(slot_start("measured_at", TICK).alias("tick_start"))
         .agg(
@@ -52,7 +53,7 @@ def start_metric_history(
         )
         .withColumn("events_per_second", F.col("samples") / TICK.total_seconds())
     )
-    return for_each_batch(ticks, checkpoint, trigger, _tick_table(spark, output).upsert)
+    return write_stream(ticks, _tick_table(spark, output), checkpoint, trigger)
 
 
 def read_metric_history(spark: SparkSession, output: str) -> DataFrame:
@@ -64,7 +65,7 @@ def read_metric_history(spark: SparkSession, output: str) -> DataFrame:
 
 def start_live_tracks(
     spark: SparkSession,
-    source: str,
+    source: StreamSource,
     history: str,
     output: str,
     checkpoint: str,
@@ -74,30 +75,33 @@ def start_live_tracks(
 
     The history is counted once, when the job starts, and batches are joined with those counts.
     """
-    listens = read_parquet(spark, history, SCHEMAS["listens"]).where(is_filled("artist"))
-    songs = materialize(listens.groupBy("artist", "track").agg(F.count("*").alias("track_listens")))
-    artists = materialize(songs.groupBy("artist").agg(F.sum("track_listens").alias("artist_listens")))
-    table = _live_track_table(spark, output)
+    listens = read_source(spark, history, "listens").where(is_filled("artist"))
+    songs = listens.groupBy("artist", "track").agg(F.count("*").alias("track_listens"))
+    songs = materialize(songs, "songs")
+    artists = songs.groupBy("artist").agg(F.sum("track_listens").alias("artist_listens"))
+    artists = materialize(artists, "artists")
 
-    def handle(commit: str, changed: DataFrame) -> None:
+    def with_history(changed: DataFrame) -> DataFrame:
         known = changed.join(songs, ["artist", "track"], "left").join(artists, "artist", "left")
-        table.upsert(commit, known.withColumn("is_new", F.col("track_listens").isNull()).fillna(0))
+        return known.withColumn("is_new", F.col("track_listens").isNull()).fillna(0)
 
     hours = (
-        stream_songs(stream_parquet(spark, source, SCHEMAS["stream_records"]))
+        stream_songs(stream_source(spark, source, "stream_records"))
         .groupBy(slot_start("arrived_at", HOUR).alias("hour_start"), "artist", "track")
         .agg(F.count("*").alias("live_events"))
     )
-    return for_each_batch(hours, checkpoint, trigger, handle)
+    return write_stream(hours, _live_track_table(spark, output), checkpoint, trigger, with_history)
 
 
 def read_live_tracks(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `start_live_tracks` keeps."""
     return _live_track_table(spark, output).read()
 
 
 def artist_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals per artist after all stream records."""
-    return read_artist_totals(spark, catch_up(start_artist_totals, spark, data_dir, "stream_records"))
+    output = catch_up(start_artist_totals, spark, data_dir, "stream_records")
+    return read_artist_totals(spark, output)
 
 
 def metric_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +125,9 @@ def _artist_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def _tick_table(spark: SparkSession, output: str) -> KeyedTable:
-    schema = "tick_start timestamp, samples bigint, events_per_second double, average_latency_ms double"
+    schema = (
+        "tick_start timestamp, samples bigint, events_per_second double, average_latency_ms double"
+    )
     return KeyedTable(spark, output, schema, key=["tick_start"], order_by=["tick_start"])
 
 

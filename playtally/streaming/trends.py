@@ -11,19 +11,22 @@ from playtally.functions.documents import as_count, as_text, utf8_text, with_doc
 from playtally.functions.events import UNKNOWN_NAME
 from playtally.functions.times import MINUTE, iso_time, shifted, slot_start
 from playtally.operators.ranking import top_per_group, with_position
+from playtally.operators.skew import lookup
 from playtally.plans.trending import TRENDING_MINUTES, TRENDING_SIZE, by_plays, song_totals
 from playtally.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from playtally.sources import files
 from playtally.sources.events import as_plays, timed_events
-from playtally.sources.tables import SCHEMAS, stream_parquet
-from playtally.streaming.runtime import LIVE, TimeRanges, Trigger, catch_up, for_each_batch, newest
+from playtally.sources.tables import StreamSource, stream_source
+from playtally.streaming.history import TimeRanges, newest
+from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
 
 _RANGE = timedelta(minutes=TRENDING_MINUTES)
 _PLAYS_SCHEMA = "event_time timestamp, artist string, track string, playcount bigint"
+_PENDING_SCHEMA = f"{_PLAYS_SCHEMA}, arrived_at timestamp"
 
 
 def start_trend_table(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: Trigger = LIVE
+    spark: SparkSession, source: StreamSource, output: str, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Keep a ranking of all songs of the trailing range up to date from the raw stream.
 
@@ -31,9 +34,7 @@ def start_trend_table(
     the range can be forgotten, while those stamped ahead of it wait until the clock reaches them.
     """
     trend = _trend_table(spark, output)
-    pending = AppendTable(
-        spark, files.join(output, "pending"), f"{_PLAYS_SCHEMA}, arrived_at timestamp", ["event_time"]
-    )
+    pending = AppendTable(spark, files.join(output, "pending"), _PENDING_SCHEMA, ["event_time"])
 
     def handle(commit: str, records: DataFrame) -> None:
         arrivals = records.select("arrived_at").union(pending.read().select("arrived_at"))
@@ -45,16 +46,17 @@ def start_trend_table(
         songs = song_totals(pending.read().where(F.col("event_time").between(start, as_of)))
         trend.replace(commit, with_position(songs, by_plays()).withColumn("as_of", as_of))
 
-    records = stream_parquet(spark, source, SCHEMAS["stream_records"]).select("arrived_at", "payload")
+    records = stream_source(spark, source, "stream_records").select("arrived_at", "payload")
     return for_each_batch(records, checkpoint, trigger, handle)
 
 
 def read_trend_table(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `start_trend_table` keeps."""
     return _trend_table(spark, output).read()
 
 
 def start_sliding_trends(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: Trigger = LIVE
+    spark: SparkSession, source: StreamSource, output: str, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Keep the top songs of every window, sliding by the minute, from a stream of stored events.
 
@@ -65,22 +67,25 @@ def start_sliding_trends(
     minutes = AppendTable(spark, files.join(output, "minutes"), _PLAYS_SCHEMA, ["event_time"])
 
     def handle(commit: str, plays: DataFrame) -> None:
-        sums = plays.groupBy("event_time", "artist", "track").agg(F.sum("playcount").alias("playcount"))
+        sums = plays.groupBy("event_time", "artist", "track").agg(
+            F.sum("playcount").alias("playcount")
+        )
         touched = minutes.append(commit, sums).select("event_time").distinct()
         nearby = TimeRanges(touched, "event_time", "event_time", _RANGE)
-        contents = _in_windows(minutes.read().where(nearby.touch("event_time", "event_time")))
-        stale = contents.join(_in_windows(touched).select("window").distinct(), "window", "left_semi")
-        leaders = top_per_group(song_totals(stale, "window"), ["window"], by_plays(), TRENDING_SIZE)
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        windows.upsert(commit, leaders.withColumns(bounds))
+        contents = _in_windows(minutes.read().where(nearby.overlap()))
+        stale = _in_windows(touched).select("window_start").distinct()
+        totals = song_totals(lookup(contents, stale, ["window_start"], "left_semi"), "window_start")
+        leaders = top_per_group(totals, ["window_start"], by_plays(), TRENDING_SIZE)
+        windows.upsert(commit, leaders.withColumn("window_end", shifted("window_start", _RANGE)))
 
-    plays = as_plays(timed_events(stream_parquet(spark, source, SCHEMAS["music_events"]))).select(
+    plays = as_plays(timed_events(stream_source(spark, source, "music_events"))).select(
         slot_start("event_time", MINUTE).alias("event_time"), "artist", "track", "playcount"
     )
     return for_each_batch(plays, checkpoint, trigger, handle)
 
 
 def read_sliding_trends(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `start_sliding_trends` keeps."""
     return _window_table(spark, output).read()
 
 
@@ -91,7 +96,8 @@ def trending_now_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five songs of every sliding window after all stored events."""
-    return read_sliding_trends(spark, catch_up(start_sliding_trends, spark, data_dir, "music_events"))
+    output = catch_up(start_sliding_trends, spark, data_dir, "music_events")
+    return read_sliding_trends(spark, output)
 
 
 def _trend_table(spark: SparkSession, output: str) -> SnapshotTable:
@@ -113,7 +119,8 @@ def _raw_plays(records: DataFrame) -> DataFrame:
         value = F.col("doc")[field]
         return F.when(value.isNull(), UNKNOWN_NAME).otherwise(as_text(value)).alias(field)
 
-    return with_document(records, utf8_text("payload"), ["timestamp", "artist", "track", "playcount"]).select(
+    fields = ["timestamp", "artist", "track", "playcount"]
+    return with_document(records, utf8_text("payload"), fields).select(
         iso_time(as_text("doc.timestamp")).alias("event_time"),
         name("artist"),
         name("track"),
@@ -123,4 +130,6 @@ def _raw_plays(records: DataFrame) -> DataFrame:
 
 
 def _in_windows(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("window", F.window("event_time", f"{TRENDING_MINUTES} minutes", "1 minute"))
+    """Each row once for every window that it falls in, with the `window_start`."""
+    window = F.window("event_time", f"{TRENDING_MINUTES} minutes", "1 minute")
+    return rows.withColumn("window", window).withColumn("window_start", F.col("window.start"))

@@ -167,7 +167,8 @@ def _chart_polls(dice: _Dice) -> list[dict]:
 
 
 def _stream_records(dice: _Dice) -> list[dict]:
-    storm = {"timestamp": "2026-10-26T21:00:00Z", "artist": HOT_ARTIST, "track": "One", "playcount": 2}
+    song = {"artist": HOT_ARTIST, "track": "One"}
+    storm = {"timestamp": "2026-10-26T21:00:00Z", **song, "playcount": 2}
     rows = []
     for number in dice.sample(range(1000), 400):
         shard = dice.skewed("hot", ["quiet", "second", "third"])
@@ -259,7 +260,6 @@ def _stream_performance(dice: _Dice) -> list[dict]:
     lone = [("one load", AS_OF, 1.0), ("one load", AS_OF, 2.0)]
     flat = [("flat", AS_OF, 0.1), ("flat", AS_OF - timedelta(days=1), 0.1)]
     for shard, moment, latency in lone + flat:
-        rows.append(
-            {"sample_id": len(rows), "measured_at": moment, "shard_id": shard, "latency_ms": latency}
-        )
+        sample = {"measured_at": moment, "shard_id": shard, "latency_ms": latency}
+        rows.append({"sample_id": len(rows), **sample})
     return rows

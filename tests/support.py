@@ -59,7 +59,7 @@ def payload(**fields) -> bytes:
 
 
 def record(sequence_no: str | None, data: bytes | str | None) -> dict:
-    """A delivered record. Bytes are encoded as the stream would; text is taken as already encoded."""
+    """A delivered record. Bytes are encoded as the stream would, and text is left as it is."""
     encoded = base64.b64encode(data).decode() if isinstance(data, bytes) else data
     return {"kinesis": {"sequence_no": sequence_no, "data": encoded}}
 
