@@ -18,7 +18,7 @@ from tests.support import at, record
 
 ARTISTS = [
     *(None, "", " ", "Unknown", "NA", "null", "0417", "a,b", 'say "hi"', "back\\slash\\"),
-    *("two\nlines", "\U0001f3b8 Band", "Ａ wide", "Café Lantern", "café  LANTERN "),
+    *("two\nlines", "\U0001f3b8 Band", "Ａ wide", "Café Lantern", "cafe\u0301  LANTERN "),
     *("Marble Foxes", "Marble Foxs", "Marble Boxs", "Short", "Shorts"),
 ]
 TRACKS = [None, "", "One", "one", "Two (Live) (Edit)", "A title that runs on (Mix)", "x\r\ny"]
@@ -131,7 +131,7 @@ def _listen_files(dice: _Dice) -> list[dict]:
             {
                 "file_path": f"uploads/{number}" + dice.choice([".csv"] * 6 + [".csv.tmp"]),
                 "landed_at": AS_OF,
-                "body": dice.choice(["", "﻿"]) + text.getvalue(),
+                "body": dice.choice(["", "\ufeff"]) + text.getvalue(),
             }
         )
     return rows

@@ -38,6 +38,22 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return folder.root
 
 
+@pytest.fixture
+def low_thresholds(monkeypatch):
+    """Make the busiest keys and longest files of small tables count as hot and as long."""
+    monkeypatch.setattr("playtally.operators.skew.MIN_HOT_ROWS", 20)
+    monkeypatch.setattr("playtally.sources.uploads.LONG_FILE_BYTES", 200)
+    monkeypatch.setattr("playtally.sources.uploads.RECORDS_PER_CHUNK", 4)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def any_dir(request) -> str:
+    """Both the realistic and the awkward data folder."""
+    if request.param == "awkward":
+        request.getfixturevalue("low_thresholds")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def data(spark, tmp_path) -> DataFolder:
     """An empty data folder for the rows of one test."""

@@ -3,6 +3,7 @@
 import base64
 import json
 import math
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,9 +12,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playtally.sources.tables import SCHEMAS, read_table, table_path
+from playtally.streaming.runtime import CATCH_UP
 
 
 class DataFolder:
@@ -44,6 +47,11 @@ class DataFolder:
         return str(target)
 
 
+def finish(start: Callable[..., StreamingQuery], data: DataFolder, *locations) -> None:
+    """Start or resume a stream, and wait until it has caught up with its source."""
+    start(data.spark, *locations, data.path("checkpoint"), CATCH_UP).awaitTermination()
+
+
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     layout = _arrow_schema(schema)
     named = [dict(zip(layout.names, row)) for row in rows]

@@ -16,5 +16,5 @@ def test_on_sample_tables(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", BATCH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
+def test_on_awkward_tables(spark, awkward_dir, low_thresholds, name):
     assert_matches_sql(named_queries()[name](spark, awkward_dir), BATCH_SQL[name], awkward_dir)
