@@ -81,8 +81,6 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
                 default=default,
                 help="stop when all that has arrived is processed, instead of running on",
             )
-        elif kind is bool:
-            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif kind in _READERS and default is parameter.empty:
             command.add_argument(flag, type=_READERS[kind], required=True)
         elif kind in _READERS:

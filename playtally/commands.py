@@ -15,6 +15,7 @@ from playtally.plans import (
     listen_charts,
     rankings,
     reach,
+    repairs,
     serving,
     sql_requests,
     stream_log,
@@ -60,6 +61,7 @@ JOBS: dict[str, Callable] = {
     "heavy-songs": heavy_hitters.start_heavy_songs,
     # Upkeep of the event store and the archive
     "quarantine": deliveries.quarantine_deliveries,
+    "replay-quarantine": repairs.replay_quarantine,
     "backfill": deliveries.backfill,
     "load-store": lake.load_store,
     "clean-store": events.clean_store,

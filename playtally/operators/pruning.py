@@ -1,4 +1,4 @@
-"""Narrowing a stream's stored history to the part that a micro-batch can affect."""
+"""Time filters worked out from some rows, with which a scan skips most of a long history."""
 
 from datetime import timedelta
 from functools import reduce

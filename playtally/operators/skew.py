@@ -9,7 +9,7 @@ from playtally.functions.columns import once
 from playtally.session import shuffle_width
 
 # A key is hot if it would fill a quarter of a task by itself and has at least this many rows.
-MIN_HOT_ROWS = 5_000
+MIN_HOT_ROWS = 1_000
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import once
 from playtally.functions.events import event_time
 from playtally.functions.times import utc_date
-from playtally.operators.ranking import best_first
+from playtally.operators.ranking import best_first, top_per_group
 from playtally.operators.sequences import as_of_join, with_previous, with_running
 from playtally.sources.charts import (
     entry_artist,
@@ -18,6 +18,9 @@ from playtally.sources.charts import (
 from playtally.sources.tables import read_table
 from playtally.sources.workspace import materialize
 
+# In the consensus a first place earns this many points, and each lower one a point less, down to 1.
+FIRST_PLACE_POINTS = 10
+
 _POLL_ORDER = ["polled_at", "poll_id"]
 _POLL = ["chart_id", *_POLL_ORDER]
 _SONG = ["artist", "track"]
@@ -95,6 +98,32 @@ def daily_growth(polls: DataFrame) -> DataFrame:
     )
 
 
+def consensus(polls: DataFrame, size: int = 40) -> DataFrame:
+    """One chart per UTC day, from points for the places in every chart's last usable poll.
+
+    A chart thus has one vote however often it is polled, and whatever the size of its counts.
+    """
+    dated = usable_polls(polls).select(*_POLL, "entries", utc_date("polled_at").alias("poll_day"))
+    latest_first = [F.desc(name) for name in _POLL_ORDER]
+    closing = top_per_group(dated, ["chart_id", "poll_day"], latest_first, 1).drop("position")
+    points = F.greatest(FIRST_PLACE_POINTS + 1 - F.col("place"), F.lit(1))
+    songs = (
+        explode_entries(closing)
+        .where("is_song")
+        .groupBy(utc_date("polled_at").alias("poll_day"), "chart_id", *_SONG)
+        .agg(F.min("position").alias("place"))
+        .groupBy("poll_day", *_SONG)
+        .agg(
+            F.sum(points).alias("points"),
+            F.count("*").alias("charts"),
+            F.min("place").alias("best_place"),
+        )
+    )
+    return top_per_group(songs, ["poll_day"], best_first("points", *_SONG), size).select(
+        "poll_day", "position", *_SONG, "points", "charts", "best_place"
+    )
+
+
 def positions_at_event_time(events: DataFrame, polls: DataFrame) -> DataFrame:
     """For each event the then latest poll of the most polled chart, and its song's place there."""
     busiest = polls.groupBy("chart_id").count().orderBy(*best_first("count", "chart_id")).limit(1)
@@ -138,6 +167,11 @@ def playcount_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_growth(read_table(spark, data_dir, "chart_polls"))
 
 
+def consensus_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily top 40 that all polled charts agree on."""
+    return consensus(read_table(spark, data_dir, "chart_polls"))
+
+
 def event_chart_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main-chart position that each stored event's song held at that moment."""
     return positions_at_event_time(

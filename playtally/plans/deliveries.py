@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import or_zero
-from playtally.functions.documents import documents, utf8_text
+from playtally.functions.documents import documents, utf8_text, with_document
 from playtally.functions.events import json_names
+from playtally.functions.times import HOUR, slot_start
 from playtally.sinks.event_store import SENT_COLUMNS, enrich, event_store, quarantine_table
 from playtally.sinks.tables import unique_commit
 from playtally.sources.records import unpack_deliveries, validate_deliveries
@@ -63,15 +64,45 @@ def quarantine_deliveries(spark: SparkSession, source: str, quarantine: str) ->
     return table.read()
 
 
+def with_intact_copies(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add how often each stream record was delivered `intact`; null if it was never delivered."""
+    copies = validate_deliveries(deliveries).groupBy("sequence_no").agg(F.count("doc"))
+    return records.join(copies.toDF("sequence_no", "intact"), "sequence_no", "left")
+
+
+def funnel(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per hour of arrival, what became of the records that were valid when they were sent.
+
+    Each was `consumed`, `damaged` on its way or `undelivered`. Some consumed ones were `repeated`.
+    """
+    sent = with_document(records, utf8_text("payload"), []).select(
+        "sequence_no",
+        slot_start("arrived_at", HOUR).alias("hour_start"),
+        F.col("doc").isNotNull().alias("is_valid"),
+    )
+    is_valid, intact = F.col("is_valid"), F.col("intact")
+    fates = {
+        "consumed": intact > 0,
+        "damaged": intact == 0,
+        "undelivered": intact.isNull(),
+        "repeated": intact > 1,
+    }
+    return (
+        with_intact_copies(sent, deliveries)
+        .groupBy("hour_start")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(is_valid).alias("valid"),
+            *(F.count_if(is_valid & fate).alias(name) for name, fate in fates.items()),
+        )
+        .withColumn("loss_rate", F.try_divide(F.col("valid") - F.col("consumed"), "valid"))
+    )
+
+
 def missed_records(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The stream records never delivered intact, with the `cause`: 'damaged' or 'undelivered'."""
-    seen = (
-        validate_deliveries(deliveries)
-        .groupBy("sequence_no")
-        .agg(F.bool_or(F.col("doc").isNotNull()).alias("intact"))
-    )
-    cause = F.when(F.col("intact").isNull(), "undelivered").when(~F.col("intact"), "damaged")
-    causes = records.join(seen, "sequence_no", "left").withColumn("cause", cause)
+    cause = F.when(F.col("intact").isNull(), "undelivered").when(F.col("intact") == 0, "damaged")
+    causes = with_intact_copies(records, deliveries).withColumn("cause", cause)
     return causes.where(F.col("cause").isNotNull()).drop("intact")
 
 
@@ -106,10 +137,18 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes(read_table(spark, data_dir, "deliveries"))
 
 
+def delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events were lost between stream and consumer in each hour, and where."""
+    return funnel(
+        read_table(spark, data_dir, "stream_records"), read_table(spark, data_dir, "deliveries")
+    )
+
+
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every skipped record with its reason and raw data, for repair and replay."""
     source = table_path(data_dir, "deliveries")
-    return quarantine_deliveries(spark, source, fresh_folder(spark, "quarantine"))
+    quarantined = quarantine_deliveries(spark, source, fresh_folder(spark, "quarantine"))
+    return quarantined.drop("received_at")
 
 
 def stream_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.text import is_filled
-from playtally.functions.times import local_date, local_week
+from playtally.functions.times import instant, local_date, local_week, utc_date
 from playtally.operators.ranking import best_first, top_per_group
+from playtally.plans.listeners import EARLIEST_PLAUSIBLE
 from playtally.sinks.parquet import save_table
 from playtally.sources.tables import read_source, read_table, table_path
-from playtally.sources.workspace import fresh_folder
+from playtally.sources.workspace import fresh_folder, materialize
 
 
 def daily_chart(listens: DataFrame, size: int = 10) -> DataFrame:
-    """The most listened songs of each day. The wider audience wins a tie."""
-    songs = listens.dropna(subset="listened_at").where(is_filled("artist") & is_filled("track"))
-    counts = songs.groupBy(local_date("listened_at").alias("chart_day"), "artist", "track").agg(
-        F.count("*").alias("listen_count"), F.count_distinct("listener_id").alias("listener_count")
+    """The most listened songs of each day. The wider audience wins a tie.
+
+    Counting audiences shuffles every listen, so it is done only for the songs that have enough
+    listens to be on the chart.
+    """
+    song_day = ["chart_day", "artist", "track"]
+    songs = (
+        listens.where(F.col("listened_at").isNotNull() & is_filled("artist") & is_filled("track"))
+        .withColumn("chart_day", local_date("listened_at"))
+        .select(*song_day, "listener_id")
+    )
+    rank = F.rank().over(Window.partitionBy("chart_day").orderBy(F.desc("listen_count")))
+    contenders = (
+        songs.groupBy(*song_day)
+        .agg(F.count("*").alias("listen_count"))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= size)
+    )
+    counts = (
+        songs.join(materialize(contenders, "contenders"), song_day)
+        .groupBy(*song_day, "listen_count")
+        .agg(F.count_distinct("listener_id").alias("listener_count"))
     )
     order = [F.desc("listen_count"), *best_first("listener_count", "artist", "track")]
     return top_per_group(counts, ["chart_day"], order, size).select(
@@ -61,6 +80,26 @@ def weekly_chart(listens: DataFrame, size: int = 40) -> DataFrame:
     )
 
 
+def completeness(listens: DataFrame) -> DataFrame:
+    """Per UTC day of listening, the share of its listens that was known after so many `nights`."""
+    listen_day = utc_date("listened_at")
+    arrivals = (
+        listens.where(F.col("listened_at") >= instant(EARLIEST_PLAUSIBLE))
+        .groupBy(
+            listen_day.alias("listen_day"), F.datediff("export_day", listen_day).alias("nights")
+        )
+        .agg(F.count("*").alias("listen_count"))
+    )
+    day = Window.partitionBy("listen_day")
+    known = F.sum("listen_count").over(day.orderBy("nights"))
+    return arrivals.withColumn("known_share", known / F.sum("listen_count").over(day))
+
+
+def export_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a day's listens keep coming in, and so when its chart can be called final."""
+    return completeness(read_table(spark, data_dir, "listens"))
+
+
 def daily_track_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the top ten songs of every local day and read them back."""
     source = table_path(data_dir, "listens")

@@ -85,13 +85,13 @@ def read_run(spark: SparkSession, results: str) -> DataFrame:
     return spark.read.schema("seconds double").json(files.join(results, RUN_FILE))
 
 
-def rank_listens(spark: SparkSession, source: str, results: str, multi_line: bool = True) -> float:
+def rank_listens(spark: SparkSession, source: str, results: str) -> float:
     """Rank the CSV listen history at `source` into the three folders under `results`.
 
     Prints a preview of the input and of each ranking, and returns the elapsed seconds.
     """
     started = time.monotonic()
-    history = read_listen_csv(spark, source, multi_line)
+    history = read_listen_csv(spark, source)
     preview("listens", history)
     counts = store_rankings(history.withColumnsRenamed(REQUIRED_COLUMNS), results)
     for ranking in RANKINGS:

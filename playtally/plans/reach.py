@@ -20,15 +20,12 @@ _SCHEMA = "export_day date, metric string, sketch binary, total_rows bigint"
 
 def export_sketches(listens: DataFrame) -> DataFrame:
     """One sketch per export day and metric."""
-    values = [non_empty(F.col(name).cast("string")).alias(key) for key, name in METRICS.items()]
-    return (
-        listens.select("export_day", *values)
-        .unpivot("export_day", list(METRICS), "metric", "value")
-        .groupBy("export_day", "metric")
-        .agg(
-            F.hll_sketch_agg("value", SKETCH_BITS).alias("sketch"), F.count("*").alias("total_rows")
-        )
+    sketches = (
+        F.hll_sketch_agg(non_empty(F.col(name).cast("string")), SKETCH_BITS).alias(metric)
+        for metric, name in METRICS.items()
     )
+    exports = listens.groupBy("export_day").agg(F.count("*").alias("total_rows"), *sketches)
+    return exports.unpivot(["export_day", "total_rows"], list(METRICS), "metric", "sketch")
 
 
 def estimates(sketches: DataFrame) -> DataFrame:

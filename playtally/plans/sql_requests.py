@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playtally.functions.events import EVENT_FIELDS, event_class, event_time
 from playtally.plans.rankings import RANKINGS, read_ranking, store_rankings, stored_top
 from playtally.session import side_by_side
+from playtally.sinks.archive import is_archive, read_archive
 from playtally.sinks.event_store import read_events
 from playtally.sinks.results import NoResultError, read_result, write_result
 from playtally.sources import files
@@ -74,10 +75,16 @@ def name_event_table(events: DataFrame, table: str = EVENT_TABLE) -> None:
 
 
 def name_lake_table(spark: SparkSession, lake: str, table: str = LAKE_TABLE) -> None:
-    """Make the readable documents of the JSON archive queryable as an event table."""
-    events = lake_events(read_files(spark, lake, "lake_objects"), *EVENT_FIELDS)
-    dated = events.select("object_path", lake_day().alias("lake_day"), *EVENT_FIELDS)
-    name_event_table(dated, table)
+    """Make a JSON archive queryable as an event table with a `lake_day`.
+
+    It may be one that the consumer wrote, or one with a document per file.
+    """
+    if is_archive(spark, lake):
+        events, day = read_archive(spark, lake), F.translate("folder", "/", "-").try_cast("date")
+    else:
+        objects = read_files(spark, lake, "lake_objects")
+        events, day = lake_events(objects, *EVENT_FIELDS), lake_day()
+    name_event_table(events.select(day.alias("lake_day"), *EVENT_FIELDS), table)
 
 
 def name_ranking_tables(spark: SparkSession, rankings: str) -> None:

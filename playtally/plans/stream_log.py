@@ -18,6 +18,7 @@ from playtally.functions.times import (
     slot_number,
     slot_start,
 )
+from playtally.operators.pruning import newest
 from playtally.operators.ranking import leader, top, top_per_group
 from playtally.sources.records import stream_events
 from playtally.sources.tables import read_source, read_table, table_path
@@ -49,13 +50,14 @@ def latest_feed(records: DataFrame, as_of: datetime) -> DataFrame:
     """The feed of latest events as it was at `as_of`.
 
     Each shard is replayed from the start of the feed's range, or from its very beginning if it
-    was quiet since. Only those few records are ever parsed.
+    was quiet since. Payloads are read for those two stretches of the log only.
     """
     arrived, start = F.col("arrived_at"), instant(as_utc(as_of) - FEED_RANGE)
-    in_range = records.where(arrived.between(start, instant(as_of)))
-    recent = materialize(shard_heads(in_range), "recent")
-    quiet = records.where(arrived < start).join(recent, "shard_id", "left_anti")
-    return feed_of(recent.unionByName(shard_heads(quiet)))
+    recent = records.where(arrived.between(start, instant(as_of)))
+    active = materialize(shard_heads(recent), "active")
+    quiet = records.where(arrived < start).join(active, "shard_id", "left_anti")
+    beginning = quiet.where(arrived <= newest(shard_heads(quiet), "arrived_at"))
+    return feed_of(active.unionByName(shard_heads(beginning)))
 
 
 def replay_latest(spark: SparkSession, stream_log: str, as_of: datetime) -> DataFrame:

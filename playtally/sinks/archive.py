@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import once
 from playtally.functions.events import EVENT_FIELDS, event_time
 from playtally.functions.times import utc_date
+from playtally.sources import files
 from playtally.sources.tables import SCHEMAS
 
 UNDATED = "undated"
 
 _DAY_FOLDERS = ("year", "month", "day")
-_SCHEMA = (
-    SCHEMAS["music_events"].replace("event_timestamp", "timestamp")
-    + ", extra variant, year string, month string, day string"
-)
+_SCHEMA = SCHEMAS["music_events"].replace("event_timestamp", "timestamp") + ", extra variant"
 
 
 def write_archive(events: DataFrame, path: str, batch: str | None = None) -> None:
@@ -45,8 +43,22 @@ def write_archive(events: DataFrame, path: str, batch: str | None = None) -> Non
     writer.partitionBy(*folders).json(path)
 
 
+def is_archive(spark: SparkSession, path: str) -> bool:
+    """Whether `write_archive` has written to this folder."""
+    return any(name.startswith("year=") for name in files.names_in(spark, path))
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived events with the `folder` they lie in: 'YYYY/MM/DD' or 'undated'."""
-    events = spark.read.schema(_SCHEMA).json(path).withColumnRenamed("timestamp", "event_timestamp")
-    folder = F.when(F.col("year") == UNDATED, UNDATED).otherwise(F.concat_ws("/", *_DAY_FOLDERS))
-    return events.withColumns({"extra": F.to_json("extra"), "folder": folder})
+    """The archived events with the `folder` they lie in: 'YYYY/MM/DD' or 'undated'.
+
+    Exported days have one level of folders less than streamed ones, so the day is taken from each
+    file's path. A filter on `folder` still keeps the files of other days from being opened.
+    """
+    events = spark.read.schema(_SCHEMA).json(path, recursiveFileLookup=True)
+    year, month, day = (
+        F.substring_index(F.substring_index("_metadata.file_path", f"/{name}=", -1), "/", 1)
+        for name in _DAY_FOLDERS
+    )
+    folder = F.when(year == UNDATED, UNDATED).otherwise(F.concat_ws("/", year, month, day))
+    located = events.withColumns({"extra": F.to_json("extra"), "folder": folder})
+    return located.withColumnRenamed("timestamp", "event_timestamp")

@@ -23,7 +23,8 @@ STORE_SCHEMA = ", ".join(
     [SCHEMAS["music_events"], "extra string", *(f"{name} {kind}" for name, kind in ORIGIN.items())]
 )
 QUARANTINE_SCHEMA = (
-    "delivery_id bigint, record_no int, sequence_no string, reason string, raw_data string"
+    "delivery_id bigint, record_no int, sequence_no string, reason string, raw_data string, "
+    "received_at timestamp"
 )
 
 # The event columns that the sender fills. The consumer sets the other three.

@@ -1,0 +1,89 @@
+"""Reading a CSV file that is too large for one task, although its values may hold line breaks.
+
+Spark's multi-line reader gives every file to a single task, because a task that starts in the
+middle cannot know whether it starts inside quotes. A first pass supplies just that: it counts the
+lines of each split that open or close a quoted value. Records of one line, which are nearly all,
+are then parsed where they are read, and only the lines of the others are shuffled together.
+"""
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from playtally.functions.columns import or_zero
+from playtally.sources.workspace import materialize
+
+# A quote that borders on a comma, another quote or an end of the line. Any other is plain text.
+_FIELD_QUOTE = r'(?<![^,"])"|"(?![^,"\r])'
+
+
+def join_records(lines: DataFrame) -> DataFrame:
+    """Turn the `value` lines of a text source into whole CSV records.
+
+    Gives each `record` that is not blank, and tells whether it `is_header` of its file.
+    """
+    placed = _placed(lines)
+    # A record of several lines reaches from an odd toggle of its file to the even one after it.
+    is_fragment = (F.col("toggles") == 1) | (F.col("toggles_so_far") % 2 == 1)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))
+    joined = (
+        placed.where(is_fragment)
+        .groupBy("file", F.ceil(F.col("toggles_so_far") / 2))
+        .agg(
+            F.array_join(in_order["value"], "\n").alias("value"),
+            F.bool_or("is_header").alias("is_header"),
+        )
+    )
+    value = F.col("value")
+    record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return (
+        placed.where(~is_fragment)
+        .unionByName(joined, allowMissingColumns=True)
+        .select(record.alias("record"), "is_header")
+        .where(F.col("record") != "")
+    )
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    """Each line with its place, and with whether it `toggles` between inside and outside quotes."""
+    value = F.col("value")
+    quotes = F.when(value.contains('"'), F.regexp_count(value, F.lit(_FIELD_QUOTE))).otherwise(0)
+    flagged = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        (quotes % 2).alias("toggles"),
+        value,
+    )
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        flagged.groupBy("file", "split")
+        .agg(F.sum("toggles").alias("toggles"))
+        .select("file", "split", or_zero(F.sum("toggles").over(earlier)).alias("toggles_before"))
+    )
+    # There is one row per split, so the broadcast is no larger than Spark's own list of tasks.
+    started = flagged.join(F.broadcast(materialize(splits, "splits")), ["file", "split"])
+    flags = F.struct(F.lit(1).alias("lines"), (~value.isin("", "\r")).alias("filled"), "toggles")
+    return started.withColumn("seen", _running_counts(flags)).select(
+        *flagged.columns,
+        F.col("seen.lines").alias("line_no"),
+        (F.col("toggles_before") + F.col("seen.toggles")).alias("toggles_so_far"),
+        ((F.col("split") == 0) & (F.col("seen.filled") == 1)).alias("is_header"),
+    )
+
+
+def _running_counts(flags: Column) -> Column:
+    """Sum the flags from the start of the split, in passing. A window would shuffle every line."""
+
+    @F.pandas_udf("lines bigint, filled bigint, toggles bigint")
+    def count(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+        open_split, carried = None, 0
+        for splits, batch in batches:
+            counts = batch.astype("int64").groupby(splits).cumsum()
+            counts[splits == open_split] += carried
+            open_split, carried = splits.iloc[-1], counts.iloc[-1]
+            yield counts
+
+    # Each result depends on the lines before it, so no filter may be moved in front of the call.
+    return count.asNondeterministic()(F.xxhash64("file", "split"), flags)

@@ -12,11 +12,12 @@ def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Path, time and text of every file, in the layout of `listen_files` or `lake_objects`.
 
     A path that ends in '.parquet' is a table that already holds such rows. Any other path is a
-    folder (or a pattern of folders) whose files are read at every depth.
+    folder (or a pattern of folders) whose files are read at every depth. A file that a later
+    filter on its path rules out is never opened.
     """
     if path.rstrip("/").endswith(".parquet"):
         return read_source(spark, path, table)
     found = configure(spark).read.format("binaryFile").load(path, recursiveFileLookup=True)
     body = F.make_valid_utf8(F.col("content").cast("string"))
     columns = StructType.fromDDL(SCHEMAS[table]).names
-    return found.select("path", "modificationTime", body).toDF(*columns)
+    return found.select("_metadata.file_path", "modificationTime", body).toDF(*columns)

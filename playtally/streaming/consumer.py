@@ -50,7 +50,7 @@ class Consumer:
         decoded = decode_payloads(records, *SENT_COLUMNS).withColumn(
             "raw_data", F.when(~is_valid, F.col("raw_data"))
         )
-        rows = enrich(decoded, "reason", "raw_data").persist()
+        rows = enrich(decoded, "reason", "raw_data", "received_at").persist()
         try:
             tally = rows.agg(
                 F.count_if(is_valid).alias("stored"),

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.times import micros, micros_between, shifted
+from playtally.operators.pruning import TimeRanges
 from playtally.sinks.tables import AppendTable, KeyedTable
 from playtally.sources import files
 from playtally.sources.tables import StreamSource, stream_source
 from playtally.sources.workspace import materialize
-from playtally.streaming.history import TimeRanges
 from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
 
 DEADLINE = timedelta(minutes=10)

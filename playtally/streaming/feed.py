@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.times import shifted
+from playtally.operators.pruning import newest
 from playtally.plans.stream_log import FEED_RANGE, feed_of, shard_heads
 from playtally.sinks.tables import AppendTable, SnapshotTable
 from playtally.sources import files
 from playtally.sources.tables import SCHEMAS, StreamSource, stream_source
-from playtally.streaming.history import newest
 from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
 
 _FEED_SCHEMA = (

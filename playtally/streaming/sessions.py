@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.text import non_empty
 from playtally.functions.times import micros, micros_between, slot_number
+from playtally.operators.pruning import TimeRanges
 from playtally.plans.flows import SESSION_GAP
 from playtally.sinks.tables import AppendTable, KeyedTable
 from playtally.sources import files
 from playtally.sources.tables import StreamSource, stream_source
 from playtally.sources.workspace import materialize
-from playtally.streaming.history import TimeRanges
 from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
 
 _KEY = ["listener_id", "session_start"]

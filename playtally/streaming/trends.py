@@ -10,14 +10,14 @@ from playtally.functions.columns import or_zero
 from playtally.functions.documents import as_count, as_text, utf8_text, with_document
 from playtally.functions.events import UNKNOWN_NAME
 from playtally.functions.times import MINUTE, iso_time, shifted, slot_start
+from playtally.operators.pruning import TimeRanges, newest
 from playtally.operators.ranking import top_per_group, with_position
-from playtally.operators.skew import lookup
 from playtally.plans.trending import TRENDING_MINUTES, TRENDING_SIZE, by_plays, song_totals
+from playtally.session import shuffle_width
 from playtally.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from playtally.sources import files
 from playtally.sources.events import as_plays, timed_events
 from playtally.sources.tables import StreamSource, stream_source
-from playtally.streaming.history import TimeRanges, newest
 from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
 
 _RANGE = timedelta(minutes=TRENDING_MINUTES)
@@ -72,11 +72,9 @@ def start_sliding_trends(
         )
         touched = minutes.append(commit, sums).select("event_time").distinct()
         nearby = TimeRanges(touched, "event_time", "event_time", _RANGE)
-        contents = _in_windows(minutes.read().where(nearby.overlap()))
+        leaders = _window_leaders(minutes.read().where(nearby.overlap()))
         stale = _in_windows(touched).select("window_start").distinct()
-        totals = song_totals(lookup(contents, stale, ["window_start"], "left_semi"), "window_start")
-        leaders = top_per_group(totals, ["window_start"], by_plays(), TRENDING_SIZE)
-        windows.upsert(commit, leaders.withColumn("window_end", shifted("window_start", _RANGE)))
+        windows.upsert(commit, leaders.join(stale, "window_start", "left_semi"))
 
     plays = as_plays(timed_events(stream_source(spark, source, "music_events"))).select(
         slot_start("event_time", MINUTE).alias("event_time"), "artist", "track", "playcount"
@@ -129,7 +127,19 @@ def _raw_plays(records: DataFrame) -> DataFrame:
     )
 
 
-def _in_windows(rows: DataFrame) -> DataFrame:
-    """Each row once for every window that it falls in, with the `window_start`."""
-    window = F.window("event_time", f"{TRENDING_MINUTES} minutes", "1 minute")
-    return rows.withColumn("window", window).withColumn("window_start", F.col("window.start"))
+def _window_leaders(minutes: DataFrame) -> DataFrame:
+    """Rank the songs of each window from their sums per minute.
+
+    A song's minutes are brought together before they are copied into their windows, so the copies
+    are summed and cut down to the leaders without being shuffled.
+    """
+    by_song = minutes.repartition(shuffle_width(minutes.sparkSession), "artist", "track")
+    totals = song_totals(_in_windows(by_song), "window_start")
+    leaders = top_per_group(totals, ["window_start"], by_plays(), TRENDING_SIZE)
+    return leaders.withColumn("window_end", shifted("window_start", _RANGE))
+
+
+def _in_windows(minutes: DataFrame) -> DataFrame:
+    """Each minute once for every window that it falls in, with the `window_start`."""
+    starts = (shifted("event_time", -back * MINUTE) for back in range(TRENDING_MINUTES))
+    return minutes.withColumn("window_start", F.explode(F.array(*starts)))

@@ -63,7 +63,5 @@ def data(spark, tmp_path) -> DataFolder:
 @pytest.fixture
 def many_partitions(spark):
     """Keep small inputs spread over several tasks, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

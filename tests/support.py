@@ -3,7 +3,8 @@
 import base64
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -52,6 +53,18 @@ def finish(start: Callable[..., StreamingQuery], data: DataFolder, *locations) -
     start(data.spark, *locations, data.path("checkpoint"), CATCH_UP).awaitTermination()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Set session settings that are otherwise unset, for the length of a block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     layout = _arrow_schema(schema)
     named = [dict(zip(layout.names, row)) for row in rows]

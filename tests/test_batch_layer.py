@@ -1,10 +1,13 @@
 """From CSV files to stored rankings. All files, the broken ones included, are made up."""
 
 import csv
+import io
+import random
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.plans import incremental, rankings, uploads
 from playtally.plans.listen_charts import publish_daily_charts
@@ -12,7 +15,8 @@ from playtally.plans.sql_requests import SOURCE_ERRORS
 from playtally.sinks.results import NoResultError
 from playtally.sinks.tables import AppendTable
 from playtally.sources.listen_csv import MissingColumnsError, read_listen_csv
-from tests.support import assert_rows, at, rows_of
+from tests.awkward import ARTISTS
+from tests.support import assert_rows, at, rows_of, settings
 
 HISTORY = (
     "\ufeffListener,Album,Artist,Track,artist\r\n"
@@ -65,6 +69,41 @@ def test_a_file_with_another_header_is_not_misread(spark, data):
         read_listen_csv(spark, data.path("history")).collect()
 
 
+@pytest.fixture
+def small_splits(spark, monkeypatch):
+    """Make a file of a few kilobytes a large one, with many splits of several batches each."""
+    monkeypatch.setattr("playtally.sources.listen_csv.LARGE_FILE_BYTES", 100)
+    limits = {
+        "spark.sql.files.maxPartitionBytes": "500",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with settings(spark, limits):
+        yield
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_split_even_inside_quotes(spark, data, small_splits, line_end):
+    dice = random.Random(2)
+    names = [*filter(None, ARTISTS), "\n", '",\n"', "x\r\ny", "long\n\n" * 300, "Artist"]
+    records = [dice.choices(names, k=3) for _ in range(150)]
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([["Artist", "Track", "Album"], *records])
+    parts = ["\ufeff", text.getvalue(), 'stray,12" Mix,last']
+    data.file("history/large.csv", line_end.join(parts))
+    data.file("history/small.csv", "Artist,Track,Album\na,b,c\n")
+
+    listens = read_listen_csv(spark, data.path("history"))
+    assert_rows(listens, [*records, ("stray", '12" Mix', "last"), ("a", "b", "c")])
+    assert listens.select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_a_large_file_with_another_header_is_not_misread(spark, data, small_splits):
+    data.file("history/a.csv", "Artist,Track,Album\n" + "a,b,c\n" * 50)
+    data.file("history/b.csv", "Track,Artist,Album\n" + "b,a,c\n" * 50)
+    with pytest.raises(SOURCE_ERRORS, match="Expected the header"):
+        read_listen_csv(spark, data.path("history")).collect()
+
+
 def test_serving_reads_all_csv_files_and_skips_overlong_lines(spark, data):
     data.file("top/z.csv", "Artist,listen_count\nbest,9\nlong,99,extra\nempty extra,98,\n")
     data.file("top/a.csv", "Artist,listen_count\nsecond,5\nshort\n")

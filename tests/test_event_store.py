@@ -1,5 +1,6 @@
 """The consumer and the upkeep of store and archive. Events, damaged ones too, are made up."""
 
+import base64
 import json
 from datetime import date, timedelta
 from pathlib import Path
@@ -11,6 +12,8 @@ from playtally.defaults import AS_OF
 from playtally.plans import lake
 from playtally.plans.deliveries import backfill
 from playtally.plans.events import clean_store
+from playtally.plans.repairs import replay_quarantine
+from playtally.plans.sql_requests import ask_lake
 from playtally.plans.trending import trending_in_store
 from playtally.sinks.archive import read_archive
 from playtally.sinks.event_store import event_store, quarantine_table, read_events
@@ -40,7 +43,7 @@ def test_a_valid_record_reaches_both_sinks_and_a_bad_one_the_quarantine(spark, d
     assert_rows(read_archive(spark, data.path("archive")).select(columns), expected)
     assert Path(data.path("archive/year=2026/month=10/day=26")).is_dir()
     quarantine = quarantine_table(spark, data.path(f"store/{consumer.QUARANTINE_FOLDER}"))
-    assert_rows(quarantine.read(), [(1, 1, "8", "bad_base64", "not-valid-base64")])
+    assert_rows(quarantine.read(), [(1, 1, "8", "bad_base64", "not-valid-base64", AS_OF)])
 
 
 def test_empty_deliveries_write_nothing(data):
@@ -96,6 +99,36 @@ def test_neither_a_second_backfill_nor_a_late_delivery_doubles_an_event(spark, d
     assert read_events(spark, data.path("store")).count() == 1
 
 
+def test_repair_undoes_each_kind_of_damage_and_guesses_nothing(spark, data):
+    event = {"artist": "Café Lantern", "track": "One", "playcount": 7}
+    text = json.dumps(event, ensure_ascii=False)
+    repairable = {
+        ("padding",): base64.b64encode(text.encode()).decode().rstrip("="),
+        ("encoding",): text.encode("latin-1"),
+        ("quotes",): repr(event).encode(),
+        ("encoding", "quotes", "wrapping"): repr([event]).encode("latin-1"),
+    }
+    hopeless = [None, "?", text[:-1].encode(), f"{text} junk".encode(), b"[{}, {}]", b"[null]"]
+    sent = [*repairable.values(), *hopeless]
+    consume(data, deliver(data, 1, [record(str(n), body) for n, body in enumerate(sent, 1)]))
+
+    quarantine = data.path(f"store/{consumer.QUARANTINE_FOLDER}")
+    for _ in range(2):
+        replayed = replay_quarantine(spark, quarantine, data.path("store"))
+    expected = [(1, n, f"seq-{n}", made, *event.values()) for n, made in enumerate(repairable, 1)]
+    assert_rows(replayed, expected)
+    assert read_events(spark, data.path("store")).count() == len(repairable)
+
+
+def test_streamed_and_exported_days_form_one_sql_table(spark, data):
+    consume(data, deliver(data, 1, [record("9", EVENT)]))
+    older = data.add("music_events", [{"event_id": "old", "processed_at": "2026-01-02"}])
+    lake.export_store(spark, older, data.path("archive"))
+    sql = "SELECT lake_day, event_id FROM lake_events"
+    answer = ask_lake(spark, sql, data.path("archive"), data.path("answer"))
+    assert_rows(answer, [("2026-01-02", "old"), ("2026-10-26", "seq-9")])
+
+
 def test_cleaning_names_each_survivor_and_is_final(spark, data):
     times = {"b": "2026-10-26T10:00:00+02:00", "a": "2026-10-26T09:00:00", "c": "soon"}
     copies = [{"event_id": key, "processed_at": times[key], "sent_time": 1} for key in times]
@@ -140,6 +173,13 @@ def test_a_folder_of_documents_is_compacted_by_day(spark, data, lake_folder):
     assert rejected.object_path.endswith("cut.json") and rejected.reason == "unreadable"
 
 
+def test_a_report_opens_no_document_of_another_day(spark, lake_folder):
+    day = date(2026, 10, 1)
+    report = lake.report_days(spark, lake_folder, day, day)
+    Path(lake_folder, "2026/10/02/anonymous.json").unlink()
+    assert_rows(report, [(day, "Marble Foxes", 1, 0, 5)])
+
+
 def test_merging_the_lake_gives_the_same_store_in_any_order(spark, data, lake_folder):
     export = data.add("music_events", [{"event_id": "a", "track": "lost"}, {"event_id": "b"}])
     for _ in range(2):

@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.operators.pruning import MAX_TIME_RANGES, TimeRanges
 from playtally.plans.sql_requests import SOURCE_ERRORS
 from playtally.session import side_by_side
 from playtally.sinks import tables
 from playtally.sources.workspace import materialize, scratch_space
-from playtally.streaming.history import MAX_TIME_RANGES, TimeRanges
 from tests.support import assert_rows, at, frame
 
 SCHEMA = "key string, value int"
