@@ -86,7 +86,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         elif kind in _READERS:
             command.add_argument(flag, type=_READERS[kind], default=default, help=f"({default})")
     if signature.return_annotation is DataFrame:
-        command.add_argument("--save-to", help="also write the whole result there as Parquet")
+        command.add_argument("--save-to", help="also write the whole result to this new folder")
 
 
 def _await_all(queries: list[StreamingQuery]) -> None:

@@ -89,7 +89,7 @@ def removed_copies(events: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def clean_store(spark: SparkSession, store: str, cleaned: str, removed: str) -> DataFrame:
-    """Write the store without copies and the list of removed ids; return the cleaned events."""
+    """Write two new tables, the store without copies and the removed ids; return the first."""
     events = read_events(spark, store)
     kept = save_table(survivors(events), cleaned)
     save_table(removed_copies(events, kept), removed)

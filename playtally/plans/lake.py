@@ -11,8 +11,8 @@ from playtally.functions.events import EVENT_FIELDS, unknown_fields
 from playtally.functions.text import is_filled, non_empty
 from playtally.sinks.archive import read_archive, write_archive
 from playtally.sinks.event_store import as_store_rows, event_store, read_events
-from playtally.sinks.parquet import save_table
-from playtally.sinks.tables import unique_commit
+from playtally.sinks.parquet import replace_days
+from playtally.sinks.tables import KeyedTable, unique_commit
 from playtally.sources import files
 from playtally.sources.lake import inspect_lake, lake_day, lake_events
 from playtally.sources.tables import read_source, read_table, table_path
@@ -22,6 +22,12 @@ from playtally.sources.workspace import fresh_folder, materialize
 COMPARED_FIELDS = ["artist", "track", "playcount"]
 
 
+def rejected_files(spark: SparkSession, path: str) -> KeyedTable:
+    """The archive files that a job could not use, with the reason."""
+    schema = "object_path string, modified_at timestamp, reason string"
+    return KeyedTable(spark, path, schema, key=["object_path"])
+
+
 def compact_lake(spark: SparkSession, lake: str, table: str, rejects: str) -> DataFrame:
     """Rewrite the archive's documents as a Parquet table by day, and return that table.
 
@@ -32,7 +38,7 @@ def compact_lake(spark: SparkSession, lake: str, table: str, rejects: str) -> Da
     _set_aside(inspected, rejects)
     events = inspected.where(F.col("reason").isNull()).drop("reason")
     events = events.withColumn("lake_day", lake_day())
-    return save_table(events.hint("rebalance", "lake_day"), table, by="lake_day")
+    return replace_days(events.hint("rebalance", "lake_day"), table, "lake_day")
 
 
 def export_store(spark: SparkSession, store: str, archive: str) -> DataFrame:
@@ -170,4 +176,4 @@ def _parse_once(spark: SparkSession, lake: str) -> DataFrame:
 
 def _set_aside(inspected: DataFrame, rejects: str) -> None:
     unusable = inspected.where(F.col("reason").isNotNull())
-    save_table(unusable.select("object_path", "modified_at", "reason"), rejects)
+    rejected_files(inspected.sparkSession, rejects).upsert(unique_commit("sweep"), unusable)

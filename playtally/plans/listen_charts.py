@@ -7,7 +7,7 @@ from playtally.functions.text import is_filled
 from playtally.functions.times import instant, local_date, local_week, utc_date
 from playtally.operators.ranking import best_first, top_per_group
 from playtally.plans.listeners import EARLIEST_PLAUSIBLE
-from playtally.sinks.parquet import save_table
+from playtally.sinks.parquet import replace_days
 from playtally.sources.tables import read_source, read_table, table_path
 from playtally.sources.workspace import fresh_folder, materialize
 
@@ -45,7 +45,7 @@ def daily_chart(listens: DataFrame, size: int = 10) -> DataFrame:
 def publish_daily_charts(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Write the daily charts as a table by day, replacing the days written, and return it."""
     charts = daily_chart(read_source(spark, source, "listens"))
-    return save_table(charts, table, by="chart_day")
+    return replace_days(charts, table, "chart_day")
 
 
 def weekly_chart(listens: DataFrame, size: int = 40) -> DataFrame:

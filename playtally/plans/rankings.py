@@ -62,7 +62,7 @@ def store_ranking(counts: DataFrame, results: str, ranking: str, parts: int | No
     else:
         ordered = rows.repartitionByRange(parts, *by_listens()).sortWithinPartitions(*by_listens())
     columns = F.col("name").alias(RANKINGS[ranking]), "listen_count"
-    write_result(ordered.select(*columns), files.join(results, ranking))
+    write_result(ordered.select(*columns), files.join(results, ranking), mode="overwrite")
 
 
 def read_ranking(spark: SparkSession, results: str, folder: str) -> DataFrame:
@@ -103,6 +103,7 @@ def rank_listens(spark: SparkSession, source: str, results: str) -> float:
 
 
 def preview(title: str, rows: DataFrame) -> None:
+    """Print the schema and the first rows."""
     print(f"{title}:")
     rows.printSchema()
     rows.show(PREVIEW_ROWS)

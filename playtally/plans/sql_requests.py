@@ -1,6 +1,7 @@
 """SQL over named tables: the artist request of the API, and requests that analysts write."""
 
 import logging
+import uuid
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -98,12 +99,13 @@ def query(spark: SparkSession, sql: str, events: str = EVENT_TABLE) -> DataFrame
     return spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)", args={"events": events})
 
 
-def run_request(spark: SparkSession, sql: str, folder: str) -> DataFrame:
-    """Save the answer to a request with its header, and return it as API clients get it.
+def run_request(spark: SparkSession, sql: str, output: str) -> DataFrame:
+    """Save an answer in a new folder under `output`, and return it as API clients get it.
 
     All values are text and null is empty text. A request that fails is logged, and answered with
     neither rows nor columns.
     """
+    folder = files.join(output, f"request-{uuid.uuid4().hex}")
     try:
         answer = query(spark, sql)
         cells = answer.toDF(*(f"_c{index}" for index in range(len(answer.columns))))
@@ -112,18 +114,19 @@ def run_request(spark: SparkSession, sql: str, folder: str) -> DataFrame:
     except SOURCE_ERRORS as error:
         log.warning("The request for %s failed: %s", folder, brief(error))
         return spark.range(0).drop("id")
+    log.info("Saved the answer at %s", folder)
     return read_result(spark, folder, answer.columns).fillna("")
 
 
 def ask(spark: SparkSession, sql: str, store: str, rankings: str, output: str) -> DataFrame:
-    """Run an analyst's SQL over the event store and the stored rankings, saving it at `output`."""
+    """Run SQL over the event store and the stored rankings, saving the answer under `output`."""
     name_event_table(read_events(spark, store))
     name_ranking_tables(spark, rankings)
     return run_request(spark, sql, output)
 
 
 def ask_lake(spark: SparkSession, sql: str, lake: str, output: str) -> DataFrame:
-    """Run SQL over the JSON archive, which it knows as `lake_events`, saving it at `output`."""
+    """Run SQL over the JSON archive, named `lake_events`, saving the answer under `output`."""
     name_lake_table(spark, lake)
     return run_request(spark, sql, output)
 
@@ -170,7 +173,7 @@ def lake_sql_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_result_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-artists request, saved to a results folder and delivered as text."""
     name_event_table(read_table(spark, data_dir, "music_events"))
-    answer = run_request(spark, TOP_ARTISTS_REQUEST, fresh_folder(spark, "request"))
+    answer = run_request(spark, TOP_ARTISTS_REQUEST, fresh_folder(spark, "answers"))
     layout = spark.createDataFrame([], "position string, artist string, total_playcount string")
     rows = layout.limit(0).unionByName(answer, allowMissingColumns=True)
     return rows.withColumn("position", F.col("position").cast("int"))

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.defaults import AS_OF
@@ -22,7 +22,6 @@ from playtally.operators.pruning import newest
 from playtally.operators.ranking import leader, top, top_per_group
 from playtally.sources.records import stream_events
 from playtally.sources.tables import read_source, read_table, table_path
-from playtally.sources.workspace import materialize
 
 # The feed looks this far back, takes this many records from a shard and shows this many events.
 FEED_RANGE = timedelta(minutes=5)
@@ -32,11 +31,20 @@ FEED_SIZE = 20
 # Each class of lateness with its greatest delay in seconds.
 LATENESS = {"within_5s": 5, "within_5m": 300, "within_15m": 900, "within_1h": 3600}
 
+_SHARD_ORDER = ["arrived_at", "sequence_no"]
+
 
 def shard_heads(records: DataFrame) -> DataFrame:
     """The oldest of these records in each shard, as far as one read of a shard goes."""
-    heads = top_per_group(records, ["shard_id"], ["arrived_at", "sequence_no"], RECORDS_PER_SHARD)
-    return heads.drop("position")
+    return top_per_group(records, ["shard_id"], _SHARD_ORDER, RECORDS_PER_SHARD).drop("position")
+
+
+def replayed(records: DataFrame, start: Column) -> DataFrame:
+    """One read of each shard from `start`, or from its very beginning if it was quiet since."""
+    is_old = F.col("arrived_at") < start
+    reads = top_per_group(records, ["shard_id"], [is_old, *_SHARD_ORDER], RECORDS_PER_SHARD)
+    is_quiet = F.bool_and(is_old).over(Window.partitionBy("shard_id"))
+    return reads.withColumn("wanted", is_quiet | ~is_old).where("wanted").select(records.columns)
 
 
 def feed_of(records: DataFrame) -> DataFrame:
@@ -49,15 +57,13 @@ def feed_of(records: DataFrame) -> DataFrame:
 def latest_feed(records: DataFrame, as_of: datetime) -> DataFrame:
     """The feed of latest events as it was at `as_of`.
 
-    Each shard is replayed from the start of the feed's range, or from its very beginning if it
-    was quiet since. Payloads are read for those two stretches of the log only.
+    A first pass, which needs no payloads, finds how far the reads of quiet shards go. Payloads are
+    then scanned only for that stretch of the log and for the feed's own range.
     """
     arrived, start = F.col("arrived_at"), instant(as_utc(as_of) - FEED_RANGE)
-    recent = records.where(arrived.between(start, instant(as_of)))
-    active = materialize(shard_heads(recent), "active")
-    quiet = records.where(arrived < start).join(active, "shard_id", "left_anti")
-    beginning = quiet.where(arrived <= newest(shard_heads(quiet), "arrived_at"))
-    return feed_of(active.unionByName(shard_heads(beginning)))
+    existing = records.where(arrived <= instant(as_of))
+    quiet_until = newest(replayed(existing, start).where(arrived < start), "arrived_at")
+    return feed_of(replayed(existing.where((arrived <= quiet_until) | (arrived >= start)), start))
 
 
 def replay_latest(spark: SparkSession, stream_log: str, as_of: datetime) -> DataFrame:

@@ -1,15 +1,20 @@
-"""Plain Parquet tables that a batch job rewrites."""
+"""Plain Parquet tables that batch jobs write."""
 
 from pyspark.sql import DataFrame
 
 
-def save_table(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
-    """Overwrite a table and return it as stored.
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new table and return it as stored. A path that is in use raises and is left alone."""
+    rows.write.parquet(path)
+    return _stored(rows, path)
 
-    With `by` the table is partitioned by that column, and only the partitions written are replaced.
-    """
-    writer = rows.write.mode("overwrite")
-    if by is not None:
-        writer = writer.partitionBy(by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+
+def replace_days(rows: DataFrame, path: str, day: str) -> DataFrame:
+    """Replace the days of a table that these rows fall on, and return the whole table."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(day).parquet(path)
+    return _stored(rows, path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -12,8 +12,9 @@ class NoResultError(FileNotFoundError):
     """A result folder is missing or holds no CSV file."""
 
 
-def write_result(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("overwrite").options(header=True, **CSV_DIALECT).csv(folder)
+def write_result(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write the rows in their order, one file per task."""
+    rows.write.mode(mode).options(header=True, **CSV_DIALECT).csv(folder)
 
 
 def read_result(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:

@@ -25,7 +25,7 @@ from playtally.sources import files
 FAN_IN = 16
 READER_GRACE = timedelta(minutes=30)
 
-_FOLDER = re.compile(r"(\d{10})-(\d{10})-(.+)")
+_FOLDER = re.compile(r"(\d{10})-(\d{10})-(\w{8})-(.+)")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -39,8 +39,14 @@ class _Segment(NamedTuple):
 
     first: int
     last: int
+    attempt: str
     commit: str
 
+    @classmethod
+    def new(cls, first: int, last: int, commit: str) -> "_Segment":
+        """Each attempt gets its own folder, so it never meets the files of a failed one."""
+        return cls(first, last, uuid.uuid4().hex[:8], commit)
+
 
 class _CommitTable:
     """A folder of commits. Compaction sorts by `order_by`, so that filters can skip files."""
@@ -71,11 +77,11 @@ class _CommitTable:
         return self.spark.read.schema(self._schema).parquet(*map(self._folder, segments))
 
     def _folder(self, segment: _Segment) -> str:
-        return files.join(self.path, "{:010d}-{:010d}-{}".format(*segment))
+        return files.join(self.path, "{:010d}-{:010d}-{}-{}".format(*segment))
 
     def _listed(self) -> list[_Segment]:
         matches = map(_FOLDER.fullmatch, files.names_in(self.spark, self.path))
-        return [_Segment(int(m[1]), int(m[2]), m[3]) for m in matches if m]
+        return [_Segment(int(m[1]), int(m[2]), m[3], m[4]) for m in matches if m]
 
     def _is_complete(self, segment: _Segment) -> bool:
         return files.exists(self.spark, files.join(self._folder(segment), "_SUCCESS"))
@@ -100,7 +106,7 @@ class _CommitTable:
         folder = self._folder(segment)
         self._own.claim(folder)
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        typed.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(folder)
+        typed.write.options(**_MARK_SUCCESS).parquet(folder)
         self._retire(replaces)
 
     def _retire(self, segments: Sequence[_Segment]) -> None:
@@ -120,7 +126,8 @@ class _CommitTable:
 
     def _compact(self, segments: Sequence[_Segment], rows: DataFrame) -> None:
         ordered = rows.orderBy(*self._order_by) if self._order_by else rows
-        self._write(_Segment(segments[0].first, segments[-1].last, "compacted"), ordered, segments)
+        merged = _Segment.new(segments[0].first, segments[-1].last, "compacted")
+        self._write(merged, ordered, segments)
 
 
 class SnapshotTable(_CommitTable):
@@ -129,7 +136,7 @@ class SnapshotTable(_CommitTable):
     def replace(self, commit: str, rows: DataFrame) -> None:
         """Make these rows, which may be computed from the present ones, the whole table."""
         if not self.has(commit):
-            self._write(_Segment(0, self._next_version(), commit), rows, self._live())
+            self._write(_Segment.new(0, self._next_version(), commit), rows, self._live())
 
 
 class AppendTable(_CommitTable):
@@ -143,7 +150,7 @@ class AppendTable(_CommitTable):
                 stored = self._scan(due)
                 self._compact(due, stored if retain is None else stored.where(retain))
             version = self._next_version()
-            segment = _Segment(version, version, commit)
+            segment = _Segment.new(version, version, commit)
             self._write(segment, rows)
         return self._scan([segment])
 
@@ -198,7 +205,7 @@ class KeyedTable(_CommitTable):
         changes = changes.withColumn("_version", F.lit(version))
         if self._newest_by:
             changes = self._newest(changes)
-        self._write(_Segment(version, version, commit), changes)
+        self._write(_Segment.new(version, version, commit), changes)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """Spark applies a rank limit before the shuffle too, so a hot key stays harmless."""

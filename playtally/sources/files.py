@@ -25,7 +25,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, target = _locate(spark, folder)
     if not system.exists(target):
         return []
-    return [status.getPath().getName() for status in system.listStatus(target)]
+    # Joined inside the JVM, since fetching the names one by one takes two calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(target))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

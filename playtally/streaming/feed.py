@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.times import shifted
 from playtally.operators.pruning import newest
-from playtally.plans.stream_log import FEED_RANGE, feed_of, shard_heads
+from playtally.plans.stream_log import FEED_RANGE, feed_of, replayed, shard_heads
 from playtally.sinks.tables import AppendTable, SnapshotTable
 from playtally.sources import files
 from playtally.sources.tables import SCHEMAS, StreamSource, stream_source
@@ -31,13 +31,12 @@ def start_feed(
     oldest = SnapshotTable(spark, files.join(output, "oldest"), schema)
 
     def handle(commit: str, records: DataFrame) -> None:
-        as_of = newest(recent.read().union(records), "arrived_at")
-        in_range = F.col("arrived_at") >= shifted(as_of, -FEED_RANGE)
+        start = shifted(newest(recent.read().union(records), "arrived_at"), -FEED_RANGE)
+        in_range = F.col("arrived_at") >= start
         recent.append(commit, records.where(in_range), retain=in_range)
         oldest.replace(commit, shard_heads(oldest.read().union(records)))
-        active = shard_heads(recent.read().where(in_range))
-        quiet = oldest.read().join(active, "shard_id", "left_anti")
-        feed.replace(commit, feed_of(active.unionByName(quiet)))
+        kept = recent.read().where(in_range).union(oldest.read().where(~in_range))
+        feed.replace(commit, feed_of(replayed(kept, start)))
 
     records = stream_source(spark, source, "stream_records", parse=False)
     return for_each_batch(records, checkpoint, trigger, handle)

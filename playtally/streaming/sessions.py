@@ -4,12 +4,16 @@ Spark's session window either drops late rows or rewrites all sessions with ever
 sorts all listens of a listener in one task. This job cuts time into slots as long as the session
 gap. Listens in one slot always share a session, so they are summed up first, and sessions are then
 formed from at most one row per listener and slot.
+
+No listen is kept. Beside the sessions there is only the list of each session's artists, so even
+the session of an account that never pauses is extended without going back over its listens.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playtally.functions.columns import or_zero
 from playtally.functions.text import non_empty
 from playtally.functions.times import micros, micros_between, slot_number
 from playtally.operators.pruning import TimeRanges
@@ -22,9 +26,11 @@ from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
 
 _KEY = ["listener_id", "session_start"]
 _PERIOD = ("session_start", "session_end")
-_SPAN_SCHEMA = (
-    "listener_id bigint, session_start timestamp, session_end timestamp, listen_count bigint"
+_SESSION_SCHEMA = (
+    "listener_id bigint, session_start timestamp, session_end timestamp, listen_count bigint, "
+    "artist_count bigint"
 )
+_ARTIST_SCHEMA = "listener_id bigint, session_start timestamp, artist string"
 
 
 def start_sessions(
@@ -32,30 +38,18 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep the session table current. A session that grows into another is deleted from it."""
     sessions = _session_table(spark, output)
-    pieces = AppendTable(
-        spark, files.join(output, "pieces"), f"{_SPAN_SCHEMA}, slot bigint, artist string", _PERIOD
-    )
+    artists = AppendTable(spark, files.join(output, "artists"), _ARTIST_SCHEMA, ["session_start"])
 
     def handle(commit: str, listens: DataFrame) -> None:
-        new = pieces.append(commit, _merged(listens, "slot", "artist"))
-        stored = sessions.read(narrow=TimeRanges(new, *_PERIOD, SESSION_GAP).overlap())
-        changed = materialize(_regrouped(_merged(new, "slot").drop("slot"), stored), "sessions")
-        their_pieces = pieces.read().where(TimeRanges(changed, *_PERIOD).overlap())
-        # A deletion carries the end of the larger session, so it is read wherever its target is.
-        absorbed = changed.select(
-            "listener_id", "session_end", F.explode("absorbed").alias("session_start")
-        )
-        sessions.upsert(commit, _with_artist_count(changed, their_pieces), deletes=absorbed)
-
-    listens = stream_source(spark, source, "listens").dropna(subset=["listener_id", "listened_at"])
-    spans = listens.select(
-        "listener_id",
-        *(F.col("listened_at").alias(name) for name in _PERIOD),
-        F.lit(1).alias("listen_count"),
-        slot_number("listened_at", SESSION_GAP).alias("slot"),
-        non_empty("artist").alias("artist"),
-    )
-    return for_each_batch(spans, checkpoint, trigger, handle)
+        pieces = materialize(_pieces(listens), "pieces")
+        nearby = sessions.read(narrow=TimeRanges(pieces, *_PERIOD, SESSION_GAP).overlap())
+        parts = materialize(_parts(pieces, nearby), "parts")
+        added = artists.append(commit, _unlisted_artists(parts, pieces, artists.read()))
+        sessions.upsert(commit, _sessions(parts, added), deletes=_absorbed(parts))
+
+    listens = stream_source(spark, source, "listens").select("listener_id", "listened_at", "artist")
+    timed = listens.dropna(subset=["listener_id", "listened_at"])
+    return for_each_batch(timed, checkpoint, trigger, handle)
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:
@@ -69,45 +63,83 @@ def listening_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _session_table(spark: SparkSession, output: str) -> KeyedTable:
-    schema = f"{_SPAN_SCHEMA}, artist_count bigint"
-    return KeyedTable(spark, output, schema, key=_KEY, order_by=["session_start", "listener_id"])
+    return KeyedTable(spark, output, _SESSION_SCHEMA, key=_KEY, order_by=_KEY[::-1])
+
 
+def _pieces(listens: DataFrame) -> DataFrame:
+    """The listens summed up per listener, slot and artist."""
+    slot = slot_number("listened_at", SESSION_GAP).alias("slot")
+    return listens.groupBy("listener_id", slot, non_empty("artist").alias("artist")).agg(
+        F.min("listened_at").alias("session_start"),
+        F.max("listened_at").alias("session_end"),
+        F.count("*").alias("listen_count"),
+    )
+
+
+def _parts(pieces: DataFrame, stored: DataFrame) -> DataFrame:
+    """The parts of all sessions that change, each under the start and end of its whole session.
 
-def _merged(spans: DataFrame, *group: str, **extra: Column) -> DataFrame:
-    """One span per listener and group."""
-    return spans.groupBy("listener_id", *group).agg(
+    A part is either a `slot` with new listens or a stored session, known by its `stored_start`.
+    """
+    slots = pieces.groupBy("listener_id", "slot").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("listen_count").alias("listen_count"),
-        *(value.alias(name) for name, value in extra.items()),
     )
+    neighbours = stored.join(slots.select("listener_id").distinct(), "listener_id", "left_semi")
+    neighbours = neighbours.withColumn("stored_start", F.col("session_start"))
 
-
-def _regrouped(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sessions that hold a new span, with the starts of the stored ones they `absorbed`."""
-    neighbours = stored.join(new.select("listener_id").distinct(), "listener_id", "left_semi")
-    spans = new.unionByName(
-        neighbours.withColumn("stored_start", F.col("session_start")), allowMissingColumns=True
-    )
     in_order = Window.partitionBy("listener_id").orderBy("session_start")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = spans.withColumn(
-        "opens", micros_between(reach, "session_start") > micros(SESSION_GAP)
-    ).withColumn("session", F.count_if("opens").over(in_order))
-    sessions = _merged(
-        numbered,
-        "session",
-        changed=F.bool_or(F.col("stored_start").isNull()),
-        absorbed=F.array_remove(F.collect_list("stored_start"), F.min("session_start")),
+    session = Window.partitionBy("listener_id", "session_no")
+    whole = {
+        "session_start": F.min("session_start").over(session),
+        "session_end": F.max("session_end").over(session),
+        "new_slots": F.count("slot").over(session),
+    }
+    return (
+        slots.unionByName(neighbours, allowMissingColumns=True)
+        .withColumn("opens", micros_between(reach, "session_start") > micros(SESSION_GAP))
+        .withColumn("session_no", F.count_if("opens").over(in_order))
+        .withColumns(whole)
+        .where("new_slots > 0")
+        .drop("opens", "session_no", "new_slots")
     )
-    return sessions.where("changed").drop("session", "changed")
 
 
-def _with_artist_count(sessions: DataFrame, pieces: DataFrame) -> DataFrame:
-    slots = F.sequence(*(slot_number(name, SESSION_GAP) for name in _PERIOD))
+def _unlisted_artists(parts: DataFrame, pieces: DataFrame, listed: DataFrame) -> DataFrame:
+    """The artists of the parts that are not yet on the list of their whole session."""
+    stored_key, slot_key = ["listener_id", "stored_start"], ["listener_id", "slot"]
+    stored = parts.where(F.col("stored_start").isNotNull())
+    inherited = (
+        listed.withColumnRenamed("session_start", "stored_start")
+        .where(TimeRanges(stored, "stored_start", "stored_start").overlap())
+        .join(stored, stored_key)
+    )
+    heard_now = pieces.select(*slot_key, "artist").dropna().join(parts, slot_key)
     return (
-        sessions.withColumn("slot", F.explode(slots))
-        .join(pieces.select("listener_id", "slot", "artist"), ["listener_id", "slot"])
-        .groupBy("listener_id", *_PERIOD, "listen_count")
-        .agg(F.count_distinct("artist").alias("artist_count"))
+        heard_now.unionByName(inherited)
+        .groupBy(*_KEY, "artist")
+        .agg(F.count_if(F.col("stored_start") == F.col("session_start")).alias("listings"))
+        .where("listings = 0")
     )
+
+
+def _sessions(parts: DataFrame, added_artists: DataFrame) -> DataFrame:
+    """The whole sessions. Each continues the artist list of the stored part that it starts with."""
+    continued = F.when(F.col("stored_start") == F.col("session_start"), F.col("artist_count"))
+    return (
+        parts.groupBy(*_KEY, "session_end")
+        .agg(F.sum("listen_count").alias("listen_count"), F.max(continued).alias("listed"))
+        .join(added_artists.groupBy(*_KEY).agg(F.count("*").alias("added")), _KEY, "left")
+        .withColumn("artist_count", or_zero("listed") + or_zero("added"))
+    )
+
+
+def _absorbed(parts: DataFrame) -> DataFrame:
+    """The stored sessions that have gone into an earlier one.
+
+    A deletion carries the end of the whole session, so it is read wherever its target would be.
+    """
+    gone = parts.where("stored_start != session_start")
+    return gone.select("listener_id", F.col("stored_start").alias("session_start"), "session_end")

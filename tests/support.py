@@ -31,7 +31,10 @@ class DataFolder:
         folder = Path(table_path(self.root, table))
         folder.mkdir(exist_ok=True)
         part = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(SCHEMAS[table])), part)
+        # A running stream must not see the file before it is complete.
+        hidden = folder / "_incomplete"
+        pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(SCHEMAS[table])), hidden)
+        hidden.rename(part)
         return str(folder)
 
     def frame(self, table: str, rows: list[dict]) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from playtally.defaults import AS_OF
 from playtally.plans import lake
@@ -137,8 +137,15 @@ def test_cleaning_names_each_survivor_and_is_final(spark, data):
     cleaned = clean_store(spark, store, data.path("cleaned"), data.path("removed"))
     assert_rows(cleaned.select("event_id", "copies"), [("b", 3), ("x", 1), ("y", 1)])
     assert_rows(spark.read.parquet(data.path("removed")), [("a", "b"), ("c", "b")])
-    clean_store(spark, data.path("cleaned"), data.path("again"), data.path("removed"))
-    assert spark.read.parquet(data.path("removed")).isEmpty()
+    clean_store(spark, data.path("cleaned"), data.path("again"), data.path("removed-again"))
+    assert spark.read.parquet(data.path("removed-again")).isEmpty()
+
+
+def test_cleaning_never_writes_over_what_exists(spark, data):
+    store = data.add("music_events", [{"event_id": "a"}])
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        clean_store(spark, store, data.root, data.path("removed"))
+    assert read_events(spark, store).count() == 1
 
 
 def test_an_export_replaces_its_own_days_only(spark, data):
@@ -169,7 +176,7 @@ def test_a_folder_of_documents_is_compacted_by_day(spark, data, lake_folder):
     expected = [(date(2026, 10, 1), 5, '{"mood":"calm"}'), (date(2026, 10, 2), None, None)]
     assert_rows(table.select("lake_day", "playcount", "extra"), expected)
     assert len(list(Path(data.path("table")).glob("lake_day=*/*.parquet"))) == 2
-    (rejected,) = spark.read.parquet(data.path("rejects")).collect()
+    (rejected,) = lake.rejected_files(spark, data.path("rejects")).read().collect()
     assert rejected.object_path.endswith("cut.json") and rejected.reason == "unreadable"
 
 
@@ -187,5 +194,5 @@ def test_merging_the_lake_gives_the_same_store_in_any_order(spark, data, lake_fo
         lake.load_store(spark, export, data.path("store"))
     events = read_events(spark, data.path("store")).select("event_id", "artist", "track")
     assert_rows(events, [("a", "Marble Foxes", None), ("b", None, None)])
-    reasons = spark.read.parquet(data.path("rejects")).select("reason")
+    reasons = lake.rejected_files(spark, data.path("rejects")).read().select("reason")
     assert_rows(reasons, [("no_event_id",), ("unreadable",)])

@@ -69,7 +69,7 @@ def test_an_answer_is_saved_with_its_header_and_returned_as_text(spark, data, st
     sql = "SELECT name, (SELECT sum(playcount) FROM music_events) plays, NULL gap FROM top_artists;"
     answer = sql_requests.ask(spark, sql, store, results, data.path("answer"))
     assert_rows(answer, [("Old Hand", "32", "")])
-    (saved,) = Path(data.path("answer")).glob("*.csv")
+    (saved,) = Path(data.path("answer")).glob("*/*.csv")
     assert saved.read_text().startswith("name,plays,gap\n")
 
 

@@ -22,7 +22,7 @@ from playtally.streaming import (
 )
 from playtally.streaming.runtime import CATCH_UP
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, at, finish
 
 SQL = restated_queries("playtally.streaming")
 PIECES = 3
@@ -98,6 +98,39 @@ def test_event_path(spark, data):
     assert read_archive(spark, data.path("archive")).count() == published.count()
 
 
+def test_the_event_path_runs_on_while_polls_arrive(spark, data):
+    locations = [data.path(name) for name in ("messages", "store", "archive", "checkpoint")]
+    source, polls = data.add("chart_polls", []), awkward_tables()["chart_polls"]
+    stages = event_path.start_event_path(spark, source, *locations, {"processingTime": "1 second"})
+    try:
+        for piece in (polls[::2], polls[1::2]):
+            data.add("chart_polls", piece)
+            for stage in stages:
+                stage.processAllAvailable()
+    finally:
+        for stage in stages:
+            stage.stop()
+    songs = event_path.song_activity(spark, data.path("store"), AS_OF)
+    assert_matches_sql(songs, SQL["chart_to_trending_job"], data.root)
+
+
+def test_a_late_listen_joins_two_sessions_without_counting_an_artist_twice(spark, data):
+    def listen(*heard: tuple[str, str]) -> None:
+        rows = [
+            {"listener_id": 1, "listened_at": at(f"2026-10-01T{clock}"), "artist": artist}
+            for clock, artist in heard
+        ]
+        finish(sessions.start_sessions, data, data.add("listens", rows), data.path("output"))
+
+    listen(("10:00", "a"), ("11:00", "a"), ("11:05", "b"))
+    assert sessions.read_sessions(spark, data.path("output")).count() == 2
+    listen(("10:30", ""))
+    listen(("09:30", "c"))
+    listen(("11:35", "b"))
+    expected = (1, at("2026-10-01T09:30"), at("2026-10-01T11:35"), 6, 3)
+    assert_rows(sessions.read_sessions(spark, data.path("output")), [expected])
+
+
 def test_live_tracks(spark, data):
     history, output = data.add("listens", awkward_tables()["listens"]), data.path("output")
     run_in_pieces(data, totals.start_live_tracks, ["stream_records"], history, output)
