@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.commands import JOBS, named_queries
 from playtally.session import build_session
 from playtally.sinks.parquet import save_table
+from playtally.sinks.results import NoResultError
+from playtally.sources.listen_csv import MissingColumnsError
 from playtally.sources.tables import StreamSource
 from playtally.sources.workspace import scratch_space
 from playtally.streaming.runtime import CATCH_UP, Trigger
@@ -40,9 +42,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     spark = spark or build_session()
     with scratch_space(spark):
-        outcome = function(spark, **options)
+        try:
+            outcome = function(spark, **options)
+        except (MissingColumnsError, NoResultError) as error:
+            raise SystemExit(str(error)) from error
         if isinstance(outcome, DataFrame):
-            (save_table(outcome, save_to) if save_to else outcome).show(SHOWN_ROWS, truncate=60)
+            _present(outcome, save_to)
         elif isinstance(outcome, StreamingQuery):
             outcome.awaitTermination()
         elif isinstance(outcome, list):
@@ -89,6 +94,12 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         command.add_argument("--save-to", help="also write the whole result to this new folder")
 
 
+def _present(result: DataFrame, save_to: str | None) -> None:
+    if not result.columns:
+        raise SystemExit("The request failed; the log above says why.")
+    (save_table(result, save_to) if save_to else result).show(SHOWN_ROWS, truncate=60)
+
+
 def _await_all(queries: list[StreamingQuery]) -> None:
     """Wait for several streams, raising the error of any of them as soon as it fails."""
     while queries:

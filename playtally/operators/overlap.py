@@ -96,16 +96,8 @@ def _cuts(members: DataFrame, needed: Column) -> DataFrame:
 
 def _meetings(prefixes: DataFrame, min_similarity: float) -> DataFrame:
     """How often two items of comparable size `met`. Item a is the one with the lower cut."""
-    tile = F.pmod(F.xxhash64("id"), F.ceil(F.col("load") / TILE_ITEMS))
-    tiles = (
-        prefixes.groupBy("listener_id", tile.alias("tile"))
-        .agg(F.collect_list(F.struct("id", "size", "cut", "held")).alias("items"))
-        .drop("tile")
-    )
     return (
-        tiles.toDF("listener_id", "left")
-        .join(tiles.toDF("listener_id", "right"), "listener_id")
-        .repartition(shuffle_width(prefixes.sparkSession))
+        _tile_pairs(prefixes)
         .select("right", F.inline("left").alias("id_a", "size_a", "cut_a", "held"))
         .select("*", F.inline("right").alias("id_b", "size_b", "cut_b", "held_b"))
         .where("cut_a < cut_b OR (cut_a = cut_b AND id_a < id_b)")
@@ -115,6 +107,23 @@ def _meetings(prefixes: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
+def _tile_pairs(prefixes: DataFrame) -> DataFrame:
+    """Pieces of work of bounded size: a `left` and a `right` tile of one listener's items.
+
+    Nearly all listeners have a single tile. The pieces of the others go to different tasks.
+    """
+    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).alias("tile")
+    tiles = (
+        prefixes.withColumn("tiles", F.ceil(F.col("load") / TILE_ITEMS))
+        .groupBy("listener_id", "tiles", tile)
+        .agg(F.collect_list(F.struct("id", "size", "cut", "held")).alias("items"))
+        .select("listener_id", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), "items")
+    )
+    piece = ["listener_id", "row", "column"]
+    left = tiles.toDF(*piece, "left").repartition(shuffle_width(prefixes.sparkSession), *piece)
+    return left.join(tiles.toDF("listener_id", "column", "row", "right"), piece)
+
+
 def _add_held_back(candidates: DataFrame, held_back: DataFrame, members: DataFrame) -> DataFrame:
     """Complete the counts. All that is missing are the held-back listeners of a who heard b."""
     found = (

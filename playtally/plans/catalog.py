@@ -1,8 +1,10 @@
 """What the listen history says about the catalogue: its columns, its levels and its long tail."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
+from pyspark.sql.types import StringType, StructField
 
 from playtally.functions.columns import or_zero
 from playtally.functions.text import is_filled, non_empty
@@ -20,27 +22,27 @@ def artist_counts(listens: DataFrame) -> DataFrame:
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values and, for text, empties and greatest length of every column."""
-    types = {field.name: field.dataType for field in rows.schema}
-    as_text = [
-        (F.unix_micros(name) if kind == TimestampType() else F.col(name)).cast("string").alias(name)
-        for name, kind in types.items()
-    ]
-    cells = rows.select(as_text).unpivot([], list(types), "column_name", "value")
-    every_column = rows.sparkSession.range(1).select(
-        F.explode(F.lit(list(types))), F.lit(None), F.lit(0)
-    )
-    values = cells.groupBy("column_name", "value").count().union(every_column)
+    """Nulls, exact distinct values and, for text, empties and greatest length of every column.
 
+    Each column is counted by itself, so a columnar source is still read only once in all.
+    """
     value, count = F.col("value"), F.col("count")
-    is_text = F.col("column_name").isin([name for name in types if types[name] == StringType()])
-    return values.groupBy("column_name").agg(
-        F.sum(count).alias("total_rows"),
-        F.sum(F.when(value.isNull(), count)).alias("null_rows"),
-        F.when(is_text, or_zero(F.sum(F.when(value == "", count)))).alias("empty_rows"),
-        F.count(value).alias("distinct_values"),
-        F.when(is_text, F.max(F.length(value))).alias("max_length"),
-    )
+
+    def describe(field: StructField) -> DataFrame:
+        is_text = field.dataType == StringType()
+        empty_rows = or_zero(F.sum(F.when(value == "", count))) if is_text else F.lit(None)
+        max_length = F.max(F.length(value)) if is_text else F.lit(None)
+        values = rows.groupBy(F.col(field.name).alias("value")).count()
+        return values.agg(
+            F.lit(field.name).alias("column_name"),
+            or_zero(F.sum(count)).alias("total_rows"),
+            or_zero(F.sum(F.when(value.isNull(), count))).alias("null_rows"),
+            empty_rows.cast("bigint").alias("empty_rows"),
+            F.count(value).alias("distinct_values"),
+            max_length.cast("int").alias("max_length"),
+        )
+
+    return reduce(DataFrame.union, map(describe, rows.schema))
 
 
 def rollup(listens: DataFrame) -> DataFrame:

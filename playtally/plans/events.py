@@ -1,6 +1,6 @@
 """Views of the stored events, and removal of the copies that redelivery left in the store."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import once
@@ -31,6 +31,8 @@ ENGAGEMENT = {
     "purchase": "purchases",
 }
 
+_CONTENT = [name for name in SENT_COLUMNS if name != "sent_time"]
+
 
 def local_times(events: DataFrame) -> DataFrame:
     """Each event's time as an instant and as local time, and the field that it came from."""
@@ -66,26 +68,29 @@ def engagement(events: DataFrame) -> DataFrame:
 
 
 def survivors(events: DataFrame) -> DataFrame:
-    """The first processed of each set of copies, with all columns and the number of `copies`."""
+    """The first processed of each set of copies, with all columns and the number of `copies`.
+
+    Copies agree in all that their sender filled in. Without a send time that proves nothing.
+    """
+    unproven = F.when(F.col("sent_time").isNull(), F.col("event_id"))
     processed = F.col("_processed")
     others = [name for name in events.columns if name not in (*SENT_COLUMNS, "event_id")]
     first = F.min(F.struct(processed.isNull(), processed, "event_id", *others))
     return (
         events.withColumn("_processed", once(iso_time("processed_at")))
-        .groupBy(_sent_event().alias("sent"))
+        .groupBy("sent_time", unproven, *_CONTENT)
         .agg(first.alias("first"), F.count("*").alias("copies"))
-        .select("sent.*", "first.*", "copies")
+        .select("*", "first.*")
         .select(*events.columns, "copies")
     )
 
 
 def removed_copies(events: DataFrame, kept: DataFrame) -> DataFrame:
     """The `event_id` of every copy that is not among the `kept` events, with its `survivor_id`."""
-    originals = kept.where("copies > 1").select(
-        _sent_event().alias("sent"), F.col("event_id").alias("survivor_id")
-    )
-    copies = events.select(_sent_event().alias("sent"), "event_id").join(originals, "sent")
-    return copies.where("event_id != survivor_id").drop("sent")
+    sent = ["sent_time", F.struct(*_CONTENT).alias("content")]
+    originals = kept.where("copies > 1").select(*sent, F.col("event_id").alias("survivor_id"))
+    copies = events.select(*sent, "event_id").join(originals, ["sent_time", "content"])
+    return copies.where("event_id != survivor_id").select("event_id", "survivor_id")
 
 
 def clean_store(spark: SparkSession, store: str, cleaned: str, removed: str) -> DataFrame:
@@ -117,9 +122,3 @@ def event_store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     store = table_path(data_dir, "music_events")
     kept = clean_store(spark, store, files.join(root, "cleaned"), files.join(root, "removed"))
     return kept.select("event_id", "artist", "track", "playcount", "copies")
-
-
-def _sent_event() -> Column:
-    """What copies have in common. Without a send time there is no proof, so the id joins in."""
-    unproven = F.when(F.col("sent_time").isNull(), F.col("event_id"))
-    return F.struct(*SENT_COLUMNS, unproven.alias("unproven"))

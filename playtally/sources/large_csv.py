@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import or_zero
+from playtally.functions.csv_text import csv_records
 from playtally.sources.workspace import materialize
 
 # A quote that borders on a comma, another quote or an end of the line. Any other is plain text.
@@ -32,9 +33,12 @@ def join_records(lines: DataFrame) -> DataFrame:
         placed.where(is_fragment)
         .groupBy("file", F.ceil(F.col("toggles_so_far") / 2))
         .agg(
-            F.array_join(in_order["value"], "\n").alias("value"),
+            F.array_join(in_order["value"], "\n").alias("text"),
             F.bool_or("is_header").alias("is_header"),
         )
+        # Stray quotes at the ends of plain values can tie several records together.
+        .select("is_header", F.posexplode(csv_records("text")).alias("index", "value"))
+        .withColumn("is_header", F.col("is_header") & (F.col("index") == 0))
     )
     value = F.col("value")
     record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)

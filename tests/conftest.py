@@ -5,7 +5,7 @@ import pytest
 
 from playtally.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import DataFolder
+from tests.support import DataFolder, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -63,5 +63,5 @@ def data(spark, tmp_path) -> DataFolder:
 @pytest.fixture
 def many_partitions(spark):
     """Keep small inputs spread over several tasks, as large ones would be."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

@@ -57,7 +57,7 @@ def finish(start: Callable[..., StreamingQuery], data: DataFolder, *locations) -
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Set session settings that are otherwise unset, for the length of a block."""
     for name, value in values.items():
         spark.conf.set(name, value)

@@ -16,7 +16,7 @@ from playtally.sinks.results import NoResultError
 from playtally.sinks.tables import AppendTable
 from playtally.sources.listen_csv import MissingColumnsError, read_listen_csv
 from tests.awkward import ARTISTS
-from tests.support import assert_rows, at, rows_of, settings
+from tests.support import assert_rows, at, rows_of, session_settings
 
 HISTORY = (
     "\ufeffListener,Album,Artist,Track,artist\r\n"
@@ -77,7 +77,7 @@ def small_splits(spark, monkeypatch):
         "spark.sql.files.maxPartitionBytes": "500",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
-    with settings(spark, limits):
+    with session_settings(spark, limits):
         yield
 
 
@@ -88,12 +88,13 @@ def test_a_large_file_is_split_even_inside_quotes(spark, data, small_splits, lin
     records = [dice.choices(names, k=3) for _ in range(150)]
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows([["Artist", "Track", "Album"], *records])
-    parts = ["\ufeff", text.getvalue(), 'stray,12" Mix,last']
+    parts = ["\ufeff", text.getvalue(), 'inch,7",mark', 'stray,12" Mix,last']
     data.file("history/large.csv", line_end.join(parts))
     data.file("history/small.csv", "Artist,Track,Album\na,b,c\n")
 
     listens = read_listen_csv(spark, data.path("history"))
-    assert_rows(listens, [*records, ("stray", '12" Mix', "last"), ("a", "b", "c")])
+    strays = [("inch", '7"', "mark"), ("stray", '12" Mix', "last")]
+    assert_rows(listens, [*records, *strays, ("a", "b", "c")])
     assert listens.select(F.spark_partition_id()).distinct().count() > 8
 
 

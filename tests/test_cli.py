@@ -23,6 +23,14 @@ def test_a_job_needs_all_its_locations(capsys):
     assert "--results" in capsys.readouterr().err
 
 
+def test_a_request_without_an_answer_ends_with_an_error(spark, data):
+    with pytest.raises(SystemExit, match="holds no CSV file"):
+        main(["job", "top", "--results", data.root, "--folder", "top-artists"], spark)
+    places = ["--lake", data.add("lake_objects", []), "--output", data.path("answers")]
+    with pytest.raises(SystemExit, match="request failed"):
+        main(["job", "lake-sql", "--sql", "SELECT nothing FROM lake_events", *places], spark)
+
+
 def test_a_query_takes_its_parameters_and_saves_its_result(spark, data):
     event = {"event_id": "a", "processed_at": "2026-06-01T11:58:00", "playcount": 4}
     data.add("music_events", [event])

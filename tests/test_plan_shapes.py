@@ -11,7 +11,7 @@ from playtally.operators.skew import lookup
 from playtally.plans.charts import chart_entries
 from playtally.plans.trending import trending_in_store
 from playtally.streaming.consumer import start_consumer
-from tests.support import finish, payload, physical_plan, record, settings
+from tests.support import finish, payload, physical_plan, record, session_settings
 
 # Without broadcasts and with tiny limits, small tables are planned as very large ones would be.
 CLUSTER_LIKE = {
@@ -57,7 +57,7 @@ def test_a_folder_of_files_is_parsed_without_a_shuffle(spark, awkward_dir, capsy
 def test_a_lookup_splits_its_hot_key(spark, capsys):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(20_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
-    with settings(spark, CLUSTER_LIKE):
+    with session_settings(spark, CLUSTER_LIKE):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 20_000
     assert "skew=true" in physical_plan(joined, capsys)
