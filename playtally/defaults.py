@@ -12,7 +12,7 @@ BATCH_CUTOFF = datetime(2026, 10, 26, tzinfo=UTC)
 REPORT_FIRST_DAY = date(2026, 10, 17)
 REPORT_LAST_DAY = date(2026, 10, 23)
 
-# Models learn from what happened before these moments and are judged on what came after.
+# Models learn from what happened before these moments and are tested on what came after.
 RECOMMENDER_CUTOFF = datetime(2026, 10, 12, tzinfo=UTC)
 SKIP_MODEL_CUTOFF = datetime(2026, 10, 26, tzinfo=UTC)
 FORECAST_FIRST_DAY = date(2026, 10, 19)

@@ -79,7 +79,7 @@ def quality(scored: DataFrame) -> dict:
 
 
 def run_skip_model(spark: SparkSession, store: str, output: str, cutoff: datetime) -> DataFrame:
-    """Train on the events before the cut-off, save the model, and score and judge the later ones.
+    """Train on the events before the cut-off, save the model, and test it on the later ones.
 
     Without any earlier event there is nothing to learn, and every probability is one half.
     """

@@ -1,6 +1,6 @@
 WITH polls AS (
     SELECT poll_id, lead(poll_id) OVER (PARTITION BY chart_id ORDER BY polled_at, poll_id) AS next_id
-    FROM judged_polls
+    FROM checked_polls
     WHERE usable
 ), later AS (
     SELECT poll_id, artist, track, chart_id, min(position) AS new_position

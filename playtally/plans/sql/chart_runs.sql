@@ -1,6 +1,6 @@
 WITH polls AS (
     SELECT poll_id, row_number() OVER polling AS nth, lead(polled_at) OVER polling AS next_at
-    FROM judged_polls
+    FROM checked_polls
     WHERE usable
     WINDOW polling AS (PARTITION BY chart_id ORDER BY polled_at, poll_id)
 ), listed AS (

@@ -1,6 +1,6 @@
 WITH closing AS (
     SELECT poll_id, polled_at::DATE AS poll_day
-    FROM judged_polls
+    FROM checked_polls
     WHERE usable
     QUALIFY row_number() OVER (
         PARTITION BY chart_id, polled_at::DATE ORDER BY polled_at DESC, poll_id DESC

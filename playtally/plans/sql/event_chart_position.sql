@@ -1,6 +1,6 @@
 WITH main_polls AS (
     SELECT polled_at, max(poll_id) AS poll_id
-    FROM judged_polls
+    FROM checked_polls
     WHERE usable AND chart_id = (
         SELECT chart_id FROM chart_polls GROUP BY chart_id ORDER BY count(*) DESC, chart_id LIMIT 1
     )

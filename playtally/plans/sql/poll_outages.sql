@@ -3,7 +3,7 @@ WITH polls AS (
            min(polled_at) FILTER (usable) OVER (
                polling ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING
            ) AS recovered_at
-    FROM judged_polls
+    FROM checked_polls
     WINDOW polling AS (PARTITION BY chart_id ORDER BY polled_at, poll_id)
 )
 SELECT first(poll_id ORDER BY polled_at, poll_id) AS first_poll_id, chart_id,

@@ -6,7 +6,8 @@ that holds only the written rows and counts once Spark has put its `_SUCCESS` fi
 are named, and a name that the table already has is skipped, which makes a replayed batch harmless.
 
 Every `FAN_IN` folders of equal rank are compacted into one. A reader thus opens a logarithmic
-number of folders, and a row is rewritten a logarithmic number of times. One job writes at a time.
+number of folders, and a row is rewritten a logarithmic number of times. One job writes at a time;
+of two commits that overlap, the one that ends later fails.
 """
 
 import re
@@ -26,9 +27,14 @@ FAN_IN = 16
 READER_GRACE = timedelta(minutes=30)
 
 _FOLDER = re.compile(r"(\d{10})-(\d{10})-(\w{8})-(.+)")
+_COMPACTED = "compacted"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job committed to the table meanwhile. Nothing was changed, so a rerun is safe."""
+
+
 def unique_commit(label: str) -> str:
     """A commit name for a write that is safe to repeat by its own nature."""
     return f"{label}-{uuid.uuid4().hex}"
@@ -107,8 +113,15 @@ class _CommitTable:
         self._own.claim(folder)
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
         typed.write.options(**_MARK_SUCCESS).parquet(folder)
+        if segment.commit != _COMPACTED and self._was_overtaken(segment):
+            self._own.release(folder)
+            raise ConcurrentWriteError(f"Another job is writing to {self.path}.")
         self._retire(replaces)
 
+    def _was_overtaken(self, own: _Segment) -> bool:
+        rivals = (other for other in self._listed() if other != own and other.last >= own.last)
+        return any(map(self._is_complete, rivals))
+
     def _retire(self, segments: Sequence[_Segment]) -> None:
         """Remove superseded folders of this run once running readers have had time to finish."""
         now = time.monotonic()
@@ -126,7 +139,7 @@ class _CommitTable:
 
     def _compact(self, segments: Sequence[_Segment], rows: DataFrame) -> None:
         ordered = rows.orderBy(*self._order_by) if self._order_by else rows
-        merged = _Segment.new(segments[0].first, segments[-1].last, "compacted")
+        merged = _Segment.new(segments[0].first, segments[-1].last, _COMPACTED)
         self._write(merged, ordered, segments)
 
 

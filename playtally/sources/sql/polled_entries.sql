@@ -9,6 +9,6 @@ SELECT poll_id, position::INT AS position, chart_id, polled_at,
        is_song AND listeners IS NOT NULL AND playcount IS NOT NULL AS is_complete
 FROM (
     SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS position
-    FROM judged_polls
+    FROM checked_polls
     WHERE usable
 )

@@ -7,5 +7,5 @@ SELECT poll_id, NULL,
        CASE WHEN http_status IS NULL THEN 'timeout'
             WHEN http_status >= 400 THEN 'error_status'
             ELSE 'no_tracks' END
-FROM judged_polls
+FROM checked_polls
 WHERE NOT usable

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """A realistic data folder that is just large enough to judge the models."""
+    """A realistic data folder that is just large enough to test the models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

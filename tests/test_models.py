@@ -1,4 +1,4 @@
-"""The models, judged on data that they were not trained on."""
+"""The models, tested on data that they were not trained on."""
 
 import json
 import math

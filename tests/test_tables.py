@@ -4,6 +4,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playtally.operators.pruning import MAX_TIME_RANGES, TimeRanges
@@ -34,6 +35,23 @@ def test_a_failed_write_stays_invisible_and_can_be_repeated(spark, data):
     assert_rows(table.read(), [("old", 2)])
 
 
+def test_of_two_overlapping_commits_the_later_one_fails(spark, data, monkeypatch):
+    fast, slow = (tables.AppendTable(spark, data.path("table"), SCHEMA) for _ in range(2))
+    write_parquet = DataFrameWriter.parquet
+
+    def write_slowly(writer, path):
+        monkeypatch.undo()
+        fast.append("fast", frame(spark, SCHEMA, [("fast", 1)]))
+        write_parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_slowly)
+    with pytest.raises(tables.ConcurrentWriteError):
+        slow.append("slow", frame(spark, SCHEMA, [("slow", 1)]))
+    assert_rows(fast.read(), [("fast", 1)])
+    slow.append("slow", frame(spark, SCHEMA, [("slow", 1)]))
+    assert_rows(fast.read(), [("fast", 1), ("slow", 1)])
+
+
 def test_upserts_and_deletes_outlast_compaction(spark, data, monkeypatch):
     monkeypatch.setattr(tables, "FAN_IN", 2)
     table = tables.KeyedTable(spark, data.path("table"), SCHEMA, key=["key"])
