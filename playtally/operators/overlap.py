@@ -6,6 +6,11 @@ Operator for Similarity Joins in Data Cleaning", 2006) avoids that without losin
 that must share r listeners with a partner can hold back its r - 1 busiest ones and still meet that
 partner through another. Held-back listeners are then only looked up, for the candidates that can
 still reach the threshold.
+
+With r or more such giant accounts, nearly all pairs qualify. But of the partners that an item has
+only giants in common with, those heard by the same giants differ in nothing but their size and
+name, and the smallest are the most similar. For a ranking of partners, or for connecting items,
+those few stand in for the rest without changing the outcome.
 """
 
 from collections.abc import Sequence
@@ -13,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.operators.ranking import top_per_group
 from playtally.operators.skew import lookup
 from playtally.session import shuffle_width
 from playtally.sources.workspace import materialize
@@ -20,8 +26,13 @@ from playtally.sources.workspace import materialize
 # A listener's remaining items are split into tiles of about this size, which tasks share out.
 TILE_ITEMS = 256
 
+# Giants are the busiest few listeners above this load. Any others are paired tile by tile.
+GIANT_ITEMS = 2048
+MAX_GIANTS = 8
+
 _NOBODY_HELD = 2**62
 _SLACK = 1e-9
+_ENTRY = ["id", "size", "cut", "held"]
 
 
 def overlapping_pairs(
@@ -30,37 +41,39 @@ def overlapping_pairs(
     min_shared: int = 1,
     min_similarity: float = 0.0,
     min_audience: int = 1,
-    hold_above: int = 0,
+    stand_ins: int | None = None,
 ) -> DataFrame:
     """Each qualifying pair once: the structs `a` < `b`, their `shared` listeners and `similarity`.
 
     `heard` has one row per `listener_id` and item, and is read several times. Similarity is the
-    number of listeners in both audiences over the number in either. Listeners with at most
-    `hold_above` items are never held back, which saves look-ups and does not change the result.
+    number of listeners in both audiences over the number in either. With `stand_ins`, a pair may be
+    left out if that many items are sure to be a better partner, the item itself counting as one.
     """
     items = materialize(
         heard.groupBy(*item)
         .agg(F.count("*").alias("size"))
         .where(F.col("size") >= max(min_audience, min_shared))
-        .withColumn("id", F.monotonically_increasing_id()),
+        .select(F.monotonically_increasing_id().alias("id"), "size", *item),
         "items",
     )
+    names = items.select("id", F.struct(*item).alias("name"))
     members = heard.join(items, list(item)).select("listener_id", "id", "size")
     loads = members.groupBy("listener_id").agg(F.count("*").alias("load"))
     members = materialize(lookup(members, loads, ["listener_id"]), "members")
 
-    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_similarity - _SLACK))
-    cuts = materialize(_cuts(members.where(F.col("load") > hold_above), needed), "cuts")
-    placed = members.join(cuts, "id", "left").fillna({"cut": _NOBODY_HELD, "held": 0})
+    giants = _giants(members) if stand_ins else []
+    placed = _with_cuts(members, min_shared, min_similarity, giants)
+    pieces = _tile_pairs(placed.where("load < cut"))
+    if len(giants) >= min_shared:
+        pieces = pieces.unionByName(_stand_in_pairs(placed, names, giants, min_shared, stand_ins))
 
     def qualifies(shared: Column) -> Column:
         return (shared >= min_shared) & (_similarity(shared) >= min_similarity)
 
-    candidates = _meetings(placed.where("load < cut"), min_similarity).where(
+    candidates = _meetings(pieces, min_similarity).where(
         qualifies(F.least(F.col("met") + F.col("held"), "size_b"))
     )
     pairs = _add_held_back(materialize(candidates, "pairs"), placed.where("load >= cut"), members)
-    names = items.select("id", F.struct(*item))
     return (
         pairs.where(qualifies(F.col("shared")))
         .join(names.toDF("id_a", "a"), "id_a")
@@ -78,33 +91,35 @@ def _similarity(shared: Column) -> Column:
     return shared / (F.col("size_a") + F.col("size_b") - shared)
 
 
-def _cuts(members: DataFrame, needed: Column) -> DataFrame:
-    """Per item, the load from which its listeners are held back, and how many those are.
+def _giants(members: DataFrame) -> list[int]:
+    """The giant listeners. Each has a greater load than any listener who is not among them."""
+    busy = members.where(F.col("load") > GIANT_ITEMS).select("listener_id", "load").distinct()
+    busiest = busy.orderBy(F.desc("load")).limit(MAX_GIANTS + 1).collect()
+    next_load = busiest[-1].load if len(busiest) > MAX_GIANTS else 0
+    return [listener for listener, load in busiest if load > next_load]
+
+
+def _with_cuts(
+    members: DataFrame, min_shared: int, min_similarity: float, giants: list[int]
+) -> DataFrame:
+    """Add the load from which an item's listeners are `cut` off, and how many are so `held` back.
 
     Works on one row per distinct load, not per listener, so a huge audience is never sorted.
     """
+    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_similarity - _SLACK))
+    # Without a least similarity no candidate can be ruled out, so only busy listeners repay it.
+    worth_holding = members if min_similarity else members.where(F.col("load") > TILE_ITEMS)
     busiest_first = Window.partitionBy("id").orderBy(F.desc("load"))
-    return (
-        members.groupBy("id", "size", "load")
-        .count()
+    cuts = (
+        worth_holding.groupBy("id", "size", "load")
+        .agg(F.count("*").alias("count"), F.max(F.col("listener_id").isin(giants)).alias("giant"))
         .withColumn("held", F.sum("count").over(busiest_first))
-        .where(F.col("held") < needed)
+        .where((F.col("held") < needed) | F.col("giant"))
         .groupBy("id")
         .agg(F.min("load").alias("cut"), F.max("held").alias("held"))
     )
-
-
-def _meetings(prefixes: DataFrame, min_similarity: float) -> DataFrame:
-    """How often two items of comparable size `met`. Item a is the one with the lower cut."""
-    return (
-        _tile_pairs(prefixes)
-        .select("right", F.inline("left").alias("id_a", "size_a", "cut_a", "held"))
-        .select("*", F.inline("right").alias("id_b", "size_b", "cut_b", "held_b"))
-        .where("cut_a < cut_b OR (cut_a = cut_b AND id_a < id_b)")
-        .where(_similarity(F.least("size_a", "size_b")) >= min_similarity)
-        .groupBy("id_a", "id_b", "size_a", "size_b", "held")
-        .agg(F.count("*").alias("met"))
-    )
+    placed = members.join(materialize(cuts, "cuts"), "id", "left")
+    return placed.fillna({"cut": _NOBODY_HELD, "held": 0})
 
 
 def _tile_pairs(prefixes: DataFrame) -> DataFrame:
@@ -116,12 +131,52 @@ def _tile_pairs(prefixes: DataFrame) -> DataFrame:
     tiles = (
         prefixes.withColumn("tiles", F.ceil(F.col("load") / TILE_ITEMS))
         .groupBy("listener_id", "tiles", tile)
-        .agg(F.collect_list(F.struct("id", "size", "cut", "held")).alias("items"))
+        .agg(F.collect_list(F.struct(*_ENTRY)).alias("items"))
         .select("listener_id", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), "items")
     )
     piece = ["listener_id", "row", "column"]
     left = tiles.toDF(*piece, "left").repartition(shuffle_width(prefixes.sparkSession), *piece)
-    return left.join(tiles.toDF("listener_id", "column", "row", "right"), piece)
+    right = tiles.toDF("listener_id", "column", "row", "right")
+    return left.join(right, piece).select("left", "right", F.lit(1).alias("listeners"))
+
+
+def _stand_in_pairs(
+    placed: DataFrame, names: DataFrame, giants: list[int], min_shared: int, stand_ins: int
+) -> DataFrame:
+    """Pieces that put each item beside the smallest items of every fitting set of giants.
+
+    They only nominate candidates. The giants are held back, so they are counted by look-up.
+    """
+    bits = (F.when(F.col("listener_id") == giant, 2**index) for index, giant in enumerate(giants))
+    marked = (
+        placed.where(F.col("listener_id").isin(giants))
+        .groupBy(*_ENTRY)
+        .agg(F.bit_or(F.coalesce(*bits)).alias("giants"))
+    )
+    offers = (
+        top_per_group(marked.join(names, "id"), ["giants"], ["size", "name"], stand_ins)
+        .groupBy(F.col("giants").alias("theirs"))
+        .agg(F.collect_list(F.struct(*_ENTRY)).alias("right"))
+        .withColumn("giants", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(giants) - 1))))
+        .where(F.bit_count(F.col("giants").bitwiseAND(F.col("theirs"))) >= min_shared)
+    )
+    # The broadcast has fewer than 4 ** MAX_GIANTS short rows.
+    pieces = marked.join(F.broadcast(offers), "giants").select(
+        F.array(F.struct(*_ENTRY)).alias("left"), "right", F.lit(0).alias("listeners")
+    )
+    return pieces.union(pieces.select("right", "left", "listeners"))
+
+
+def _meetings(pieces: DataFrame, min_similarity: float) -> DataFrame:
+    """How often two items of comparable size `met`. Item a is the one with the lower cut."""
+    return (
+        pieces.select("*", F.inline("left").alias("id_a", "size_a", "cut_a", "held"))
+        .select("*", F.inline("right").alias("id_b", "size_b", "cut_b", "held_b"))
+        .where("cut_a < cut_b OR (cut_a = cut_b AND id_a < id_b)")
+        .where(_similarity(F.least("size_a", "size_b")) >= min_similarity)
+        .groupBy("id_a", "id_b", "size_a", "size_b", "held")
+        .agg(F.sum("listeners").alias("met"))
+    )
 
 
 def _add_held_back(candidates: DataFrame, held_back: DataFrame, members: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.text import is_filled
 from playtally.operators.graphs import connected_components
 from playtally.operators.itemsets import frequent_sets
-from playtally.operators.overlap import TILE_ITEMS, overlapping_pairs
+from playtally.operators.overlap import overlapping_pairs
 from playtally.operators.ranking import best_first, top_per_group
 from playtally.operators.skew import lookup
 from playtally.sources.tables import read_table
@@ -26,7 +26,7 @@ def heard(listens: DataFrame, *item: str) -> DataFrame:
 def similar_artists(listens: DataFrame, size: int = 5) -> DataFrame:
     """For each artist, the artists whose audience overlaps most with theirs."""
     pairs = overlapping_pairs(
-        heard(listens, "artist"), ["artist"], MIN_SHARED_LISTENERS, hold_above=TILE_ITEMS
+        heard(listens, "artist"), ["artist"], MIN_SHARED_LISTENERS, stand_ins=size + 1
     )
     both_ways = F.array(
         *(
@@ -46,7 +46,9 @@ def similar_artists(listens: DataFrame, size: int = 5) -> DataFrame:
 def scenes(listens: DataFrame, min_similarity: float = 0.25) -> DataFrame:
     """Artists grouped by chains of strong overlap; a scene is named after its first artist."""
     audiences = heard(listens, "artist")
-    pairs = overlapping_pairs(audiences, ["artist"], MIN_SHARED_LISTENERS, min_similarity)
+    pairs = overlapping_pairs(
+        audiences, ["artist"], MIN_SHARED_LISTENERS, min_similarity, stand_ins=1
+    )
     linked = connected_components(pairs.select("a.artist", "b.artist").toDF("source", "target"))
     members = lookup(linked, linked.groupBy("component").count(), ["component"])
     return (

@@ -13,6 +13,8 @@ from playtally.plans.reach import (
     artist_reach_approx,
     summarize_exports,
 )
+from playtally.sources.records import stream_songs
+from playtally.sources.tables import read_table
 from playtally.streaming import heavy_hitters
 from tests.support import assert_rows, finish, rows_of, table_rows
 
@@ -78,6 +80,18 @@ def test_latency_quantiles(spark, any_dir):
         assert bisect_right(values, value) >= (percentile / 100 - 0.005) * samples - 1
 
 
+def test_heavy_songs(spark, any_dir):
+    songs = stream_songs(read_table(spark, any_dir, "stream_records"))
+    counts = Counter(rows_of(songs.select("artist", "track")))
+    shares = {song: count / counts.total() for song, count in counts.items()}
+
+    result = rows_of(heavy_hitters.heavy_tracks_stream(spark, any_dir))
+    assert {row[:2] for row in result} >= {song for song in shares if shares[song] >= 0.005}
+    for artist, track, estimate, total in result:
+        assert total == counts.total() and shares[artist, track] >= 0.003
+        assert abs(estimate - counts[artist, track]) <= 0.001 * total
+
+
 def test_heavy_songs_survive_a_catalogue_larger_than_the_summary(spark, data):
     counts = Counter()
     for batch in range(3):
