@@ -43,6 +43,7 @@ JOBS: dict[str, Callable] = {
     "merge-export": incremental.merge_export,
     "load-uploads": uploads.load_uploads,
     "daily-charts": listen_charts.publish_daily_charts,
+    "refresh-charts": listen_charts.refresh_daily_charts,
     "summarize-exports": reach.summarize_exports,
     # Speed layer
     "produce": producer.start_producer,

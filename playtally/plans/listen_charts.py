@@ -1,16 +1,22 @@
 """Daily and weekly charts made from the listen history, by the local calendar."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.text import is_filled
 from playtally.functions.times import instant, local_date, local_week, utc_date
+from playtally.operators.pruning import TimeRanges
 from playtally.operators.ranking import best_first, top_per_group
 from playtally.plans.listeners import EARLIEST_PLAUSIBLE
 from playtally.sinks.parquet import replace_days
 from playtally.sources.tables import read_source, read_table, table_path
 from playtally.sources.workspace import fresh_folder, materialize
 
+# The local day on which the clocks go back.
+_LONGEST_DAY = timedelta(hours=25)
+
 
 def daily_chart(listens: DataFrame, size: int = 10) -> DataFrame:
     """The most listened songs of each day. The wider audience wins a tie.
@@ -48,6 +54,18 @@ def publish_daily_charts(spark: SparkSession, source: str, table: str) -> DataFr
     return replace_days(charts, table, "chart_day")
 
 
+def refresh_daily_charts(
+    spark: SparkSession, source: str, table: str, export_day: date
+) -> DataFrame:
+    """Replace only the days that one export brought listens for, and return the table."""
+    listens = read_source(spark, source, "listens").where(F.col("listened_at").isNotNull())
+    brought = listens.where(F.col("export_day") == export_day)
+    days = brought.select(local_date("listened_at").alias("chart_day")).distinct()
+    nearby = TimeRanges(brought, "listened_at", "listened_at", _LONGEST_DAY)
+    charts = daily_chart(listens.where(nearby.overlap())).join(days, "chart_day", "left_semi")
+    return replace_days(charts, table, "chart_day")
+
+
 def weekly_chart(listens: DataFrame, size: int = 40) -> DataFrame:
     """The top artists of each week, with their movement and their history on the chart."""
     counts = (

@@ -12,6 +12,7 @@ from playtally.functions.events import UNKNOWN_NAME
 from playtally.functions.times import MINUTE, iso_time, shifted, slot_start
 from playtally.operators.pruning import TimeRanges, newest
 from playtally.operators.ranking import top_per_group, with_position
+from playtally.operators.skew import lookup
 from playtally.plans.trending import TRENDING_MINUTES, TRENDING_SIZE, by_plays, song_totals
 from playtally.session import shuffle_width
 from playtally.sinks.tables import AppendTable, KeyedTable, SnapshotTable
@@ -72,8 +73,10 @@ def start_sliding_trends(
         )
         touched = minutes.append(commit, sums).select("event_time").distinct()
         nearby = TimeRanges(touched, "event_time", "event_time", _RANGE)
-        leaders = _window_leaders(minutes.read().where(nearby.overlap()))
         stale = _in_windows(touched).select("window_start").distinct()
+        needed = stale.select(_each_minute("window_start", MINUTE).alias("event_time")).distinct()
+        history = minutes.read().where(nearby.overlap())
+        leaders = _window_leaders(lookup(history, needed, ["event_time"], "left_semi"))
         windows.upsert(commit, leaders.join(stale, "window_start", "left_semi"))
 
     plays = as_plays(timed_events(stream_source(spark, source, "music_events"))).select(
@@ -141,5 +144,8 @@ def _window_leaders(minutes: DataFrame) -> DataFrame:
 
 def _in_windows(minutes: DataFrame) -> DataFrame:
     """Each minute once for every window that it falls in, with the `window_start`."""
-    starts = (shifted("event_time", -back * MINUTE) for back in range(TRENDING_MINUTES))
-    return minutes.withColumn("window_start", F.explode(F.array(*starts)))
+    return minutes.withColumn("window_start", _each_minute("event_time", -MINUTE))
+
+
+def _each_minute(first: str, step: timedelta) -> Column:
+    return F.explode(F.array(*(shifted(first, n * step) for n in range(TRENDING_MINUTES))))

@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.plans import incremental, rankings, uploads
-from playtally.plans.listen_charts import publish_daily_charts
+from playtally.plans.listen_charts import publish_daily_charts, refresh_daily_charts
 from playtally.plans.sql_requests import SOURCE_ERRORS
+from playtally.restated import restated_queries
 from playtally.sinks.results import NoResultError
 from playtally.sinks.tables import AppendTable
 from playtally.sources.listen_csv import MissingColumnsError, read_listen_csv
-from tests.awkward import ARTISTS
-from tests.support import assert_rows, at, rows_of, session_settings
+from tests.awkward import ARTISTS, awkward_tables
+from tests.support import assert_matches_sql, assert_rows, at, rows_of, session_settings
 
 HISTORY = (
     "\ufeffListener,Album,Artist,Track,artist\r\n"
@@ -166,6 +167,20 @@ def test_a_folder_of_uploads_is_loaded_once_and_rejects_are_explained(spark, dat
     )
 
 
+def test_refreshing_after_an_export_equals_publishing_afresh(spark, data):
+    source = data.add("listens", awkward_tables()["listens"])
+    publish_daily_charts(spark, source, data.path("charts"))
+    before = set(Path(data.path("charts")).glob("*/*.parquet"))
+
+    night = date(2026, 11, 1)
+    late = {"artist": "a", "track": "t", "listened_at": at("2026-10-24T23:00"), "export_day": night}
+    data.add("listens", [late] * 9)
+    charts = refresh_daily_charts(spark, source, data.path("charts"), night)
+    assert_matches_sql(charts, restated_queries("playtally.plans")["daily_track_chart"], data.root)
+    replaced = {part.parent.name for part in before if not part.exists()}
+    assert replaced == {"chart_day=2026-10-25"}
+
+
 def test_republishing_daily_charts_replaces_only_the_days_it_writes(spark, data):
     def listen(track: str, day: int) -> dict:
         return {"artist": "a", "track": track, "listened_at": at(f"2026-10-{day}T12:00")}
