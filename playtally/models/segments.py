@@ -33,7 +33,8 @@ def day_shares(listens: DataFrame) -> DataFrame:
 def segment(listens: DataFrame) -> DataFrame:
     """Every listener's shares and the k-means `segment` that they put the listener in."""
     shares = materialize(day_shares(listens), "shares")
-    if shares.isEmpty():
+    # K-means fails unless there are at least two different points.
+    if shares.select(*SHARES).distinct().limit(2).count() < 2:
         return shares.withColumn("segment", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
 

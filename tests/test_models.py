@@ -17,7 +17,7 @@ from playtally.models import embeddings, forecast, recommender, segments, skips
 from playtally.models.quality import REPORT_FILE
 from playtally.sources.tables import read_table, table_path
 from tests import brute_force
-from tests.support import assert_rows, rows_of, table_rows
+from tests.support import assert_rows, at, rows_of, table_rows
 
 
 def saved_report(folder: str) -> dict:
@@ -141,6 +141,28 @@ def test_forecast_does_not_look_ahead(spark, sample_dir):
     assert_rows(informed, rows_of(blind))
 
 
+@pytest.mark.parametrize(
+    "query, rows",
+    [
+        (segments.listener_segments, 1),
+        (forecast.artist_listens_forecast, 7),
+        (recommender.artist_recommendations, 0),
+        (embeddings.track_embeddings, 2),
+    ],
+)
+def test_one_listener_of_two_songs_is_no_error(spark, data, query, rows):
+    listen = {"listener_id": 1, "listened_at": at("2026-10-01"), "artist": "a"}
+    data.add("listens", [{**listen, "track": track} for track in "xy" * 10])
+    assert len(query(spark, data.root).dropna().collect()) == rows
+
+
+def test_a_history_without_skips_still_gives_probabilities(spark, data):
+    days = {"early": "2026-10-25", "late": "2026-10-26"}
+    events = [{"event_id": key, "processed_at": days[key], "event_type": "Like"} for key in days]
+    data.add("music_events", events)
+    assert_rows(skips.skip_prediction(spark, data.root), [("late", False, 0.0)])
+
+
 def test_songs_of_one_taste_become_neighbours(spark, data):
     dice = random.Random(3)
     listens = [
