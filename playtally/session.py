@@ -1,8 +1,10 @@
 """Spark session settings, and a helper that runs independent Spark actions side by side."""
 
+import os
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -47,9 +49,24 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in SQL_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    if is_local(spark):
+        _show_package_to_workers(spark)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _show_package_to_workers(spark: SparkSession) -> None:
+    """Let local Python workers import a checkout that is not installed, from any directory."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    known = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the deployment wants a large step to be shared between."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

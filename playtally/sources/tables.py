@@ -62,7 +62,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str, parse: bool = Tru
 def read_source(spark: SparkSession, path: str, table: str, parse: bool = True) -> DataFrame:
     """The Parquet files at any path that have the layout of a table."""
     rows = read_parquet(spark, path, SCHEMAS[table])
-    return _shared_out(rows, path) if parse and table in RAW_TEXT_TABLES else rows
+    return shared_out(rows, path) if parse and table in RAW_TEXT_TABLES else rows
 
 
 def stream_source(
@@ -73,7 +73,7 @@ def stream_source(
         configure(spark)
         return source.select(StructType.fromDDL(SCHEMAS[table]).names)
     rows = stream_parquet(spark, source, SCHEMAS[table])
-    return _shared_out(rows, source) if parse and table in RAW_TEXT_TABLES else rows
+    return shared_out(rows, source) if parse and table in RAW_TEXT_TABLES else rows
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -91,7 +91,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
 
-def _shared_out(rows: DataFrame, path: str) -> DataFrame:
+def shared_out(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows of a lone, smallish file, which one task would otherwise parse alone.
 
     Folders and large files are split between tasks as they are, so they are never shuffled.
