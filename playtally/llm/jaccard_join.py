@@ -9,9 +9,9 @@ lists. The full search then leaves out the pairs that are connected already.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +33,6 @@ from playtally.sources.workspace import materialize
 TILE_POSTINGS = 512
 
 
-class _Index(NamedTuple):
-    members: DataFrame  # every row's `doc_id`, `size` and the `original` with the same set
-    postings: DataFrame  # the `shared_postings` of the originals
-    sets: DataFrame  # the `shingles` of each `doc_id` that has such postings
-
-
 def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """For each row (`doc_id`, `text`), `n_shingles` and the least id it reaches, `component_id`.
 
@@ -47,12 +41,12 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
     id stands for one text; a repeated row is answered each time. An empty table stays empty.
     """
     similarity = Similarity.of(shingle_words, threshold)
-    members, postings, sets = _index(docs, similarity)
-    first_links = _verified(_central_candidates(postings, similarity), sets, similarity)
+    members, postings = _index(docs, similarity)
+    first_links = _verified(_central_candidates(postings, similarity), docs, similarity)
     groups = connected_components(first_links)
     grouped = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     grouped = grouped.withColumn("group", F.coalesce("component", "doc_id"))
-    other_links = _verified(_candidates_across(grouped, similarity), sets, similarity)
+    other_links = _verified(_candidates_across(grouped, similarity), docs, similarity)
     if not other_links.isEmpty():
         groups = connected_components(other_links.select("source", "target").union(groups))
     return members.join(groups.withColumnRenamed("node", "original"), "original", "left").select(
@@ -72,9 +66,9 @@ def similar_pairs(
     of links; `similarity_groups`, whose rules apply here too, does not pay for them.
     """
     similarity = Similarity.of(shingle_words, threshold)
-    members, postings, sets = _index(docs, similarity)
+    members, postings = _index(docs, similarity)
     candidates = _candidates_across(postings.withColumn("group", F.col("doc_id")), similarity)
-    return _verified(candidates, sets, similarity), members.select("doc_id", "original")
+    return _verified(candidates, docs, similarity), members.select("doc_id", "original")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -82,8 +76,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return _leaders(docs, similarity_groups(docs, **options), "component_id", ["doc_id"])
 
 
-def _index(docs: DataFrame, similarity: Similarity) -> _Index:
-    docs = docs.select("doc_id", "text")
+def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Every row's `doc_id`, `size` and the `original` with its set, and the originals' postings."""
     signed = materialize(signatures(docs, similarity), "signatures")
     takes_part = (F.col("size") > 0) & F.col("doc_id").isNotNull()
     firsts = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
@@ -91,14 +85,7 @@ def _index(docs: DataFrame, similarity: Similarity) -> _Index:
     members = lookup(signed, firsts, ["fingerprint"]).select("doc_id", "size", original)
     members = materialize(members, "members")
     originals = _leaders(signed.where(takes_part), members, "original", ["fingerprint"])
-    postings = materialize(shared_postings(originals), "postings")
-
-    def shingle(texts) -> list:
-        return [[own.view(np.int64) for own in shingle_sets(texts, similarity.shingle_words)]]
-
-    involved = with_ids(docs, materialize(postings.select("doc_id").distinct(), "involved"))
-    sets = map_texts(involved.distinct(), shingle, "shingles array<bigint>")
-    return _Index(members, postings, materialize(sets, "sets"))
+    return members, materialize(shared_postings(originals), "postings")
 
 
 def _leaders(rows: DataFrame, members: DataFrame, leader: str, key: Sequence[str]) -> DataFrame:
@@ -174,7 +161,18 @@ def _enough_matches(meetings: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidates that link. Only their own documents are shingled again and shuffled."""
+
+    def shingle(texts: pa.Array) -> list:
+        return [[own.view(np.int64) for own in shingle_sets(texts, similarity.shingle_words)]]
+
+    candidates = materialize(candidates.select("source", "target"), "candidates")
+    if candidates.isEmpty():
+        return candidates.withColumn("similarity", F.lit(0.0))
+    ends = candidates.select(F.explode(F.array("source", "target")).alias("doc_id"))
+    involved = with_ids(docs.select("doc_id", "text"), ends).distinct()
+    sets = materialize(map_texts(involved, shingle, "shingles array<bigint>"), "sets")
     pairs = candidates.join(sets.toDF("source", "own"), "source")
     pairs = pairs.join(sets.toDF("target", "other"), "target")
     sizes = [F.size(F.array_intersect("own", "other")), F.size("own"), F.size("other")]
