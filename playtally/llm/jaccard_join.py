@@ -22,6 +22,7 @@ from playtally.llm.prefixes import (
     greatest_overlap,
     shared_postings,
     signatures,
+    tokens_left_out,
 )
 from playtally.llm.selection import with_ids, without_ids
 from playtally.llm.shingles import shingle_sets
@@ -32,6 +33,9 @@ from playtally.sources.workspace import materialize
 # A longer posting list is searched in tiles of about this size, by different tasks.
 TILE_POSTINGS = 512
 
+# The lists of a document need not have the same centre, so fewer matches with one are enough.
+CENTRAL_MATCHES = 2
+
 
 def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """For each row (`doc_id`, `text`), `n_shingles` and the least id it reaches, `component_id`.
@@ -85,7 +89,7 @@ def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     members = lookup(signed, firsts, ["fingerprint"]).select("doc_id", "size", original)
     members = materialize(members, "members")
     originals = _leaders(signed.where(takes_part), members, "original", ["fingerprint"])
-    return members, materialize(shared_postings(originals), "postings")
+    return members, materialize(shared_postings(originals, similarity), "postings")
 
 
 def _leaders(rows: DataFrame, members: DataFrame, leader: str, key: Sequence[str]) -> DataFrame:
@@ -100,14 +104,15 @@ def _leaders(rows: DataFrame, members: DataFrame, leader: str, key: Sequence[str
 
 
 def _posting() -> Column:
-    return F.struct("crowd", "doc_id", "size", "position", "lone", "matches")
+    return F.struct("position", "doc_id", "size", "lone", "matches")
 
 
 def _central_candidates(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Candidates from pairing each posting with one other, that of its list's busiest document."""
-    centres = postings.groupBy("token").agg(F.max(_posting()).alias("found"))
+    """Likely links: each posting is paired only with the one that has the fewest rarer tokens."""
+    centres = postings.groupBy("token").agg(F.min(_posting()).alias("found"))
     meetings = lookup(postings.select("token", _posting().alias("probe")), centres, ["token"])
-    return _enough_matches(meetings.where("probe.doc_id != found.doc_id"), similarity)
+    others = meetings.where("probe.doc_id != found.doc_id")
+    return _enough_matches(others, similarity, CENTRAL_MATCHES)
 
 
 def _candidates_across(postings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -116,9 +121,9 @@ def _candidates_across(postings: DataFrame, similarity: Similarity) -> DataFrame
     The largest group of a list lies in tiles from 0 upwards and the rest in negative tiles. Its
     members probe only the negative ones, so they never meet each other, not even to be filtered.
     """
-    posting, size = F.col("posting"), F.col("posting.size")
-    can_be_found = similarity.reached(greatest_overlap(posting, MAX_MATCHES), size, size)
-    postings = postings.select("token", "group", _posting().alias("posting"))
+    posting, size = _posting(), F.col("size")
+    reach = greatest_overlap(posting, posting["matches"])
+    can_be_found = similarity.reached(reach, size, size)
     parts = postings.groupBy("token", "group").agg(
         F.count_if(can_be_found).alias("entries"), F.min(F.when(can_be_found, size)).alias("smallest")
     )
@@ -131,15 +136,15 @@ def _candidates_across(postings: DataFrame, similarity: Similarity) -> DataFrame
         F.ceil((F.sum("entries") - largest["entries"]) / TILE_POSTINGS).alias("other_tiles"),
     )
     mixed = lookup(postings, lists.where("groups > 1 AND main_tiles > 0"), ["token"])
-    mixed = materialize(mixed, "mixed-lists")
+    # A token that only a document's own group has cannot be shared with another group.
+    mixed = materialize(mixed.withColumn("lone", tokens_left_out()), "mixed-lists")
 
-    in_main, draw = F.col("group") == F.col("main_group"), F.xxhash64("posting.doc_id")
+    in_main, draw = F.col("group") == F.col("main_group"), F.xxhash64("doc_id")
     tile = F.when(in_main, F.pmod(draw, "main_tiles")).otherwise(-1 - F.pmod(draw, "other_tiles"))
     listed = mixed.where(can_be_found).select(
         "token", tile.alias("tile"), F.col("group").alias("found_group"), posting.alias("found")
     )
     first, last = -F.col("other_tiles"), F.when(in_main, -1).otherwise(F.col("main_tiles") - 1)
-    reach = greatest_overlap(posting, posting["matches"])
     probes = mixed.where(similarity.reached(reach, size, F.col("smallest")) & (first <= last)).select(
         "token", F.explode(F.sequence(first, last)).alias("tile"), "group", posting.alias("probe")
     )
@@ -149,14 +154,18 @@ def _candidates_across(postings: DataFrame, similarity: Similarity) -> DataFrame
     return _enough_matches(meetings, similarity)
 
 
-def _enough_matches(meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose postings (`probe`, `found`) meet early enough, as often as the probe asks."""
+def _enough_matches(
+    meetings: DataFrame, similarity: Similarity, most: int = MAX_MATCHES
+) -> DataFrame:
+    """The pairs whose postings (`probe`, `found`) meet early enough and as often as they ask."""
     probe, found = F.col("probe"), F.col("found")
-    overlap = F.least(*(greatest_overlap(side, probe["matches"]) for side in (probe, found)))
+    matches = F.least(probe["matches"], found["matches"], F.lit(most))
+    overlap = F.least(greatest_overlap(probe, matches), greatest_overlap(found, matches))
+    ids = probe["doc_id"], found["doc_id"]
     return (
         meetings.where(similarity.reached(overlap, probe["size"], found["size"]))
-        .groupBy(probe["doc_id"].alias("source"), found["doc_id"].alias("target"))
-        .agg((F.count("*") >= F.min(probe["matches"])).alias("enough"))
+        .groupBy(F.greatest(*ids).alias("source"), F.least(*ids).alias("target"))
+        .agg((F.count("*") >= F.min(matches)).alias("enough"))
         .where("enough")
     )
 

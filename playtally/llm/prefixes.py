@@ -4,6 +4,7 @@ Put all sets in one order, rare shingles first. If two sets share `overlap` shin
 `m` common ones lie within the first `size - overlap + m` of each. So a document may look for
 partners with a prefix that is `m - 1` longer than the shortest and insist on `m` matches. That
 reads more posting lists but verifies fewer candidates, and each document picks its cheapest `m`.
+A pair must match as often as the less demanding of the two asks.
 """
 
 from collections.abc import Iterator
@@ -49,6 +50,12 @@ class Similarity(NamedTuple):
         part, whole = self.threshold.as_integer_ratio()
         return overlap.cast("long") * (part + whole) >= part * (size + other_size)
 
+    def size_bands(self, size: Column) -> Column:
+        """Two neighbouring bits of a word. Sets whose sizes allow a link have one in common."""
+        band = F.floor(F.log(1.01 / float(self.threshold), size)).cast("int")
+        low, high = (F.call_function("shiftleft", F.lit(1).cast("long"), band + n) for n in (0, 1))
+        return low.bitwiseOR(high)
+
     def least_overlap(self, size: int) -> int:
         """What a set must share with any partner."""
         part, whole = self.threshold.as_integer_ratio()
@@ -102,40 +109,53 @@ def shingle_counters(docs: DataFrame, width: int) -> np.ndarray:
     return counters.ravel()
 
 
-def shared_postings(signed: DataFrame) -> DataFrame:
-    """The prefix `token`s that occur in several documents, for documents with enough of them.
+def shared_postings(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `token`s of each document's adaptive prefix through which it might meet a partner.
 
-    Besides `doc_id`, `size` and `position`, a posting says how many `lone` tokens precede it, how
-    many `matches` its document asks for, and how many list entries it meets in all (`crowd`).
+    Besides `doc_id`, `size` and `position`, a posting says how many `lone` tokens precede it, which
+    no possible partner has, and how many `matches` its document asks for.
     """
+    size, posting = F.col("size"), F.struct("size", "position", "lone")
     postings = signed.select(
-        "doc_id", "size", "least_overlap", F.posexplode("prefix").alias("position", "token")
+        "doc_id", size, "least_overlap", F.posexplode("prefix").alias("position", "token")
+    )
+    lists = postings.groupBy("token").agg(
+        F.count("*").alias("length"),
+        F.min(size).alias("smallest"),
+        F.sum(size).alias("sizes"),
+        F.bit_or(similarity.size_bands(size)).alias("bands"),
     )
-    lists = postings.groupBy("token").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    lists = lists.where(F.bit_count("bands") < 2 * F.col("length")).drop("bands")
     document = Window.partitionBy("doc_id", "size")
 
+    def reaches(partner_size: Column, matches: Column | int) -> Column:
+        overlap = greatest_overlap(posting, matches)
+        return similarity.reached(overlap, size, partner_size) & (overlap >= F.col("least_overlap"))
+
     def option(matches: int) -> Column:
         """Each candidate uses up `matches` entries, which bounds how many must be verified."""
-        in_prefix = F.col("position") < F.col("size") - F.col("least_overlap") + matches
-        entries = F.sum(F.when(in_prefix, F.col("others")).otherwise(0)).over(document)
-        cost = entries + entries / matches * VERIFY_COST * F.col("size")
+        met = F.when(reaches(F.col("sizes") / F.col("length"), matches), F.col("length") - 1)
+        met = met.when(reaches(F.col("smallest"), matches), 1).otherwise(0)
+        entries = F.sum(met).over(document)
+        cost = entries + entries / matches * VERIFY_COST * size
         choice = F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))
         return F.when(F.col("least_overlap") >= matches, choice)
 
     cheapest = F.array_min(F.array(*map(option, range(1, MAX_MATCHES + 1))))
-    shared_so_far = F.count("*").over(document.orderBy("position"))
     enough = F.count("*").over(document) >= F.least("least_overlap", F.lit(MAX_MATCHES))
-    shared = lookup(postings, lists, ["token"]).select(
-        "token",
-        "doc_id",
-        "size",
-        "position",
-        F.greatest(F.col("position") + 1 - shared_so_far, F.lit(0)).alias("lone"),
-        cheapest["matches"].alias("matches"),
-        F.sum("others").over(document).alias("crowd"),
-        enough.alias("enough"),
+    return (
+        lookup(postings, lists, ["token"])
+        .withColumn("lone", tokens_left_out())
+        .withColumns({"matches": cheapest["matches"], "enough": enough})
+        .where(F.col("enough") & reaches(F.col("smallest"), F.col("matches")))
+        .select("token", "doc_id", size, "position", "lone", "matches")
     )
-    return shared.where("enough").drop("enough")
+
+
+def tokens_left_out() -> Column:
+    """How many of the tokens before a posting are not among the rows of its document."""
+    in_order = Window.partitionBy("doc_id", "size").orderBy("position")
+    return F.greatest(F.col("position") + 1 - F.count("*").over(in_order), F.lit(0))
 
 
 def greatest_overlap(posting: Column, matches: Column | int) -> Column:
