@@ -68,7 +68,7 @@ def labelled_samples(docs: DataFrame, size: int = 2_000, phrases_each: int = 8)
 
     The secrets are `size` digests in each common key alphabet. The ordinary strings are `size`
     phrases of `CODE_WORDS` and up to `phrases_each` three-word phrases from each of at most `size`
-    documents, every phrase written in the usual styles of identifiers.
+    documents, each in the usual styles of identifiers, and fillers such as "----" and "xxxx".
     """
     serials = docs.sparkSession.range(size, numPartitions=1)
     vocabulary = constant(CODE_WORDS, "array<string>")
@@ -85,7 +85,9 @@ def labelled_samples(docs: DataFrame, size: int = 2_000, phrases_each: int = 8)
     phrases = from_code.union(from_corpus).toDF("phrase")
     ordinary = phrases.select(F.explode(_identifiers(F.col("phrase"))), F.lit(False))
     secrets = serials.select(F.explode(_keys(F.col("id").cast("string"))), F.lit(True))
-    return ordinary.union(secrets).toDF("text", "is_secret")
+    filler = F.repeat(F.substring(F.lit(ALPHABET), F.col("id") % len(ALPHABET) + 1, 1), 16)
+    fillers = serials.select(filler, F.lit(False))
+    return ordinary.union(fillers).union(secrets).toDF("text", "is_secret")
 
 
 def _identifiers(phrase: Column) -> Column:
