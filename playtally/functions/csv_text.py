@@ -15,6 +15,13 @@ BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_LEFT_OPEN = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted value is open at the end of a line. Quotes open only where fields start."""
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), text.rlike(_LEFT_OPEN)).otherwise(starts_inside)
 
 
 def csv_records(body: ColumnLike) -> Column:

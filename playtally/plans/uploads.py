@@ -58,14 +58,14 @@ def infer_types(uploads: DataFrame) -> DataFrame:
     )
 
 
-def typed_listens(uploads: DataFrame) -> DataFrame:
-    """The records of accepted files as typed listens. Short records are filled with nulls."""
+def typed_listens(records: DataFrame) -> DataFrame:
+    """The `upload_records` of accepted files as typed listens. Short ones are filled with nulls."""
 
     def field(name: str) -> Column:
         index = (F.array_position("header", name) - 1).cast("int")
         return once(non_empty(F.get("fields", index)))
 
-    kept = upload_records(uploads).where((F.col("status") == ACCEPTED) & (_surplus_fields() <= 0))
+    kept = records.where((F.col("status") == ACCEPTED) & (_surplus_fields() <= 0))
     wanted = {"Listener": "listener_id", "Time": "listened_at", **REQUIRED_COLUMNS}
     texts = kept.select("file_path", *(field(head).alias(name) for head, name in wanted.items()))
     return texts.withColumns(
@@ -73,22 +73,18 @@ def typed_listens(uploads: DataFrame) -> DataFrame:
     )
 
 
-def rejections(uploads: DataFrame) -> DataFrame:
+def rejections(records: DataFrame) -> DataFrame:
     """What loading leaves out, and why: overlong records, and whole files without a `record_no`.
 
     The `detail` is the record's text, or the header that was found in the file.
     """
     accepted = F.col("status") == ACCEPTED
     stands_for_file = F.coalesce("record_no", F.lit(1)) == 1
-    return (
-        upload_records(uploads)
-        .where(F.when(accepted, _surplus_fields() > 0).otherwise(stands_for_file))
-        .select(
-            "file_path",
-            F.when(accepted, F.col("record_no")).alias("record_no"),
-            F.when(accepted, "too_many_fields").otherwise(F.col("status")).alias("reason"),
-            F.when(accepted, F.col("record")).otherwise(F.concat_ws(",", "header")).alias("detail"),
-        )
+    return records.where(F.when(accepted, _surplus_fields() > 0).otherwise(stands_for_file)).select(
+        "file_path",
+        F.when(accepted, F.col("record_no")).alias("record_no"),
+        F.when(accepted, "too_many_fields").otherwise(F.col("status")).alias("reason"),
+        F.when(accepted, F.col("record")).otherwise(F.concat_ws(",", "header")).alias("detail"),
     )
 
 
@@ -99,7 +95,7 @@ def load_uploads(spark: SparkSession, source: str, table: str, rejects: str) ->
     """
     loaded = AppendTable(spark, table, LOADED_SCHEMA)
     rejected = AppendTable(spark, rejects, REJECTED_SCHEMA)
-    pending = _absent_from(loaded, read_files(spark, source, "listen_files"))
+    pending = upload_records(_absent_from(loaded, read_files(spark, source, "listen_files")))
     rejected.append(unique_commit("load"), rejections(_absent_from(rejected, pending)))
     loaded.append(unique_commit("load"), typed_listens(pending))
     return loaded.read()
@@ -124,7 +120,7 @@ def listen_csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listen_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and records that loading sets aside, for their senders to repair."""
-    return rejections(read_table(spark, data_dir, "listen_files"))
+    return rejections(upload_records(read_table(spark, data_dir, "listen_files")))
 
 
 def _surplus_fields() -> Column:

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from playtally.sources import files
-from playtally.sources.listen_csv import CSV_DIALECT
+
+# Standard CSV: quotes are doubled instead of escaped by a backslash, and spaces are kept.
+CSV_DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 class NoResultError(FileNotFoundError):
@@ -17,10 +23,13 @@ def write_result(rows: DataFrame, folder: str, mode: str = "errorifexists") -> N
     rows.write.mode(mode).options(header=True, **CSV_DIALECT).csv(folder)
 
 
-def read_result(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+def read_result(
+    spark: SparkSession, folder: str, columns: list[str], in_order: bool = False
+) -> DataFrame:
     """Every line of every .csv file in the folder, as text under the given column names.
 
-    Lines with too many fields are skipped, and short ones are filled with nulls.
+    Lines with too many fields are skipped, and short ones are filled with nulls. Spark reads the
+    largest file first, so the order in which the lines were written takes a sort: `in_order`.
     """
     if not any(name.endswith(".csv") for name in files.names_in(spark, folder)):
         raise NoResultError(f"The result folder {folder} holds no CSV file.")
@@ -39,4 +48,8 @@ def read_result(spark: SparkSession, folder: str, columns: list[str]) -> DataFra
     # The schema is one field too wide, so only a line with one surplus field fits it. That also
     # catches a surplus field that is empty.
     fitting = F.col("_surplus").isNull() & F.col("_misfit").isNotNull()
-    return lines.where(fitting).select(*fields).toDF(*columns)
+    lines = lines.where(fitting)
+    if in_order:
+        place = {"_file": F.col("_metadata.file_name"), "_line": F.monotonically_increasing_id()}
+        lines = lines.withColumns(place).orderBy(F.length("_file"), *place)
+    return lines.select(*fields).toDF(*columns)

@@ -2,25 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from playtally.functions.columns import once
-from playtally.functions.csv_text import BYTE_ORDER_MARK, csv_fields
-from playtally.sources.large_csv import join_records
+from playtally.functions.csv_text import csv_fields
+from playtally.functions.text import non_empty
+from playtally.sources.csv_records import read_csv_records
 
 # The header names that a listen file must have, in exact case, and the columns they become.
 REQUIRED_COLUMNS = {"Artist": "artist", "Track": "track", "Album": "album"}
 
-# Standard CSV: quotes are doubled instead of escaped by a backslash, and spaces are kept.
-CSV_DIALECT = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-# A file up to this size is read by one task. A larger one is split, at the price of more passes.
-LARGE_FILE_BYTES = 2**30
-
 
 class MissingColumnsError(ValueError):
     """The listen history lacks a required column."""
@@ -36,35 +26,23 @@ def require_columns(found: list[str]) -> None:
 def read_listen_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read all columns as text, under their header names, after checking the required ones.
 
-    The schema is declared from the first header, so there is no pass to infer types and a name
-    such as '0417' stays text. A file with another header fails the read instead of being misread.
+    The schema is declared from a header, so there is no pass to infer types and a name such as
+    '0417' stays text. A file with another header fails the read instead of being misread. Empty
+    and missing fields are null, and surplus ones are ignored.
     """
-    options = {**CSV_DIALECT, "multiLine": "true"}
-    first = spark.read.options(**options).csv(path).first()
-    header = [(name or "").removeprefix(BYTE_ORDER_MARK) for name in first or ()]
+    records = read_csv_records(spark, path)
+    first = records.where("is_header").select(csv_fields("record")).first()
+    header = first[0] if first else []
     require_columns(header)
-    names = _unambiguous(header)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.schema(schema).options(header=True, **options)
-    listens = reader.csv(path, enforceSchema=names != header)
-
-    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-    lines = spark.read.text(path, lineSep="\n").where(is_large)
-    if lines.isEmpty():
-        return listens
-    return listens.where(~is_large).union(_parsed(join_records(lines), schema, header))
-
-
-def _parsed(records: DataFrame, schema: StructType, header: list[str]) -> DataFrame:
-    """Split records into columns. The expected header is dropped, and any other raises."""
     complaint = F.concat(F.lit(f"Expected the header {header}, but found "), "record")
     is_data = (
         F.when(~F.col("is_header"), True)
         .when(csv_fields("record") == F.lit(header), False)
         .otherwise(F.raise_error(complaint))
     )
-    row = once(F.from_csv("record", schema.toDDL(), CSV_DIALECT))
-    return records.where(is_data).select(row.alias("row")).select("row.*")
+    split = records.where(is_data).select(once(csv_fields("record")).alias("fields"))
+    names = enumerate(_unambiguous(header))
+    return split.select([non_empty(F.get("fields", index)).alias(name) for index, name in names])
 
 
 def _unambiguous(header: list[str]) -> list[str]:

@@ -1,7 +1,7 @@
 """Uploaded CSV files, held as one row (`file_path`, `body`) each, split into their records.
 
-An ordinary file is parsed where it is read, so pairing records with their header takes no
-shuffle. A very long file is only cut into records there, and all tasks share the rest of the work.
+The bodies are read once and cut into chunks of records that carry their file's header. Once those
+are written down, tasks share a very long file like any other table, and nothing is shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import once
 from playtally.functions.csv_text import csv_fields, csv_records
-from playtally.session import shuffle_width
 from playtally.sources.listen_csv import REQUIRED_COLUMNS
+from playtally.sources.workspace import materialize
 
 ACCEPTED = "accepted"
 
-LONG_FILE_BYTES = 2**20
 RECORDS_PER_CHUNK = 2_000
 
 
@@ -24,9 +23,7 @@ def upload_records(uploads: DataFrame) -> DataFrame:
     A record comes as raw text in `record` and as a list of `fields`, under its `record_no`. A file
     without records has one row in which those three are null.
     """
-    is_long = F.octet_length("body") > LONG_FILE_BYTES
-    whole = _opened(uploads.where(~is_long)).withColumn("first_no", F.lit(1))
-    chunks = whole.unionByName(_in_chunks(_opened(uploads.where(is_long))))
+    chunks = materialize(_in_chunks(_opened(uploads)), "chunks")
     return chunks.select("*", F.posexplode_outer("records").alias("index", "record")).select(
         "file_path",
         "status",
@@ -65,12 +62,7 @@ def _opened(uploads: DataFrame) -> DataFrame:
 
 
 def _in_chunks(opened: DataFrame) -> DataFrame:
-    """Deal the records out in chunks, each of which knows the number of its first record."""
-    last_no = F.greatest(F.size("records"), F.lit(1))
-    return (
-        opened.withColumn(
-            "first_no", F.explode(F.sequence(F.lit(1), last_no, F.lit(RECORDS_PER_CHUNK)))
-        )
-        .withColumn("records", F.slice("records", "first_no", RECORDS_PER_CHUNK))
-        .repartition(shuffle_width(opened.sparkSession), "file_path", "first_no")
-    )
+    """Cut the records into chunks, each of which knows the number of its first record."""
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(RECORDS_PER_CHUNK))
+    numbered = opened.withColumn("first_no", F.explode(firsts))
+    return numbered.withColumn("records", F.slice("records", "first_no", RECORDS_PER_CHUNK))

@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic data folder that is just large enough to test the models."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -42,7 +44,6 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 def low_thresholds(monkeypatch):
     """Make the busiest keys and longest files of small tables count as hot and as long."""
     monkeypatch.setattr("playtally.operators.skew.MIN_HOT_ROWS", 20)
-    monkeypatch.setattr("playtally.sources.uploads.LONG_FILE_BYTES", 200)
     monkeypatch.setattr("playtally.sources.uploads.RECORDS_PER_CHUNK", 4)
 
 
@@ -65,3 +66,9 @@ def many_partitions(spark):
     """Keep small inputs spread over several tasks, as large ones would be."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def new_run(monkeypatch):
+    """A function that makes all folders written so far those of an earlier run."""
+    return lambda: monkeypatch.setattr("playtally.sources.files._own_folders", set())

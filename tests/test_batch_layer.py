@@ -15,7 +15,7 @@ from playtally.plans.sql_requests import SOURCE_ERRORS
 from playtally.restated import restated_queries
 from playtally.sinks.results import NoResultError
 from playtally.sinks.tables import AppendTable
-from playtally.sources.listen_csv import MissingColumnsError, read_listen_csv
+from playtally.sources.listen_csv import REQUIRED_COLUMNS, MissingColumnsError, read_listen_csv
 from tests.awkward import ARTISTS, awkward_tables
 from tests.support import assert_matches_sql, assert_rows, at, rows_of, session_settings
 
@@ -70,39 +70,57 @@ def test_a_file_with_another_header_is_not_misread(spark, data):
         read_listen_csv(spark, data.path("history")).collect()
 
 
-@pytest.fixture
-def small_splits(spark, monkeypatch):
-    """Make a file of a few kilobytes a large one, with many splits of several batches each."""
-    monkeypatch.setattr("playtally.sources.listen_csv.LARGE_FILE_BYTES", 100)
+def splits_of(spark, size: int):
+    """Cut files into splits of so many bytes, each of which reaches Python in several batches."""
     limits = {
-        "spark.sql.files.maxPartitionBytes": "500",
+        "spark.sql.files.maxPartitionBytes": str(size),
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
-    with session_settings(spark, limits):
-        yield
+    return session_settings(spark, limits)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_is_split_even_inside_quotes(spark, data, small_splits, line_end):
+@pytest.mark.parametrize("split_bytes", [1_500, 2**27])
+def test_line_ends_and_quotes_are_read_alike_at_any_split_size(spark, data, split_bytes):
     dice = random.Random(2)
-    names = [*filter(None, ARTISTS), "\n", '",\n"', "x\r\ny", "long\n\n" * 300, "Artist"]
-    records = [dice.choices(names, k=3) for _ in range(150)]
-    text = io.StringIO()
-    csv.writer(text, lineterminator=line_end).writerows([["Artist", "Track", "Album"], *records])
-    parts = ["\ufeff", text.getvalue(), 'inch,7",mark', 'stray,12" Mix,last']
-    data.file("history/large.csv", line_end.join(parts))
+    names = [*filter(None, ARTISTS), "\n", '",\n"', "x\r\ny", "x\ny", "long\n\n" * 600, "Artist"]
+    records = [dice.choices(names, k=3) for _ in range(60)]
+    for name, line_end in {"lf": "\n", "crlf": "\r\n"}.items():
+        text = io.StringIO()
+        csv.writer(text, lineterminator=line_end).writerows([[*REQUIRED_COLUMNS], *records])
+        header, _, body = text.getvalue().partition(line_end)
+        parts = ["\ufeff", header, 'inch,7",mark', body, 'stray,Mix 12",last']
+        data.file(f"history/{name}.csv", line_end.join(parts))
     data.file("history/small.csv", "Artist,Track,Album\na,b,c\n")
 
-    listens = read_listen_csv(spark, data.path("history"))
-    strays = [("inch", '7"', "mark"), ("stray", '12" Mix', "last")]
-    assert_rows(listens, [*records, *strays, ("a", "b", "c")])
-    assert listens.select(F.spark_partition_id()).distinct().count() > 8
+    strays = [("inch", '7"', "mark"), ("stray", 'Mix 12"', "last")]
+    with splits_of(spark, split_bytes):
+        listens = read_listen_csv(spark, data.path("history"))
+        assert_rows(listens, [*(records + strays) * 2, ("a", "b", "c")])
 
 
-def test_a_large_file_with_another_header_is_not_misread(spark, data, small_splits):
+def test_a_header_may_follow_blank_splits_and_span_several(spark, data):
+    text = "\n" * 30 + '"long\n\n\n\n\n\n\n\n\n\n\n\nnote",Artist,Track,Album\n,a,b,c\n,d,e,"open\nend'
+    with splits_of(spark, 9):
+        listens = read_listen_csv(spark, data.file("history.csv", text))
+        assert_rows(listens, [(None, "a", "b", "c"), (None, "d", "e", '"open\nend')])
+
+
+@pytest.mark.parametrize("split_bytes", [300, 2**27])
+def test_only_a_quote_that_opens_a_value_can_run_away(spark, data, monkeypatch, split_bytes):
+    monkeypatch.setattr("playtally.sources.csv_records.MAX_RECORD_BYTES", 500)
+    rest = "a,b,c\n" * 200
+    stray = data.file("stray.csv", f'Artist,Track,Album\na,Mix 12",c\n{rest}')
+    unclosed = data.file("unclosed.csv", f'Artist,Track,Album\na,"Mix 12,c\n{rest}')
+    with splits_of(spark, split_bytes):
+        assert read_listen_csv(spark, stray).count() == 201
+        with pytest.raises(SOURCE_ERRORS, match="quote left open"):
+            read_listen_csv(spark, unclosed).collect()
+
+
+def test_a_split_file_with_another_header_is_not_misread(spark, data):
     data.file("history/a.csv", "Artist,Track,Album\n" + "a,b,c\n" * 50)
     data.file("history/b.csv", "Track,Artist,Album\n" + "b,a,c\n" * 50)
-    with pytest.raises(SOURCE_ERRORS, match="Expected the header"):
+    with splits_of(spark, 100), pytest.raises(SOURCE_ERRORS, match="Expected the header"):
         read_listen_csv(spark, data.path("history")).collect()
 
 
