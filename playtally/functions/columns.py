@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
+WIDE_COUNT = "decimal(38,0)"
+
 
 def column(value: ColumnLike) -> Column:
     """The column itself, or the column of that name."""
@@ -28,3 +30,13 @@ def or_zero(number: ColumnLike) -> Column:
 def finite(number: ColumnLike) -> Column:
     """The number itself, or null if it is NaN or infinite."""
     return F.when(F.abs(number) < float("inf"), column(number))
+
+
+def wide_sum(count: ColumnLike) -> Column:
+    """An aggregate: the exact sum of 64-bit counts as a decimal, which they cannot overflow."""
+    return F.sum(column(count).cast(WIDE_COUNT))
+
+
+def safe_sum(count: ColumnLike) -> Column:
+    """An aggregate: the sum as a bigint, or null beyond 64 bits. A plain sum would stop the job."""
+    return wide_sum(count).try_cast("bigint")

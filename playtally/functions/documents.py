@@ -5,6 +5,7 @@ wrong type then costs only its own column, and an absent field (SQL null) can be
 that holds JSON null.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# No sender can know this, so no text can pose as the frame that `_parse` puts around it.
+_MARK = secrets.token_hex(8)
+
 
 def base64_bytes(text: ColumnLike) -> Column:
     """Decode base64, ignoring foreign characters such as line breaks. Bad padding gives null."""
@@ -52,9 +56,11 @@ def utf8_text(data: ColumnLike) -> Column:
 
 def with_document(rows: DataFrame, text: ColumnLike, fields: Iterable[str]) -> DataFrame:
     """Add `doc`: the named top-level fields of the text, or null if it is no JSON object."""
-    members = ", ".join(f"`{name}`: variant" for name in fields)
-    parsed = rows.withColumn("doc", once(_parse(text, f"struct<{members}>")))
-    return parsed.withColumn("doc", F.when(_is_whole(F.col("doc")), F.get("doc.items", 0)))
+    members = ", ".join([*(f"`{name}`: variant" for name in fields), "_mark: string"])
+    framed = _parse(text, f"struct<{members}>", f'{{"_mark":"{_MARK}"}}')
+    is_whole = _is_whole(F.col("doc"), F.col("doc.items._mark"))
+    parsed = rows.withColumn("doc", once(framed))
+    return parsed.withColumn("doc", F.when(is_whole, F.get("doc.items", 1)))
 
 
 def documents(rows: DataFrame, text: ColumnLike, fields: Iterable[str]) -> DataFrame:
@@ -64,7 +70,8 @@ def documents(rows: DataFrame, text: ColumnLike, fields: Iterable[str]) -> DataF
 
 def is_json(text: ColumnLike) -> Column:
     """Whether the text is exactly one JSON value of any kind."""
-    return _is_whole(_parse(text, "string"))
+    parsed = _parse(text, "string", f'"{_MARK}"')
+    return _is_whole(parsed, parsed["items"])
 
 
 def all_fields(text: ColumnLike) -> Column:
@@ -112,16 +119,16 @@ def as_integer(value: ColumnLike) -> Column:
     return F.when(is_whole, column(value).try_cast("bigint"))
 
 
-def _parse(text: ColumnLike, data_type: str) -> Column:
-    """Parse the text as the only item of a list that is followed by an end mark.
+def _parse(text: ColumnLike, data_type: str, mark: str) -> Column:
+    """Parse the text as the middle item of a list, between two marks.
 
-    On its own `from_json` stops after the first value and would accept any junk behind it.
+    On its own `from_json` stops after the first value and would accept any junk behind it. Text
+    that closes the list loses the second mark, and text that opens another list loses the first.
     """
-    framed = F.concat(F.lit('{"items":['), column(text), F.lit('],"ended":true}'))
-    schema = f"items array<{data_type}>, ended boolean, corrupt string"
-    return F.from_json(framed, schema, _STANDARD_JSON)
+    framed = F.concat(F.lit(f'{{"items":[{mark},'), column(text), F.lit(f",{mark}]}}"))
+    return F.from_json(framed, f"items array<{data_type}>, corrupt string", _STANDARD_JSON)
 
 
-def _is_whole(parsed: Column) -> Column:
-    whole = parsed["ended"] & parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 1)
-    return F.coalesce(whole, F.lit(False))
+def _is_whole(parsed: Column, marks: Column) -> Column:
+    is_framed = (F.size(marks) == 3) & (F.get(marks, 0) == _MARK) & (F.get(marks, 2) == _MARK)
+    return F.coalesce(is_framed & parsed["corrupt"].isNull(), F.lit(False))

@@ -25,6 +25,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def or_now(moment: datetime | None) -> datetime:
+    """The moment itself in UTC, or else the present one."""
+    return as_utc(moment) if moment else datetime.now(UTC)
+
+
 def instant(moment: datetime) -> Column:
     """A Python moment as a literal."""
     return F.lit(as_utc(moment))
@@ -115,9 +120,12 @@ def local_clock(time: ColumnLike) -> Column:
 
 
 def local_iso(time: ColumnLike) -> Column:
-    """Local time with the offset in force then, like '2026-10-24T13:05:09.120000+01:00'."""
-    wall = _wall_clock(time)
-    offset = (F.unix_seconds(wall) - F.unix_seconds(time)) / 60
+    """Local time with the offset in force then, like '2026-10-24T13:05:09.120000+01:00'.
+
+    An offset of old that is no whole number of minutes is cut, and the clock follows the cut one.
+    """
+    offset = ((F.unix_seconds(_wall_clock(time)) - F.unix_seconds(time)) / 60).cast("bigint")
+    wall = F.timestamp_micros(F.unix_micros(time) + offset * micros(MINUTE))
     hours, minutes = (
         F.lpad(F.floor(part).cast("string"), 2, "0")
         for part in (F.abs(offset) / 60, F.abs(offset) % 60)

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import ColumnLike
+from playtally.functions.columns import ColumnLike, wide_sum
 from playtally.functions.times import micros
 from playtally.operators.skew import hot_keys
 from playtally.sources.workspace import materialize
@@ -106,7 +106,7 @@ def trailing_sums(
     """
     stay = micros(span) + 1
     moments = rows.groupBy(*keys, F.unix_micros(time).alias("_at")).agg(
-        F.sum(value).alias("total"), F.count("*").alias("rows")
+        wide_sum(value).alias("total"), F.count("*").alias("rows")
     )
     changes = (
         moments.withColumn("_leaves", F.explode(F.array(F.lit(0), F.lit(1))))
@@ -119,7 +119,7 @@ def trailing_sums(
     def trailing(name: str) -> Column:
         opening = F.sum(F.col(name) * F.col("_leaves")).over(whole_slot)
         change = F.sum(F.col(name) * (1 - 2 * F.col("_leaves"))).over(slot)
-        return (opening + change).alias(name)
+        return (opening + change).try_cast("bigint").alias(name)
 
     sums = changes.select(*keys, "_at", "_leaves", trailing("total"), trailing("rows"))
     return sums.where("_leaves = 0").select(

@@ -99,7 +99,10 @@ def weekly_chart(listens: DataFrame, size: int = 40) -> DataFrame:
 
 
 def completeness(listens: DataFrame) -> DataFrame:
-    """Per UTC day of listening, the share of its listens that was known after so many `nights`."""
+    """Per UTC day of listening, the share of its listens that was known after so many `nights`.
+
+    A listen without a time, or from a clock that was reset to before 2000, belongs to no day.
+    """
     listen_day = utc_date("listened_at")
     arrivals = (
         listens.where(F.col("listened_at") >= instant(EARLIEST_PLAUSIBLE))

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import AS_OF, PANEL_MOMENTS
+from playtally.functions.columns import safe_sum
 from playtally.functions.events import DEFAULT_COUNTRY
 from playtally.functions.text import or_default
-from playtally.functions.times import MINUTE, as_utc, instant, local_text
+from playtally.functions.times import MINUTE, as_utc, instant, local_text, or_now
 from playtally.operators.ranking import best_first, top, top_per_group
 from playtally.operators.sequences import trailing_sums
 from playtally.sinks.event_store import read_events_around
@@ -38,7 +39,7 @@ def recent_plays(events: DataFrame, as_of: datetime, minutes: int) -> DataFrame:
 
 def song_totals(plays: DataFrame, *group: Column | str) -> DataFrame:
     """The summed `play_count` of each song, within each group if any is given."""
-    return plays.groupBy(*group, "artist", "track").agg(F.sum("playcount").alias("play_count"))
+    return plays.groupBy(*group, "artist", "track").agg(safe_sum("playcount").alias("play_count"))
 
 
 def trending(events: DataFrame, as_of: datetime, minutes: int = TRENDING_MINUTES) -> DataFrame:
@@ -50,9 +51,10 @@ def trending(events: DataFrame, as_of: datetime, minutes: int = TRENDING_MINUTES
 
 
 def trending_in_store(
-    spark: SparkSession, store: str, as_of: datetime, minutes: int = TRENDING_MINUTES
+    spark: SparkSession, store: str, as_of: datetime | None = None, minutes: int = TRENDING_MINUTES
 ) -> DataFrame:
-    """Answer the trending request from the event store at a path."""
+    """Answer the trending request from the event store at a path, by default for this moment."""
+    as_of = or_now(as_of)
     events = read_events_around(spark, store, as_utc(as_of) - minutes * MINUTE, as_of)
     return trending(events, as_of, minutes)
 
