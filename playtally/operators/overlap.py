@@ -7,13 +7,15 @@ that must share r listeners with a partner can hold back its r - 1 busiest ones
 partner through another. Held-back listeners are then only looked up, for the candidates that can
 still reach the threshold.
 
-With r or more such giant accounts, nearly all pairs qualify. But of the partners that an item has
-only giants in common with, those heard by the same giants differ in nothing but their size and
-name, and the smallest are the most similar. For a ranking of partners, or for connecting items,
-those few stand in for the rest without changing the outcome.
+With r or more such giant accounts that is not enough, so giants are always held back. Items that
+were heard by exactly the same giants form a *kind*, and what two items share through giants depends
+only on their kinds. The same join is therefore run once more, on one item of each kind, and its
+result nominates the pairs that have only giants in common. The work for giants thus follows the
+number of kinds, however many accounts and items there are.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,15 +28,27 @@ from playtally.sources.workspace import materialize
 # A listener's remaining items are split into tiles of about this size, which tasks share out.
 TILE_ITEMS = 256
 
-# Giants are the busiest few listeners above this load. Any others are paired tile by tile.
-GIANT_ITEMS = 2048
-MAX_GIANTS = 8
+# A listener with more items is a giant. This only chooses the way in which they are counted.
+GIANT_ITEMS = 1024
 
 _NOBODY_HELD = 2**62
 _SLACK = 1e-9
 _ENTRY = ["id", "size", "cut", "held"]
 
 
+class _Rule(NamedTuple):
+    min_shared: int
+    min_similarity: float
+
+    def needed(self) -> Column:
+        """What an item of some `size` must share with any partner."""
+        by_size = F.ceil(F.col("size") * self.min_similarity - _SLACK)
+        return F.greatest(F.lit(self.min_shared), by_size)
+
+    def met_by(self, shared: Column) -> Column:
+        return (shared >= self.min_shared) & (_similarity(shared) >= self.min_similarity)
+
+
 def overlapping_pairs(
     heard: DataFrame,
     item: Sequence[str],
@@ -46,9 +60,11 @@ def overlapping_pairs(
     """Each qualifying pair once: the structs `a` < `b`, their `shared` listeners and `similarity`.
 
     `heard` has one row per `listener_id` and item, and is read several times. Similarity is the
-    number of listeners in both audiences over the number in either. With `stand_ins`, a pair may be
-    left out if that many items are sure to be a better partner, the item itself counting as one.
+    number of listeners in both audiences over the number in either. With `stand_ins`, pairs may be
+    left out as long as every item keeps that many of its best partners, itself counting as one,
+    and, given a `min_similarity`, as long as the same items stay connected.
     """
+    rule = _Rule(min_shared, min_similarity)
     items = materialize(
         heard.groupBy(*item)
         .agg(F.count("*").alias("size"))
@@ -57,25 +73,15 @@ def overlapping_pairs(
         "items",
     )
     names = items.select("id", F.struct(*item).alias("name"))
-    members = heard.join(items, list(item)).select("listener_id", "id", "size")
-    loads = members.groupBy("listener_id").agg(F.count("*").alias("load"))
-    members = materialize(lookup(members, loads, ["listener_id"]), "members")
-
-    giants = _giants(members) if stand_ins else []
-    placed = _with_cuts(members, min_shared, min_similarity, giants)
+    members = _with_loads(heard.join(items, list(item)))
+    is_giant = F.col("load") > GIANT_ITEMS
+    placed = _with_cuts(members, rule, always_held=is_giant)
     pieces = _tile_pairs(placed.where("load < cut"))
-    if len(giants) >= min_shared:
-        pieces = pieces.unionByName(_stand_in_pairs(placed, names, giants, min_shared, stand_ins))
-
-    def qualifies(shared: Column) -> Column:
-        return (shared >= min_shared) & (_similarity(shared) >= min_similarity)
-
-    candidates = _meetings(pieces, min_similarity).where(
-        qualifies(F.least(F.col("met") + F.col("held"), "size_b"))
-    )
-    pairs = _add_held_back(materialize(candidates, "pairs"), placed.where("load >= cut"), members)
+    of_giants = placed.where(is_giant & (F.col("held") >= rule.needed()))
+    if not of_giants.isEmpty():
+        pieces = pieces.unionByName(_pairs_through_giants(of_giants, names, rule, stand_ins))
     return (
-        pairs.where(qualifies(F.col("shared")))
+        _counted_pairs(pieces, placed, members, rule)
         .join(names.toDF("id_a", "a"), "id_a")
         .join(names.toDF("id_b", "b"), "id_b")
         .select(
@@ -91,30 +97,25 @@ def _similarity(shared: Column) -> Column:
     return shared / (F.col("size_a") + F.col("size_b") - shared)
 
 
-def _giants(members: DataFrame) -> list[int]:
-    """The giant listeners. Each has a greater load than any listener who is not among them."""
-    busy = members.where(F.col("load") > GIANT_ITEMS).select("listener_id", "load").distinct()
-    busiest = busy.orderBy(F.desc("load")).limit(MAX_GIANTS + 1).collect()
-    next_load = busiest[-1].load if len(busiest) > MAX_GIANTS else 0
-    return [listener for listener, load in busiest if load > next_load]
+def _with_loads(members: DataFrame) -> DataFrame:
+    members = members.select("listener_id", "id", "size")
+    loads = members.groupBy("listener_id").agg(F.count("*").alias("load"))
+    return materialize(lookup(members, loads, ["listener_id"]), "members")
 
 
-def _with_cuts(
-    members: DataFrame, min_shared: int, min_similarity: float, giants: list[int]
-) -> DataFrame:
+def _with_cuts(members: DataFrame, rule: _Rule, always_held: Column) -> DataFrame:
     """Add the load from which an item's listeners are `cut` off, and how many are so `held` back.
 
     Works on one row per distinct load, not per listener, so a huge audience is never sorted.
     """
-    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_similarity - _SLACK))
     # Without a least similarity no candidate can be ruled out, so only busy listeners repay it.
-    worth_holding = members if min_similarity else members.where(F.col("load") > TILE_ITEMS)
+    worth_holding = members if rule.min_similarity else members.where(F.col("load") > TILE_ITEMS)
     busiest_first = Window.partitionBy("id").orderBy(F.desc("load"))
     cuts = (
         worth_holding.groupBy("id", "size", "load")
-        .agg(F.count("*").alias("count"), F.max(F.col("listener_id").isin(giants)).alias("giant"))
+        .count()
         .withColumn("held", F.sum("count").over(busiest_first))
-        .where((F.col("held") < needed) | F.col("giant"))
+        .where((F.col("held") < rule.needed()) | always_held)
         .groupBy("id")
         .agg(F.min("load").alias("cut"), F.max("held").alias("held"))
     )
@@ -122,6 +123,16 @@ def _with_cuts(
     return placed.fillna({"cut": _NOBODY_HELD, "held": 0})
 
 
+def _counted_pairs(
+    pieces: DataFrame, placed: DataFrame, members: DataFrame, rule: _Rule
+) -> DataFrame:
+    """The pairs within these pieces that qualify, with their exact number of `shared` listeners."""
+    at_most = F.least(F.col("met") + F.col("held"), "size_b")
+    candidates = _meetings(pieces, rule.min_similarity).where(rule.met_by(at_most))
+    pairs = _add_held_back(materialize(candidates, "pairs"), placed.where("load >= cut"), members)
+    return pairs.where(rule.met_by(F.col("shared")))
+
+
 def _tile_pairs(prefixes: DataFrame) -> DataFrame:
     """Pieces of work of bounded size: a `left` and a `right` tile of one listener's items.
 
@@ -140,31 +151,60 @@ def _tile_pairs(prefixes: DataFrame) -> DataFrame:
     return left.join(right, piece).select("left", "right", F.lit(1).alias("listeners"))
 
 
-def _stand_in_pairs(
-    placed: DataFrame, names: DataFrame, giants: list[int], min_shared: int, stand_ins: int
+def _pairs_through_giants(
+    of_giants: DataFrame, names: DataFrame, rule: _Rule, stand_ins: int | None
 ) -> DataFrame:
-    """Pieces that put each item beside the smallest items of every fitting set of giants.
+    """Pieces that nominate the pairs that qualify through giants alone; look-ups count them.
 
-    They only nominate candidates. The giants are held back, so they are counted by look-up.
+    Items of one kind and size have the same such partners, so those are chosen once for all. Within
+    a kind the smallest items are the best partners, and its very smallest, the leader, qualifies
+    whenever another does. Linking the leaders as well therefore keeps everything connected.
     """
-    bits = (F.when(F.col("listener_id") == giant, 2**index) for index, giant in enumerate(giants))
-    marked = (
-        placed.where(F.col("listener_id").isin(giants))
-        .groupBy(*_ENTRY)
-        .agg(F.bit_or(F.coalesce(*bits)).alias("giants"))
+    giants = (F.bit_xor(F.xxhash64("listener_id", F.lit(half))) for half in ("low", "high"))
+    marked = of_giants.groupBy(*_ENTRY).agg(F.array(*giants).alias("kind")).join(names, "id")
+    marked = materialize(marked.withColumn("entry", F.struct(*_ENTRY)), "kinds")
+    smallest = top_per_group(marked, ["kind"], ["size", "name"], stand_ins or 1)
+    smallest = materialize(smallest, "stand-ins")
+    kin = materialize(_kindred(smallest.where("position = 1"), of_giants, rule), "kindred")
+
+    cell = ["kind", "size_a"]
+    sized = marked.withColumnRenamed("size", "size_a")
+    cells = sized.groupBy(*cell).agg(F.ceil(F.count("*") / TILE_ITEMS).alias("tiles"))
+    offers = (smallest if stand_ins else marked).select("kind", "size", "name", "entry")
+    choices = (
+        cells.join(kin.select("kind", "other_kind", "shared"), "kind")
+        .join(offers.toDF("other_kind", "size_b", "name", "other"), "other_kind")
+        .where(rule.met_by(F.col("shared")))
     )
-    offers = (
-        top_per_group(marked.join(names, "id"), ["giants"], ["size", "name"], stand_ins)
-        .groupBy(F.col("giants").alias("theirs"))
-        .agg(F.collect_list(F.struct(*_ENTRY)).alias("right"))
-        .withColumn("giants", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(giants) - 1))))
-        .where(F.bit_count(F.col("giants").bitwiseAND(F.col("theirs"))) >= min_shared)
+    if stand_ins:
+        order = [_similarity(F.col("shared")).desc(), F.desc("shared"), "name"]
+        choices = top_per_group(choices, cell, order, stand_ins)
+    tiles = (
+        lookup(sized, cells, cell)
+        .groupBy(*cell, F.pmod(F.xxhash64("id"), F.col("tiles")).alias("tile"))
+        .agg(F.collect_list("entry").alias("left"))
+    )
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    pieces = tiles.join(choices.withColumn("tile", every_tile), [*cell, "tile"]).select(
+        "left", F.array("other").alias("right")
     )
-    # The broadcast has fewer than 4 ** MAX_GIANTS short rows.
-    pieces = marked.join(F.broadcast(offers), "giants").select(
-        F.array(F.struct(*_ENTRY)).alias("left"), "right", F.lit(0).alias("listeners")
+    if stand_ins and rule.min_similarity:
+        pieces = pieces.union(kin.select(F.array("entry"), F.array("other")))
+    return pieces.union(pieces.select("right", "left")).withColumn("listeners", F.lit(0))
+
+
+def _kindred(leaders: DataFrame, of_giants: DataFrame, rule: _Rule) -> DataFrame:
+    """The pairs of leaders, both ways and each with itself, whose `shared` giants qualify them."""
+    members = _with_loads(of_giants.join(leaders, "id", "left_semi"))
+    placed = _with_cuts(members, rule, always_held=F.lit(False))
+    pairs = _counted_pairs(_tile_pairs(placed.where("load < cut")), placed, members, rule)
+    ends = leaders.select("id", "kind", "entry")
+    return (
+        pairs.selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id, other_id)", "shared")
+        .union(leaders.select("id", "id", "held"))
+        .join(ends, "id")
+        .join(ends.toDF("other_id", "other_kind", "other"), "other_id")
     )
-    return pieces.union(pieces.select("right", "left", "listeners"))
 
 
 def _meetings(pieces: DataFrame, min_similarity: float) -> DataFrame:

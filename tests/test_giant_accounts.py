@@ -1,4 +1,4 @@
-"""Several accounts that heard nearly everything change the work, but not the result."""
+"""Accounts that heard nearly everything change the work, but not the result."""
 
 import random
 
@@ -10,16 +10,18 @@ from playtally.operators import overlap
 from playtally.restated import restated_queries
 from tests.support import assert_matches_sql
 
+GIANT_LOADS = {"3": [190, 150, 70], "9 equal": [120] * 9, "30": [200] * 4 + list(range(41, 93, 2))}
 
-@pytest.mark.parametrize("name", ["artist_co_listening", "artist_scenes"])
-@pytest.mark.parametrize("max_giants", [3, 8])
-def test_stand_ins_give_the_result_of_all_pairs(spark, data, monkeypatch, name, max_giants):
-    for limit, value in {"TILE_ITEMS": 16, "GIANT_ITEMS": 40, "MAX_GIANTS": max_giants}.items():
+
+@pytest.mark.parametrize("name", ["artist_co_listening", "artist_scenes", "similar_tracks_approx"])
+@pytest.mark.parametrize("giants", GIANT_LOADS)
+def test_kinds_give_the_result_of_all_pairs(spark, data, monkeypatch, name, giants):
+    for limit, value in {"TILE_ITEMS": 16, "GIANT_ITEMS": 40}.items():
         monkeypatch.setattr(overlap, limit, value)
     dice = random.Random(4)
-    loads = [190, 170, 150, 110, 70, *(dice.randint(1, 12) for _ in range(170))]
+    loads = [*GIANT_LOADS[giants], *(dice.randint(1, 12) for _ in range(170))]
     listens = [
-        {"listener_id": listener, "artist": f"artist {number}"}
+        {"listener_id": listener, "artist": f"artist {number}", "track": "hit"}
         for listener, load in enumerate(loads)
         for number in dice.sample(range(200), load)
     ]
@@ -28,10 +30,26 @@ def test_stand_ins_give_the_result_of_all_pairs(spark, data, monkeypatch, name,
     assert_matches_sql(named_queries()[name](spark, data.root), sql, data.root)
 
 
-def test_pairs_grow_with_the_catalogue_and_not_with_its_square(spark):
-    catalogue = 20_000
-    heard = spark.range(catalogue).select(
-        F.col("id").alias("item"), F.explode(F.lit([1, 2, 3, 4])).alias("listener_id")
-    )
-    pairs = overlap.overlapping_pairs(heard, ["item"], min_shared=3, stand_ins=1)
-    assert pairs.count() == catalogue - 1
+@pytest.mark.parametrize(
+    "giants, own_listeners, rule, pairs",
+    [
+        (9, 0, {"min_shared": 3, "stand_ins": 1}, 4_999),
+        (30, 0, {"min_shared": 3, "min_similarity": 0.25, "stand_ins": 1}, 4_999),
+        (3, 2, {"min_similarity": 0.5, "min_audience": 5}, 0),
+    ],
+)
+def test_candidates_grow_with_the_catalogue_and_not_with_its_square(
+    spark, monkeypatch, giants, own_listeners, rule, pairs
+):
+    catalogue, candidates, meetings = 5_000, [], overlap._meetings
+
+    def counting(*arguments):
+        candidates.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(overlap, "_meetings", counting)
+    own = (100 + 2 * F.col("id") + number for number in range(own_listeners))
+    listeners = F.explode(F.array(*map(F.lit, range(giants)), *own))
+    heard = spark.range(catalogue).select(F.col("id").alias("item"), listeners.alias("listener_id"))
+    assert overlap.overlapping_pairs(heard, ["item"], **rule).count() == pairs
+    assert sum(candidates) <= catalogue
