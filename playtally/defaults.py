@@ -1,6 +1,6 @@
 """The dates that reports use when the caller names none.
 
-No report reads the wall clock. "Now" is always an argument, so every result can be reproduced.
+No named query reads the wall clock. "Now" is always an argument, so every result can be reproduced.
 """
 
 from datetime import UTC, date, datetime
@@ -14,5 +14,6 @@ REPORT_LAST_DAY = date(2026, 10, 23)
 
 # Models learn from what happened before these moments and are tested on what came after.
 RECOMMENDER_CUTOFF = datetime(2026, 10, 12, tzinfo=UTC)
+CHURN_CUTOFF = datetime(2026, 10, 12, tzinfo=UTC)
 SKIP_MODEL_CUTOFF = datetime(2026, 10, 26, tzinfo=UTC)
 FORECAST_FIRST_DAY = date(2026, 10, 19)

@@ -3,18 +3,25 @@
 Two artists are neighbours if listeners play one right after the other. That signal takes one row
 per listen, whereas factor models end by scoring every listener against every artist. The model is
 two tables, so neither training nor scoring holds the catalogue in one place.
+
+Every learned link counts. A famous artist has links to most others, so scoring follows only each
+artist's strongest ones and bounds what the rest could add. A list is accepted once that bound
+proves it exact; the other listeners are scored again with more links.
 """
 
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import RECOMMENDER_CUTOFF
+from playtally.functions.columns import or_zero
 from playtally.functions.times import instant
 from playtally.models.quality import report_quality
 from playtally.operators.ranking import best_first, top_per_group, with_position
+from playtally.operators.sequences import with_running
 from playtally.plans.flows import artist_moves, timed_listens
 from playtally.session import shuffle_width, side_by_side
 from playtally.sinks.parquet import save_table
@@ -24,15 +31,19 @@ from playtally.sources.workspace import fresh_folder, materialize
 
 LIST_SIZE = 10
 
-# The k of the k-nearest-neighbour model.
-NEIGHBOURS = 40
+# These decide how much work a first attempt is, and never the lists.
+FIRST_DEPTH = 96
+DEPTH_GROWTH = 32
+SHORTLIST_FACTOR = 3
+
 # Listeners added to every artist's evidence, so that a single odd move cannot look like a rule.
 SHRINKAGE = 20
 # How far an artist's general popularity is discounted, from 0 (not at all) to 1 (fully).
 POPULARITY_DISCOUNT = 0.3
 
+_RANKS_PER_ROW = 1024
 _MODEL_SCHEMAS = {
-    "neighbours": "artist string, rank bigint, affinity double",
+    "neighbours": "artist string, rank bigint, affinity double, place bigint",
     "popularity": "artist string, listeners bigint, rank bigint",
 }
 
@@ -64,7 +75,7 @@ def tastes(listens: DataFrame) -> DataFrame:
 
 
 def train(listens: DataFrame) -> TasteModel:
-    """Learn each artist's nearest neighbours, and the ranking of all artists by listeners."""
+    """Learn each artist's neighbours in order, and the ranking of all artists by listeners."""
     audiences = tastes(listens).groupBy("artist").agg(F.count("*").alias("listeners"))
     ranked = with_position(audiences, best_first("listeners", "artist"))
     popularity = ranked.withColumnRenamed("position", "rank")
@@ -81,8 +92,8 @@ def train(listens: DataFrame) -> TasteModel:
         .join(evidence.toDF("neighbour", "theirs", "rank"), "neighbour")
         .select("artist", "rank", affinity.alias("affinity"))
     )
-    nearest = top_per_group(scored, ["artist"], best_first("affinity", "rank"), NEIGHBOURS)
-    return TasteModel(nearest.drop("position"), popularity)
+    placed = with_running(scored, ["artist"], best_first("affinity", "rank"), {"place": F.lit(1)})
+    return TasteModel(placed, popularity)
 
 
 def recommend(model: TasteModel, heard: DataFrame, size: int = LIST_SIZE) -> DataFrame:
@@ -91,24 +102,83 @@ def recommend(model: TasteModel, heard: DataFrame, size: int = LIST_SIZE) -> Dat
     Artists that no neighbourhood leads to follow by popularity, with negative scores, so a list is
     short only if the listener has heard nearly everything.
     """
-    pull = (F.sqrt("count") * F.col("affinity")).alias("pull")
-    liked = heard.join(model.neighbours, "artist").select("listener_id", "rank", pull)
-    known = heard.join(model.popularity, "artist").select("listener_id", "rank", "count")
-    # This much of the popularity ranking is sure to hold enough artists that are unheard.
-    depths = heard.groupBy("listener_id").agg((F.count("*") + size).alias("depth"))
-    popular = depths.select("listener_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
+    pending, depth, lists = heard, FIRST_DEPTH, []
+    while True:
+        best, unproven = _by_links(model, pending, depth, size)
+        lists.append(best.join(unproven, "listener_id", "left_anti"))
+        if unproven.isEmpty():
+            break
+        pending, depth = heard.join(unproven, "listener_id"), depth * DEPTH_GROWTH
+    linked = reduce(DataFrame.union, lists)
+    short = heard.join(linked.where(F.col("position") == size), "listener_id", "left_anti")
+    offers = linked.drop("position").unionByName(_by_popularity(model, short, size))
+    return _named(model, offers.groupBy("listener_id", "rank").agg(F.max("score").alias("score")), size)
+
+
+def _by_links(
+    model: TasteModel, heard: DataFrame, depth: int, size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Exactly scored lists from each artist's first `depth` links, and whose may be incomplete.
+
+    No further link of an artist is stronger than its `rest`. So a candidate's score is at most the
+    sum of those over the listener's artists plus the `margin` by which its known links exceed them.
+    """
+    pair, weight, place = ["listener_id", "rank"], F.sqrt("count"), F.col("place")
+    pull = (weight * F.col("affinity")).alias("pull")
+    rests = model.neighbours.where(place == depth + 1).selectExpr("artist", "affinity AS rest")
+    heads = model.neighbours.where(place <= depth).join(rests, "artist", "left")
+    liked = heard.join(heads, "artist").select(
+        *pair, pull, (weight * (F.col("affinity") - or_zero("rest"))).alias("margin")
+    )
+    known = heard.join(model.popularity, "artist").select(*pair, "count")
     unheard = (
         liked.unionByName(known, allowMissingColumns=True)
-        .unionByName(popular, allowMissingColumns=True)
-        .groupBy("listener_id", "rank")
-        .agg(F.sum("pull").alias("pull"), F.max("count").alias("listens"))
-        .where(F.col("listens").isNull())
-        .withColumn("score", F.coalesce("pull", -F.col("rank")))
+        .groupBy(*pair)
+        .agg(*(F.sum(name).alias(name) for name in ("pull", "margin", "count")))
+        .where(F.col("count").isNull())
+    )
+    length = SHORTLIST_FACTOR * size
+    shortlists = top_per_group(unheard, ["listener_id"], best_first("margin", "rank"), length)
+    shortlists = materialize(shortlists, "shortlists")
+
+    hubs = heard.join(rests, "artist")
+    tails = shortlists.select(*pair).join(hubs, "listener_id")
+    tails = tails.join(model.neighbours.where(place > depth), ["artist", "rank"])
+    pulls = shortlists.select(*pair, "pull").union(tails.select(*pair, pull))
+    scores = pulls.groupBy(*pair).agg(F.sum("pull").alias("score"))
+    best = materialize(top_per_group(scores, ["listener_id"], _by_score(), size), "best")
+
+    balances = (
+        hubs.select("listener_id", (weight * F.col("rest")).alias("doubt"))
+        .union(shortlists.where(F.col("position") == length).select("listener_id", "margin"))
+        .union(best.where(F.col("position") == size).select("listener_id", -F.col("score")))
+    )
+    unproven = balances.groupBy("listener_id").agg(F.sum("doubt").alias("doubt")).where("doubt > 0")
+    return best, materialize(unproven.select("listener_id"), "unproven")
+
+
+def _by_popularity(model: TasteModel, heard: DataFrame, size: int) -> DataFrame:
+    """For each listener, enough of the popularity ranking to hold `size` unheard artists."""
+    depths = heard.groupBy("listener_id").agg((F.count("*") + size).alias("depth"))
+    first = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
+    stretches = depths.withColumn("first", first).repartition("listener_id", "first")
+    ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, "depth"))
+    return (
+        stretches.select("listener_id", F.explode(ranks).alias("rank"))
+        .join(heard.join(model.popularity, "artist"), ["listener_id", "rank"], "left_anti")
+        .withColumn("score", -F.col("rank").cast("double"))
     )
-    best = top_per_group(unheard, ["listener_id"], best_first("score", "rank"), size)
+
+
+def _named(model: TasteModel, offers: DataFrame, size: int) -> DataFrame:
+    best = top_per_group(offers, ["listener_id"], _by_score(), size)
     return best.join(model.popularity, "rank").select("listener_id", "position", "artist", "score")
 
 
+def _by_score() -> list[Column]:
+    return best_first("score", "rank")
+
+
 def hits(recommendations: DataFrame, later: DataFrame) -> int:
     """How many of the recommended artists their listeners went on to hear."""
     return recommendations.join(tastes(later), ["listener_id", "artist"], "left_semi").count()
@@ -129,7 +199,7 @@ def run_recommender(spark: SparkSession, source: str, output: str, cutoff: datet
     heard = tastes(training).repartitionByRange(shuffle_width(spark), "listener_id", "artist")
     heard = materialize(heard.sortWithinPartitions("listener_id"), "tastes")
     recommended = save_table(recommend(model, heard), files.join(output, "recommendations"))
-    baseline = recommend(model._replace(neighbours=model.neighbours.limit(0)), heard)
+    baseline = _named(model, _by_popularity(model, heard, LIST_SIZE), LIST_SIZE)
     own, popular = side_by_side(spark, lambda rows: hits(rows, later), [recommended, baseline])
     report_quality(spark, output, {"hits": own, "baseline_hits": popular})
     return recommended

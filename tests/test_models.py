@@ -11,9 +11,15 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from playtally.defaults import AS_OF, FORECAST_FIRST_DAY, RECOMMENDER_CUTOFF, SKIP_MODEL_CUTOFF
+from playtally.defaults import (
+    AS_OF,
+    CHURN_CUTOFF,
+    FORECAST_FIRST_DAY,
+    RECOMMENDER_CUTOFF,
+    SKIP_MODEL_CUTOFF,
+)
 from playtally.functions.times import utc_date
-from playtally.models import embeddings, forecast, recommender, segments, skips
+from playtally.models import churn, embeddings, forecast, recommender, segments, skips
 from playtally.models.quality import REPORT_FILE
 from playtally.sources.tables import read_table, table_path
 from tests import brute_force
@@ -56,6 +62,25 @@ def test_recommendations_beat_popularity(spark, sample_dir, data):
     assert saved_report(data.root) == {"hits": own_hits, "baseline_hits": baseline_hits}
 
 
+def test_pruning_links_never_changes_a_list(spark, sample_dir, data, monkeypatch):
+    listens = read_table(spark, sample_dir, "listens")
+    recommender.train(listens).save(data.root)
+    model, heard = recommender.TasteModel.load(spark, data.root), recommender.tastes(listens)
+    names, links = dict(rows_of(model.popularity.select("rank", "artist"))), defaultdict(list)
+    for artist, rank, affinity, _ in rows_of(model.neighbours):
+        links[artist].append((names[rank], affinity))
+    scores = defaultdict(Counter)
+    for listener, artist, count in rows_of(heard):
+        scores[listener][artist] = -math.inf
+        for other, affinity in links[artist]:
+            scores[listener][other] += math.sqrt(count) * affinity
+
+    monkeypatch.setattr(recommender, "FIRST_DEPTH", 20)
+    for listener, position, artist, score in rows_of(recommender.recommend(model, heard)):
+        true_score = max(scores[listener].most_common(position)[-1][1], 0)
+        assert max(score, 0) == pytest.approx(true_score) == scores[listener][artist]
+
+
 def test_a_saved_recommender_offers_only_unheard_artists_that_it_was_trained_on(spark, data):
     before, after = RECOMMENDER_CUTOFF - timedelta(days=1), RECOMMENDER_CUTOFF
     listens = [(1, "a", before), (1, "b", before), (1, "c", before), (2, "a", before)]
@@ -90,6 +115,36 @@ def test_skip_model_scores_events_with_missing_and_absurd_fields(spark, awkward_
     assert result and all(0 <= probability <= 1 for *_, probability in result)
 
 
+def test_churn_model_beats_idle_days_without_looking_ahead(spark, data):
+    dice, listens = random.Random(6), []
+    for listener in range(1_500):
+        habit, last_day = dice.choice([0.15, 0.9]), dice.randrange(-60, 120)
+        listens += [
+            {"listener_id": listener, "listened_at": CHURN_CUTOFF + timedelta(day + dice.random())}
+            for day in range(-70, min(last_day, 14))
+            if dice.random() < habit
+        ]
+    edges = {-1: [-28, 14], -2: [-0.5, 0], -3: [-28.001, 1], None: [-1]}
+    listens += [
+        {"listener_id": listener, "listened_at": CHURN_CUTOFF + timedelta(day)}
+        for listener, days in edges.items()
+        for day in days
+    ]
+    source = data.add("listens", listens)
+    scored = churn.run_churn_model(spark, source, data.path("run"), CHURN_CUTOFF)
+    on_edges = scored.where("listener_id < 0").drop("churn_probability")
+    assert_rows(on_edges, [(-1, 28.0, True), (-2, 0.5, False)])
+    report = saved_report(data.path("run"))
+    assert report["roc_auc"] > report["idle_days_roc_auc"]
+    assert report["squared_error"] <= 0.9 * report["true_share_squared_error"]
+
+    data.add("listens", [row for row in listens if row["listened_at"] < CHURN_CUTOFF])
+    past, expected = f"{source}/part-1.parquet", rows_of(scored.drop("churned"))
+    blind = churn.run_churn_model(spark, past, data.path("blind"), CHURN_CUTOFF).drop("churned")
+    assert np.allclose(sorted(rows_of(blind)), sorted(expected), atol=1e-6)
+    assert_rows(churn.apply_churn_model(spark, data.path("run/model"), past, CHURN_CUTOFF), expected)
+
+
 def test_segments_are_tight_and_saved_with_their_centres(spark, sample_dir, data):
     quarters = defaultdict(lambda: np.zeros(4))
     for row in table_rows(sample_dir, "listens"):
@@ -175,8 +230,11 @@ def test_songs_of_one_taste_become_neighbours(spark, data):
         for listener in range(90)
         for step in range(25)
     ]
-    data.add("listens", listens)
-    result = embeddings.track_embeddings(spark, data.root).collect()
-    assert len(result) == 6 * 12 * embeddings.SIMILAR_SONGS
+    source = data.add("listens", [*listens, {"artist": "taste 2", "track": "never in a session"}])
+    result = embeddings.run_embeddings(spark, source, data.root).collect()
+    assert len(result) == (6 * 12 + 1) * embeddings.SIMILAR_SONGS
+    assert {row.similar_artist for row in result if len(row.track) > 1} == {"taste 2"}
+    report = saved_report(data.root)
+    assert report["held_out_moves"] >= report["hits"] > 2 * report["baseline_hits"]
     assert all((row.artist, row.track) != (row.similar_artist, row.similar_track) for row in result)
     assert np.mean([row.artist == row.similar_artist for row in result]) >= 0.95

@@ -181,15 +181,16 @@ def test_edit_links_connect_exactly_the_texts_that_single_edits_connect(spark, d
     assert brute_force.components(ids, links) == brute_force.components(ids, pairs)
 
 
-def test_block_search_finds_nearly_all_true_neighbours(spark):
+@pytest.mark.parametrize("count", [1_000, 10_000])
+def test_recall_of_neighbours_holds_as_the_table_grows_tenfold(spark, count):
     noise = np.random.default_rng(5)
-    points = noise.normal(size=(50, 32)).repeat(40, axis=0) + noise.normal(0, 0.3, (2000, 32))
+    points = noise.normal(size=(count, 14)) @ noise.normal(size=(14, 32))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    truth = np.argsort(-(points @ points.T), axis=1)[:, 1:6]
+    truth = np.argsort(-(points[:500] @ points.T), axis=1)[:, 1:6]
 
     vectors = frame(spark, "id bigint, vector array<double>", list(enumerate(points.tolist())))
     found = defaultdict(set)
-    for row in nearest_neighbours(vectors, dimensions=32, size=5, block_size=64).collect():
+    for row in nearest_neighbours(vectors, 32, size=5, block_size=64).where("id < 500").collect():
         assert row.similarity == pytest.approx(points[row.id] @ points[row.other])
         found[row.id].add(row.other)
-    assert sum(len(found[id_] & set(true)) for id_, true in enumerate(truth)) >= 0.9 * truth.size
+    assert sum(len(found[id_] & set(true)) for id_, true in enumerate(truth)) >= 0.95 * truth.size
