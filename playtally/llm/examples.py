@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -10,19 +10,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from playtally.functions.columns import ColumnLike
-from playtally.llm.batches import cut_bytes, join_runs, map_texts
+from playtally.llm.batches import bounds_of, cut_bytes, join_runs, map_texts
 from playtally.llm.byte_bpe import ID_TYPE, id_count
 from playtally.llm.expressions import let, whole_text
 from playtally.llm.packing import Limits
 
-# A word is encoded once per slice, so large slices save time.
 TOKENIZE_SLICE_BYTES = 16 * 2**20
 WORDS_PER_CALL = 256
 
-_WORD_BREAK = "\n"
+# A worker remembers the ids of the words that it has met, in about this much memory.
+WORD_CACHE_BYTES = 64 * 2**20
 
 
 def make_examples(
@@ -80,56 +80,59 @@ def _cut(whole: Column, step: Column) -> Column:
 class TextEncoder:
     """A `tokenizers` JSON file, applied without special tokens, truncation or padding.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row, and each
-    distinct word of a batch is encoded only once.
+    If the tokenizer drops white space, a text's ids are those of its words in a row, and only words
+    that this process has not met lately are encoded.
     """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text("utf-8")
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as one binary value."""
         if not self._drops_white_space:
-            each = (_ids(self._tokenizer, text) for text in texts.to_pylist())
-            return pa.array([np.array(ids, ID_TYPE).tobytes() for ids in each], pa.binary())
+            each = (np.array(self._ids_of(text), ID_TYPE).tobytes() for text in texts.to_pylist())
+            return pa.array(each, pa.large_binary())
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids = self._encode_words(words.dictionary)
+        ids = self._look_up(words.dictionary.cast(pa.large_string()))
         return join_runs(ids.take(words.indices), split.offsets.to_numpy())
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encodes many words in each call, told apart by an extra token that no word contains."""
-        lines = (
-            _WORD_BREAK.join([*words[first : first + WORDS_PER_CALL].to_numpy(False), ""])
-            for first in range(0, len(words), WORDS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(_ids(self._marking, own) for own in lines), ID_TYPE)
-        is_break = ids == self._marking.token_to_id(_WORD_BREAK)
-        ends = np.flatnonzero(is_break) - np.arange(len(words))
-        return cut_bytes(ids[~is_break], np.append(0, ends))
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A cache that is full starts again from these words."""
+        asked_at = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
+        places = np.full(len(words) + 1, -1)
+        places[asked_at] = np.arange(len(asked_at))
+        places, is_new = places[:-1], places[:-1] < 0
+        new = words.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new))
+        calls = (new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL))
+        known = pa.concat_arrays([self._words, new])
+        known_ids = pa.concat_arrays([self._ids, *map(self._encode_together, calls)])
+        ids = known_ids.take(places)
+        fits = known.nbytes + known_ids.nbytes <= WORD_CACHE_BYTES
+        self._words, self._ids = (known, known_ids) if fits else (words, ids)
+        return ids
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """One call for many words. Where a token ends in their line tells whose it is."""
+        line = " ".join(words.to_numpy(zero_copy_only=False))
+        encoding = self._tokenizer.encode(line, add_special_tokens=False)
+        token_ends = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64)
+        word_starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
+        return cut_bytes(np.array(encoding.ids, ID_TYPE), token_ends.searchsorted(word_starts))
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        tokenizer, probe = self._load(), " One,  two\tit's\r\n3\x0b4\x0cé. "
-        by_word = [own for word in probe.split() for own in _ids(tokenizer, word)]
-        return _ids(tokenizer, probe) == by_word
+        probe = " One,  two\tit's\r\n3\x0b4\x0cé. "
+        return self._ids_of(probe) == [own for word in probe.split() for own in self._ids_of(word)]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        return self._load()
-
-    @cached_property
-    def _marking(self) -> Tokenizer:
-        tokenizer = self._load()
-        tokenizer.add_tokens([AddedToken(_WORD_BREAK, normalized=False)])
-        return tokenizer
-
-    def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
