@@ -63,7 +63,8 @@ def make_examples(
     length = id_count("ids")
     past_prompt = F.greatest(F.col("start") + length - F.col("prompt_tokens"), F.lit(0))
     loss_tokens = F.least(length, past_prompt).alias("loss_tokens")
-    return pieces.select("doc_id", "start", length.alias("length"), loss_tokens, "doc_tokens", "ids")
+    sizes = length.alias("length"), loss_tokens, "doc_tokens"
+    return pieces.select("doc_id", "start", *sizes, "ids")
 
 
 def _cut(whole: Column, step: Column) -> Column:
@@ -106,7 +107,7 @@ class TextEncoder:
         places, is_new = places[:-1], places[:-1] < 0
         new = words.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new))
-        calls = (new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL))
+        calls = (new.slice(first, WORDS_PER_CALL) for first in range(0, len(new), WORDS_PER_CALL))
         known = pa.concat_arrays([self._words, new])
         known_ids = pa.concat_arrays([self._ids, *map(self._encode_together, calls)])
         ids = known_ids.take(places)

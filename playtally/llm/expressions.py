@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playtally.functions.columns import or_zero
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column in which null is the empty text and bytes that are not UTF-8 are U+FFFD."""
@@ -32,7 +34,7 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     def look_back(partial: Column, step: Column) -> Column:
         distance = F.pow(2, step).cast("int")
         return F.transform(
-            partial, lambda own, at: combine(own, F.coalesce(F.get(partial, at - distance), F.lit(0)))
+            partial, lambda own, at: combine(own, or_zero(F.get(partial, at - distance)))
         )
 
     def scan(start: Column) -> Column:

@@ -125,7 +125,8 @@ def _candidates_across(postings: DataFrame, similarity: Similarity) -> DataFrame
     reach = greatest_overlap(posting, posting["matches"])
     can_be_found = similarity.reached(reach, size, size)
     parts = postings.groupBy("token", "group").agg(
-        F.count_if(can_be_found).alias("entries"), F.min(F.when(can_be_found, size)).alias("smallest")
+        F.count_if(can_be_found).alias("entries"),
+        F.min(F.when(can_be_found, size)).alias("smallest"),
     )
     largest = F.max(F.struct("entries", "group"))
     lists = parts.groupBy("token").agg(
@@ -145,7 +146,8 @@ def _candidates_across(postings: DataFrame, similarity: Similarity) -> DataFrame
         "token", tile.alias("tile"), F.col("group").alias("found_group"), posting.alias("found")
     )
     first, last = -F.col("other_tiles"), F.when(in_main, -1).otherwise(F.col("main_tiles") - 1)
-    probes = mixed.where(similarity.reached(reach, size, F.col("smallest")) & (first <= last)).select(
+    can_probe = similarity.reached(reach, size, F.col("smallest")) & (first <= last)
+    probes = mixed.where(can_probe).select(
         "token", F.explode(F.sequence(first, last)).alias("tile"), "group", posting.alias("probe")
     )
     meetings = probes.join(listed, ["token", "tile"]).where(

@@ -81,7 +81,8 @@ def place(lengths: np.ndarray, losses: np.ndarray, limits: Limits) -> tuple[np.n
         tokens, segments, loss = limits
         fitting = np.flatnonzero(waiting)
         while len(fitting):
-            best = fitting[np.argmax(token_weights[fitting] * tokens + loss_weights[fitting] * loss)]
+            products = token_weights[fitting] * tokens + loss_weights[fitting] * loss
+            best = fitting[products.argmax()]
             sequences[best], offsets[best], waiting[best] = sequence, limits.tokens - tokens, False
             tokens, segments, loss = tokens - lengths[best], segments - 1, loss - losses[best]
             fits = (lengths[fitting] <= tokens) & (losses[fitting] <= loss) & (segments > 0)

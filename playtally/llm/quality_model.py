@@ -61,10 +61,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     data, bounds = flat_bytes(texts)
     features = np.empty((len(texts), FEATURES), np.float32)
     for row, (start, end), words in zip(features, pairwise(bounds), word_hashes(texts)):
-        repeats = [
-            1 - len(shingle_set(words, width)) / (len(words) - width + 1) if len(words) > width else 0
-            for width in REPEAT_WIDTHS
-        ]
+        repeats = (_repeat_share(words, width) for width in REPEAT_WIDTHS)
         row[:] = np.concatenate(
             [
                 _root_shares(data[start:end], 256),
@@ -75,6 +72,11 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return features
 
 
+def _repeat_share(words: np.ndarray, width: int) -> float:
+    windows = len(words) - width + 1
+    return 1 - len(shingle_set(words, width)) / windows if windows > 1 else 0.0
+
+
 def _root_shares(values: np.ndarray, kinds: int) -> np.ndarray:
     return np.sqrt(np.bincount(values, minlength=kinds) / max(len(values), 1))
 

@@ -129,7 +129,8 @@ def fences(
     """
     least = F.create_map(*(F.lit(part) for s in signals for part in (s.name, s.least_spread)))
     margin = reach * F.greatest(F.col("upper") - F.col("lower"), least[F.col("signal")])
-    fence = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
+    low, high = F.col("lower") - margin, F.col("upper") + margin
+    fence = F.struct(low.alias("low"), high.alias("high"))
     levels = {"group": min_group, "language": min_group, "corpus": 0}
     keyed = sketches.withColumns(
         {"language": F.struct("group.lang"), "corpus": F.col("group").isNotNull()}
@@ -182,7 +183,9 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
     def count(hashes: Column) -> Column:
-        windows = F.transform(hashes, lambda own, at: F.struct(own.alias("hash"), at.alias("start")))
+        windows = F.transform(
+            hashes, lambda own, at: F.struct(own.alias("hash"), at.alias("start"))
+        )
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         starts = let(F.sort_array(windows), repeated_starts)
         return F.when(all_differ, 0).otherwise(let(starts, covered))

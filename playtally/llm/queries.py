@@ -37,7 +37,7 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the patterns' own."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of pattern matches."""
     docs = read_documents(spark, sf_dir)
 
     def listed(spans: Column) -> Column:
@@ -103,18 +103,20 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     vocabulary = Vocabulary.from_file(tokenizer_file(ENCODING_RANKS))
     encoded = encode_documents(read_documents(spark, sf_dir), vocabulary)
     kept = ["doc_id", "n_tokens", "ids_sha256"]
-    decoded = decode_documents(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), vocabulary, kept)
+    digested = encoded.withColumn("ids_sha256", F.sha2("ids", 256))
+    decoded = decode_documents(digested, vocabulary, kept)
     return decoded.select(*kept, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product for every 20th id."""
     vectors = read_embeddings(spark, sf_dir)
-    return search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return search(build_index(vectors), asked, NEIGHBOURS)
 
 
 def shard_placement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's slot in one of 24 shards, chosen by its id, and its shard if there were 25."""
+    """Each document's slot in one of 24 shards, chosen by its id, and its shard among 25."""
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     records = read_documents(spark, sf_dir).select(
         "doc_id",

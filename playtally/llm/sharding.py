@@ -43,7 +43,8 @@ def shard_of(key: ColumnLike, topology: Topology) -> Column:
         draws = F.transform(
             F.get(constant(level, _LEVEL), node),
             lambda child: F.struct(
-                F.log(uniform(key, child["name"])) / child["weight"], child["target"].alias("target")
+                F.log(uniform(key, child["name"])) / child["weight"],
+                child["target"].alias("target"),
             ),
         )
         node = F.array_max(draws)["target"]

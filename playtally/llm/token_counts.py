@@ -60,7 +60,7 @@ def count_tokens(
 
 
 def frequent_pretokens(docs: DataFrame, entries: int, sample_docs: int) -> list[bytes]:
-    """At most `entries` short pre-tokens that recur in a sample, counted by the task that has it."""
+    """At most `entries` short pre-tokens that recur in a sample, counted without a shuffle."""
     classes = character_classes()
 
     def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

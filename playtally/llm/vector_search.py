@@ -49,7 +49,8 @@ def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> Vecto
             yield pa.record_batch([*batch.columns, code, scale, spread], names)
 
     schema = f"{usable.schema.toNullable().toDDL()}, code binary, scale double, spread double"
-    return VectorIndex(materialize(usable.distinct().mapInArrow(encode, schema), "codes"), quantizer)
+    coded = usable.distinct().mapInArrow(encode, schema)
+    return VectorIndex(materialize(coded, "codes"), quantizer)
 
 
 def search(
@@ -105,7 +106,8 @@ def _search_tile(
             estimates, errors = quantizer.estimate(query, codes)
             chosen = np.flatnonzero(ids != query_id)
             if len(chosen) > 2 * neighbours:
-                likely = chosen[np.argpartition(-estimates[chosen], 2 * neighbours)[: 2 * neighbours]]
+                by_estimate = np.argpartition(-estimates[chosen], 2 * neighbours)
+                likely = chosen[by_estimate[: 2 * neighbours]]
                 to_beat = np.sort(_exact(vectors[likely], query))[-neighbours]
                 upper_bounds = estimates + confidence * errors
                 upper_bounds[likely] = np.inf

@@ -85,7 +85,7 @@ def ranks_in(path):
 
 
 def rank_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def packed(ids):

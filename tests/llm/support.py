@@ -22,8 +22,8 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS",
     "it's 'tis we'll've  'd ''s !'re\n'm'",
-    "no break em　　wide \x1c\x85 end  ",
-    "﻿École İstanbul ΟΔΟΣ café ́x 𝔘𝔫𝔦 🎸🎸 漢字 ՘\U00011de0",
+    "no\u00a0break\u2003em\u3000\u3000wide \x1c\x85 end  ",
+    "\ufeffÉcole İstanbul ΟΔΟΣ cafe\u0301 \u0301x 𝔘𝔫𝔦 🎸🎸 漢字 \u0558\U00011de0",
     "a\x00b 12345 ٣٤ ½\r\n\r\n\n  x",
     "before<|endoftext|> between <|startoftext|><|endoftext|>",
     "same line\nsame line\n \n \nsame line\r\n# $5 & <b>|*%",

@@ -34,7 +34,7 @@ def test_groups_equal_brute_force(spark, texts, width, threshold):
 
 
 @pytest.mark.parametrize("width, threshold", [(3, 0.9), (2, 0.5)])
-def test_no_link_is_lost_in_tiles_or_without_broadcasts(spark, texts, monkeypatch, width, threshold):
+def test_tiles_and_shuffle_joins_lose_no_link(spark, texts, monkeypatch, width, threshold):
     monkeypatch.setattr(jaccard_join, "TILE_POSTINGS", 3)
     monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", -1)
     links, members = similar_pairs(documents(spark, list(texts.items())), width, threshold)

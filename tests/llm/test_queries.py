@@ -72,7 +72,8 @@ def test_the_classifier_agrees_with_labels_that_it_never_saw(spark, sample_dir,
     labels, is_shown = read_labels(spark, sample_dir), F.col("doc_id") % 2 == 0
     read_documents(spark, sample_dir).write.parquet(table_path(str(tmp_path), "documents"))
     labels.where(is_shown).write.parquet(table_path(str(tmp_path), "labels"))
-    judged = queries.quality_classifier(spark, str(tmp_path)).join(labels.where(~is_shown), "doc_id")
+    hidden = labels.where(~is_shown)
+    judged = queries.quality_classifier(spark, str(tmp_path)).join(hidden, "doc_id")
     right = [row.kept == row.quality for row in judged.collect()]
     assert sum(right) >= 0.97 * len(right)
 

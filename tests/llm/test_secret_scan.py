@@ -62,7 +62,7 @@ def test_words_of_the_corpus_are_learned_as_ordinary(spark, dice):
 
 def test_masking_merges_overlaps_and_changes_nothing_else(spark, model, capsys):
     masked = {
-        f'🎸 token = "{HEX}.tail" and {ACCESS}﻿.': '🎸 token = "[SECRET]" and [SECRET]﻿.',
+        f'🎸 token = "{HEX}.tail" {ACCESS}\ufeff.': '🎸 token = "[SECRET]" [SECRET]\ufeff.',
         f"{HEX} é {HEX}": "[SECRET] é [SECRET]",
         f"é {HEX} " * 20_000: "é [SECRET] " * 20_000,
     }

@@ -20,7 +20,8 @@ TREE = {
 
 
 def moves(spark, before, after) -> Counter:
-    return Counter(rows_of(spark.range(30_000).select(shard_of("id", before), shard_of("id", after))))
+    shards = spark.range(30_000).select(shard_of("id", before), shard_of("id", after))
+    return Counter(rows_of(shards))
 
 
 def descend(key: int, node: dict, path: str = "") -> int:

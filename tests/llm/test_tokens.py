@@ -40,7 +40,7 @@ def rows(dice) -> list[tuple]:
 
 
 @repeatable
-@given(st.lists(st.text("'strevmld S1.\n\t 　é🎸", max_size=12), min_size=1, max_size=5))
+@given(st.lists(st.text("'strevmld S1.\n\t\u00a0\u3000é🎸", max_size=12), min_size=1, max_size=5))
 def test_pretokens_are_the_matches_of_the_pattern(texts):
     distinct, indices, bounds = split_pretokens(pa.array(texts), character_classes())
     pieces = [piece.decode() for piece in distinct.take(indices).to_pylist()]
