@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.commands import JOBS, named_queries
 from playtally.session import build_session
+from playtally.sinks.messages import Destination
 from playtally.sinks.parquet import save_table
 from playtally.sinks.results import NoResultError
 from playtally.sources.listen_csv import MissingColumnsError
@@ -26,10 +27,13 @@ SHOWN_ROWS = 20
 # How an option is read, by the type of its parameter. Other parameters keep their defaults.
 _READERS = {
     str: str,
+    str | None: str,
     StreamSource: str,
+    Destination: str,
     int: int,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
 }
 
 

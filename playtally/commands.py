@@ -6,10 +6,12 @@ import pkgutil
 from collections.abc import Callable
 
 from playtally import models, plans, streaming
-from playtally.models import embeddings, recommender, segments, skips
+from playtally.models import churn, embeddings, recommender, segments, skips
 from playtally.plans import (
+    day_close,
     deliveries,
     events,
+    expiry,
     incremental,
     lake,
     listen_charts,
@@ -17,13 +19,16 @@ from playtally.plans import (
     reach,
     repairs,
     serving,
+    songs,
     sql_requests,
     stream_log,
     trending,
     uploads,
 )
+from playtally.sinks import tables
 from playtally.streaming import (
     consumer,
+    dashboard,
     dedup,
     delivery_lag,
     event_path,
@@ -45,10 +50,13 @@ JOBS: dict[str, Callable] = {
     "daily-charts": listen_charts.publish_daily_charts,
     "refresh-charts": listen_charts.refresh_daily_charts,
     "summarize-exports": reach.summarize_exports,
+    "update-catalog": songs.update_catalog,
     # Speed layer
     "produce": producer.start_producer,
     "consume": consumer.start_consumer,
+    "consume-and-close": day_close.start_closing_consumer,
     "event-path": event_path.start_event_path,
+    "json-intake": event_path.start_json_intake,
     "trend-table": trends.start_trend_table,
     "sliding-trends": trends.start_sliding_trends,
     "feed": feed.start_feed,
@@ -64,6 +72,9 @@ JOBS: dict[str, Callable] = {
     "quarantine": deliveries.quarantine_deliveries,
     "replay-quarantine": repairs.replay_quarantine,
     "backfill": deliveries.backfill,
+    "close-days": day_close.close_days,
+    "expire-events": expiry.expire_events,
+    "list-superseded": tables.list_superseded,
     "load-store": lake.load_store,
     "clean-store": events.clean_store,
     "export-store": lake.export_store,
@@ -75,6 +86,8 @@ JOBS: dict[str, Callable] = {
     "trending": trending.trending_in_store,
     "latest": stream_log.replay_latest,
     "snapshot": serving.write_snapshot,
+    "keep-snapshot": serving.start_snapshots,
+    "dashboard": dashboard.start_dashboard,
     "top-artists": sql_requests.serve_top_artists,
     "sql": sql_requests.ask,
     "lake-sql": sql_requests.ask_lake,
@@ -84,6 +97,8 @@ JOBS: dict[str, Callable] = {
     "segment": segments.run_segmentation,
     "train-skips": skips.run_skip_model,
     "predict-skips": skips.apply_skip_model,
+    "train-churn": churn.run_churn_model,
+    "predict-churn": churn.apply_churn_model,
     "embed-songs": embeddings.run_embeddings,
 }
 

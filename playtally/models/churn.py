@@ -46,7 +46,7 @@ _FEATURES = {
 
 
 def examples(listens: DataFrame, moments: Sequence[datetime]) -> DataFrame:
-    """Per `moment` and listener active before it: features from then, and whether they `churned`."""
+    """Per `moment` and listener active before it: the features then, and whether they `churned`."""
     earliest, latest = min(moments) - ACTIVE_DAYS * DAY, max(moments) + SILENT_DAYS * DAY
     nearby = listens.where(F.col("listened_at").between(instant(earliest), instant(latest)))
     ago, is_past = F.col("ago"), F.col("day") > 0

@@ -112,7 +112,8 @@ def recommend(model: TasteModel, heard: DataFrame, size: int = LIST_SIZE) -> Dat
     linked = reduce(DataFrame.union, lists)
     short = heard.join(linked.where(F.col("position") == size), "listener_id", "left_anti")
     offers = linked.drop("position").unionByName(_by_popularity(model, short, size))
-    return _named(model, offers.groupBy("listener_id", "rank").agg(F.max("score").alias("score")), size)
+    each_once = offers.groupBy("listener_id", "rank").agg(F.max("score").alias("score"))
+    return _named(model, each_once, size)
 
 
 def _by_links(

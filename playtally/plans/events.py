@@ -44,10 +44,10 @@ def local_times(events: DataFrame) -> DataFrame:
     )
 
 
-def display_rows(events: DataFrame) -> DataFrame:
+def display_rows(events: DataFrame, key: str = "event_id") -> DataFrame:
     """Events as the dashboard's table shows them, timed by the sender's clock."""
     return events.withColumn("sent_at", once(iso_time("event_timestamp"))).select(
-        "event_id",
+        key,
         F.coalesce(local_clock("sent_at"), F.lit(NO_CLOCK)).alias("clock"),
         or_default("artist", "").alias("artist"),
         or_default("track", "").alias("track"),

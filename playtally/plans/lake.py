@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import REPORT_FIRST_DAY, REPORT_LAST_DAY
-from playtally.functions.columns import or_zero
+from playtally.functions.columns import or_zero, safe_sum
 from playtally.functions.events import EVENT_FIELDS, unknown_fields
 from playtally.functions.text import is_filled, non_empty
 from playtally.sinks.archive import read_archive, write_archive
@@ -14,9 +14,8 @@ from playtally.sinks.event_store import as_store_rows, event_store, read_events
 from playtally.sinks.parquet import replace_days
 from playtally.sinks.tables import KeyedTable, unique_commit
 from playtally.sources import files
-from playtally.sources.lake import inspect_lake, lake_day, lake_events
+from playtally.sources.lake import inspect_lake, lake_day, lake_events, read_documents
 from playtally.sources.tables import read_source, read_table, table_path
-from playtally.sources.whole_files import read_files
 from playtally.sources.workspace import fresh_folder, materialize
 
 COMPARED_FIELDS = ["artist", "track", "playcount"]
@@ -108,14 +107,14 @@ def daily_artists(objects: DataFrame, first_day: date, last_day: date) -> DataFr
         .agg(
             F.count("*").alias("event_count"),
             F.count_distinct("track").alias("track_count"),
-            or_zero(F.sum("playcount")).alias("total_playcount"),
+            safe_sum(or_zero("playcount")).alias("total_playcount"),
         )
     )
 
 
 def report_days(spark: SparkSession, lake: str, first_day: date, last_day: date) -> DataFrame:
     """Report a range of days of the archive at a path."""
-    return daily_artists(read_files(spark, lake, "lake_objects"), first_day, last_day)
+    return daily_artists(read_documents(spark, lake, (first_day, last_day)), first_day, last_day)
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +168,7 @@ def lake_week_report(
 
 def _parse_once(spark: SparkSession, lake: str) -> DataFrame:
     """All files as typed rows, written down so that the many small files are opened only once."""
-    inspected = inspect_lake(read_files(spark, lake, "lake_objects"), *EVENT_FIELDS)
+    inspected = inspect_lake(read_documents(spark, lake), *EVENT_FIELDS)
     extra = F.when(F.col("reason").isNull(), unknown_fields("body"))
     return materialize(inspected.withColumn("extra", extra).drop("body"), "documents")
 

@@ -7,11 +7,12 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from playtally.defaults import AS_OF, BATCH_CUTOFF
 from playtally.functions.events import PLAY_CLASS, event_class
 from playtally.functions.text import is_filled, short_title
-from playtally.functions.times import instant, local_text
+from playtally.functions.times import instant, local_text, or_now
 from playtally.operators.ranking import best_first, top_per_group, with_position
 from playtally.plans.latency import mean_latency
 from playtally.plans.rankings import (
@@ -29,6 +30,7 @@ from playtally.sources import files
 from playtally.sources.events import events_between
 from playtally.sources.tables import read_source, read_table, table_path
 from playtally.sources.workspace import fresh_folder
+from playtally.streaming.runtime import LIVE, Trigger, start_refresher
 
 SERVICE_NAME = "playtally"
 
@@ -49,23 +51,29 @@ _SNAPSHOT_COLUMNS = {
 
 
 def write_snapshot(
-    spark: SparkSession, results: str, store: str, performance: str, as_of: datetime, output: str
+    spark: SparkSession,
+    results: str,
+    store: str,
+    performance: str,
+    output: str,
+    as_of: datetime | None = None,
 ) -> None:
-    """Write the combined view as one JSON document at `output`.
+    """Publish the combined view, by default of this moment, as one JSON document at `output`.
 
     Its parts are computed side by side and have at most ten rows each. A part whose source fails
     shows the error in its place and does not stop the others.
     """
+    as_of = or_now(as_of)
 
     def ranking(folder: str) -> list[dict]:
-        return _in_position_order(stored_top(spark, results, folder))
+        return in_position_order(stored_top(spark, results, folder))
 
     def latency() -> dict:
         samples = read_source(spark, performance, "stream_performance")
         return mean_latency(samples).first().asDict()
 
     def trending() -> list[dict]:
-        return _in_position_order(trending_in_store(spark, store, as_of))
+        return in_position_order(trending_in_store(spark, store, as_of))
 
     parts = {
         **{("batch_layer", name.replace("-", "_")): partial(ranking, name) for name in RANKINGS},
@@ -74,11 +82,25 @@ def write_snapshot(
         ("performance", "batch_run"): lambda: read_run(spark, results).first().asDict(),
     }
     document = {"system": {"service": SERVICE_NAME, "updated": local_text(as_of)}}
-    for (section, name), content in zip(parts, side_by_side(spark, _or_error, parts.values())):
+    for (section, name), content in zip(parts, side_by_side(spark, or_error, parts.values())):
         document.setdefault(section, {})[name] = content
     files.write_text(spark, output, json.dumps(document, ensure_ascii=False, indent=2))
 
 
+def start_snapshots(
+    spark: SparkSession,
+    results: str,
+    store: str,
+    performance: str,
+    output: str,
+    checkpoint: str,
+    trigger: Trigger = LIVE,
+) -> list[StreamingQuery]:
+    """Keep the combined view at `output` current."""
+    refresh = partial(write_snapshot, spark, results, store, performance, output)
+    return start_refresher(spark, refresh, checkpoint, trigger)
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """A written snapshot as one row. A part that shows an error is null."""
     document = spark.read.text(path, wholetext=True).select(F.parse_json("value").alias("view"))
@@ -106,10 +128,10 @@ def kpis(events: DataFrame, listens: DataFrame, as_of: datetime) -> DataFrame:
     return reduce(DataFrame.union, figures).withColumn("display", F.format_number("amount", 0))
 
 
-def chart_bars(listens: DataFrame) -> DataFrame:
-    """The bars of the three batch charts, with titles shortened to fit."""
+def chart_bars(counts: DataFrame) -> DataFrame:
+    """The bars of the batch charts for these `name_counts`, with titles shortened to fit."""
     chart = F.col("chart")
-    counts = name_counts(listens).withColumn("chart", F.substring_index("ranking", "-", -1))
+    counts = counts.withColumn("chart", F.substring_index("ranking", "-", -1))
     bars = F.coalesce(*(F.when(chart == name, size) for name, size in CHART_BARS.items()))
     titles = [
         F.when(chart == name, short_title("name", *lengths))
@@ -151,7 +173,7 @@ def serving_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     store_rankings(read_table(spark, data_dir, "listens"), results)
     output = files.join(results, "snapshot.json")
     store = table_path(data_dir, "music_events")
-    write_snapshot(spark, results, store, table_path(data_dir, "stream_performance"), as_of, output)
+    write_snapshot(spark, results, store, table_path(data_dir, "stream_performance"), output, as_of)
     return read_snapshot(spark, output)
 
 
@@ -163,7 +185,7 @@ def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def ranking_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten artists, ten tracks and seven albums, labelled for display."""
-    return chart_bars(read_table(spark, data_dir, "listens"))
+    return chart_bars(name_counts(read_table(spark, data_dir, "listens")))
 
 
 def batch_speed_merged_ranking(
@@ -174,11 +196,13 @@ def batch_speed_merged_ranking(
     return merged_ranking(listens, read_table(spark, data_dir, "music_events"), cutoff, as_of)
 
 
-def _in_position_order(head: DataFrame) -> list[dict]:
+def in_position_order(head: DataFrame) -> list[dict]:
+    """The few rows of a top list, for a JSON document."""
     return [row.asDict() for row in sorted(head.collect(), key=lambda row: row.position)]
 
 
-def _or_error(compute: Callable[[], list | dict]) -> list | dict:
+def or_error(compute: Callable[[], list | dict]) -> list | dict:
+    """A part of a document, or the error of its source in its place."""
     try:
         return compute()
     except SOURCE_ERRORS as error:

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from playtally.functions.events import EVENT_FIELDS, event_class, event_time
 from playtally.plans.rankings import RANKINGS, read_ranking, store_rankings, stored_top
 from playtally.session import side_by_side
-from playtally.sinks.archive import is_archive, read_archive
+from playtally.sinks.archive import archived_events, folder_date, is_archive
 from playtally.sinks.event_store import read_events
 from playtally.sinks.results import NoResultError, read_result, write_result
 from playtally.sources import files
-from playtally.sources.lake import lake_day, lake_events
+from playtally.sources.lake import lake_day, lake_events, read_documents
 from playtally.sources.tables import read_table, table_path
-from playtally.sources.whole_files import read_files
 from playtally.sources.workspace import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
@@ -31,7 +30,7 @@ LAKE_TABLE = "lake_events"
 
 TOP_ARTISTS_REQUEST = """
     WITH leaders AS (
-        SELECT artist, sum(playcount) AS total_playcount
+        SELECT artist, try_cast(sum(playcount::DECIMAL(38, 0)) AS BIGINT) AS total_playcount
         FROM IDENTIFIER(:events)
         GROUP BY artist
         ORDER BY total_playcount DESC NULLS LAST, artist NULLS LAST
@@ -78,14 +77,14 @@ def name_event_table(events: DataFrame, table: str = EVENT_TABLE) -> None:
 def name_lake_table(spark: SparkSession, lake: str, table: str = LAKE_TABLE) -> None:
     """Make a JSON archive queryable as an event table with a `lake_day`.
 
-    It may be one that the consumer wrote, or one with a document per file.
+    Of the JSON lines that this library wrote there, each event counts once, as in the store. Files
+    with one document each, which other writers left, all count.
     """
+    documents = lake_events(read_documents(spark, lake), *EVENT_FIELDS)
+    events = documents.select(lake_day().alias("lake_day"), *EVENT_FIELDS)
     if is_archive(spark, lake):
-        events, day = read_archive(spark, lake), F.translate("folder", "/", "-").try_cast("date")
-    else:
-        objects = read_files(spark, lake, "lake_objects")
-        events, day = lake_events(objects, *EVENT_FIELDS), lake_day()
-    name_event_table(events.select(day.alias("lake_day"), *EVENT_FIELDS), table)
+        events = events.union(archived_events(spark, lake).select(folder_date(), *EVENT_FIELDS))
+    name_event_table(events, table)
 
 
 def name_ranking_tables(spark: SparkSession, rankings: str) -> None:
@@ -95,15 +94,19 @@ def name_ranking_tables(spark: SparkSession, rankings: str) -> None:
 
 
 def query(spark: SparkSession, sql: str, events: str = EVENT_TABLE) -> DataFrame:
-    """The answer to SQL text. It runs as a subquery, so it cannot alter any data."""
+    """The answer to SQL text. It runs as a subquery, so a statement such as DROP is refused.
+
+    That guards against slips, not against attacks: SQL can read any path and call Java methods
+    with the rights of the job. Take requests only from people who may run the job themselves.
+    """
     return spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)", args={"events": events})
 
 
 def run_request(spark: SparkSession, sql: str, output: str) -> DataFrame:
     """Save an answer in a new folder under `output`, and return it as API clients get it.
 
-    All values are text and null is empty text. A request that fails is logged, and answered with
-    neither rows nor columns.
+    The rows keep their order, all values are text and null is empty text. A request that fails is
+    logged, and answered with neither rows nor columns.
     """
     folder = files.join(output, f"request-{uuid.uuid4().hex}")
     try:
@@ -115,7 +118,7 @@ def run_request(spark: SparkSession, sql: str, output: str) -> DataFrame:
         log.warning("The request for %s failed: %s", folder, brief(error))
         return spark.range(0).drop("id")
     log.info("Saved the answer at %s", folder)
-    return read_result(spark, folder, answer.columns).fillna("")
+    return read_result(spark, folder, answer.columns, in_order=True).fillna("")
 
 
 def ask(spark: SparkSession, sql: str, store: str, rankings: str, output: str) -> DataFrame:

@@ -15,6 +15,7 @@ from playtally.functions.times import (
     instant,
     iso_time,
     micros_between,
+    or_now,
     slot_number,
     slot_start,
 )
@@ -47,14 +48,14 @@ def replayed(records: DataFrame, start: Column) -> DataFrame:
     return reads.withColumn("wanted", is_quiet | ~is_old).where("wanted").select(records.columns)
 
 
-def feed_of(records: DataFrame) -> DataFrame:
-    """The newest events among these records, by the text of their timestamp."""
-    shown = ["event_timestamp", "artist", "track", "playcount"]
+def feed_of(records: DataFrame, *also: str) -> DataFrame:
+    """The newest events among these records by the text of their timestamp, with `also` columns."""
+    shown = ["event_timestamp", "artist", "track", "playcount", *also]
     events = stream_events(records, *shown).select("sequence_no", "shard_id", *shown)
     return top(events, [F.coalesce("event_timestamp", F.lit("")).desc(), "sequence_no"], FEED_SIZE)
 
 
-def latest_feed(records: DataFrame, as_of: datetime) -> DataFrame:
+def latest_feed(records: DataFrame, as_of: datetime, *also: str) -> DataFrame:
     """The feed of latest events as it was at `as_of`.
 
     A first pass, which needs no payloads, finds how far the reads of quiet shards go. Payloads are
@@ -63,12 +64,13 @@ def latest_feed(records: DataFrame, as_of: datetime) -> DataFrame:
     arrived, start = F.col("arrived_at"), instant(as_utc(as_of) - FEED_RANGE)
     existing = records.where(arrived <= instant(as_of))
     quiet_until = newest(replayed(existing, start).where(arrived < start), "arrived_at")
-    return feed_of(replayed(existing.where((arrived <= quiet_until) | (arrived >= start)), start))
+    needed = existing.where((arrived <= quiet_until) | (arrived >= start))
+    return feed_of(replayed(needed, start), *also)
 
 
-def replay_latest(spark: SparkSession, stream_log: str, as_of: datetime) -> DataFrame:
-    """Answer the request for the latest events from the stream log at a path."""
-    return latest_feed(read_source(spark, stream_log, "stream_records", parse=False), as_of)
+def replay_latest(spark: SparkSession, stream_log: str, as_of: datetime | None = None) -> DataFrame:
+    """Answer the request for the latest events from a stream log, by default for this moment."""
+    return latest_feed(read_source(spark, stream_log, "stream_records", parse=False), or_now(as_of))
 
 
 def field_census(records: DataFrame) -> DataFrame:

@@ -1,60 +1,171 @@
 """The JSON archive of events, under `year=/month=/day=` folders.
 
 Each task writes one file of JSON lines rather than one file per event, so the number of files
-follows the volume of data and not the number of events.
+follows the volume of data and not the number of events. A stream adds a subfolder per batch, which
+logs every delivery. Closing a day rewrites it with each event once, and then notes in one small
+file what it holds and which subfolders it supersedes; readers go by that note.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Iterable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import once
+from playtally.functions.columns import ColumnLike, once
 from playtally.functions.events import EVENT_FIELDS, event_time
 from playtally.functions.times import utc_date
+from playtally.operators.ranking import top_per_group
 from playtally.sources import files
 from playtally.sources.tables import SCHEMAS
 
 UNDATED = "undated"
 
+# What tells the versions of an event apart, if their writer knows it. The greatest is the newest.
+VERSION_ORDER = ("archived_at", "processed_at", "delivery_id", "record_no")
+
 _DAY_FOLDERS = ("year", "month", "day")
-_SCHEMA = SCHEMAS["music_events"].replace("event_timestamp", "timestamp") + ", extra variant"
+_SCHEMA = (
+    SCHEMAS["music_events"].replace("event_timestamp", "timestamp")
+    + ", extra variant, archived_at timestamp, delivery_id bigint, record_no int"
+)
+_CLOSED_BATCH = "closed"
+_CLOSING_NOTE = "_closed.json"
+
+
+class Contents(NamedTuple):
+    """What some events are, in brief. `id_ranges` has the least and greatest id by id prefix."""
+
+    rows: int
+    checksum: int
+    id_ranges: dict[str, list[str]]
+
+    def may_share_an_id(self, other: "Contents") -> bool:
+        """False only if no event can be in both."""
+        common = self.id_ranges.keys() & other.id_ranges.keys()
+        pairs = ((self.id_ranges[prefix], other.id_ranges[prefix]) for prefix in common)
+        return any(own[0] <= theirs[1] and theirs[0] <= own[1] for own, theirs in pairs)
+
+
+NO_CONTENTS = Contents(0, 0, {})
+
+
+class ArchiveDay(NamedTuple):
+    """The paths in one day's folder: from its closing, added since, and no longer needed."""
+
+    path: str
+    closed: list[str]
+    open: list[str]
+    superseded: list[str]
+    closed_contents: Contents
+
+    @property
+    def folder(self) -> str:
+        """'YYYY/MM/DD' or 'undated', as in the column of that name."""
+        parts = [part.partition("=")[2] for part in self.path.split("/")[-3:]]
+        return UNDATED if UNDATED in parts else "/".join(parts)
+
+
+def day_folder(time: ColumnLike) -> Column:
+    """The `folder` that an instant belongs in."""
+    return F.coalesce(F.translate(utc_date(time).cast("string"), "-", "/"), F.lit(UNDATED))
 
 
-def write_archive(events: DataFrame, path: str, batch: str | None = None) -> None:
-    """Archive events under the UTC date of their time; unknown fields go into an `extra` object.
+def folder_date() -> Column:
+    """The `lake_day` that a `folder` stands for, or null."""
+    return F.translate("folder", "/", "-").try_cast("date").alias("lake_day")
 
-    Without `batch` the days that the events fall on are replaced. With it only that batch's own
-    subfolder of each day is, so a stream can add to a day and can repeat a batch.
+
+def write_archive(events: DataFrame, path: str) -> None:
+    """Replace the days that these events fall on. Unknown fields go into an `extra` object."""
+    _write(_documents(events).hint("rebalance", *_DAY_FOLDERS), path, _DAY_FOLDERS)
+
+
+def add_to_archive(
+    events: DataFrame, path: str, batch: str, folders: Iterable[str] = (), regroup: bool = False
+) -> None:
+    """Add events to their days in subfolders named after a batch, which a repeat replaces.
+
+    If the `folders` of those days are given, this run may remove the subfolders once they are
+    superseded. `regroup` gives events that are in no order of time few files per day.
     """
-    fields = [F.col(name).alias(field) for name, (field, _) in EVENT_FIELDS.items()]
-    if "extra" in events.columns:
-        fields.append(F.try_parse_json("extra").alias("extra"))
-    dated = events.withColumn("date", once(F.split(utc_date(event_time()).cast("string"), "-")))
-    folders = {
-        name: F.coalesce(F.get("date", index), F.lit(UNDATED))
-        for index, name in enumerate(_DAY_FOLDERS)
-    }
-    if batch is not None:
-        folders["batch"] = F.lit(batch)
-    documents = dated.select(*fields, *(value.alias(name) for name, value in folders.items()))
-    if batch is None:
-        # A stream's batch covers one or two days, but an export is in no order of time.
-        documents = documents.hint("rebalance", *_DAY_FOLDERS)
-    writer = documents.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*folders).json(path)
+    for folder in folders:
+        files.claim(events.sparkSession, _batch_path(path, folder, batch))
+    documents = _documents(events).withColumn("batch", F.lit(batch))
+    documents = documents.hint("rebalance", *_DAY_FOLDERS) if regroup else documents
+    _write(documents, path, (*_DAY_FOLDERS, "batch"))
+
+
+def close_archive_days(spark: SparkSession, path: str, days: list[ArchiveDay]) -> None:
+    """Rewrite these days with the events whose newest version they hold.
+
+    The days take effect one by one, oldest first, so a stop between two of them leaves every event
+    in place and none in two closed days. What a stream adds meanwhile stays open.
+    """
+    folders, batch = [day.folder for day in days], f"{_CLOSED_BATCH}-{uuid.uuid4().hex}"
+    others = [day for day in archive_days(spark, path) if day.folder not in folders]
+    later = [day for day in others if day.folder > min(folders)]
+    events = _current(spark, days + later).where(F.col("folder").isin(folders))
+    add_to_archive(events, path, batch, folders, regroup=True)
+    written = (_batch_path(path, folder, batch) for folder in folders)
+    filled = [own for own in written if files.exists(spark, own)]
+    contents = contents_by_day(read_archive_paths(spark, filled))
+    for day in sorted(days):
+        names = [own.rpartition("/")[2] for own in day.closed + day.open + day.superseded]
+        superseded = sorted({*names, *_closing_note(spark, day.path)["superseded"]})
+        note = {
+            "closed": f"batch={batch}",
+            "contents": contents.get(day.folder, NO_CONTENTS),
+            "superseded": superseded,
+        }
+        files.write_text(spark, files.join(day.path, _CLOSING_NOTE), json.dumps(note))
+
+
+def contents_by_day(events: DataFrame) -> dict[str, Contents]:
+    """The contents of each `folder`. The checksum covers id, artist, track and play count."""
+    parts = events.groupBy("folder", F.left("event_id", F.lit(2))).agg(
+        F.count("*"),
+        F.bit_xor(F.xxhash64("event_id", "artist", "track", "playcount")),
+        F.array(F.min("event_id"), F.max("event_id")),
+    )
+    days: dict[str, Contents] = {}
+    for folder, prefix, rows, checksum, ids in parts.collect():
+        known = days.get(folder, NO_CONTENTS)
+        ranges = known.id_ranges | ({} if prefix is None else {prefix: ids})
+        days[folder] = Contents(known.rows + rows, known.checksum ^ checksum, ranges)
+    return days
 
 
 def is_archive(spark: SparkSession, path: str) -> bool:
-    """Whether `write_archive` has written to this folder."""
+    """Whether this module has written to the folder."""
     return any(name.startswith("year=") for name in files.names_in(spark, path))
 
 
+def archive_days(spark: SparkSession, path: str) -> list[ArchiveDay]:
+    """All days of an archive in order; none if it does not exist."""
+    paths = [path]
+    for level in _DAY_FOLDERS:
+        below = ((parent, name) for parent in paths for name in files.names_in(spark, parent))
+        paths = [files.join(parent, name) for parent, name in below if name.startswith(f"{level}=")]
+    return [_inspect_day(spark, day) for day in sorted(paths)]
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived events with the `folder` they lie in: 'YYYY/MM/DD' or 'undated'.
+    """Every archived version of every event, with the `folder` it lies in."""
+    days = archive_days(spark, path)
+    return read_archive_paths(spark, [own for day in days for own in day.closed + day.open])
 
-    Exported days have one level of folders less than streamed ones, so the day is taken from each
-    file's path. A filter on `folder` still keeps the files of other days from being opened.
-    """
-    events = spark.read.schema(_SCHEMA).json(path, recursiveFileLookup=True)
+
+def archived_events(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_archive`, with only the newest version of each `event_id`."""
+    return _current(spark, archive_days(spark, path))
+
+
+def read_archive_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines at some paths of an archive. A filter on `folder` keeps other days unopened."""
+    events = spark.read.schema(_SCHEMA).json(paths, recursiveFileLookup=True)
     year, month, day = (
         F.substring_index(F.substring_index("_metadata.file_path", f"/{name}=", -1), "/", 1)
         for name in _DAY_FOLDERS
@@ -62,3 +173,59 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     folder = F.when(year == UNDATED, UNDATED).otherwise(F.concat_ws("/", year, month, day))
     located = events.withColumns({"extra": F.to_json("extra"), "folder": folder})
     return located.withColumnRenamed("timestamp", "event_timestamp")
+
+
+def _current(spark: SparkSession, days: list[ArchiveDay]) -> DataFrame:
+    """Closed days hold no event twice, so only those that an open batch repeats are compared."""
+    closed = read_archive_paths(spark, [own for day in days for own in day.closed])
+    if not (open_paths := [own for day in days for own in day.open]):
+        return closed
+    added = read_archive_paths(spark, open_paths)
+    ids = added.select("event_id").distinct()
+    versions = added.unionByName(closed.join(ids, "event_id", "left_semi"))
+    newest = top_per_group(versions, ["event_id"], [F.desc(name) for name in VERSION_ORDER], 1)
+    return closed.join(ids, "event_id", "left_anti").unionByName(newest.drop("position"))
+
+
+def _inspect_day(spark: SparkSession, path: str) -> ArchiveDay:
+    note, day = _closing_note(spark, path), ArchiveDay(path, [], [], [], NO_CONTENTS)
+    superseded = set(note["superseded"])
+    for name in files.names_in(spark, path):
+        if name == note["closed"]:
+            day.closed.append(files.join(path, name))
+            day = day._replace(closed_contents=Contents(*note["contents"]))
+        elif name in superseded or name.startswith(f"batch={_CLOSED_BATCH}-"):
+            day.superseded.append(files.join(path, name))
+        elif not name.startswith(("_", ".")):
+            day.open.append(files.join(path, name))
+    return day
+
+
+def _closing_note(spark: SparkSession, day_path: str) -> dict:
+    path = files.join(day_path, _CLOSING_NOTE)
+    if not files.exists(spark, path):
+        return {"closed": None, "superseded": []}
+    return json.loads(files.read_text(spark, path))
+
+
+def _batch_path(path: str, folder: str, batch: str) -> str:
+    values = [UNDATED] * len(_DAY_FOLDERS) if folder == UNDATED else folder.split("/")
+    return files.join(path, *map("=".join, zip(_DAY_FOLDERS, values)), f"batch={batch}")
+
+
+def _documents(events: DataFrame) -> DataFrame:
+    fields = [F.col(name).alias(field) for name, (field, _) in EVENT_FIELDS.items()]
+    if "extra" in events.columns:
+        fields.append(F.try_parse_json("extra").alias("extra"))
+    fields += [name for name in VERSION_ORDER if name in set(events.columns) - set(EVENT_FIELDS)]
+    dated = events.withColumn("date", once(F.split(day_folder(event_time()), "/")))
+    folders = (
+        F.coalesce(F.get("date", index), F.lit(UNDATED)).alias(name)
+        for index, name in enumerate(_DAY_FOLDERS)
+    )
+    return dated.select(*fields, *folders)
+
+
+def _write(documents: DataFrame, path: str, folders: Iterable[str]) -> None:
+    writer = documents.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*folders).json(path)

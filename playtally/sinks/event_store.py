@@ -81,8 +81,10 @@ def enrich(records: DataFrame, *carried: str) -> DataFrame:
 
     The id is derived from the record's place in the stream, so a redelivered record replaces its
     earlier self. A record without a sequence number is identified by its place in its delivery.
+    Records that did not come through the stream bring an `event_id` of their own.
     """
     event_id = F.coalesce(
+        "event_id" if "event_id" in records.columns else F.lit(None),
         F.concat(F.lit("seq-"), "sequence_no"),
         F.concat_ws("-", F.lit("call"), "delivery_id", "record_no"),
     )

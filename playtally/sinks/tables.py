@@ -53,6 +53,9 @@ class _Segment(NamedTuple):
         """Each attempt gets its own folder, so it never meets the files of a failed one."""
         return cls(first, last, uuid.uuid4().hex[:8], commit)
 
+    def covers(self, other: "_Segment") -> bool:
+        return self.first <= other.first and other.last <= self.last
+
 
 class _CommitTable:
     """A folder of commits. Compaction sorts by `order_by`, so that filters can skip files."""
@@ -62,7 +65,6 @@ class _CommitTable:
         self.path = path
         self._schema = StructType.fromDDL(schema)
         self._order_by = order_by
-        self._own = files.OwnFolders(spark)
         self._superseded_at: dict[str, float] = {}
 
     def exists(self) -> bool:
@@ -77,6 +79,20 @@ class _CommitTable:
         """The rows as of now. Later commits do not change the returned DataFrame."""
         return self._scan(self._live())
 
+    def folders(self) -> list[str]:
+        """All completed folders, superseded ones included."""
+        return [self._folder(segment) for segment in self._listed() if self._is_complete(segment)]
+
+    def superseded(self) -> list[str]:
+        """The folders that no read from now on will open."""
+        live = self._live()
+        covered = (s for s in self._listed() if any(own.covers(s) for own in live))
+        return [self._folder(segment) for segment in covered if segment not in live]
+
+    def reclaim(self) -> list[str]:
+        """Remove this run's superseded folders now. Returns those of other runs, which stay."""
+        return [path for path in self.superseded() if not files.release(self.spark, path)]
+
     def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
         if not segments:
             return self.spark.createDataFrame([], self._schema).limit(0)
@@ -110,11 +126,11 @@ class _CommitTable:
 
     def _write(self, segment: _Segment, rows: DataFrame, replaces: Sequence[_Segment] = ()) -> None:
         folder = self._folder(segment)
-        self._own.claim(folder)
+        files.claim(self.spark, folder)
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
         typed.write.options(**_MARK_SUCCESS).parquet(folder)
         if segment.commit != _COMPACTED and self._was_overtaken(segment):
-            self._own.release(folder)
+            files.release(self.spark, folder)
             raise ConcurrentWriteError(f"Another job is writing to {self.path}.")
         self._retire(replaces)
 
@@ -125,11 +141,11 @@ class _CommitTable:
     def _retire(self, segments: Sequence[_Segment]) -> None:
         """Remove superseded folders of this run once running readers have had time to finish."""
         now = time.monotonic()
-        folders = [folder for folder in map(self._folder, segments) if folder in self._own]
+        folders = filter(files.is_own, map(self._folder, segments))
         self._superseded_at.update(dict.fromkeys(folders, now))
         for folder, since in list(self._superseded_at.items()):
             if now - since > READER_GRACE.total_seconds():
-                self._own.release(folder)
+                files.release(self.spark, folder)
                 del self._superseded_at[folder]
 
     def _due_for_compaction(self) -> list[_Segment]:
@@ -168,6 +184,15 @@ class AppendTable(_CommitTable):
         return self._scan([segment])
 
 
+class TableState(NamedTuple):
+    """A keyed table at one moment: its last `version`, its `settled` folder and both its views."""
+
+    version: int
+    settled: str
+    rows: DataFrame
+    versions: DataFrame
+
+
 class KeyedTable(_CommitTable):
     """A table in which the newest row of a key replaces the older ones.
 
@@ -189,15 +214,18 @@ class KeyedTable(_CommitTable):
         self._newest_by = newest_by
 
     def read(self, narrow: Column | None = None) -> DataFrame:
-        """The current rows.
+        """The current rows. Filters on them reach the scan of the settled, oldest folder.
 
         `narrow` is applied in the scan, before the versions of a key are compared. It must hold
         for a key's newest version whenever it holds for an older one.
         """
+        return self._current(self._live(), F.lit(True) if narrow is None else narrow)
+
+    def state(self) -> TableState:
+        """`read` and `versions` of the very same commits, of which there must be one."""
         live = self._live()
-        rows = self._scan(live) if narrow is None else self._scan(live).where(narrow)
-        current = self._newest(rows) if len(live) > 1 else rows
-        return current.where(~F.col("_deleted")).drop("_version", "_deleted")
+        rows = self._current(live, F.lit(True))
+        return TableState(live[-1].last, self._folder(live[0]), rows, self._scan(live))
 
     def versions(self) -> DataFrame:
         """All stored rows, replaced ones included. Unlike `read`, this takes no shuffle."""
@@ -208,8 +236,9 @@ class KeyedTable(_CommitTable):
         if self.has(commit):
             return
         while due := self._due_for_compaction():
-            stored = self._newest(self._scan(due))
-            self._compact(due, stored.where(~F.col("_deleted")) if due[0].first == 0 else stored)
+            # Whenever the commits have doubled, all are settled, so most rows always are.
+            live = self._live()
+            self._merge(live if live[-1].last > 2 * live[0].last else due)
         changes = rows.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             removed = deletes.withColumn("_deleted", F.lit(True))
@@ -220,8 +249,42 @@ class KeyedTable(_CommitTable):
             changes = self._newest(changes)
         self._write(_Segment.new(version, version, commit), changes)
 
+    def settle(self) -> None:
+        """Merge all commits into one folder without replaced rows, which reads as a plain scan."""
+        if len(live := self._live()) > 1:
+            self._merge(live)
+
+    def _current(self, live: Sequence[_Segment], wanted: Column) -> DataFrame:
+        rows = self._scan(live[:1]).where(wanted)
+        if len(live) > 1:
+            rows = self._overlaid(rows, self._scan(live[1:]).where(wanted))
+        return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
+
+    def _merge(self, segments: Sequence[_Segment]) -> None:
+        rows = self._newest(self._scan(segments))
+        self._compact(segments, rows if segments[0].first else rows.where(~F.col("_deleted")))
+
+    def _overlaid(self, settled: DataFrame, recent: DataFrame) -> DataFrame:
+        """The newest rows of both. Only settled rows whose key was written again are compared."""
+        rewritten = recent.select(F.struct(*self._key).alias("_key"))
+        is_rewritten = F.struct(*self._key) == F.col("_key")
+        untouched = settled.join(rewritten, is_rewritten, "left_anti")
+        if self._newest_by:
+            # A settled row that is older than every recent one loses without being read.
+            age = F.col(self._newest_by[0])
+            oldest = recent.select(age).orderBy(age).limit(1).toArrow()[0].to_pylist()
+            rivals = settled if oldest == [None] else settled.where(age >= next(iter(oldest), None))
+            recent = recent.union(rivals.join(rewritten, is_rewritten, "left_semi"))
+        return untouched.union(self._newest(recent))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         """Spark applies a rank limit before the shuffle too, so a hot key stays harmless."""
         order = [F.desc(name) for name in (*self._newest_by, "_version")]
         rank = F.rank().over(Window.partitionBy(*self._key).orderBy(*order))
         return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def list_superseded(spark: SparkSession, table: str) -> None:
+    """Print the folders of any table of commits that are no longer read, for you to delete."""
+    for folder in _CommitTable(spark, table, "unread string").superseded():
+        print(folder)

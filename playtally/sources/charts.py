@@ -29,10 +29,11 @@ def usable_polls(polls: DataFrame) -> DataFrame:
     return with_entries(polls.where(F.col("http_status") < FIRST_ERROR_STATUS)).where("usable")
 
 
-def explode_entries(polls: DataFrame) -> DataFrame:
+def explode_entries(polls: DataFrame, **more_counts: str) -> DataFrame:
     """One typed row per entry of polls that have `entries`, incomplete entries included.
 
     `is_song` tells whether both names are real strings and not just the text of some other value.
+    `more_counts` names further columns and the integer fields that they are read from.
     """
     entry = F.col("entry")
     return polls.select("*", F.posexplode("entries").alias("index", "entry")).select(
@@ -46,6 +47,7 @@ def explode_entries(polls: DataFrame) -> DataFrame:
         entry_count(entry, "playcount").alias("playcount"),
         as_text(_field(entry, "url")).alias("url"),
         (entry_artist(entry).isNotNull() & entry_track(entry).isNotNull()).alias("is_song"),
+        *(entry_count(entry, field).alias(name) for name, field in more_counts.items()),
     )
 
 

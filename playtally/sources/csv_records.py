@@ -21,7 +21,7 @@ from playtally.functions.csv_text import ends_inside_quotes
 from playtally.session import configure
 from playtally.sources.workspace import materialize
 
-# A record of several lines that is longer than this has a quote that never closes. It fails the job.
+# A longer record of several lines has a quote that never closes. It fails the job.
 MAX_RECORD_BYTES = 8 * 2**20
 
 _BLANK_LINES = ["", "\r"]
@@ -86,7 +86,8 @@ class _LineJoiner:
         if self.unfinished is not None:
             texts, is_open = pa.concat_arrays([self.unfinished, texts]), np.append(True, is_open)
         bounds = np.flatnonzero(np.concatenate([[True], ~is_open[:-1], [True]]))
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), pa.scalar("\n", texts.type))
+        line_break = pa.scalar("\n", texts.type)
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), line_break)
         fits = pc.or_(pc.less_equal(pc.binary_length(joined), self._limit), np.diff(bounds) == 1)
         joined = pc.if_else(fits, joined, None)
 
@@ -101,7 +102,7 @@ class _LineJoiner:
     def course(self) -> dict:
         """How the split ends, the records that end in it, and its parts of the border records."""
         tail = None if self.unfinished is None else self.unfinished[0].as_py()
-        return {"ends_inside": self.inside, "records": self.records, "head": self.head, "tail": tail}
+        return dict(ends_inside=self.inside, records=self.records, head=self.head, tail=tail)
 
     def _states(self, opens: np.ndarray, stays: np.ndarray) -> np.ndarray:
         """Whether each line ends inside quotes. A line sets that state, flips it or leaves it."""
@@ -176,7 +177,7 @@ def _chained(summaries: DataFrame) -> DataFrame:
 
 
 def _border_records(splits: DataFrame, limit: int) -> DataFrame:
-    """The records that lie in several splits. Their parts agree in how many records precede them."""
+    """The records that lie in several splits. Their parts agree in how many records came before."""
     heads = splits.where("starts_inside AND records > 0").select("split", "ended_before", "head")
     tails = splits.where("ends_inside").selectExpr("split", "ended_before + records", "tail")
     record = Window.partitionBy("split.file", "ended_before")

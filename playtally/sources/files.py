@@ -1,7 +1,12 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+# The folders that this run created. They are the only ones that the library ever removes.
+_own_folders: set[str] = set()
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder. Unlike `pathlib`, this keeps the scheme of a URI intact."""
@@ -31,36 +36,55 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, target = _locate(spark, path)
+    stream = system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
+    """Create or replace a small text file. A reader sees the old text or the new, never a part."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
     system, target = _locate(spark, path)
-    stream = system.create(target, True)
+    if system.getUri().getScheme() == "file":
+        # A checksum file beside it could not be replaced in the same step.
+        system = system.getRawFileSystem()
+    draft = hadoop.Path(target.getParent(), f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+    if not system.rename(draft, target):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, target, options)
 
 
-class OwnFolders:
-    """The folders that this run created. They are the only ones the library ever removes."""
+def claim(spark: SparkSession, path: str) -> None:
+    """Note a folder that this run is about to create, unless something is there already."""
+    if not exists(spark, path):
+        _own_folders.add(path)
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._paths: set[str] = set()
 
-    def __contains__(self, path: str) -> bool:
-        return path in self._paths
+def is_own(path: str) -> bool:
+    """Whether this run created the folder and has not removed it."""
+    return path in _own_folders
 
-    def claim(self, path: str) -> None:
-        """Note a folder that is about to be written, unless something is there already."""
-        if not exists(self._spark, path):
-            self._paths.add(path)
 
-    def release(self, path: str) -> None:
-        """Remove a claimed folder. Any other path raises `KeyError` and is left alone."""
-        self._paths.remove(path)
-        system, target = _locate(self._spark, path)
-        system.delete(target, True)
+def release(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this run created it, and tell whether it did. Any other is left alone."""
+    if not is_own(path):
+        return False
+    system, target = _locate(spark, path)
+    system.delete(target, True)
+    _own_folders.discard(path)
+    return True
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,14 +1,47 @@
 """The event archive that holds one JSON document per file, under year, month and day folders."""
 
-from pyspark.sql import Column, DataFrame
+import re
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.documents import documents, with_document
 from playtally.functions.events import event_columns, json_names
+from playtally.functions.times import DAY
+from playtally.sources import files
+from playtally.sources.whole_files import is_table, read_files, read_folders
+
+# In a table of archive files, the paths begin with this folder.
+TABLE_ROOT = "lake/"
 
 _DAY_FOLDERS = r"(?:^|/)((?!0000)\d{4}/\d\d/\d\d)/"
 
 
+def read_documents(
+    spark: SparkSession, lake: str, days: tuple[date, date] | None = None
+) -> DataFrame:
+    """The files of an archive folder, or of a table of them, as `lake_objects`.
+
+    Given the first and the last of some `days`, the folders of other days are neither listed nor
+    read. Files that lie elsewhere stay, for the caller to date by `lake_day`.
+    """
+    if is_table(lake):
+        objects = read_files(spark, lake, "lake_objects")
+        return objects.where(~_in_folder_of_other_day(*days)) if days else objects
+    if not files.exists(spark, lake):
+        return read_files(spark, lake, "lake_objects")
+    # The folders `year=...` hold JSON lines, which are read by `sinks.archive`.
+    names = [name for name in files.names_in(spark, lake) if not name.startswith(("year=", *"._"))]
+    paths = [files.join(lake, name) for name in names if not (days and re.match(r"\d{4}$", name))]
+    if days:
+        first, last = days
+        calendar = (first + number * DAY for number in range((last - first).days + 1))
+        wanted = (files.join(lake, _folders(day)) for day in calendar)
+        paths += [path for path in wanted if files.exists(spark, path)]
+    return read_folders(spark, paths, "lake_objects")
+
+
 def lake_day() -> Column:
     """The date in a file's path, or null if there is none."""
     folders = F.regexp_extract("object_path", _DAY_FOLDERS, 1)
@@ -28,5 +61,18 @@ def inspect_lake(objects: DataFrame, *columns: str) -> DataFrame:
     return parsed.withColumns({**event_columns(*columns), "reason": reason}).drop("doc")
 
 
+def _in_folder_of_other_day(first: date, last: date) -> Column:
+    """Two ranges of paths that Parquet can skip by its statistics. The colon follows the digits."""
+    path = F.col("object_path")
+    low, start, end, high = (
+        TABLE_ROOT + rest for rest in ("0", _folders(first), f"{_folders(last)}:", ":")
+    )
+    return ((path >= low) & (path < start)) | ((path >= end) & (path < high))
+
+
+def _folders(day: date) -> str:
+    return day.isoformat().replace("-", "/")
+
+
 def _is_json_file() -> Column:
     return F.col("object_path").endswith(".json")

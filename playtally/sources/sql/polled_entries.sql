@@ -3,6 +3,7 @@ SELECT poll_id, position::INT AS position, chart_id, polled_at,
        entry ->> 'name' AS track, entry ->> '$.artist.name' AS artist,
        try_cast(trim(regexp_extract(entry -> 'listeners', '^(-?\d+|"\d+")$'), '"') AS BIGINT) AS listeners,
        try_cast(trim(regexp_extract(entry -> 'playcount', '^(-?\d+|"\d+")$'), '"') AS BIGINT) AS playcount,
+       try_cast(trim(regexp_extract(entry -> 'duration', '^(-?\d+|"\d+")$'), '"') AS BIGINT) AS duration,
        entry ->> 'url' AS url,
        coalesce(json_type(entry, 'name') = 'VARCHAR'
                 AND json_type(entry, '$.artist.name') = 'VARCHAR', false) AS is_song,

@@ -8,6 +8,11 @@ from playtally.session import configure
 from playtally.sources.tables import SCHEMAS, read_source
 
 
+def is_table(path: str) -> bool:
+    """Whether the path is a Parquet table of files rather than a folder of the files themselves."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Path, time and text of every file, in the layout of `listen_files` or `lake_objects`.
 
@@ -15,9 +20,14 @@ def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     folder (or a pattern of folders) whose files are read at every depth. A file that a later
     filter on its path rules out is never opened.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        return read_source(spark, path, table)
-    found = configure(spark).read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return read_source(spark, path, table) if is_table(path) else read_folders(spark, [path], table)
+
+
+def read_folders(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
+    """Like `read_files`, for any number of folders and files."""
+    if not paths:
+        return spark.createDataFrame([], SCHEMAS[table]).limit(0)
+    found = configure(spark).read.format("binaryFile").load(paths, recursiveFileLookup=True)
     body = F.make_valid_utf8(F.col("content").cast("string"))
     columns = StructType.fromDDL(SCHEMAS[table]).names
     return found.select("_metadata.file_path", "modificationTime", body).toDF(*columns)

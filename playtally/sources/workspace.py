@@ -1,5 +1,7 @@
 """Working folders and intermediate tables under the cluster's shared checkpoint folder."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -40,14 +42,14 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
     Whatever was computed from them must have been saved or shown by then.
     """
-    own, folder = files.OwnFolders(spark), fresh_folder(spark, "scratch")
-    own.claim(folder)
+    folder = fresh_folder(spark, "scratch")
+    files.claim(spark, folder)
     token = _scratch_folder.set(folder)
     try:
         yield
     finally:
         _scratch_folder.reset(token)
-        own.release(folder)
+        files.release(spark, folder)
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -56,6 +58,8 @@ def _application_folder(spark: SparkSession) -> str:
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="playtally-"))
+        own = tempfile.mkdtemp(prefix="playtally-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         root = context.getCheckpointDir()
     return files.join(root, "playtally", context.applicationId)

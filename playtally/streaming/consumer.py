@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.functions.columns import finite
 from playtally.functions.times import utc_date
 from playtally.session import side_by_side
-from playtally.sinks.archive import write_archive
+from playtally.sinks.archive import add_to_archive, day_folder
 from playtally.sinks.event_store import SENT_COLUMNS, enrich, event_store, quarantine_table
 from playtally.sinks.tables import AppendTable
 from playtally.sources import files
@@ -34,7 +34,10 @@ _PROGRESS_SCHEMA = (
 
 
 class Consumer:
-    """Handles batches of records that carry a `payload` and their place in a delivery."""
+    """Handles batches of records that carry a `payload` and their place in a delivery.
+
+    A source may add a `fault` to explain a record that it could not read at all.
+    """
 
     def __init__(self, spark: SparkSession, store: str, archive: str):
         self._spark = spark
@@ -50,17 +53,21 @@ class Consumer:
         decoded = decode_payloads(records, *SENT_COLUMNS).withColumn(
             "raw_data", F.when(~is_valid, F.col("raw_data"))
         )
+        if "fault" in records.columns:
+            decoded = decoded.withColumn("reason", F.coalesce("fault", "reason"))
         rows = enrich(decoded, "reason", "raw_data", "received_at").persist()
         try:
             tally = rows.agg(
                 F.count_if(is_valid).alias("stored"),
                 F.count("reason").alias("quarantined"),
                 F.avg(finite("latency_ms")).alias("mean_latency_ms"),
+                F.collect_set(day_folder("written_at")).alias("days"),
             ).first()
             writes = []
             if tally.stored:
-                writes.append(partial(self._store.upsert, commit, rows.where(is_valid)))
-                writes.append(partial(write_archive, rows.where(is_valid), self._archive, commit))
+                events = rows.where(is_valid)
+                writes.append(partial(self._store.upsert, commit, events))
+                writes.append(partial(add_to_archive, events, self._archive, commit, tally.days))
             if tally.quarantined:
                 writes.append(partial(self._quarantine.upsert, commit, rows.where(~is_valid)))
             side_by_side(self._spark, lambda write: write(), writes)
@@ -77,7 +84,7 @@ class Consumer:
             "records": records,
             "seconds": seconds,
             "records_per_second": records / seconds,
-            **tally.asDict(),
+            **{name: tally[name] for name in ("stored", "quarantined", "mean_latency_ms")},
         }
         line = self._spark.range(1, numPartitions=1).select(
             [F.lit(value).alias(name) for name, value in figures.items()]

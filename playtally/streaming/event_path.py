@@ -7,44 +7,90 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.defaults import AS_OF
+from playtally.functions.columns import safe_sum
 from playtally.functions.times import MINUTE, as_utc, instant
 from playtally.operators.ranking import best_first, top
 from playtally.plans.trending import TRENDING_MINUTES, TRENDING_SIZE
 from playtally.sinks.event_store import event_store
+from playtally.sinks.messages import Destination, as_sink
 from playtally.sources import files
-from playtally.sources.tables import StreamSource, stream_parquet, table_path
+from playtally.sources.raw_json import stream_envelope_records, stream_responses
+from playtally.sources.tables import StreamSource, table_path
 from playtally.sources.workspace import fresh_folder, materialize
 from playtally.streaming.consumer import Consumer
-from playtally.streaming.producer import EVENT_TOPIC, MESSAGE_SCHEMA, start_producer
+from playtally.streaming.producer import EVENT_TOPIC, start_producer
 from playtally.streaming.runtime import CATCH_UP, LIVE, Trigger, for_each_batch
 
+CHART_SOURCE = "chart"
+
 
 def start_event_path(
     spark: SparkSession,
     source: StreamSource,
-    messages: str,
+    messages: Destination,
     store: str,
     archive: str,
     checkpoint: str,
     trigger: Trigger = LIVE,
+    other_records: DataFrame | None = None,
 ) -> list[StreamingQuery]:
-    """Start the producer and a consumer of its messages. Each resumes from its own checkpoint."""
+    """Start the producer and a consumer of its messages. Each resumes from its own checkpoint.
+
+    A store has one writer, so a stream of `other_records` for it joins the same consumer.
+    """
     producer = start_producer(spark, source, messages, files.join(checkpoint, "producer"), trigger)
     if trigger == CATCH_UP:
         producer.awaitTermination()
-    published = stream_parquet(spark, messages, MESSAGE_SCHEMA).where(F.col("topic") == EVENT_TOPIC)
+    published = as_sink(messages).subscribe(spark).where(F.col("topic") == EVENT_TOPIC)
     records = published.select(
+        F.concat_ws("-", F.lit(CHART_SOURCE), "poll_id", "position").alias("event_id"),
         F.col("poll_id").alias("delivery_id"),
         F.col("position").alias("record_no"),
         F.col("published_at").alias("received_at"),
-        F.concat_ws("-", "poll_id", "position").alias("sequence_no"),
+        F.lit(None).cast("string").alias("sequence_no"),
         F.col("value").alias("raw_data"),
         F.col("value").cast("binary").alias("payload"),
     )
+    if other_records is not None:
+        records = records.unionByName(other_records, allowMissingColumns=True)
     handle = Consumer(spark, store, archive).handle
     return [producer, for_each_batch(records, files.join(checkpoint, "consumer"), trigger, handle)]
 
 
+def start_json_intake(
+    spark: SparkSession,
+    envelopes: str,
+    responses: str,
+    messages: Destination,
+    store: str,
+    archive: str,
+    checkpoint: str,
+    trigger: Trigger = LIVE,
+) -> list[StreamingQuery]:
+    """Feed one event store from two folders of raw JSON: record envelopes and chart responses.
+
+    Unreadable envelopes and bad records go to the store's quarantine, and unreadable responses to
+    the producer's topic of problems.
+    """
+    polls, records = stream_responses(spark, responses), stream_envelope_records(spark, envelopes)
+    return start_event_path(spark, polls, messages, store, archive, checkpoint, trigger, records)
+
+
+def read_intake(spark: SparkSession, store: str) -> DataFrame:
+    """The stored events with the kind of document, the document and the place they came from."""
+    source = F.when(F.col("event_id").startswith(CHART_SOURCE), CHART_SOURCE).otherwise("envelope")
+    events = event_store(spark, store).read()
+    return events.select(
+        source.alias("source"),
+        F.col("delivery_id").alias("document_id"),
+        F.col("record_no").alias("position"),
+        F.col("written_at").alias("processed_at"),
+        "artist",
+        "track",
+        "playcount",
+    )
+
+
 def song_activity(
     spark: SparkSession, store: str, as_of: datetime, minutes: int = TRENDING_MINUTES
 ) -> DataFrame:
@@ -55,8 +101,8 @@ def song_activity(
     events = event_store(spark, store).read()
     songs = events.groupBy(*song).agg(
         F.count("*").alias("stored_events"),
-        F.sum("playcount").alias("total_playcount"),
-        F.sum(F.when(is_recent, F.col("playcount"))).alias("recent_playcount"),
+        safe_sum("playcount").alias("total_playcount"),
+        safe_sum(F.when(is_recent, F.col("playcount"))).alias("recent_playcount"),
     )
     songs = materialize(songs, "songs")
     active = songs.where(F.col("recent_playcount").isNotNull())

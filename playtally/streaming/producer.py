@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.columns import once
 from playtally.functions.times import epoch_seconds, local_iso
+from playtally.sinks.messages import Destination, FileSink, as_sink
 from playtally.sources.charts import (
     FIRST_ERROR_STATUS,
     entry_artist,
@@ -19,14 +20,11 @@ from playtally.sources.charts import (
     with_entries,
 )
 from playtally.sources.records import stream_events
-from playtally.sources.tables import StreamSource, read_parquet, stream_source
+from playtally.sources.tables import StreamSource, stream_source
 from playtally.streaming.runtime import LIVE, Trigger, catch_up
 
 EVENT_TOPIC = "events"
 PROBLEM_TOPIC = "problems"
-MESSAGE_SCHEMA = (
-    "poll_id bigint, position int, published_at timestamp, key string, value string, topic string"
-)
 
 
 def messages(polls: DataFrame) -> DataFrame:
@@ -60,17 +58,24 @@ def messages(polls: DataFrame) -> DataFrame:
 
 
 def start_producer(
-    spark: SparkSession, source: StreamSource, output: str, checkpoint: str, trigger: Trigger = LIVE
+    spark: SparkSession,
+    source: StreamSource,
+    output: Destination,
+    checkpoint: str,
+    trigger: Trigger = LIVE,
 ) -> StreamingQuery:
-    """Publish the messages of the chart responses that are saved at `source`."""
-    published = messages(stream_source(spark, source, "chart_polls"))
-    writer = published.writeStream.format("parquet").partitionBy("topic")
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start(output)
+    """Publish the messages of the chart responses that are saved at `source`.
+
+    `output` is a folder, as `json=FOLDER` or `orc=FOLDER` if it is not to hold Parquet. From Python
+    it may be any `MessageSink`.
+    """
+    writer = as_sink(output).writer(messages(stream_source(spark, source, "chart_polls")))
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def read_topic(spark: SparkSession, output: str, topic: str = EVENT_TOPIC) -> DataFrame:
-    """The committed messages of one topic."""
-    return read_parquet(spark, output, MESSAGE_SCHEMA).where(F.col("topic") == topic)
+    """The committed messages of one topic of a folder."""
+    return FileSink.named(output).read(spark).where(F.col("topic") == topic)
 
 
 def read_published(spark: SparkSession, output: str) -> DataFrame:

@@ -38,6 +38,17 @@ def for_each_batch(
     return writer.trigger(**trigger).foreachBatch(run).start()
 
 
+def start_refresher(
+    spark: SparkSession, refresh: Callable[[], None], checkpoint: str, trigger: Trigger
+) -> list[StreamingQuery]:
+    """Call `refresh` at every trigger, whether or not data arrives; to catch up, call it once."""
+    if trigger == CATCH_UP:
+        refresh()
+        return []
+    ticks = spark.readStream.format("rate").option("numPartitions", 1).load()
+    return [for_each_batch(ticks, checkpoint, trigger, lambda commit, batch: refresh())]
+
+
 def batch_number(commit: str) -> int:
     """Which batch of its stream a commit name from `for_each_batch` stands for."""
     return int(commit.rpartition("-")[2])

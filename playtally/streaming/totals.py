@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.columns import finite, or_zero
+from playtally.functions.columns import finite, or_zero, safe_sum
 from playtally.functions.text import is_filled
 from playtally.functions.times import HOUR, slot_start
+from playtally.operators.lookups import LookupTable
 from playtally.sinks.tables import KeyedTable
 from playtally.sources.records import stream_events, stream_songs
 from playtally.sources.tables import StreamSource, read_source, stream_source
@@ -27,7 +28,7 @@ def start_artist_totals(
     events = stream_events(records, "artist", "track", "playcount")
     totals = events.groupBy("artist").agg(
         F.count("*").alias("event_count"),
-        or_zero(F.sum("playcount")).alias("total_playcount"),
+        safe_sum(or_zero("playcount")).alias("total_playcount"),
         F.max("arrived_at").alias("last_arrived_at"),
         F.max_by("track", F.struct("arrived_at", "sequence_no")).alias("last_track"),
     )
@@ -73,16 +74,18 @@ def start_live_tracks(
 ) -> StreamingQuery:
     """Keep hourly live events per song beside the song's and the artist's historic listens.
 
-    The history is counted once, when the job starts, and batches are joined with those counts.
+    The history is counted once, when the job starts. A batch reads only the counts near its keys.
     """
     listens = read_source(spark, history, "listens").where(is_filled("artist"))
-    songs = listens.groupBy("artist", "track").agg(F.count("*").alias("track_listens"))
-    songs = materialize(songs, "songs")
-    artists = songs.groupBy("artist").agg(F.sum("track_listens").alias("artist_listens"))
-    artists = materialize(artists, "artists")
+    counts = listens.groupBy("artist", "track").agg(F.count("*").alias("track_listens"))
+    songs = LookupTable(counts, ["artist", "track"])
+    counts = songs.rows.groupBy("artist").agg(F.sum("track_listens").alias("artist_listens"))
+    artists = LookupTable(counts, ["artist"])
 
     def with_history(changed: DataFrame) -> DataFrame:
-        known = changed.join(songs, ["artist", "track"], "left").join(artists, "artist", "left")
+        known = changed = materialize(changed, "changed")
+        for table in (songs, artists):
+            known = known.join(table.matching(changed), table.key, "left")
         return known.withColumn("is_new", F.col("track_listens").isNull()).fillna(0)
 
     hours = (

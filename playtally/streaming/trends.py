@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.columns import or_zero
+from playtally.functions.columns import WIDE_COUNT, or_zero, wide_sum
 from playtally.functions.documents import as_count, as_text, utf8_text, with_document
 from playtally.functions.events import UNKNOWN_NAME
-from playtally.functions.times import MINUTE, iso_time, shifted, slot_start
+from playtally.functions.times import MINUTE, from_micros, iso_time, shifted, slot_start
 from playtally.operators.pruning import TimeRanges, newest
 from playtally.operators.ranking import top_per_group, with_position
 from playtally.operators.skew import lookup
@@ -22,8 +22,9 @@ from playtally.sources.tables import StreamSource, stream_source
 from playtally.streaming.runtime import LIVE, Trigger, catch_up, for_each_batch
 
 _RANGE = timedelta(minutes=TRENDING_MINUTES)
-_PLAYS_SCHEMA = "event_time timestamp, artist string, track string, playcount bigint"
-_PENDING_SCHEMA = f"{_PLAYS_SCHEMA}, arrived_at timestamp"
+_SONG_TIME = "event_time timestamp, artist string, track string"
+_MINUTES_SCHEMA = f"{_SONG_TIME}, playcount {WIDE_COUNT}"
+_PENDING_SCHEMA = f"{_SONG_TIME}, playcount bigint, batch string"
 
 
 def start_trend_table(
@@ -31,21 +32,29 @@ def start_trend_table(
 ) -> StreamingQuery:
     """Keep a ranking of all songs of the trailing range up to date from the raw stream.
 
-    The stream's clock is its latest arrival. That never goes back, so events that are older than
-    the range can be forgotten, while those stamped ahead of it wait until the clock reaches them.
+    The stream's clock is its latest arrival, which never goes back. A batch adds to each song's sum
+    the events that enter the range and takes off those that leave it, so an event is read when it
+    crosses an edge and not in between. Events stamped ahead wait until the clock reaches them.
     """
     trend = _trend_table(spark, output)
     pending = AppendTable(spark, files.join(output, "pending"), _PENDING_SCHEMA, ["event_time"])
+    time = F.col("event_time")
 
     def handle(commit: str, records: DataFrame) -> None:
-        arrivals = records.select("arrived_at").union(pending.read().select("arrived_at"))
-        as_of = newest(arrivals, "arrived_at")
-        start = shifted(as_of, -_RANGE)
-        # The latest arrival is kept even if it holds no event, because it carries the clock.
-        needed = (F.col("event_time") >= start) | (F.col("arrived_at") == as_of)
-        pending.append(commit, _raw_plays(records).where(needed), retain=needed)
-        songs = song_totals(pending.read().where(F.col("event_time").between(start, as_of)))
-        trend.replace(commit, with_position(songs, by_plays()).withColumn("as_of", as_of))
+        before = trend.read()
+        was_at = newest(before, "as_of") if trend.exists() else from_micros(None)
+        as_of = F.greatest(newest(records, "arrived_at"), was_at)
+        old_start, start = shifted(was_at, -_RANGE), shifted(as_of, -_RANGE)
+        plays = _raw_plays(records).where(time >= start).withColumn("batch", F.lit(commit))
+        fresh = pending.append(commit, plays, retain=time >= old_start)
+        earlier = pending.read().where(F.col("batch") != commit)
+        entering = fresh.union(earlier.where(time > was_at)).where(time.between(start, as_of))
+        leaving = earlier.where(time.between(old_start, was_at) & (time < start))
+        songs = _moved_sums(before, entering, leaving)
+        # One row without a song carries the clock, also when the range is empty.
+        clock = spark.range(1, numPartitions=1).drop("id")
+        ranked = with_position(songs, by_plays()).unionByName(clock, allowMissingColumns=True)
+        trend.replace(commit, ranked.withColumn("as_of", as_of))
 
     records = stream_source(spark, source, "stream_records").select("arrived_at", "payload")
     return for_each_batch(records, checkpoint, trigger, handle)
@@ -53,7 +62,7 @@ def start_trend_table(
 
 def read_trend_table(spark: SparkSession, output: str) -> DataFrame:
     """The table that `start_trend_table` keeps."""
-    return _trend_table(spark, output).read()
+    return _trend_table(spark, output).read().where("events > 0").drop("total", "events")
 
 
 def start_sliding_trends(
@@ -65,11 +74,11 @@ def start_sliding_trends(
     windows that its events fall in, however late those events are.
     """
     windows = _window_table(spark, output)
-    minutes = AppendTable(spark, files.join(output, "minutes"), _PLAYS_SCHEMA, ["event_time"])
+    minutes = AppendTable(spark, files.join(output, "minutes"), _MINUTES_SCHEMA, ["event_time"])
 
     def handle(commit: str, plays: DataFrame) -> None:
         sums = plays.groupBy("event_time", "artist", "track").agg(
-            F.sum("playcount").alias("playcount")
+            wide_sum("playcount").alias("playcount")
         )
         touched = minutes.append(commit, sums).select("event_time").distinct()
         nearby = TimeRanges(touched, "event_time", "event_time", _RANGE)
@@ -102,10 +111,29 @@ def trending_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trend_table(spark: SparkSession, output: str) -> SnapshotTable:
-    schema = "artist string, track string, play_count bigint, position bigint, as_of timestamp"
+    schema = (
+        "artist string, track string, play_count bigint, position bigint, as_of timestamp, "
+        f"total {WIDE_COUNT}, events bigint"
+    )
     return SnapshotTable(spark, output, schema)
 
 
+def _moved_sums(songs: DataFrame, entering: DataFrame, leaving: DataFrame) -> DataFrame:
+    def changes(plays: DataFrame, sign: int) -> DataFrame:
+        amount = F.col("playcount").cast("decimal(19,0)") * sign
+        return plays.select("artist", "track", amount, F.lit(sign))
+
+    return (
+        songs.select("artist", "track", "total", "events")
+        .union(changes(entering, 1))
+        .union(changes(leaving, -1))
+        .groupBy("artist", "track")
+        .agg(F.sum("total").alias("total"), F.sum("events").alias("events"))
+        .where("events > 0")
+        .withColumn("play_count", F.col("total").try_cast("bigint"))
+    )
+
+
 def _window_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = (
         "window_start timestamp, window_end timestamp, position int, artist string, track string, "
@@ -126,7 +154,6 @@ def _raw_plays(records: DataFrame) -> DataFrame:
         name("artist"),
         name("track"),
         or_zero(as_count("doc.playcount")).alias("playcount"),
-        "arrived_at",
     )
 
 

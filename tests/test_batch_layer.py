@@ -7,7 +7,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from playtally.plans import incremental, rankings, uploads
 from playtally.plans.listen_charts import publish_daily_charts, refresh_daily_charts
@@ -99,7 +98,8 @@ def test_line_ends_and_quotes_are_read_alike_at_any_split_size(spark, data, spli
 
 
 def test_a_header_may_follow_blank_splits_and_span_several(spark, data):
-    text = "\n" * 30 + '"long\n\n\n\n\n\n\n\n\n\n\n\nnote",Artist,Track,Album\n,a,b,c\n,d,e,"open\nend'
+    header = '"long' + "\n" * 12 + 'note",Artist,Track,Album'
+    text = "\n" * 30 + header + '\n,a,b,c\n,d,e,"open\nend'
     with splits_of(spark, 9):
         listens = read_listen_csv(spark, data.file("history.csv", text))
         assert_rows(listens, [(None, "a", "b", "c"), (None, "d", "e", '"open\nend')])

@@ -58,7 +58,7 @@ def test_a_stop_between_store_and_archive_is_repaired(spark, data, monkeypatch):
 
     source = deliver(data, 1, [record("9", EVENT)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(consumer, "write_archive", unreachable)
+        patch.setattr(consumer, "add_to_archive", unreachable)
         consume(data, source)
     assert read_events(spark, data.path("store")).count() == 1
 

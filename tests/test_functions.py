@@ -75,9 +75,11 @@ def test_only_one_standard_json_object_is_a_document(spark):
 def test_no_text_can_break_out_of_the_frame_that_it_is_parsed_in(spark, check):
     escapes = ['{"a":1}],"k":[1', '{"a":1}],"ended":true} junk', '1],"items":[{"a":1}', '{"a":1}]}']
     escapes += ['1],"items":[{"_mark":"x"},{"a":1},{"_mark":"x"}]}', '{"a":1},{"_mark":"x"}]}']
-    check(documents.is_json, {**dict.fromkeys(escapes, False), '{"_mark": [1]}': True, "null": True})
+    harmless = dict.fromkeys(['{"_mark": [1]}', "null"], True)
+    check(documents.is_json, dict.fromkeys(escapes, False) | harmless)
     texts = frame(spark, "text string", list(zip([*escapes, '{"_mark": [1]}'])))
-    assert rows_of(documents.documents(texts, "text", ["a"]).select("text")) == [('{"_mark": [1]}',)]
+    kept = documents.documents(texts, "text", ["a"])
+    assert rows_of(kept.select("text")) == [('{"_mark": [1]}',)]
 
 
 def test_a_local_time_of_old_still_names_its_instant(check):

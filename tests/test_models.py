@@ -142,7 +142,8 @@ def test_churn_model_beats_idle_days_without_looking_ahead(spark, data):
     past, expected = f"{source}/part-1.parquet", rows_of(scored.drop("churned"))
     blind = churn.run_churn_model(spark, past, data.path("blind"), CHURN_CUTOFF).drop("churned")
     assert np.allclose(sorted(rows_of(blind)), sorted(expected), atol=1e-6)
-    assert_rows(churn.apply_churn_model(spark, data.path("run/model"), past, CHURN_CUTOFF), expected)
+    again = churn.apply_churn_model(spark, data.path("run/model"), past, CHURN_CUTOFF)
+    assert_rows(again, expected)
 
 
 def test_segments_are_tight_and_saved_with_their_centres(spark, sample_dir, data):

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from playtally.commands import named_queries
 from playtally.defaults import AS_OF
+from playtally.operators import lookups
 from playtally.operators.skew import lookup
 from playtally.plans.charts import chart_entries
 from playtally.plans.trending import trending_in_store
+from playtally.sinks import tables
+from playtally.sinks.event_store import event_store
 from playtally.streaming.consumer import start_consumer
 from tests.support import finish, payload, physical_plan, record, session_settings
 
@@ -69,3 +72,33 @@ def test_a_recent_range_of_the_store_skips_older_writes(spark, data, capsys):
     finish(start_consumer, data, source, data.path("store"), data.path("archive"))
     plan = physical_plan(trending_in_store(spark, data.path("store"), AS_OF), capsys)
     assert "GreaterThanOrEqual(written_at," in plan
+
+
+def test_settled_rows_of_the_store_are_filtered_in_the_scan_and_not_shuffled(spark, data, capsys):
+    store = event_store(spark, data.path("store"))
+    for commit in range(tables.FAN_IN + 4):
+        rows = spark.range(100 * commit, 100 * commit + 101, numPartitions=1).select(
+            F.col("id").cast("string").alias("event_id"),
+            F.lit(f"artist {commit}").alias("artist"),
+            F.timestamp_seconds(F.lit(commit)).alias("written_at"),
+        )
+        store.upsert(f"commit-{commit}", rows.unionByName(store.read().limit(0), True))
+
+    found = store.read().where("artist = 'artist 15'")
+    assert len(found.collect()) == 100
+    plan = physical_plan(found, capsys)
+    settled_branch = plan[plan.index("Union") : plan.index("Scan parquet")]
+    assert "LeftAnti" in settled_branch and "Exchange" not in settled_branch
+    assert "EqualTo(artist,artist 15)" in plan and "GreaterThanOrEqual(written_at," in plan
+
+
+def test_a_week_of_the_archive_is_a_range_of_paths(plan_of):
+    assert "GreaterThanOrEqual(object_path,lake/2026/10/17)" in plan_of("lake_week_report")
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, monkeypatch, capsys):
+    monkeypatch.setattr(lookups, "ROWS_PER_BUCKET", 100)
+    table = lookups.LookupTable(spark.range(1_000).withColumn("twice", 2 * F.col("id")), ["id"])
+    found = table.matching(spark.range(7, 8))
+    assert re.search(r"PartitionFilters: \[.*_bucket#\d+L = \d", physical_plan(found, capsys))
+    assert found.collect() == [(7, 14)]

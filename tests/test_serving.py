@@ -46,7 +46,7 @@ def test_the_range_of_trending_is_a_parameter(spark, store):
 
 def test_a_failing_source_spoils_only_its_own_part_of_the_snapshot(spark, data, store, results):
     output = data.path("snapshot.json")
-    write_snapshot(spark, results, store, data.path("no-samples"), AS_OF, output)
+    write_snapshot(spark, results, store, data.path("no-samples"), output, AS_OF)
     document = json.loads(Path(output).read_text())
     assert list(document) == ["system", "batch_layer", "speed_layer", "performance"]
     assert "no-samples" in document["performance"]["stream_latency"]["error"]
@@ -73,6 +73,13 @@ def test_an_answer_is_saved_with_its_header_and_returned_as_text(spark, data, st
     assert saved.read_text().startswith("name,plays,gap\n")
 
 
+def test_an_answer_of_several_files_keeps_its_order(spark, data, many_partitions):
+    sql = "SELECT id, repeat('x', 3000 - id) FROM range(3000) ORDER BY id DESC"
+    answer = sql_requests.run_request(spark, sql, data.path("answer"))
+    assert len(list(Path(data.path("answer")).glob("*/*.csv"))) > 1
+    assert [int(row.id) for row in answer.collect()] == list(reversed(range(3000)))
+
+
 @pytest.mark.parametrize(
     "sql", ["SELEC 1", "SELECT raise_error(artist) FROM music_events", "DROP VIEW music_events"]
 )

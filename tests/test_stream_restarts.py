@@ -1,5 +1,6 @@
 """Fed in pieces, out of order, with restarts and replays, a stream ends where one batch would."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,7 @@ from playtally.streaming import (
 )
 from playtally.streaming.runtime import CATCH_UP
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, at, finish
+from tests.support import assert_matches_sql, assert_rows, at, finish, payload
 
 SQL = restated_queries("playtally.streaming")
 PIECES = 3
@@ -131,7 +132,27 @@ def test_a_late_listen_joins_two_sessions_without_counting_an_artist_twice(spark
     assert_rows(sessions.read_sessions(spark, data.path("output")), [expected])
 
 
-def test_live_tracks(spark, data):
+def test_a_sum_beyond_64_bits_is_null_and_stops_no_stream(spark, data):
+    def arrive(minute: int, playcount: int) -> str:
+        time = AS_OF + timedelta(minutes=minute)
+        event = payload(timestamp=time.isoformat(), artist="a", track="t", playcount=playcount)
+        source = data.add("stream_records", [{"arrived_at": time, "payload": event}] * 2)
+        finish(trends.start_trend_table, data, source, data.path("trends"))
+        return source
+
+    source = arrive(0, 2**63 - 1)
+    assert_rows(trends.read_trend_table(spark, data.path("trends")), [("a", "t", None, 1, AS_OF)])
+    places = data.path("totals"), data.path("state")
+    totals.start_artist_totals(spark, source, *places, CATCH_UP).awaitTermination()
+    assert_rows(totals.read_artist_totals(spark, places[0]), [("a", 2, None, AS_OF, "t")])
+
+    arrive(10, 1)
+    arrive(16, 2)
+    assert trends.read_trend_table(spark, data.path("trends")).first().play_count == 6
+
+
+def test_live_tracks(spark, data, monkeypatch):
+    monkeypatch.setattr("playtally.operators.lookups.ROWS_PER_BUCKET", 30)
     history, output = data.add("listens", awkward_tables()["listens"]), data.path("output")
     run_in_pieces(data, totals.start_live_tracks, ["stream_records"], history, output)
     result = totals.read_live_tracks(spark, output)

@@ -73,15 +73,18 @@ def test_an_older_version_that_is_written_later_does_not_win(spark, data):
     assert_rows(table.read(), [("a", 5), ("b", 2)])
 
 
-def test_only_folders_of_the_same_run_are_removed(spark, data, monkeypatch):
+def test_only_folders_of_the_same_run_are_removed(spark, data, monkeypatch, new_run):
     monkeypatch.setattr(tables, "READER_GRACE", timedelta(seconds=-1))
     rows = frame(spark, SCHEMA, [("a", 1)])
     tables.SnapshotTable(spark, data.path("table"), SCHEMA).replace("inherited", rows)
+    new_run()
     table = tables.SnapshotTable(spark, data.path("table"), SCHEMA)
     table.replace("superseded", rows)
     table.replace("current", rows)
     left = {folder.name.rpartition("-")[2] for folder in Path(table.path).iterdir()}
     assert left == {"inherited", "current"}
+    (reclaimable,) = table.reclaim()
+    assert reclaimable.endswith("inherited") and Path(reclaimable).exists()
 
 
 def test_intermediate_tables_live_in_the_shared_folder_until_their_block_ends(spark):
