@@ -4,51 +4,78 @@ At each level every child draws a number from a hash of the row's key and its ow
 its weight, and the best draw wins (Weil et al., "CRUSH", 2006, with exponential draws). A child
 wins in proportion to its weight and its draw ignores its siblings. So when weights change, rows
 only enter or leave the subtrees that changed; they never move between two unchanged siblings.
+
+A shard can also be idle: it keeps its place in the tree, and a row that reaches it draws again.
+Putting such a shard into service takes rows only into it, and taking one out moves only its own.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import ColumnLike
-from playtally.llm.expressions import constant
+from playtally.llm.expressions import constant, let
 from playtally.llm.selection import uniform
 from playtally.operators.ranking import with_position
 
-# Region name -> rack name -> shard number -> weight.
-Topology = Mapping[str, Mapping[str, Mapping[int, float]]]
+# So rarely does a row reach only idle shards in all its draws. It then takes the first other one.
+GIVE_UP_CHANCE = 1e-15
 
 _LEVEL = "array<array<struct<name: string, weight: double, target: int>>>"
+_BID = "struct<wait: double, attempt: int, node: struct<name: string, weight: double, target: int>>"
+_RACE = f"struct<bids: array<{_BID}>, shard: int>"
 
 
-def even_topology(shards: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> Topology:
-    """Equal shards 0 to `shards` - 1, filling one rack and one region after the other.
+class Topology(NamedTuple):
+    """Region name -> rack name -> shard number -> weight, and the shards out of service."""
 
-    When all regions are full, one more shard opens a region and takes rows only into itself.
-    Otherwise it makes the last region heavier, and all rows that move end up in that region.
-    """
+    regions: Mapping[str, Mapping[str, Mapping[int, float]]]
+    idle: Collection[int] = ()
+
+
+def even_topology(shards: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> Topology:
+    """Equal shards 0 to `shards` - 1. The rest of the last region is idle, ready for growth."""
     regions: dict = {}
-    for shard in range(shards):
+    places = shards + -shards % (shards_per_rack * racks_per_region)
+    for shard in range(places):
         region, rack = divmod(shard // shards_per_rack, racks_per_region)
         regions.setdefault(f"region-{region}", {}).setdefault(f"rack-{rack}", {})[shard] = 1.0
-    return regions
+    return Topology(regions, range(shards, places))
 
 
 def shard_of(key: ColumnLike, topology: Topology) -> Column:
-    """The shard of a key. Null is a key like any other, and a shard of weight 0 gets nothing."""
-    node = F.lit(0)
-    for level in _levels(topology):
-        draws = F.transform(
-            F.get(constant(level, _LEVEL), node),
-            lambda child: F.struct(
-                F.log(uniform(key, child["name"])) / child["weight"],
-                child["target"].alias("target"),
-            ),
-        )
-        node = F.array_max(draws)["target"]
-    return node
+    """The shard of a key. Null is a key like any other, and a shard of weight 0 gets nothing.
+
+    Draws are waiting times and the shortest wins. A region that led to an idle shard waits once
+    more, which leaves every shard in service exactly the share of its weight.
+    """
+    serving = _weights_in_service(topology)
+    regions, *lower_levels = (constant(level, _LEVEL) for level in _levels(topology))
+
+    def bid(node: Column, attempt: Column, waited: Column | float = 0.0) -> Column:
+        wait = waited - F.log(uniform(key, node["name"], attempt)) / node["weight"]
+        return F.struct(wait, attempt, node).cast(_BID)
+
+    def descend(race: Column, winner: Column) -> Column:
+        target, attempt = winner["node"]["target"], winner["attempt"]
+        for level in lower_levels:
+            bids = F.transform(F.get(level, target), lambda child: bid(child, attempt))
+            target = F.array_min(bids)["node"]["target"]
+        again = bid(winner["node"], attempt + 1, winner["wait"])
+        return F.struct(F.array_append(F.array_remove(race["bids"], winner), again), target)
+
+    def try_once(race: Column, _: Column) -> Column:
+        tried = let(F.array_min(race["bids"]), lambda winner: descend(race, winner).cast(_RACE))
+        return F.when(race["shard"].isNull(), tried).otherwise(race)
+
+    idle_share = 1 - math.fsum(serving.values()) / _weight(topology.regions)
+    tries = math.ceil(math.log(GIVE_UP_CHANCE, idle_share)) if idle_share > 0 else 1
+    start = F.struct(F.transform(regions[0], lambda node: bid(node, F.lit(0))), F.lit(None))
+    race = F.aggregate(F.sequence(F.lit(1), F.lit(tries)), start.cast(_RACE), try_once)
+    return F.coalesce(race["shard"], F.lit(min(serving)))
 
 
 def assign_shards(
@@ -78,21 +105,33 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _weights_in_service(topology: Topology) -> dict[int, float]:
+    racks = (rack for region in topology.regions.values() for rack in region.values())
+    weights = {shard: _weight(weight) for rack in racks for shard, weight in rack.items()}
+    serving = {shard: own for shard, own in weights.items() if own and shard not in topology.idle}
+    if not serving:
+        raise ValueError("A topology needs a shard in service with a positive weight.")
+    return serving
+
+
 def _levels(topology: Topology) -> list[list[list[dict]]]:
-    """For each level, the children of each of its nodes. A `target` is a node of the next level."""
-    if not _weight(topology):
-        raise ValueError("A topology needs a shard with a positive weight.")
-    levels, nodes = [], [("", topology)]
+    """For each level, the children of each of its nodes.
+
+    A child's `target` is its place among the nodes of the next level, or its shard unless idle.
+    """
+    levels, nodes = [], [("", topology.regions)]
     while nodes:
         level, below = [], []
         for path, node in nodes:
             level.append([])
-            for label, child in node.items():
-                if weight := _weight(child):
-                    name, is_shard = f"{path}/{label}", not isinstance(child, Mapping)
-                    target = label if is_shard else len(below)
-                    level[-1].append({"name": name, "weight": weight, "target": target})
-                    below += [] if is_shard else [(name, child)]
+            for label in (label for label in node if _weight(node[label])):
+                name, child = f"{path}/{label}", node[label]
+                if isinstance(child, Mapping):
+                    target = len(below)
+                    below.append((name, child))
+                else:
+                    target = None if label in topology.idle else label
+                level[-1].append({"name": name, "weight": _weight(child), "target": target})
         levels.append(level)
         nodes = below
     return levels

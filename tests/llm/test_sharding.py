@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 import xxhash
 
-from playtally.llm.sharding import assign_shards, even_topology, shard_of, write_shards
+from playtally.llm.sharding import Topology, assign_shards, even_topology, shard_of, write_shards
 from tests.llm.support import documents, odd_rows
 from tests.support import assert_rows, physical_plan, rows_of
 
@@ -30,7 +30,8 @@ def descend(key: int, node: dict, path: str = "") -> int:
 
     def draw(label) -> float:
         seed = xxhash.xxh64_intdigest(key.to_bytes(8, "little"), 42)
-        bits = xxhash.xxh64_intdigest(f"{path}/{label}".encode(), seed) >> 12
+        seed = xxhash.xxh64_intdigest(f"{path}/{label}".encode(), seed)
+        bits = xxhash.xxh64_intdigest(bytes(4), seed) >> 12
         return math.log((bits + 0.5) / 2**52) / weight(node[label])
 
     best = max((label for label in node if weight(node[label])), key=draw)
@@ -38,7 +39,7 @@ def descend(key: int, node: dict, path: str = "") -> int:
 
 
 def test_shards_equal_a_plain_descent_and_follow_the_weights(spark):
-    placed = dict(rows_of(spark.range(20_000).select("id", shard_of("id", TREE))))
+    placed = dict(rows_of(spark.range(20_000).select("id", shard_of("id", Topology(TREE)))))
     assert all(placed[key] == descend(key, TREE) for key in range(2_000))
     shares = {shard: count / 2_000 for shard, count in Counter(placed.values()).items()}
     assert shares == pytest.approx({0: 1, 1: 3, 2: 2, 4: 1, 5: 2, 6: 1}, rel=0.08)
@@ -46,26 +47,34 @@ def test_shards_equal_a_plain_descent_and_follow_the_weights(spark):
 
 def test_a_heavier_shard_draws_rows_only_into_the_subtrees_above_it(spark):
     heavier = {**TREE, "north": {**TREE["north"], "b": {2: 4, 3: 0}}}
-    moved = {pair for pair in moves(spark, TREE, heavier) if pair[0] != pair[1]}
+    counts = moves(spark, Topology(TREE), Topology(heavier))
+    moved = {pair for pair in counts if pair[0] != pair[1]}
     assert {target for _, target in moved} == {0, 1, 2}
     assert {pair for pair in moved if pair[0] in (0, 1, 2)} == {(0, 2), (1, 2)}
 
 
-def test_a_shard_that_opens_a_region_takes_its_share_and_nothing_else_moves(spark):
-    counts = moves(spark, even_topology(24), even_topology(25))
+@pytest.mark.parametrize("shards", [1, 24, 25, 31])
+def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark, shards):
+    counts = moves(spark, even_topology(shards), even_topology(shards + 1))
     moved = {pair: count for pair, count in counts.items() if pair[0] != pair[1]}
-    assert {target for _, target in moved} == {24}
-    assert sum(moved.values()) == pytest.approx(30_000 / 25, rel=0.1)
+    assert moved.keys() == {(source, shards) for source in range(shards)}
+    assert sum(moved.values()) == pytest.approx(30_000 / (shards + 1), rel=0.1)
+
+
+def test_an_idle_shard_hands_its_rows_to_the_others_by_their_weights(spark):
+    counts = moves(spark, Topology(TREE), Topology(TREE, idle=[1]))
+    shares = {pair: count * 7 / 9_000 for pair, count in counts.items() if pair[0] != pair[1]}
+    assert shares == pytest.approx({(1, 0): 1, (1, 2): 2, (1, 4): 1, (1, 5): 2, (1, 6): 1}, rel=0.1)
 
 
 def test_slots_have_no_gaps_and_ignore_partitioning(spark, many_partitions, tmp_path, capsys):
     rows = [*odd_rows(), *((at, "text") for at in range(100, 600)), *[(5_000, "copy")] * 200]
-    assigned = assign_shards(documents(spark, rows), TREE)
+    assigned = assign_shards(documents(spark, rows), Topology(TREE))
     places = rows_of(assigned.select("doc_id", "shard", "slot"))
     sizes = Counter(shard for _, shard, _ in places)
     gapless = [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
     assert len(places) == len(rows) and sorted(place[1:] for place in places) == gapless
-    again = assign_shards(documents(spark, rows[::-1], partitions=7), TREE)
+    again = assign_shards(documents(spark, rows[::-1], partitions=7), Topology(TREE))
     assert_rows(again.select("doc_id", "shard", "slot"), places)
     assert "Python" not in physical_plan(assigned, capsys)
 
@@ -78,4 +87,4 @@ def test_slots_have_no_gaps_and_ignore_partitioning(spark, many_partitions, tmp_
 @pytest.mark.parametrize("topology", [{}, {"r": {"a": {0: 0}}}, {"r": {"a": {0: 2, 1: -1}}}])
 def test_a_tree_that_cannot_hold_rows_is_refused(spark, topology):
     with pytest.raises(ValueError, match="weight"):
-        shard_of("id", topology)
+        shard_of("id", Topology(topology))
