@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from playtally.functions.columns import ColumnLike
 from playtally.llm.expressions import whole_text
+from playtally.session import configure
 
 SLICE_BYTES = 2 * 2**20
 
@@ -28,6 +29,7 @@ def map_texts(
 
     `compute` returns one Arrow array, numpy array or list for each column of `schema`.
     """
+    configure(rows.sparkSession)
     source = rows.select(*keep, whole_text().alias("_text") if text is None else text)
     added = StructType.fromDDL(schema)
     result = StructType(source.schema.fields[:-1] + added.fields)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.functions.columns import or_zero
-from playtally.session import shuffle_width
+from playtally.session import configure, shuffle_width
 from playtally.sources.workspace import materialize
 
 
@@ -44,7 +44,7 @@ def pack(
     not depend on partitioning. A null size counts as 0, every repeated row is placed, and an
     example that exceeds a limit on its own gets a sequence to itself. No examples, no sequences.
     """
-    examples = examples.drop("sequence_id", "offset")
+    spark, examples = configure(examples.sparkSession), examples.drop("sequence_id", "offset")
     sized = examples.select(
         F.struct("*").alias("example"),
         F.struct(*key).alias("key"),
@@ -62,7 +62,7 @@ def pack(
 
     schema = StructType([pooled.schema["example"]]).add("sequence_id", "long").add("offset", "long")
     # A pool costs time rather than bytes, so Spark must not merge the partitions by their size.
-    spread = pooled.repartition(min(pools, shuffle_width(examples.sparkSession)), "pool")
+    spread = pooled.repartition(min(pools, shuffle_width(spark)), "pool")
     placed = spread.groupBy("pool").applyInArrow(pack_pool, schema)
     return placed.select("example.*", "sequence_id", "offset")
 

@@ -21,6 +21,7 @@ from playtally.llm.batches import map_texts, slices
 from playtally.llm.expressions import whole_text
 from playtally.llm.shingles import shingle_sets
 from playtally.operators.skew import lookup
+from playtally.session import configure
 
 MAX_MATCHES = 4
 
@@ -65,7 +66,7 @@ class Similarity(NamedTuple):
 def signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: its set's `size`, `least_overlap`, 128-bit `fingerprint` and longest `prefix`."""
     width = similarity.shingle_words
-    counters = docs.sparkSession.sparkContext.broadcast(shingle_counters(docs, width))
+    counters = configure(docs.sparkSession).sparkContext.broadcast(shingle_counters(docs, width))
 
     def sign(shingles: np.ndarray) -> tuple:
         overlap = similarity.least_overlap(len(shingles))

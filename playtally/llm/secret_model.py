@@ -34,6 +34,9 @@ CODE_WORDS = """
     update user value version view widget width window worker write zone
 """.split()
 
+# A huge string is scored stretch by stretch, so it is never held as single characters.
+_STRETCH = "(?s).{1,4096}"
+
 
 @dataclass(frozen=True)
 class SecretModel:
@@ -44,9 +47,12 @@ class SecretModel:
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio of a string in nats. Above 0, it is more likely random."""
         table = constant(self.log_ratios, "array<double>")
-        return F.aggregate(
-            _transitions(token), F.lit(0.0), lambda total, step: total + F.get(table, step)
-        )
+
+        def add(earlier: Column, stretch: Column) -> Column:
+            steps = _transitions(stretch)
+            return F.aggregate(steps, earlier, lambda total, step: total + F.get(table, step))
+
+        return F.aggregate(F.regexp_extract_all(token, F.lit(_STRETCH), 0), F.lit(0.0), add)
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:

@@ -24,6 +24,7 @@ from playtally.llm.batches import bounds_of, map_texts, slices
 from playtally.llm.expressions import whole_text
 from playtally.llm.pretokens import character_classes, split_pretokens
 from playtally.llm.selection import bounded_sample
+from playtally.session import configure
 
 CACHE_ENTRIES = 2**19
 MAX_CACHED_BYTES = 64
@@ -46,12 +47,12 @@ def count_tokens(
     most 36 bytes each. A null or empty text counts 0, a repeated row is answered each time, and an
     empty table gives an empty result.
     """
-    definition = Path(tokenizer_path).read_text("utf-8")
+    spark, definition = configure(docs.sparkSession), Path(tokenizer_path).read_text("utf-8")
     plain = TokenCounter(definition, LengthTable({}))
     frequent = frequent_pretokens(docs, table_entries, sample_docs)
     table = LengthTable({piece: plain.encoded_length(piece) for piece in frequent})
     # A worker keeps the value of a broadcast from task to task, and with it the counter's cache.
-    shared = docs.sparkSession.sparkContext.broadcast(TokenCounter(definition, table))
+    shared = spark.sparkContext.broadcast(TokenCounter(definition, table))
 
     def count(texts: pa.Array) -> list:
         return [pc.binary_length(texts), shared.value.count(texts)]

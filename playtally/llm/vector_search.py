@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playtally.llm.batches import flat_bytes
 from playtally.llm.bit_codes import Codes, Quantizer
 from playtally.operators.ranking import top_per_group
-from playtally.session import shuffle_width
+from playtally.session import configure, shuffle_width
 from playtally.sources.workspace import materialize
 
 
@@ -34,6 +34,7 @@ def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> Vecto
     A row takes no part if its id is null or its vector is null, empty or zero or holds a null or
     non-finite number. A repeated row counts once. Shorter vectors are read as ending in zeros.
     """
+    configure(vectors.sparkSession)
     usable = _usable(vectors)
     components = usable.select(F.posexplode("embedding").alias("axis", "value"))
     means = sorted(components.groupBy("axis").agg(F.avg("value")).collect())
@@ -91,6 +92,14 @@ def search(
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def measure_recall(index: VectorIndex, queries: DataFrame, **options) -> float:
+    """The share of the true neighbours that `search` finds, by also scoring every pair exactly."""
+    true = search(index, queries, **options | {"confidence": math.inf}).select("query_id", "vec_id")
+    compared = true.join(search(index, queries, **options), true.columns, "left")
+    found, wanted = compared.agg(F.count("rank"), F.count("*")).first()
+    return found / wanted if wanted else 1.0
+
+
 def _search_tile(
     asked: pa.Table, coded: pa.Table, quantizer: Quantizer, neighbours: int, confidence: float
 ) -> pa.Table:
@@ -103,9 +112,9 @@ def _search_tile(
         codes = Codes(words, coded["scale"].to_numpy(), coded["spread"].to_numpy())
         questions = _matrix(asked["embedding"].combine_chunks(), width)
         for query_id, query in zip(asked["vec_id"].to_numpy(), questions, strict=True):
-            estimates, errors = quantizer.estimate(query, codes)
             chosen = np.flatnonzero(ids != query_id)
-            if len(chosen) > 2 * neighbours:
+            if len(chosen) > 2 * neighbours and confidence < math.inf:
+                estimates, errors = quantizer.estimate(query, codes)
                 by_estimate = np.argpartition(-estimates[chosen], 2 * neighbours)
                 likely = chosen[by_estimate[: 2 * neighbours]]
                 to_beat = np.sort(_exact(vectors[likely], query))[-neighbours]

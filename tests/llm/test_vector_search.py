@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from playtally.llm.bit_codes import Quantizer
-from playtally.llm.vector_search import build_index, search
+from playtally.llm.vector_search import build_index, measure_recall, search
 from tests.llm.brute_force import nearest
 from tests.support import assert_rows, frame
 
@@ -29,7 +29,8 @@ def test_recall_is_high_and_scores_are_exact(spark):
     points = np.float32(noise.normal(size=(2_000, 64)) * noise.uniform(0.5, 2, (2_000, 1)))
     points[::3] = points[0]
     table = frame(spark, VECTORS, [(*row, "extra") for row in enumerate(points.tolist())])
-    found = search(build_index(table), table.where("vec_id % 40 = 0"), block_rows=600).collect()
+    index, queries = build_index(table), table.where("vec_id % 40 = 0")
+    found = search(index, queries, block_rows=600).collect()
 
     true = {key: nearest(dict(enumerate(points)), key, 20) for key in range(0, 2_000, 40)}
     hits = [row for row in found if row.vec_id in dict(true[row.query_id])]
@@ -37,6 +38,7 @@ def test_recall_is_high_and_scores_are_exact(spark):
     assert all(row.score == pytest.approx(dict(true[row.query_id])[row.vec_id]) for row in hits)
     copies = sorted((row.rank, row.vec_id) for row in found if row.query_id == 0)
     assert copies == [(rank, 3 * rank) for rank in range(1, 21)]
+    assert measure_recall(index, queries, confidence=0) < measure_recall(index, queries) > 0.98
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
