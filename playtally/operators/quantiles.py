@@ -2,7 +2,7 @@
 
 Spark's own exact percentile holds all distinct values of a group in one task's memory. Here a
 coarse histogram first finds the narrow band in which each wanted place lies, and only the
-distinct values of that band are then put in order.
+distinct values of that band are then put in order, by several tasks if the band is crowded.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.operators.sequences import with_running
+from playtally.sources.workspace import materialize
+
 # Bands are logarithmic. At this resolution the values of a band differ by less than 1%.
 BANDS_PER_LOG_UNIT = 128
 
@@ -24,7 +27,7 @@ def exact_percentiles(
     """
     counts = rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("n"))
     band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * BANDS_PER_LOG_UNIT)
-    counts = counts.withColumn("band", band)
+    counts = materialize(counts.withColumn("band", band), "values")
 
     group = Window.partitionBy(*keys).orderBy("band")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -46,13 +49,9 @@ def exact_percentiles(
         .select(F.struct(*keys, "band").alias("cell"), "percentile", "place", "samples")
     )
 
-    ascending = Window.partitionBy("cell", "percentile").orderBy("value")
-    reached = (
-        counts.withColumn("cell", F.struct(*keys, "band"))
-        .join(wanted, "cell")
-        .withColumn("up_to", F.sum("n").over(ascending))
-        .where("up_to >= place")
-    )
+    in_bands = counts.withColumn("cell", F.struct(*keys, "band")).join(wanted, "cell")
+    ordered = with_running(in_bands, ["cell", "percentile"], ["value"], {"up_to": F.col("n")})
+    reached = ordered.where("up_to >= place")
     picks = [
         F.min(F.when(F.col("percentile") == percentile, F.col("value"))).alias(name)
         for name, percentile in percentiles.items()

@@ -100,28 +100,16 @@ def trailing_sums(
     """Per key and distinct time, the `total` of `value` and the number of `rows` in the last span.
 
     Both ends of the span are included. A sliding window frame would add up the whole frame again
-    for every row. Here each moment enters once and leaves once, so the work stays linear. Time is
-    cut into slots exactly as long as a moment stays in the sum: a slot opens with all of the one
-    before, and all of that leaves before it closes, so no slot needs to hear from another.
+    for every row. Here each moment enters once and leaves once, so the work stays linear.
     """
-    stay = micros(span) + 1
     moments = rows.groupBy(*keys, F.unix_micros(time).alias("_at")).agg(
         wide_sum(value).alias("total"), F.count("*").alias("rows")
     )
-    changes = (
-        moments.withColumn("_leaves", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("_at", F.col("_at") + F.col("_leaves") * F.lit(stay).cast("bigint"))
-        .withColumn("_slot", F.col("_at") - F.pmod("_at", F.lit(stay)))
-    )
-    slot = Window.partitionBy(*keys, "_slot").orderBy("_at")
-    whole_slot = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def trailing(name: str) -> Column:
-        opening = F.sum(F.col(name) * F.col("_leaves")).over(whole_slot)
-        change = F.sum(F.col(name) * (1 - 2 * F.col("_leaves"))).over(slot)
-        return (opening + change).try_cast("bigint").alias(name)
-
-    sums = changes.select(*keys, "_at", "_leaves", trailing("total"), trailing("rows"))
-    return sums.where("_leaves = 0").select(
-        *keys, F.timestamp_micros("_at").alias(time), "total", "rows"
+    sign, stay = F.col("_sign"), micros(span) + 1
+    changes = moments.withColumn("_sign", F.explode(F.lit([1, -1]))).withColumn(
+        "_at", F.when(sign < 0, F.col("_at") + stay).otherwise(F.col("_at"))
     )
+    signed = {name: F.col(name) * sign for name in ("total", "rows")}
+    sums = with_running(changes, keys, ["_at", "_sign"], signed).where(sign > 0)
+    total = F.col("total").try_cast("bigint")
+    return sums.select(*keys, F.timestamp_micros("_at").alias(time), total, "rows")

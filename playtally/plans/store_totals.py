@@ -24,7 +24,8 @@ class StoreTotals:
         if not self._store.exists():
             export = read_events(self._store.spark, self._store.path)
             return _summed(_contributions(export, 1)).drop("counted")
-        seen, state = self._seen, self._store.state()
+        # If this update fails, the next one starts afresh.
+        seen, state, self._seen = self._seen, self._store.state(), None
         if not seen or seen.settled != state.settled:
             self._totals.replace(unique_commit("count"), _summed(_contributions(state.rows, 1)))
         elif seen.version != state.version:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from playtally.session import build_session
+from playtally.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
 from tests.support import DataFolder, session_settings
 
@@ -40,6 +41,15 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return folder.root
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    folder = DataFolder(spark, tmp_path_factory.mktemp("empty"))
+    for table in SCHEMAS:
+        folder.add(table, [])
+    return folder.root
+
+
 @pytest.fixture
 def low_thresholds(monkeypatch):
     """Make the busiest keys and longest files of small tables count as hot and as long."""
