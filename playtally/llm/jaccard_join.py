@@ -28,7 +28,8 @@ from playtally.llm.selection import with_ids, without_ids
 from playtally.llm.shingles import shingle_sets
 from playtally.operators.graphs import connected_components
 from playtally.operators.skew import lookup
-from playtally.sources.workspace import materialize
+from playtally.sinks.parquet import save_table
+from playtally.sources.workspace import fresh_folder, materialize, scratch_space
 
 # A longer posting list is searched in tiles of about this size, by different tasks.
 TILE_POSTINGS = 512
@@ -44,20 +45,11 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
     no shingles and links with nothing. Rows without an id take no part and have no component. An
     id stands for one text; a repeated row is answered each time. An empty table stays empty.
     """
-    similarity = Similarity.of(shingle_words, threshold)
-    members, postings = _index(docs, similarity)
-    first_links = _verified(_central_candidates(postings, similarity), docs, similarity)
-    groups = connected_components(first_links)
-    grouped = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    grouped = grouped.withColumn("group", F.coalesce("component", "doc_id"))
-    other_links = _verified(_candidates_across(grouped, similarity), docs, similarity)
-    if not other_links.isEmpty():
-        groups = connected_components(other_links.select("source", "target").union(groups))
-    return members.join(groups.withColumnRenamed("node", "original"), "original", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "original").alias("component_id"),
-    )
+    similarity, spark = Similarity.of(shingle_words, threshold), docs.sparkSession
+    result = fresh_folder(spark, "groups")
+    # The working tables are as large as the corpus, so they go as soon as the groups are known.
+    with scratch_space(spark):
+        return save_table(_groups(docs, similarity), result)
 
 
 def similar_pairs(
@@ -80,6 +72,22 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return _leaders(docs, similarity_groups(docs, **options), "component_id", ["doc_id"])
 
 
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    members, postings = _index(docs, similarity)
+    first_links = _verified(_central_candidates(postings, similarity), docs, similarity)
+    groups = connected_components(first_links)
+    grouped = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    grouped = grouped.withColumn("group", F.coalesce("component", "doc_id"))
+    other_links = _verified(_candidates_across(grouped, similarity), docs, similarity)
+    if not other_links.isEmpty():
+        groups = connected_components(other_links.select("source", "target").union(groups))
+    return members.join(groups.withColumnRenamed("node", "original"), "original", "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("component", "original").alias("component_id"),
+    )
+
+
 def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Every row's `doc_id`, `size` and the `original` with its set, and the originals' postings."""
     signed = materialize(signatures(docs, similarity), "signatures")
