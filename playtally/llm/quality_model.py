@@ -17,6 +17,7 @@ WORD_BUCKETS = 128
 REPEAT_WIDTHS = (1, 2, 5)
 FEATURES = 256 + WORD_BUCKETS + len(REPEAT_WIDTHS) + 2
 MAX_NEWTON_STEPS = 40
+FIT_BLOCK_ROWS = 512
 
 
 class QualityModel(NamedTuple):
@@ -51,7 +52,7 @@ def train_quality_model(
     quality = np.array([row.quality for row in rows])
     if not 0 < quality.sum() < len(rows):
         return QualityModel(np.zeros(FEATURES), 0.0)
-    features = np.array([np.frombuffer(row.features, np.float32) for row in rows], np.float64)
+    features = np.array([np.frombuffer(row.features, np.float32) for row in rows])
     base_log_odds = math.log(quality.sum() / (len(rows) - quality.sum()))
     return QualityModel(_fit_logistic(features, quality, penalty), base_log_odds)
 
@@ -82,18 +83,27 @@ def _root_shares(values: np.ndarray, kinds: int) -> np.ndarray:
 
 
 def _fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
-    """Newton's method on the log loss with a squared penalty, halving steps that do not help."""
+    """Newton's method on the log loss with a squared penalty, halving steps that do not help.
+
+    The sample stays in single precision. Only one block at a time is widened for the sums.
+    """
+    firsts = range(0, len(features), FIT_BLOCK_ROWS)
+    blocks = [slice(first, first + FIT_BLOCK_ROWS) for first in firsts]
 
     def loss(weights: np.ndarray) -> float:
-        logits = features @ weights
+        logits = np.concatenate([features[block] @ weights for block in blocks])
         return (np.logaddexp(0, logits) - targets * logits).sum() + penalty * weights @ weights / 2
 
     weights = np.zeros(features.shape[1])
     for _ in range(MAX_NEWTON_STEPS):
-        chances = 0.5 + 0.5 * np.tanh(features @ weights / 2)
-        slope = features.T @ (chances - targets) + penalty * weights
-        scaled = features * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), slope)
+        slope, curvature = penalty * weights, penalty * np.eye(len(weights))
+        for block in blocks:
+            rows = features[block].astype(np.float64)
+            chances = 0.5 + 0.5 * np.tanh(rows @ weights / 2)
+            slope += rows.T @ (chances - targets[block])
+            rows *= np.sqrt(chances * (1 - chances))[:, None]
+            curvature += rows.T @ rows
+        step = np.linalg.solve(curvature, slope)
         if step @ slope < 1e-6:
             break
         current = loss(weights)
