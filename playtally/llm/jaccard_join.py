@@ -4,10 +4,12 @@ Equal sets are first reduced to one. Candidates are pairs with enough matches in
 prefixes (see `prefixes`), and every candidate is verified on the whole sets.
 
 A heap of near copies has quadratically many links, but a few of them connect it. So to find
-groups, each document is first compared only with the most central document of each of its posting
-lists. The full search then leaves out the pairs that are connected already.
+groups, each document is first compared only with the centre of each of its posting lists, the
+document with the fewest rarer tokens. The full search then leaves out the pairs that are connected.
 """
 
+import itertools
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.columns import ColumnLike
 from playtally.llm.batches import map_texts
 from playtally.llm.prefixes import (
     MAX_MATCHES,
@@ -37,6 +40,11 @@ TILE_POSTINGS = 512
 # The lists of a document need not have the same centre, so fewer matches with one are enough.
 CENTRAL_MATCHES = 2
 
+# While postings would probe more tiles than this, random centres are tried before the full search,
+# until that has failed so many times to halve their number.
+FEW_TILES = 3
+FRUITLESS_TRIES = 2
+
 
 def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """For each row (`doc_id`, `text`), `n_shingles` and the least id it reaches, `component_id`.
@@ -63,7 +71,7 @@ def similar_pairs(
     """
     similarity = Similarity.of(shingle_words, threshold)
     members, postings = _index(docs, similarity)
-    candidates = _candidates_across(postings.withColumn("group", F.col("doc_id")), similarity)
+    candidates = _candidates_across(_mixed_lists(postings, F.col("doc_id"), similarity), similarity)
     return _verified(candidates, docs, similarity), members.select("doc_id", "original")
 
 
@@ -74,13 +82,24 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members, postings = _index(docs, similarity)
-    first_links = _verified(_central_candidates(postings, similarity), docs, similarity)
+    first_links = _verified(_central_candidates(postings, similarity, "position"), docs, similarity)
     groups = connected_components(first_links)
-    grouped = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    grouped = grouped.withColumn("group", F.coalesce("component", "doc_id"))
-    other_links = _verified(_candidates_across(grouped, similarity), docs, similarity)
-    if not other_links.isEmpty():
-        groups = connected_components(other_links.select("source", "target").union(groups))
+
+    def regrouped(candidates: DataFrame) -> DataFrame:
+        links = _verified(candidates, docs, similarity).select("source", "target")
+        return groups if links.isEmpty() else connected_components(links.union(groups))
+
+    least_crowding, tries_left = math.inf, FRUITLESS_TRIES
+    for seed in itertools.count():
+        grouped = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        mixed = _mixed_lists(grouped, F.coalesce("component", "doc_id"), similarity)
+        crowding = mixed.where(F.col("probed_tiles") > FEW_TILES).count()
+        tries_left -= crowding > least_crowding / 2
+        if not crowding or not tries_left:
+            break
+        least_crowding, at_random = crowding, F.xxhash64("doc_id", F.lit(seed))
+        groups = regrouped(_central_candidates(mixed, similarity, at_random))
+    groups = regrouped(_candidates_across(mixed, similarity))
     return members.join(groups.withColumnRenamed("node", "original"), "original", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -115,22 +134,24 @@ def _posting() -> Column:
     return F.struct("position", "doc_id", "size", "lone", "matches")
 
 
-def _central_candidates(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Likely links: each posting is paired only with the one that has the fewest rarer tokens."""
-    centres = postings.groupBy("token").agg(F.min(_posting()).alias("found"))
+def _central_candidates(postings: DataFrame, similarity: Similarity, by: ColumnLike) -> DataFrame:
+    """Likely links: each posting is paired only with the one of its list that is first `by`."""
+    centre = F.min(F.struct(by, _posting().alias("posting")))["posting"]
+    centres = postings.groupBy("token").agg(centre.alias("found"))
     meetings = lookup(postings.select("token", _posting().alias("probe")), centres, ["token"])
     others = meetings.where("probe.doc_id != found.doc_id")
     return _enough_matches(others, similarity, CENTRAL_MATCHES)
 
 
-def _candidates_across(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """All candidates whose documents are in different `group`s. The larger set of a pair probes.
+def _mixed_lists(postings: DataFrame, group: Column, similarity: Similarity) -> DataFrame:
+    """The postings of lists with several groups, their `tile` and how many `probed_tiles`.
 
     The largest group of a list lies in tiles from 0 upwards and the rest in negative tiles. Its
     members probe only the negative ones, so they never meet each other, not even to be filtered.
+    A posting that no larger set could find in time lies in no tile.
     """
-    posting, size = _posting(), F.col("size")
-    reach = greatest_overlap(posting, posting["matches"])
+    postings, size = postings.withColumn("group", group), F.col("size")
+    reach = greatest_overlap(_posting(), F.col("matches"))
     can_be_found = similarity.reached(reach, size, size)
     parts = postings.groupBy("token", "group").agg(
         F.count_if(can_be_found).alias("entries"),
@@ -144,20 +165,29 @@ def _candidates_across(postings: DataFrame, similarity: Similarity) -> DataFrame
         F.ceil(largest["entries"] / TILE_POSTINGS).alias("main_tiles"),
         F.ceil((F.sum("entries") - largest["entries"]) / TILE_POSTINGS).alias("other_tiles"),
     )
-    mixed = lookup(postings, lists.where("groups > 1 AND main_tiles > 0"), ["token"])
-    # A token that only a document's own group has cannot be shared with another group.
-    mixed = materialize(mixed.withColumn("lone", tokens_left_out()), "mixed-lists")
-
     in_main, draw = F.col("group") == F.col("main_group"), F.xxhash64("doc_id")
     tile = F.when(in_main, F.pmod(draw, "main_tiles")).otherwise(-1 - F.pmod(draw, "other_tiles"))
-    listed = mixed.where(can_be_found).select(
-        "token", tile.alias("tile"), F.col("group").alias("found_group"), posting.alias("found")
+    probed = F.col("other_tiles") + F.when(in_main, 0).otherwise(F.col("main_tiles"))
+    can_probe = similarity.reached(reach, size, F.col("smallest"))
+    mixed = (
+        lookup(postings, lists.where("groups > 1 AND main_tiles > 0"), ["token"])
+        # A token that only a document's own group has cannot be shared with another group.
+        .withColumn("lone", tokens_left_out())
+        .withColumn("tile", F.when(can_be_found, tile))
+        .withColumn("probed_tiles", F.when(can_probe, probed))
     )
-    first, last = -F.col("other_tiles"), F.when(in_main, -1).otherwise(F.col("main_tiles") - 1)
-    can_probe = similarity.reached(reach, size, F.col("smallest")) & (first <= last)
-    probes = mixed.where(can_probe).select(
-        "token", F.explode(F.sequence(first, last)).alias("tile"), "group", posting.alias("probe")
+    return materialize(mixed.where("tile IS NOT NULL OR probed_tiles > 0"), "mixed-lists")
+
+
+def _candidates_across(mixed: DataFrame, similarity: Similarity) -> DataFrame:
+    """All candidates whose documents are in different groups. The larger set of a pair probes."""
+    listed = mixed.where("tile IS NOT NULL").select(
+        "token", "tile", F.col("group").alias("found_group"), _posting().alias("found")
     )
+    first = -F.col("other_tiles")
+    tile = F.explode(F.sequence(first, first + F.col("probed_tiles") - 1)).alias("tile")
+    probing = mixed.where("probed_tiles > 0")
+    probes = probing.select("token", tile, "group", _posting().alias("probe"))
     meetings = probes.join(listed, ["token", "tile"]).where(
         "group != found_group AND (probe.size, probe.doc_id) > (found.size, found.doc_id)"
     )

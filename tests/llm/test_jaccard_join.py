@@ -52,7 +52,9 @@ def test_odd_rows_and_a_similarity_exactly_on_the_threshold(spark):
     assert_rows(similarity_groups(documents(spark, rows), 3, 0.9), expected)
 
 
-def test_a_heap_of_near_copies_is_not_compared_pair_by_pair(spark, dice, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of candidates of each verification."""
     compared, verified = [], jaccard_join._verified
 
     def counting(candidates, *others):
@@ -60,6 +62,24 @@ def test_a_heap_of_near_copies_is_not_compared_pair_by_pair(spark, dice, monkeyp
         return verified(candidates, *others)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return compared
+
+
+def test_a_heap_whose_first_centre_fails_gets_another(spark, dice, monkeypatch, compared):
+    monkeypatch.setattr(jaccard_join, "TILE_POSTINGS", 50)
+    central = jaccard_join._central_candidates
+
+    def useless_at_first(postings, similarity, by):
+        return central(postings, similarity, by).where(F.lit(bool(compared)))
+
+    monkeypatch.setattr(jaccard_join, "_central_candidates", useless_at_first)
+    original = prose(dice, 200)
+    found = similarity_groups(documents(spark, [edited(dice, original, 1) for _ in range(600)]))
+    assert_rows(found.select("component_id"), [(0,)] * 600)
+    assert sum(compared) < 3 * 600
+
+
+def test_a_heap_of_near_copies_is_not_compared_pair_by_pair(spark, dice, compared):
     original, other = prose(dice, 200), prose(dice, 200)
     rows = list(enumerate([*(edited(dice, original, 1) for _ in range(1_500)), other, other, None]))
     docs = documents(spark, [*rows, rows[0], rows[0], rows[5]])
