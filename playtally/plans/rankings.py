@@ -12,7 +12,7 @@ from playtally.operators.ranking import best_first, top, top_per_group, with_pos
 from playtally.session import side_by_side
 from playtally.sinks.results import read_result, write_result
 from playtally.sources import files
-from playtally.sources.listen_csv import REQUIRED_COLUMNS, read_listen_csv
+from playtally.sources.listen_csv import REQUIRED_COLUMNS, read_first_listens, read_listen_csv
 from playtally.sources.tables import read_table
 from playtally.sources.workspace import fresh_folder, materialize
 
@@ -92,7 +92,7 @@ def rank_listens(spark: SparkSession, source: str, results: str) -> float:
     """
     started = time.monotonic()
     history = read_listen_csv(spark, source)
-    preview("listens", history)
+    preview("listens", read_first_listens(spark, source, history.columns))
     counts = store_rankings(history.withColumnsRenamed(REQUIRED_COLUMNS), results)
     for ranking in RANKINGS:
         rows = counts.where(F.col("ranking") == ranking)

@@ -7,7 +7,8 @@ are named, and a name that the table already has is skipped, which makes a repla
 
 Every `FAN_IN` folders of equal rank are compacted into one. A reader thus opens a logarithmic
 number of folders, and a row is rewritten a logarithmic number of times. One job writes at a time;
-of two commits that overlap, the one that ends later fails.
+of two commits that overlap, the one that ends later fails. A run removes only folders that it wrote
+itself, and `list_superseded` names the others.
 """
 
 import re

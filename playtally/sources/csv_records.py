@@ -12,7 +12,7 @@ from itertools import chain, groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,49 +24,84 @@ from playtally.sources.workspace import materialize
 # A longer record of several lines has a quote that never closes. It fails the job.
 MAX_RECORD_BYTES = 8 * 2**20
 
+HEAD_LINES = 200
+
 _BLANK_LINES = ["", "\r"]
+_WHOLE_FILE = {"starts_inside": False, "has_header": True}
+_RECORDS = "record string, is_header boolean"
 _COURSE = "struct<ends_inside: boolean, records: bigint, head: string, tail: string>"
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Each `record` of the files at a path that is not blank, and whether it `is_header`."""
-    value, limit = F.col("value"), MAX_RECORD_BYTES
-    place = F.struct(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.col("_metadata.file_block_length").alias("length"),
-    )
-    lines = (
-        configure(spark)
-        .read.text(path, lineSep="\n")
-        .select(
-            place.alias("split"),
-            (F.col("_metadata.file_block_length") < F.col("_metadata.file_size")).alias("is_part"),
-            ends_inside_quotes(value, starts_inside=False).alias("opens"),
-            ends_inside_quotes(value, starts_inside=True).alias("stays"),
-            value,
-        )
-    )
-    splits = materialize(_chained(_summaries(lines.where("is_part"), limit)), "splits")
-    # Two flags per split: the broadcast is smaller than Spark's own list of the splits.
-    starts = F.broadcast(splits.select("split", "starts_inside", "has_header"))
-    unknown = F.when(F.col("is_part"), F.raise_error(F.lit("The files changed while being read.")))
-    started = lines.join(starts, "split", "left").withColumns(
-        {
-            "starts_inside": F.coalesce("starts_inside", unknown, F.lit(False)),
-            "has_header": F.coalesce("has_header", F.lit(True)),
-        }
-    )
+    limit, lines = MAX_RECORD_BYTES, _lines(spark, path)
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in _by_split(batches):
             yield from _inner_records(parts, limit)
 
-    inner = started.mapInArrow(join_lines, "record string, is_header boolean")
+    def joined(started: DataFrame) -> DataFrame:
+        complaint = F.raise_error(F.lit("The splits of the files changed while they were read."))
+        flags = {
+            name: F.coalesce(name, F.when(F.col("is_part"), complaint).otherwise(whole_file))
+            for name, whole_file in _WHOLE_FILE.items()
+        }
+        return started.withColumns(flags).mapInArrow(join_lines, _RECORDS)
+
+    parts = lines.where(F.col("is_part") & (F.col("file_size") > _smallest_split(spark)))
+    if parts.isEmpty():
+        unknown = dict.fromkeys(_WHOLE_FILE, F.lit(None))
+        records = joined(lines.withColumns(unknown))
+    else:
+        summaries = materialize(_summaries(parts, limit), "summaries")
+        splits = materialize(_chained(summaries), "splits")
+        # Two flags per split: the broadcast is smaller than Spark's own list of the splits.
+        starts = F.broadcast(splits.select("split", *_WHOLE_FILE))
+        inner = joined(lines.join(starts, "split", "left"))
+        records = inner.union(_border_records(splits, summaries, limit))
+    return _finished(records, limit)
+
+
+def read_first_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_csv_records`, but only those that end within `HEAD_LINES` opening lines."""
+    flags = {name: F.lit(value) for name, value in {**_WHOLE_FILE, "is_part": True}.items()}
+    opening = _lines(spark, path).where("split.start = 0").withColumns(flags).head(HEAD_LINES)
+    lines = pa.Table.from_pylist([line.asDict(recursive=True) for line in opening]).to_batches()
+    found = [list(_inner_records(parts, MAX_RECORD_BYTES)) for _, parts in _by_split(lines)]
+    records = pa.Table.from_batches(chain(*found), to_arrow_schema(StructType.fromDDL(_RECORDS)))
+    return _finished(spark.createDataFrame(records), MAX_RECORD_BYTES)
+
+
+def _finished(records: DataFrame, limit: int) -> DataFrame:
     complaint = F.lit(f"A CSV record is longer than {limit} bytes. Is a quote left open?")
     record = F.coalesce("record", F.raise_error(complaint))
     record = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return inner.union(_border_records(splits, limit)).withColumn("record", record)
+    return records.withColumn("record", record)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its `split`, and whether it `opens` a quoted value or `stays` inside one."""
+    value, about = F.col("value"), F.col("_metadata")
+    split = F.struct(
+        F.xxhash64(about["file_path"]).alias("file"),
+        about["file_block_start"].alias("start"),
+        about["file_block_length"].alias("length"),
+    )
+    text = configure(spark).read.text(path, lineSep="\n")
+    return text.select(
+        split.alias("split"),
+        about["file_size"].alias("file_size"),
+        (about["file_block_length"] < about["file_size"]).alias("is_part"),
+        ends_inside_quotes(value, starts_inside=False).alias("opens"),
+        ends_inside_quotes(value, starts_inside=True).alias("stays"),
+        value,
+    )
+
+
+def _smallest_split(spark: SparkSession) -> int:
+    """Spark never splits a file of this size, so the first pass need not open one."""
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
 
 
 class _LineJoiner:
@@ -164,22 +199,31 @@ def _chained(summaries: DataFrame) -> DataFrame:
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     opens, stays = F.col("from_outside.ends_inside"), F.col("from_inside.ends_inside")
     setting = F.last(F.when(opens == stays, opens != F.col("flipped")), True).over(in_order)
-    starts_inside, has_text = F.col("starts_inside"), F.expr("records > 0 OR ends_inside")
-    course = F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
+    has_text = F.expr("records > 0 OR ends_inside")
+    without_texts = {
+        name: F.col(name).dropFields("head", "tail") for name in ("from_outside", "from_inside")
+    }
     return (
-        summaries.withColumn("flipped", F.count_if(opens & ~stays).over(in_order) % 2 == 1)
+        summaries.withColumns(without_texts)
+        .withColumn("flipped", F.count_if(opens & ~stays).over(in_order) % 2 == 1)
         .withColumn("state", F.col("flipped") != F.coalesce(setting, F.lit(False)))
         .withColumn("starts_inside", F.lag("state", default=False).over(in_order))
-        .select("split", starts_inside, F.inline(F.array(course)))
+        .select("split", "starts_inside", F.inline(F.array(_true_course())))
         .withColumn("has_header", F.count_if(has_text).over(earlier) == 0)
         .withColumn("ended_before", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
     )
 
 
-def _border_records(splits: DataFrame, limit: int) -> DataFrame:
+def _true_course() -> Column:
+    return F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
+
+
+def _border_records(splits: DataFrame, summaries: DataFrame, limit: int) -> DataFrame:
     """The records that lie in several splits. Their parts agree in how many records came before."""
-    heads = splits.where("starts_inside AND records > 0").select("split", "ended_before", "head")
-    tails = splits.where("ends_inside").selectExpr("split", "ended_before + records", "tail")
+    texts = {name: _true_course()[name] for name in ("head", "tail")}
+    cut = splits.where("starts_inside OR ends_inside").join(summaries, "split").withColumns(texts)
+    heads = cut.where("starts_inside AND records > 0").select("split", "ended_before", "head")
+    tails = cut.where("ends_inside").selectExpr("split", "ended_before + records", "tail")
     record = Window.partitionBy("split.file", "ended_before")
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(limit + 1)) + 1).over(record) - 1
     parts = F.sort_array(F.collect_list(F.when(F.col("fits"), F.struct("split.start", "text"))))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import once
 from playtally.functions.csv_text import csv_fields
 from playtally.functions.text import non_empty
-from playtally.sources.csv_records import read_csv_records
+from playtally.sources.csv_records import read_csv_records, read_first_records
 
 # The header names that a listen file must have, in exact case, and the columns they become.
 REQUIRED_COLUMNS = {"Artist": "artist", "Track": "track", "Album": "album"}
@@ -31,8 +31,20 @@ def read_listen_csv(spark: SparkSession, path: str) -> DataFrame:
     and missing fields are null, and surplus ones are ignored.
     """
     records = read_csv_records(spark, path)
+    return _as_columns(records, _header(read_first_records(spark, path)) or _header(records))
+
+
+def read_first_listens(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Some opening rows of a history that has these `columns`, without starting a read of all."""
+    return _split(read_first_records(spark, path).where("NOT is_header"), columns)
+
+
+def _header(records: DataFrame) -> list[str]:
     first = records.where("is_header").select(csv_fields("record")).first()
-    header = first[0] if first else []
+    return first[0] if first else []
+
+
+def _as_columns(records: DataFrame, header: list[str]) -> DataFrame:
     require_columns(header)
     complaint = F.concat(F.lit(f"Expected the header {header}, but found "), "record")
     is_data = (
@@ -40,8 +52,11 @@ def read_listen_csv(spark: SparkSession, path: str) -> DataFrame:
         .when(csv_fields("record") == F.lit(header), False)
         .otherwise(F.raise_error(complaint))
     )
-    split = records.where(is_data).select(once(csv_fields("record")).alias("fields"))
-    names = enumerate(_unambiguous(header))
+    return _split(records.where(is_data), _unambiguous(header))
+
+
+def _split(records: DataFrame, columns: list[str]) -> DataFrame:
+    split, names = records.select(once(csv_fields("record")).alias("fields")), enumerate(columns)
     return split.select([non_empty(F.get("fields", index)).alias(name) for index, name in names])
 
 

@@ -4,8 +4,9 @@ A file that is named `*.jsonl` or `*.ndjson`, or lies in a folder so named, hold
 line and is split between tasks. Any other file is read whole: as lines if one of them is a JSON
 object from end to end, and otherwise as one document.
 
-A document may follow a stamp of its id and ISO time, each ended by a tab. Without a stamp its time
-is that of its file and its id a hash of its place, so neither changes when a batch is replayed.
+A document may follow a stamp of its id and ISO time, each ended by a tab; in a file that is read
+whole, it then reaches to the next stamp. Without a stamp its time is that of its file and its id a
+hash of its place, so neither changes when a batch is replayed.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,8 @@ SUCCESS_STATUS = 200
 
 _LINE_FILE = r"\.(?:jsonl|ndjson)(?:[./]|\z)"
 _STAMP = r"^(-?\d+)\t(\d[^\t\n]*)\t"
-_OBJECT_LINE = rf"(?md)(?:{_STAMP}|^)\{{.*\}}\r?$"
+_BEFORE_STAMP = rf"(?md)\n(?={_STAMP})"
+_OBJECT_LINE = r"(?md)^\{.*\}\r?$"
 
 
 def stamped(document_id: ColumnLike, time: ColumnLike, text: ColumnLike) -> Column:
@@ -46,8 +48,11 @@ def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     text = F.col("text")
     whole = F.regexp_replace(text, "^\ufeff", "")
-    has_lines = whole.rlike(_OBJECT_LINE) & ~is_json(F.regexp_replace(whole, _STAMP, ""))
-    parts = F.when(has_lines, F.split(whole, "\n")).otherwise(F.array(whole))
+    parts = (
+        F.when(whole.rlike(_STAMP), F.split(whole, _BEFORE_STAMP))
+        .when(whole.rlike(_OBJECT_LINE) & ~is_json(whole), F.split(whole, "\n"))
+        .otherwise(F.array(whole))
+    )
     numbered = F.posexplode(parts).alias("line", "text")
     in_files = files_of(False).select("split", "landed_at", numbered)
     in_lines = files_of(True).withColumn("line", _line_numbers("split"))

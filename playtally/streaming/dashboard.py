@@ -4,24 +4,27 @@ import json
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.columns import or_zero
-from playtally.functions.times import MINUTE, local_text, or_now
+from playtally.functions.times import MINUTE, instant, local_text, or_now
 from playtally.plans.events import display_rows
 from playtally.plans.rankings import read_ranking
 from playtally.plans.serving import chart_bars, in_position_order, or_error
 from playtally.plans.sql_requests import SOURCE_ERRORS, top_artists_or_batch
 from playtally.plans.store_totals import StoreTotals
-from playtally.plans.stream_log import latest_feed
+from playtally.plans.stream_log import FEED_RANGE, feed_of, replayed, shard_heads
 from playtally.plans.trending import PANEL_MINUTES, panel, recent_plays, song_totals
 from playtally.session import side_by_side
 from playtally.sinks.event_store import event_store, read_events_around
+from playtally.sinks.tables import SnapshotTable, unique_commit
 from playtally.sources import files
-from playtally.sources.tables import StreamSource, read_source
+from playtally.sources.tables import SCHEMAS, StreamSource, read_source
+from playtally.sources.workspace import fresh_folder
 from playtally.streaming.consumer import start_consumer
 from playtally.streaming.runtime import CATCH_UP, LIVE, Trigger, start_refresher
 
@@ -47,6 +50,8 @@ class Dashboard:
         self._spark, self._stream_log, self._store = spark, stream_log, store
         self._rankings, self._output = rankings, output
         self._totals = StoreTotals(spark, store)
+        self._heads = SnapshotTable(spark, fresh_folder(spark, "heads"), SCHEMAS["stream_records"])
+        self._log_files: set[str] = set()
         self._summaries: dict[str, _RankingSummary] = {}
 
     def publish(self, as_of: datetime | None = None) -> None:
@@ -70,10 +75,24 @@ class Dashboard:
         files.write_text(self._spark, self._output, text)
 
     def _feed(self, as_of: datetime) -> list[dict]:
-        records = read_source(self._spark, self._stream_log, "stream_records", parse=False)
-        events = latest_feed(records, as_of, "country", "event_type")
+        log = read_source(self._spark, self._stream_log, "stream_records", parse=False)
+        arrived, start = F.col("arrived_at"), instant(as_of - FEED_RANGE)
+        recent = log.where(arrived.between(start, instant(as_of)))
+        records = replayed(recent.union(self._shard_heads(log).where(arrived < start)), start)
+        events = feed_of(records, "country", "event_type")
         return in_position_order(display_rows(events, "position"))
 
+    def _shard_heads(self, log: DataFrame) -> DataFrame:
+        """What a quiet shard shows. While the log only gains files, only those are read."""
+        present = set(log.inputFiles())
+        if present != self._log_files:
+            if self._log_files and self._log_files < present:
+                added = map(unquote, present - self._log_files)
+                log = self._heads.read().union(self._spark.read.schema(log.schema).parquet(*added))
+            self._heads.replace(unique_commit("heads"), shard_heads(log))
+            self._log_files = present
+        return self._heads.read()
+
     def _trending(self, as_of: datetime) -> list[dict]:
         return _bars(panel(self._recent_events(as_of), [as_of]), "label", "play_count")
 

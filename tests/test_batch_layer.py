@@ -52,7 +52,8 @@ def test_rankings_are_stored_in_order_as_standard_csv(spark, data, capsys):
     albums = rankings.stored_top(spark, data.path("results"), "top-albums")
     assert_rows(albums, [(1, "First", 2), (2, None, 2)])
     printed = capsys.readouterr().out
-    assert all(title in printed for title in ["Artist: string", *rankings.RANKINGS, "Ranked"])
+    assert all(title in printed for title in ["Artist: string", "decoy", *rankings.RANKINGS])
+    assert "Ranked" in printed
 
 
 def test_a_missing_column_stops_the_job_before_it_writes(spark, data):
@@ -62,6 +63,11 @@ def test_a_missing_column_stops_the_job_before_it_writes(spark, data):
     assert not Path(data.path("results")).exists()
 
 
+def test_an_empty_file_lacks_every_column(spark, data):
+    with pytest.raises(MissingColumnsError, match=r"found \[\]"):
+        read_listen_csv(spark, data.file("history.csv", ""))
+
+
 def test_a_file_with_another_header_is_not_misread(spark, data):
     data.file("history/a.csv", "Artist,Track,Album\na,b,c\n")
     data.file("history/b.csv", "Track,Artist,Album\nb,a,c\n")

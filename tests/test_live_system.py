@@ -40,7 +40,8 @@ def test_raw_files_of_every_shape_feed_one_store_across_a_replay(spark, data):
     for commit in Path(data.path("checkpoint")).glob("*/commits/*0*"):
         commit.unlink()
     data.file("calls/later/c.json", f'{numbered}\n{{"Records": null}}')
-    data.file("polls/b.json", json.dumps(chart("third"), indent=2))
+    stamp, spoilt = "7\t2026-10-26T20:00:00\t", json.dumps(chart("never")) + "\njunk"
+    data.file("polls/b.json", f"{stamp}{json.dumps(chart('third'), indent=2)}\n1{stamp}{spoilt}")
     run()
 
     stored = event_path.read_intake(spark, data.path("store")).select("source", "position", "track")
@@ -51,7 +52,7 @@ def test_raw_files_of_every_shape_feed_one_store_across_a_replay(spark, data):
     reasons = [("bad_envelope", "{cut"), ("no_data", None), ("no_records", '{"Records": null}')]
     assert_rows(set_aside.select("reason", "raw_data"), reasons)
     problems = producer.read_topic(spark, f"json={data.path('messages')}", producer.PROBLEM_TOPIC)
-    assert_rows(problems.select("key"), [("no_tracks",)])
+    assert_rows(problems.select("key"), [("no_tracks",)] * 2)
 
 
 def test_the_producer_publishes_to_a_sink_of_the_callers_own(spark, data):
@@ -102,6 +103,24 @@ def test_without_a_store_the_artists_come_from_the_stored_ranking(spark, data):
     assert_rows(shown, [("artists", "Old Hand", 2), ("tracks", "Tune", 2), ("albums", None, 2)])
 
 
+def test_the_feed_follows_a_log_that_gains_and_loses_files(spark, data):
+    def retain(shard: str) -> str:
+        old = {"sequence_no": shard, "shard_id": shard, "arrived_at": AS_OF - timedelta(hours=1)}
+        return data.add("stream_records", [{**old, "payload": payload(track=shard)}])
+
+    def shown() -> list[str]:
+        board.publish(AS_OF)
+        return [row["track"] for row in json.loads(Path(output).read_text())["sections"]["feed"]]
+
+    log, output = retain("a"), data.path("dashboard.json")
+    board = dashboard.Dashboard(spark, log, data.path("no-store"), data.path("none"), output)
+    assert shown() == ["a"]
+    retain("b")
+    assert shown() == ["a", "b"]
+    Path(log, "part-0.parquet").unlink()
+    assert shown() == ["b"]
+
+
 def test_totals_follow_the_store_through_redeliveries(spark, data):
     def deliver(delivery_id: int, minutes: int, *events: tuple) -> None:
         records = [record(key, payload(artist=name, playcount=n)) for key, name, n in events]

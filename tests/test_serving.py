@@ -1,7 +1,7 @@
 """Requests to the serving layer, above all when a source fails."""
 
 import json
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,9 +9,10 @@ import pytest
 from playtally.defaults import AS_OF
 from playtally.plans import sql_requests
 from playtally.plans.rankings import store_rankings
-from playtally.plans.serving import write_snapshot
+from playtally.plans.serving import start_snapshots, write_snapshot
 from playtally.plans.trending import trending
 from playtally.sinks.event_store import read_events
+from playtally.streaming.runtime import CATCH_UP
 from tests.support import assert_rows, rows_of
 
 
@@ -55,6 +56,16 @@ def test_a_failing_source_spoils_only_its_own_part_of_the_snapshot(spark, data,
     assert [song["play_count"] for song in document["speed_layer"]["trending_now"]] == [25, 7]
 
 
+def test_the_kept_snapshot_is_of_the_present_and_replaces_the_old_one(spark, data, store, results):
+    output, started = Path(data.file("out/snapshot.json", "old")), datetime.now(UTC)
+    with output.open() as earlier_reader:
+        places = data.path("no-samples"), str(output), data.path("state")
+        start_snapshots(spark, results, store, *places, CATCH_UP)
+        assert earlier_reader.read() == "old"
+    assert datetime.fromisoformat(json.loads(output.read_text())["system"]["updated"]) >= started
+    assert list(output.parent.iterdir()) == [output]
+
+
 def test_the_batch_ranking_answers_only_when_the_store_fails(spark, data, store, results, caplog):
     served = sql_requests.serve_top_artists(spark, store, results)
     assert_rows(served, [("sql", 1, "A", 25), ("sql", 2, "B", 7)])
