@@ -52,6 +52,8 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         firsts = np.flatnonzero(np.diff(run_of_row, prepend=-1))
         for start, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(start, end - start)
+            # Arrow would otherwise keep the peak of every operator for the life of the worker.
+            pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,11 +18,11 @@ from playtally.llm.byte_bpe import ID_TYPE, id_count
 from playtally.llm.expressions import let, whole_text
 from playtally.llm.packing import Limits
 
-TOKENIZE_SLICE_BYTES = 16 * 2**20
+TOKENIZE_SLICE_BYTES = 6 * 2**20
 WORDS_PER_CALL = 256
 
 # A worker remembers the ids of the words that it has met, in about this much memory.
-WORD_CACHE_BYTES = 64 * 2**20
+WORD_CACHE_BYTES = 32 * 2**20
 
 
 def make_examples(
@@ -87,7 +87,7 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text("utf-8")
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._cache: list[tuple[pa.Array, pa.Array]] = []
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as one binary value."""
@@ -95,25 +95,32 @@ class TextEncoder:
             each = (np.array(self._ids_of(text), ID_TYPE).tobytes() for text in texts.to_pylist())
             return pa.array(each, pa.large_binary())
         split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids = self._look_up(words.dictionary.cast(pa.large_string()))
-        return join_runs(ids.take(words.indices), split.offsets.to_numpy())
+        words, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        del split
+        ids = self._look_up(words.dictionary.cast(pa.string()))
+        return join_runs(ids.take(words.indices), bounds)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. A cache that is full starts again from these words."""
-        asked_at = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
-        places = np.full(len(words) + 1, -1)
-        places[asked_at] = np.arange(len(asked_at))
-        places, is_new = places[:-1], places[:-1] < 0
+        """The ids of distinct words. The cache holds, batch by batch, the words that were new.
+
+        Frequent words turn up early, so a full cache forgets its latest batches first.
+        """
+        places, ids, is_new = [], [], np.ones(len(words), bool)
+        if self._cache:
+            known, known_ids = map(pa.chunked_array, zip(*self._cache))
+            asked_at = pc.index_in(known, words)
+            places.append(asked_at.drop_null().to_numpy())
+            ids += known_ids.filter(asked_at.is_valid()).chunks
+            is_new[places[0]] = False
         new = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
         calls = (new.slice(first, WORDS_PER_CALL) for first in range(0, len(new), WORDS_PER_CALL))
-        known = pa.concat_arrays([self._words, new])
-        known_ids = pa.concat_arrays([self._ids, *map(self._encode_together, calls)])
-        ids = known_ids.take(places)
-        fits = known.nbytes + known_ids.nbytes <= WORD_CACHE_BYTES
-        self._words, self._ids = (known, known_ids) if fits else (words, ids)
-        return ids
+        new_ids = pa.chunked_array(map(self._encode_together, calls), pa.binary()).combine_chunks()
+        if len(new):
+            self._cache.append((new, new_ids))
+        while sum(part.nbytes for entry in self._cache for part in entry) > WORD_CACHE_BYTES:
+            self._cache.pop(max(len(self._cache) - 2, 0))
+        in_order = np.argsort(np.concatenate([*places, np.flatnonzero(is_new)]))
+        return pa.concat_arrays([*ids, new_ids]).take(in_order)
 
     def _encode_together(self, words: pa.Array) -> pa.Array:
         """One call for many words. Where a token ends in their line tells whose it is."""
@@ -121,7 +128,8 @@ class TextEncoder:
         encoding = self._tokenizer.encode(line, add_special_tokens=False)
         token_ends = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64)
         word_starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
-        return cut_bytes(np.array(encoding.ids, ID_TYPE), token_ends.searchsorted(word_starts))
+        ids = cut_bytes(np.array(encoding.ids, ID_TYPE), token_ends.searchsorted(word_starts))
+        return ids.cast(pa.binary())
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
