@@ -1,6 +1,6 @@
 """Turning documents, or prompts with their answers, into tokenized examples that can be packed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from operator import itemgetter
 from pathlib import Path
@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -35,15 +35,7 @@ def make_examples(
     `loss_tokens` (its last so many), `doc_tokens` and `ids`. A null or empty text is the end id
     alone, a repeated row gives its pieces again, and an empty table gives none.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
-
-    def encoded(rows: DataFrame, text: str, name: str, keep: Sequence[ColumnLike]) -> DataFrame:
-        def encode(texts: pa.Array) -> list[pa.Array]:
-            return [encoder.value.encode(texts)]
-
-        source = whole_text(text).alias("_text")
-        return map_texts(rows, encode, f"{name} binary", keep, source, TOKENIZE_SLICE_BYTES)
-
+    encoded = column_encoder(docs.sparkSession, tokenizer_path)
     if prompt:
         asked = encoded(docs, prompt, "asked", ["doc_id", "text"])
     else:
@@ -67,6 +59,20 @@ def make_examples(
     return pieces.select("doc_id", "start", *sizes, "ids")
 
 
+def column_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[..., DataFrame]:
+    """A function that gives the columns in `keep` and, as `name`, the ids of the column `text`."""
+    encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_path))
+
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        return [encoder.value.encode(texts)]
+
+    def encoded(rows: DataFrame, text: str, name: str, keep: Sequence[ColumnLike]) -> DataFrame:
+        source = whole_text(text).alias("_text")
+        return map_texts(rows, encode, f"{name} binary", keep, source, TOKENIZE_SLICE_BYTES)
+
+    return encoded
+
+
 def _cut(whole: Column, step: Column) -> Column:
     def pieces(ids: Column) -> Column:
         def piece(start: Column) -> Column:

@@ -24,6 +24,11 @@ def constant(value: object, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def joined_bytes(parts: Column) -> Column:
+    """A short array of binary values, end to end."""
+    return F.aggregate(parts, F.lit(b""), lambda earlier, own: F.concat(earlier, own))
+
+
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of an array of non-negative numbers.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.functions.columns import or_zero
+from playtally.llm.expressions import joined_bytes
 from playtally.session import configure, shuffle_width
 from playtally.sources.workspace import materialize
 
@@ -91,15 +92,13 @@ def place(lengths: np.ndarray, losses: np.ndarray, limits: Limits) -> tuple[np.n
     return sequences, offsets
 
 
-def assemble(placed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `ids`, unpadded, and the `segments` that they consist of."""
-    parts = F.sort_array(
-        F.collect_list(F.struct("offset", "length", "loss_tokens", "doc_id", "ids"))
-    )
-    ids = F.aggregate("parts.ids", F.lit(b""), lambda earlier, own: F.concat(earlier, own))
-    segments = F.transform("parts", lambda part: part.dropFields("ids"))
-    sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"))
-    return sequences.select("sequence_id", ids.alias("ids"), segments.alias("segments"))
+def assemble(placed: DataFrame, key: str = "doc_id", joined: Sequence[str] = ("ids",)) -> DataFrame:
+    """One row per `sequence_id`: the `joined` binary columns, unpadded, and its `segments`."""
+    part = F.struct("offset", "length", "loss_tokens", key, *joined)
+    sequences = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    contents = (joined_bytes(F.col("parts")[name]).alias(name) for name in joined)
+    segments = F.transform("parts", lambda own: own.dropFields(*joined))
+    return sequences.select("sequence_id", *contents, segments.alias("segments"))
 
 
 def _deal(rows: DataFrame, pool_size: int) -> tuple[DataFrame, int]:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm.byte_bpe import Vocabulary, decode_documents, encode_documents
+from playtally.llm.conversations import conversation_examples
 from playtally.llm.examples import make_examples
 from playtally.llm.jaccard_join import similarity_groups
 from playtally.llm.language_id import identify_languages, train_language_model
@@ -14,7 +15,13 @@ from playtally.llm.quality_rules import judge_by_rules
 from playtally.llm.secret_model import labelled_samples, train_secret_model
 from playtally.llm.secret_scan import BASE_RULES, MODEL_KIND, scan_secrets
 from playtally.llm.sharding import assign_shards, even_topology, shard_of
-from playtally.llm.tables import read_documents, read_embeddings, read_labels, tokenizer_file
+from playtally.llm.tables import (
+    read_conversations,
+    read_documents,
+    read_embeddings,
+    read_labels,
+    tokenizer_file,
+)
 from playtally.llm.token_counts import count_tokens
 from playtally.llm.vector_search import build_index, search
 
@@ -25,6 +32,9 @@ ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 # Every token of a plain document bears loss, so a lower loss limit would only force padding.
 SEQUENCE_LIMITS = Limits(tokens=2048, segments=128, loss_tokens=2048)
 
+# Fine-tuning evens out the weight of its sequences: few conversations each, and a cap on answers.
+INSTRUCTION_LIMITS = Limits(tokens=2048, segments=8, loss_tokens=1536)
+
 QUERY_EVERY, NEIGHBOURS = 20, 20
 SHARDS, RECORD_HEADER_BYTES = 24, 8
 
@@ -98,6 +108,13 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def instruction_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation's ids, its loss mask and its place in the fine-tuning sequences."""
+    turns, path = read_conversations(spark, sf_dir), tokenizer_file(PACKING_TOKENIZER)
+    examples = conversation_examples(turns, path, END_ID, INSTRUCTION_LIMITS)
+    return pack(examples, INSTRUCTION_LIMITS, key=("conv_id", "start"))
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.from_file(tokenizer_file(ENCODING_RANKS))

@@ -38,6 +38,12 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return configure(spark).read.parquet(table_path(data_dir, "embeddings"))
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per `turn` of a `conv_id`, with the `role` that spoke and its `text`."""
+    path = table_path(data_dir, "conversations")
+    return shared_out(configure(spark).read.parquet(path), path)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that TOKENIZER_DIR names.
 

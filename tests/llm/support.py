@@ -1,10 +1,13 @@
 """Small made-up corpora."""
 
 import random
+from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.llm.packing import Limits
 from tests.support import frame
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -58,11 +61,28 @@ def documents(spark: SparkSession, rows: list, partitions: int = 3) -> DataFrame
     """
     given = [row if isinstance(row, tuple) else (at, row) for at, row in enumerate(rows)]
     whole = [(*row, *[None] * (4 - len(row)), len(row[1] or "")) for row in given]
-    docs = frame(spark, DOCUMENT_SCHEMA, whole).repartition(partitions)
-    return docs.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("extra")))
+    return with_clashing_columns(frame(spark, DOCUMENT_SCHEMA, whole).repartition(partitions))
+
+
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    """The rows with a column for each of the `CLASHING_COLUMNS`."""
+    return rows.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("extra")))
 
 
 def odd_rows() -> list[tuple]:
     """The `ODD_TEXTS`, a very long text, a repeated row and a row without an id."""
     rows = list(enumerate([*ODD_TEXTS, prose(random.Random(0), 60_000)]))
     return [*rows, rows[4], (None, "text without an id")]
+
+
+def sequences_of(placed, limits: Limits) -> dict[int, list]:
+    """The pieces of each sequence in order, after checking its offsets and its limits."""
+    sequences = defaultdict(list)
+    for piece in sorted(placed.collect(), key=lambda piece: piece.offset):
+        sequences[piece.sequence_id].append(piece)
+    for pieces in sequences.values():
+        *offsets, tokens = accumulate((piece.length for piece in pieces), initial=0)
+        assert [piece.offset for piece in pieces] == offsets
+        assert tokens <= limits.tokens and len(pieces) <= limits.segments
+        assert sum(piece.loss_tokens for piece in pieces) <= limits.loss_tokens
+    return sequences

@@ -1,8 +1,5 @@
 """Examples and their packing. The prompts and answers are made up."""
 
-from collections import defaultdict
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -14,25 +11,12 @@ from playtally.llm.packing import Limits, assemble, pack, place
 from playtally.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from playtally.llm.tables import tokenizer_file
 from tests.llm.brute_force import packed
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, odd_rows, prose, sequences_of
 from tests.support import assert_rows, frame, rows_of
 
 EXAMPLES = "doc_id bigint, start bigint, length bigint, loss_tokens bigint"
 
 
-def sequences_of(placed, limits: Limits) -> dict[int, list]:
-    """The pieces of each sequence in order, after checking its offsets and its limits."""
-    sequences = defaultdict(list)
-    for piece in sorted(placed.collect(), key=lambda piece: piece.offset):
-        sequences[piece.sequence_id].append(piece)
-    for pieces in sequences.values():
-        *offsets, tokens = accumulate((piece.length for piece in pieces), initial=0)
-        assert [piece.offset for piece in pieces] == offsets
-        assert tokens <= limits.tokens and len(pieces) <= limits.segments
-        assert sum(piece.loss_tokens for piece in pieces) <= limits.loss_tokens
-    return sequences
-
-
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, COUNTING_TOKENIZER])
 def test_pieces_hold_every_id_of_the_library_once(spark, name):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), []

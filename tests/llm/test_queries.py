@@ -24,6 +24,7 @@ COLUMNS = {
     queries.quality_classifier: "doc_id text_score host_prior path_prior score kept",
     queries.token_counts: "doc_id n_bytes n_tokens over_limit",
     queries.sequence_packing: "doc_id start length ids_crc32 doc_tokens sequence_id offset",
+    queries.instruction_packing: "conv_id start length loss_tokens ids loss_mask sequence_id",
     queries.bpe_round_trip: "doc_id n_tokens ids_sha256 decoded_sha256",
     queries.nearest_neighbours: "query_id rank vec_id score",
     queries.shard_placement: "doc_id size text_crc32 law shard slot grown_shard",
@@ -36,6 +37,7 @@ def corpus_folder(spark, root, rows: list, labels: list[tuple]) -> str:
         "documents": documents(spark, rows),
         "labels": frame(spark, "doc_id bigint, quality int", labels),
         "embeddings": frame(spark, "vec_id bigint, embedding array<float>", []),
+        "conversations": frame(spark, "conv_id bigint, turn bigint, role string, text string", []),
     }
     for name, table in tables.items():
         table.write.parquet(table_path(str(root), name))
