@@ -5,6 +5,11 @@ all either drops good text or lets junk through. Here every signal is sketched p
 source, and a document is rejected if it lies far outside the quartiles of its own group. Unlike a
 percentile cut, such a fence rejects nothing in a group that has no outliers.
 
+Most clean texts have no symbols or repeats at all, so the quartiles alone would tolerate none. The
+fence therefore also allows for chance. The square root of a count has a standard error of about a
+half whatever its mean (Anscombe, 1948), so on that scale chance depends only on how long the texts
+are, and their lengths are sketched as well. No signal has a threshold of its own.
+
 Everything is a DataFrame expression. The texts are read once and never shuffled to be judged.
 """
 
@@ -27,28 +32,43 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
+# A fence allows for what chance does to a text at this quantile of its group's lengths.
+SHORT_TEXT_SHARE = 0.05
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 class Signal(NamedTuple):
-    """A ratio of two counts. `least_spread` stands in where a group's quartiles nearly coincide."""
+    """A ratio of two counts. One chance occurrence adds about `step` to the first of them."""
 
     name: str
     count: str
     per: str
-    least_spread: float
+    step: int = 1
     two_sided: bool = False
 
     def value(self) -> Column:
         return F.try_divide(self.count, self.per)
 
+    def is_outside(self, norms: Column, reach: float) -> Column:
+        """Whether the ratio's root lies more than `reach` spreads beyond the nearer quartile.
+
+        The spread combines the distance between the quartiles with the standard error of a short
+        text of the group, or of this text if it is shorter still.
+        """
+        lower, upper = (F.sqrt(norms[self.name][end]) for end in ("lower", "upper"))
+        size = F.least(self.per, norms[self.per]["short"])
+        margin = reach * F.hypot(upper - lower, F.sqrt(F.try_divide(F.lit(self.step), size)) / 2)
+        root = F.sqrt(self.value())
+        return (root > upper + margin) | ((root < lower - margin) & self.two_sided)
+
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.6, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", 0.025),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.11),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.07),
-    Signal("capitals", "n_capitals", "word_chars", 0.06),
+    Signal("word_length", "word_chars", "n_words", two_sided=True),
+    Signal("symbols", "n_symbols", "n_words"),
+    Signal("duplicate_lines", "n_dup_lines", "n_words"),
+    Signal("repeated_words", "n_repeat_words", "n_words", step=REPEAT_WINDOW),
+    Signal("capitals", "n_capitals", "word_chars"),
 )
 
 
@@ -64,8 +84,8 @@ def judge_by_rules(
     """
     measured = materialize(measure(docs), "measures")
     sketches = materialize(sketch_signals(measured, signals), "sketches")
-    limits = materialize(fences(sketches, signals, reach, min_group), "fences")
-    return apply_fences(measured, limits, signals)
+    norms = materialize(group_norms(sketches, min_group), "norms")
+    return apply_fences(measured, norms, signals, reach)
 
 
 def filter_by_rules(docs: DataFrame, **options) -> DataFrame:
@@ -84,9 +104,8 @@ def measure(docs: DataFrame) -> DataFrame:
             n_repeat_words=_repeated_words(words),
         )
 
-    def line_counts(lines: Column) -> Column:
-        repeats = F.size(lines) - F.size(F.array_distinct(lines))
-        return _longs(n_lines=F.size(lines), n_dup_lines=repeats)
+    def repeated_lines(lines: Column) -> Column:
+        return (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -98,39 +117,37 @@ def measure(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
         let(words, word_counts).alias("words"),
-        let(lines, line_counts).alias("lines"),
+        let(lines, repeated_lines).alias("n_dup_lines"),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    flat = counted.select("*", "words.*", "lines.*").drop("words", "lines")
+    flat = counted.select("*", "words.*").drop("words")
     return flat.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
 
 def sketch_signals(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """A sketch per `group` and `signal` of all texts that pass the base rules.
+    """Per `group`, a sketch of each `signal` and its divisor over texts that pass the base rules.
 
     A text counts once in its group, so a flood of copies cannot make itself the norm.
     """
+    sketched = {signal.name: signal.value() for signal in signals}
+    sketched |= {signal.per: F.col(signal.per).cast("double") for signal in signals}
     values = (
         measured.where(~F.col("base_failed"))
-        .select("group", "text_hash", *(signal.value().alias(signal.name) for signal in signals))
+        .select("group", "text_hash", *(value.alias(name) for name, value in sketched.items()))
         .distinct()
-        .unpivot("group", [signal.name for signal in signals], "signal", "value")
+        .unpivot("group", list(sketched), "signal", "value")
     )
     return quantile_sketch.sketch(values, ["group", "signal"], "value")
 
 
-def fences(
-    sketches: DataFrame, signals: Sequence[Signal], reach: float, min_group: int
-) -> DataFrame:
-    """Per `group`, a map `fences` from each signal to its `low` and `high` threshold.
+def group_norms(sketches: DataFrame, min_group: int) -> DataFrame:
+    """Per `group`, a map `norms` from all that is sketched to its quartiles and `short` quantile.
 
-    A fence lies `reach` times the spread between the quartiles beyond the nearer quartile. A group
-    of fewer than `min_group` texts takes the merged sketch of its language, or else of the corpus.
+    A group of fewer than `min_group` texts takes the merged sketch of its language, or else of the
+    corpus.
     """
-    least = F.create_map(*(F.lit(part) for s in signals for part in (s.name, s.least_spread)))
-    margin = reach * F.greatest(F.col("upper") - F.col("lower"), least[F.col("signal")])
-    low, high = F.col("lower") - margin, F.col("upper") + margin
-    fence = F.struct(low.alias("low"), high.alias("high"))
+    shares = {"short": SHORT_TEXT_SHARE, "lower": 0.25, "upper": 0.75}
+    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", F.struct(*shares))))
     levels = {"group": min_group, "language": min_group, "corpus": 0}
     keyed = sketches.withColumns(
         {"language": F.struct("group.lang"), "corpus": F.col("group").isNotNull()}
@@ -138,28 +155,23 @@ def fences(
     groups = keyed.select(*levels).distinct()
     for level, enough in levels.items():
         keys = [level, "signal"]
-        merged = quantile_sketch.merge(keyed, keys)
-        quartiles = quantile_sketch.quantiles(merged, keys, {"lower": 0.25, "upper": 0.75})
-        by_signal = F.map_from_entries(F.collect_list(F.struct("signal", fence)))
-        known = quartiles.where(F.col("count") >= enough).groupBy(level)
+        found = quantile_sketch.quantiles(quantile_sketch.merge(keyed, keys), keys, shares)
+        known = found.where(F.col("count") >= enough).groupBy(level)
         groups = groups.join(known.agg(by_signal.alias(f"of_{level}")), level, "left")
-    return groups.select("group", F.coalesce(*(f"of_{level}" for level in levels)).alias("fences"))
+    return groups.select("group", F.coalesce(*(f"of_{level}" for level in levels)).alias("norms"))
 
 
-def apply_fences(measured: DataFrame, limits: DataFrame, signals: Sequence[Signal]) -> DataFrame:
-    """Join each document with the fences of its group. Without any, the base rules decide alone.
+def apply_fences(
+    measured: DataFrame, norms: DataFrame, signals: Sequence[Signal], reach: float
+) -> DataFrame:
+    """Join each document with the norms of its group. Without any, the base rules decide alone.
 
-    Spark broadcasts the fences if they are small, and otherwise splits a hot group's partition.
+    Spark broadcasts the norms if they are small, and otherwise splits a hot group's partition.
     """
-
-    def name_if_outside(signal: Signal) -> Column:
-        fence = F.col("fences")[signal.name]
-        too_low = (signal.value() < fence["low"]) & signal.two_sided
-        return F.when(too_low | (signal.value() > fence["high"]), signal.name)
-
-    outliers = F.array_compact(F.array(*map(name_if_outside, signals)))
+    names = (F.when(signal.is_outside(F.col("norms"), reach), signal.name) for signal in signals)
+    outliers = F.array_compact(F.array(*names))
     kept = ~F.col("base_failed") & (F.size("outliers") == 0)
-    judged = measured.join(limits, "group", "left").withColumn("outliers", outliers)
+    judged = measured.join(norms, "group", "left").withColumn("outliers", outliers)
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "outliers")
 
 

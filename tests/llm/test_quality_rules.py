@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.llm import quantile_sketch
-from playtally.llm.quality_rules import COUNTS, filter_by_rules, judge_by_rules, measure
+from playtally.llm.quality_rules import COUNTS, SIGNALS, filter_by_rules, judge_by_rules, measure
 from tests.llm.brute_force import base_counts
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_rows, frame, physical_plan
@@ -46,6 +46,24 @@ def test_a_fence_follows_its_group_and_small_groups_borrow_one(spark, dice):
     assert_rows(kept.select("doc_id"), zip(range(len(clean))))
 
 
+def test_a_fence_allows_for_chance_by_the_lengths_in_its_group(spark, dice):
+    def priced(words: int, prices: int) -> str:
+        return " ".join([prose(dice, words), *(f"${price}" for price in range(prices))])
+
+    lengths = {"notes": 30, "essays": 600}
+    usual = [(prose(dice, words), "en", source) for source, words in [*lengths.items()] * 60]
+    probes = {
+        (priced(600, 30), "en", "notes"): [],
+        (priced(600, 30), "en", "essays"): ["symbols"],
+        (priced(30, 2), "en", "essays"): [],
+        ("\nHome\n".join(prose(dice, 4) for _ in range(60)), "en", "essays"): ["duplicate_lines"],
+    }
+    docs = documents(spark, [(doc_id, *row) for doc_id, row in enumerate([*probes, *usual])])
+    signals = [signal for signal in SIGNALS if signal.name != "capitals"]
+    found = judge_by_rules(docs, signals).select("doc_id", "outliers")
+    assert_rows(found, enumerate([*probes.values(), *[[]] * len(usual)]))
+
+
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.append(np.random.default_rng(1).lognormal(0, 3, 2_000), [0] * 400)
     rows = [("all", at % 7, value) for at, value in enumerate([*values.tolist(), None])]
