@@ -5,6 +5,7 @@ per byte than short ones. The probabilities of all its bytes are averaged into t
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -77,20 +78,44 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     names = np.array(model.languages, object)
 
     def identify(texts: pa.Array) -> list[np.ndarray]:
-        pooled, labelled = np.zeros((2, len(texts), len(names)))
-        for owners, chances in _byte_probabilities(texts, model.network):
-            is_label = (chances == chances.max(axis=1, keepdims=True)) & (chances > 0)
-            np.add.at(pooled, owners, chances.sum(axis=0).T)
-            np.add.at(labelled, owners, is_label.sum(axis=0).T)
+        pooled, labelled = _pooled(texts, model)
         best, each = pooled.argmax(axis=1), np.arange(len(texts))
-        has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
-        predicted = np.where(has_letter, names[best], UNDETERMINED)
+        predicted = np.where(_has_letter(texts), names[best], UNDETERMINED)
         shares = (sums[each, best] / sums.sum(axis=1).clip(min=1e-9) for sums in (pooled, labelled))
         return [predicted, *(np.where(predicted == UNDETERMINED, 0.0, own) for own in shares)]
 
     return map_texts(docs, identify, "lang_pred string, score double, byte_share double")
 
 
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each row (`doc_id`, `text`), its `spans` of one language: (`lang`, `start`, `end`).
+
+    The probabilities of the bytes are pooled line by line, and neighbouring lines that agree are
+    joined. A line without a letter goes with the one before it, or else with the first that has
+    one. Positions count code points from 0, the end is excluded, and the spans cover the text. A
+    text that is null or has no letter has none. A repeated row is answered each time, and an empty
+    table gives an empty result.
+    """
+
+    def find(texts: pa.Array) -> list:
+        split = pc.split_pattern(texts, "\n")
+        lines, bounds = split.flatten(), split.offsets.to_numpy()
+        starts = bounds_of(pc.utf8_length(lines).to_numpy() + 1)
+        worded = np.flatnonzero(_has_letter(lines))
+        labels = _pooled(lines.take(worded), model)[0].argmax(axis=1)
+
+        def spans_of(first: int, after: int) -> list[tuple]:
+            own = slice(*worded.searchsorted([first, after]))
+            changes = np.flatnonzero(np.diff(labels[own], prepend=-1))
+            cuts = np.r_[starts[first], starts[worded[own][changes[1:]]], starts[after] - 1]
+            found = zip(labels[own][changes], pairwise(cuts - starts[first]))
+            return [(model.languages[label], *ends) for label, ends in found]
+
+        return [[spans_of(*ends) for ends in pairwise(bounds)]]
+
+    return map_texts(docs, find, "spans array<struct<lang: string, start: bigint, end: bigint>>")
+
+
 def label_bytes(text: str, model: LanguageModel) -> list[str]:
     """The language of each UTF-8 byte of one text, to see where a mixed text changes."""
     blocks = _byte_probabilities(pa.array([text]), model.network)
@@ -98,6 +123,20 @@ def label_bytes(text: str, model: LanguageModel) -> list[str]:
     return [model.languages[label] for label in labels[: len(text.encode())]]
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
+
+
+def _pooled(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Per text and language, the sum of the bytes' probabilities and the bytes labelled with it."""
+    pooled, labelled = np.zeros((2, len(texts), len(model.languages)))
+    for owners, chances in _byte_probabilities(texts, model.network):
+        is_label = (chances == chances.max(axis=1, keepdims=True)) & (chances > 0)
+        np.add.at(pooled, owners, chances.sum(axis=0).T)
+        np.add.at(labelled, owners, is_label.sum(axis=0).T)
+    return pooled, labelled
+
+
 def _byte_probabilities(texts: pa.Array, network: ByteGru) -> Iterator[tuple]:
     """Block by block, the text of each window and its probabilities, which are 0 for padding."""
     windows, is_text, owners = _windows(texts)

@@ -1,6 +1,7 @@
 """The recurrent network and the languages that it finds."""
 
 import random
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from playtally.llm.language_id import (
     UNDETERMINED,
     identify_languages,
     label_bytes,
+    language_spans,
     train_language_model,
 )
 from tests.llm.support import SYLLABLES, documents, odd_rows, prose
@@ -57,6 +59,25 @@ def test_every_byte_counts_and_is_labelled(spark, model, dice):
     assert len(labels) == whole and labels[:split].count("en") >= 0.95 * split
 
 
+def test_spans_end_where_a_text_changes_language(spark, model, dice):
+    def line(lang: str) -> str:
+        return prose(dice, 30, lang).replace("\n", "") + "\n"
+
+    parts = [f"\n🎸 1\n{line('en')}{line('en')}--\n", line("el"), line("en")]
+    first, second, third = accumulate(map(len, parts))
+    spans = [("en", 0, first), ("el", first, second), ("en", second, third)]
+    found = language_spans(documents(spark, ["".join(parts)] * 2, partitions=1), model)
+    assert_rows(found, [(0, spans), (1, spans)])
+
+
+def test_spans_cover_every_text_that_has_a_letter(spark, model):
+    found = language_spans(documents(spark, odd_rows(), partitions=20), model)
+    covered = found.selectExpr("doc_id", "aggregate(spans, 0L, (n, s) -> n + s.end - s.start)")
+    sizes = [(doc_id, 0 if doc_id in (0, 1, 2) else len(text)) for doc_id, text in odd_rows()]
+    assert_rows(covered, sizes)
+    assert language_spans(documents(spark, []), model).isEmpty()
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = [*odd_rows(), (100, "12 + 3 🎸")]
     found = identify_languages(documents(spark, rows), model).collect()
