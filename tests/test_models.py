@@ -239,3 +239,28 @@ def test_songs_of_one_taste_become_neighbours(spark, data):
     assert report["held_out_moves"] >= report["hits"] > 2 * report["baseline_hits"]
     assert all((row.artist, row.track) != (row.similar_artist, row.similar_track) for row in result)
     assert np.mean([row.artist == row.similar_artist for row in result]) >= 0.95
+
+
+def test_held_out_moves_shape_the_vectors_but_not_their_quality_report(spark, data):
+    is_held_out = f"pmod(xxhash64(id), {embeddings.HELD_OUT_EVERY}) = 0"
+    held_out, other = (
+        spark.range(1_000).where(rule).first().id for rule in (is_held_out, f"NOT {is_held_out}")
+    )
+    rare = ["first", "second", "third"]
+    played = {held_out: rare * 7, other: [f"band {n}" for n in range(100)]}
+    listens = [
+        {
+            "listener_id": listener,
+            "listened_at": AS_OF + timedelta(minutes=4 * step),
+            "artist": artist,
+            "track": "song",
+        }
+        for listener, artists in played.items()
+        for step, artist in enumerate(artists)
+    ]
+    result = embeddings.run_embeddings(spark, data.add("listens", listens), data.root)
+    closest = dict(rows_of(result.where("position = 1").select("artist", "similar_artist")))
+    assert {closest[artist] for artist in rare} <= set(rare)
+    saved = {row.artist: row.vector for row in spark.read.parquet(data.path("vectors")).collect()}
+    assert np.dot(saved["first"], saved["second"]) > 0.9
+    assert saved_report(data.root) == {"held_out_moves": 20, "hits": 0, "baseline_hits": 0}
