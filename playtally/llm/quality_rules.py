@@ -39,13 +39,18 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 class Signal(NamedTuple):
-    """A ratio of two counts. One chance occurrence adds about `step` to the first of them."""
+    """A ratio of two counts. One chance occurrence adds about `step` to the first of them.
+
+    The fence of a signal that `tightens` is the closer, the longer the judged text is. That suits a
+    divisor as small as a number of lines, where chance in a short text would excuse any ratio.
+    """
 
     name: str
     count: str
     per: str
     step: int = 1
     two_sided: bool = False
+    tightens: bool = False
 
     def value(self) -> Column:
         return F.try_divide(self.count, self.per)
@@ -54,10 +59,13 @@ class Signal(NamedTuple):
         """Whether the ratio's root lies more than `reach` spreads beyond the nearer quartile.
 
         The spread combines the distance between the quartiles with the standard error of a short
-        text of the group, or of this text if it is shorter still.
+        text of the group, or of this text if it is shorter still. If the signal `tightens`, the
+        short text's length gives way to the geometric mean of this text's and the group's upper
+        quartile. A longer text may then have more occurrences, but a smaller share of them.
         """
         lower, upper = (F.sqrt(norms[self.name][end]) for end in ("lower", "upper"))
-        size = F.least(self.per, norms[self.per]["short"])
+        own, lengths = F.col(self.per), norms[self.per]
+        size = F.least(own, F.sqrt(own * lengths["upper"]) if self.tightens else lengths["short"])
         margin = reach * F.hypot(upper - lower, F.sqrt(F.try_divide(F.lit(self.step), size)) / 2)
         root = F.sqrt(self.value())
         return (root > upper + margin) | ((root < lower - margin) & self.two_sided)
@@ -66,7 +74,7 @@ class Signal(NamedTuple):
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", two_sided=True),
     Signal("symbols", "n_symbols", "n_words"),
-    Signal("duplicate_lines", "n_dup_lines", "n_words"),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", tightens=True),
     Signal("repeated_words", "n_repeat_words", "n_words", step=REPEAT_WINDOW),
     Signal("capitals", "n_capitals", "word_chars"),
 )
@@ -104,8 +112,9 @@ def measure(docs: DataFrame) -> DataFrame:
             n_repeat_words=_repeated_words(words),
         )
 
-    def repeated_lines(lines: Column) -> Column:
-        return (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
+    def line_counts(lines: Column) -> Column:
+        repeats = F.size(lines) - F.size(F.array_distinct(lines))
+        return _longs(n_lines=F.size(lines), n_dup_lines=repeats)
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -117,10 +126,10 @@ def measure(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
         let(words, word_counts).alias("words"),
-        let(lines, repeated_lines).alias("n_dup_lines"),
+        let(lines, line_counts).alias("lines"),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    flat = counted.select("*", "words.*").drop("words")
+    flat = counted.select("*", "words.*", "lines.*").drop("words", "lines")
     return flat.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
 

@@ -64,6 +64,29 @@ def test_a_fence_allows_for_chance_by_the_lengths_in_its_group(spark, dice):
     assert_rows(found, enumerate([*probes.values(), *[[]] * len(usual)]))
 
 
+def test_repeated_lines_count_as_a_share_of_lines_in_long_texts_too(spark, dice):
+    # These pages, padded with a menu line, are made up for the test.
+    def page(paragraphs: int, menus: int = 0, words: int = 40) -> str:
+        lines = [prose(dice, words).replace("\n", "") for _ in range(paragraphs)]
+        lines += ["home news shop contact"] * menus
+        return "\n".join(dice.sample(lines, len(lines)))
+
+    usual = [(page(2 + at % 12), "en", "articles") for at in range(60)]
+    usual += [(page(1), "en", "notes") for _ in range(60)]
+    probes = {
+        (page(40, menus=100), "en", "articles"): ["duplicate_lines"],
+        (page(40, menus=100), "en", "notes"): ["duplicate_lines"],
+        (page(10, menus=20, words=200), "en", "articles"): ["duplicate_lines"],
+        (page(2, menus=7), "en", "articles"): ["duplicate_lines"],
+        (page(400, menus=10), "en", "articles"): [],
+        (page(2, menus=2), "en", "articles"): [],
+    }
+    docs = documents(spark, [(doc_id, *row) for doc_id, row in enumerate([*probes, *usual])])
+    signals = [signal for signal in SIGNALS if signal.name == "duplicate_lines"]
+    found = judge_by_rules(docs, signals).select("doc_id", "outliers")
+    assert_rows(found, enumerate([*probes.values(), *[[]] * len(usual)]))
+
+
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.append(np.random.default_rng(1).lognormal(0, 3, 2_000), [0] * 400)
     rows = [("all", at % 7, value) for at, value in enumerate([*values.tolist(), None])]
