@@ -1,4 +1,4 @@
-"""Exact token counts for a byte-level BPE tokenizer, without shuffling or keeping any token.
+"""Exact token counts for a byte-level BPE tokenizer, without shuffling texts or keeping tokens.
 
 A text's count is the sum over its pre-tokens, and a few thousand pre-tokens make up most of any
 corpus. Their lengths are broadcast in a compact hash table. Each worker encodes the rest with the
@@ -18,12 +18,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playtally.llm.batches import bounds_of, map_texts, slices
 from playtally.llm.expressions import whole_text
 from playtally.llm.pretokens import character_classes, split_pretokens
-from playtally.llm.selection import bounded_sample
 from playtally.session import configure
 
 CACHE_ENTRIES = 2**19
@@ -37,19 +37,17 @@ _STAND_INS = {
 }
 
 
-def count_tokens(
-    docs: DataFrame, tokenizer_path: str, table_entries: int = 2**17, sample_docs: int = 2_000
-) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, table_entries: int = 2**17) -> DataFrame:
     """For each row (`doc_id`, `text`), the `n_bytes` and `n_tokens` of its whole text.
 
     No begin or end token is added; the string of a special token inside a text counts as one. The
-    table holds the `table_entries` commonest pre-tokens of at most `sample_docs` documents, in at
-    most 36 bytes each. A null or empty text counts 0, a repeated row is answered each time, and an
-    empty table gives an empty result.
+    table holds the `table_entries` commonest pre-tokens of all documents, in at most 36 bytes
+    each. A null or empty text counts 0, a repeated row is answered each time, and an empty table
+    gives an empty result.
     """
     spark, definition = configure(docs.sparkSession), Path(tokenizer_path).read_text("utf-8")
     plain = TokenCounter(definition, LengthTable({}))
-    frequent = frequent_pretokens(docs, table_entries, sample_docs)
+    frequent = frequent_pretokens(docs, table_entries)
     table = LengthTable({piece: plain.encoded_length(piece) for piece in frequent})
     # A worker keeps the value of a broadcast from task to task, and with it the counter's cache.
     shared = spark.sparkContext.broadcast(TokenCounter(definition, table))
@@ -60,25 +58,33 @@ def count_tokens(
     return map_texts(docs, count, "n_bytes bigint, n_tokens bigint", slice_bytes=COUNT_SLICE_BYTES)
 
 
-def frequent_pretokens(docs: DataFrame, entries: int, sample_docs: int) -> list[bytes]:
-    """At most `entries` short pre-tokens that recur in a sample, counted without a shuffle."""
+def frequent_pretokens(docs: DataFrame, entries: int) -> list[bytes]:
+    """At most `entries` short pre-tokens that recur in the corpus, the commonest first.
+
+    Each task counts all texts of its partition, forgetting its rarest pre-tokens when it holds too
+    many. Only its `entries` commonest are shuffled to be summed, so the sums are lower bounds.
+    """
     classes = character_classes()
 
     def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for part in slices(batches):
             pieces = split_pretokens(part.column("text"), classes)
-            seen = np.bincount(pieces.indices).tolist()
-            counts.update(dict(zip(pieces.distinct.to_pylist(), seen, strict=True)))
+            is_short = pc.binary_length(pieces.distinct).to_numpy() <= MAX_CACHED_BYTES
+            short = pieces.distinct.filter(is_short).to_numpy(zero_copy_only=False)
+            seen = np.bincount(pieces.indices)[is_short].tolist()
+            counts.update(dict(zip(short, seen, strict=True)))
             if len(counts) > 4 * entries:
                 counts = Counter(dict(counts.most_common(2 * entries)))
-        top = counts.most_common(entries)
-        kept = [piece for piece, count in top if count > 1 and len(piece) <= MAX_CACHED_BYTES]
-        yield pa.record_batch({"pieces": pa.array([kept], pa.list_(pa.binary()))})
-
-    sample = bounded_sample(docs.select("doc_id", whole_text().alias("text")), sample_docs)
-    found = sample.coalesce(1).mapInArrow(commonest, "pieces array<binary>").collect()
-    return [bytes(piece) for row in found for piece in row.pieces]
+        if top := dict(counts.most_common(entries)):
+            yield pa.record_batch({"piece": list(top), "seen": list(top.values())})
+
+    texts = docs.select(whole_text().alias("text"))
+    tops = texts.mapInArrow(commonest, "piece binary, seen bigint")
+    recurring = tops.groupBy("piece").agg(F.sum("seen").alias("seen")).where("seen > 1")
+    # Unlike `collect`, this fetches only the final list and not the best of every partition.
+    found = recurring.orderBy(F.desc("seen"), "piece").limit(entries).toArrow()
+    return found["piece"].to_pylist()
 
 
 class LengthTable:

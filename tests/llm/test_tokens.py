@@ -99,11 +99,28 @@ def test_counts_equal_the_library_whatever_the_table_holds(spark, rows, capsys,
         (doc_id, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False)))
         for doc_id, text in texts
     ]
-    counts = count_tokens(documents(spark, rows), path, table_entries, sample_docs=20)
+    counts = count_tokens(documents(spark, rows), path, table_entries)
     assert "hashpartitioning" not in physical_plan(counts, capsys)
     assert_rows(counts, expected)
 
 
+def test_the_table_holds_the_commonest_pretokens_of_all_documents(spark, monkeypatch):
+    tables, build = [], LengthTable.__init__
+
+    def record(table: LengthTable, lengths: dict[bytes, int]) -> None:
+        tables.append(set(lengths))
+        build(table, lengths)
+
+    monkeypatch.setattr(LengthTable, "__init__", record)
+    twice, path = [str(number) for number in range(3_000)], tokenizer_file(COUNTING_TOKENIZER)
+    texts = [*twice, *twice, "once", None, *["often"] * 40, *["long" * 20] * 90]
+    docs = documents(spark, texts, partitions=4)
+    count_tokens(docs, path)
+    assert tables[-1] == {b"often", *map(str.encode, twice)}
+    count_tokens(docs, path, table_entries=1)
+    assert tables[-1] == {b"often"}
+
+
 def test_the_length_table_holds_exactly_what_it_was_given():
     lengths = {b"%d" % number: number % 9 + 1 for number in range(1_000)}
     found = LengthTable(lengths).lookup([b"%d" % number for number in range(2_000)])
