@@ -60,7 +60,8 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
 
-    return scan_secrets(docs, train_secret_model(labelled_samples(docs))).select(
+    model = train_secret_model(labelled_samples(docs))
+    return scan_secrets(docs, model, whole_matches=True).select(
         "doc_id",
         *map(count, BASE_RULES),
         F.sha2(listed(of_kinds(*BASE_RULES)), 256).alias("base_sha256"),

@@ -36,7 +36,10 @@ _WIDE_ENCODING, _WIDE_BYTES, _BYTE_ORDER_MARK = "UTF-32", 4, b"\x00\x00\xfe\xff"
 
 
 def scan_secrets(
-    docs: DataFrame, model: SecretModel, min_log_ratio: float = MIN_LOG_RATIO
+    docs: DataFrame,
+    model: SecretModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """For each row (`doc_id`, `text`), its `spans`: an array of (`kind`, `start`, `end`).
 
@@ -44,8 +47,10 @@ def scan_secrets(
     in `BASE_RULES`, with the model's last. Those of different patterns may overlap; the model adds
     only what they do not cover. A null or empty text has no spans, a repeated row is answered
     each time, and an empty table gives an empty result.
+
+    The span of an assignment is its value. With `whole_matches` it begins at the name instead.
     """
-    spans = let(whole_text(), lambda text: secret_spans(text, model, min_log_ratio))
+    spans = let(whole_text(), lambda text: secret_spans(text, model, min_log_ratio, whole_matches))
     return docs.select("doc_id", spans.alias("spans"))
 
 
@@ -66,14 +71,21 @@ def mask_secrets(
     return docs.withColumn("text", F.coalesce(let(whole_text(), masked), "text"))
 
 
-def secret_spans(text: Column, model: SecretModel, min_log_ratio: float = MIN_LOG_RATIO) -> Column:
+def secret_spans(
+    text: Column,
+    model: SecretModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    whole_matches: bool = False,
+) -> Column:
     """The spans of a text that is not null, as `scan_secrets` describes them."""
     rules = [
         (kind, pattern, group, lambda value, least=least: F.length(value) >= least)
         for kind, (pattern, group, least) in BASE_RULES.items()
     ]
     rules.append((MODEL_KIND, CANDIDATE, 0, lambda value: model.score(value) > min_log_ratio))
-    found = F.concat(*(_matches(text, order, *rule) for order, rule in enumerate(rules)))
+    found = F.concat(
+        *(_matches(text, order, *rule, whole_matches) for order, rule in enumerate(rules))
+    )
 
     def informative(spans: Column) -> Column:
         def keep(reached: Column) -> Column:
@@ -88,7 +100,7 @@ def secret_spans(text: Column, model: SecretModel, min_log_ratio: float = MIN_LO
 
 
 def _matches(
-    text: Column, order: int, kind: str, pattern: str, group: int, accept: Callable
+    text: Column, order: int, kind: str, pattern: str, group: int, accept: Callable, whole: bool
 ) -> Column:
     """The accepted matches of a pattern, located by adding up the matches and the gaps between."""
 
@@ -99,7 +111,7 @@ def _matches(
 
     def secret_in(match: Column) -> Column:
         value = F.regexp_extract(match, pattern, group) if group else match
-        return F.when(accept(value), value)
+        return F.when(accept(value), match if whole else value)
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))

@@ -1,5 +1,6 @@
 """The whole-table queries and the pipeline, on sample, odd and empty tables."""
 
+import hashlib
 import zlib
 from importlib import resources
 
@@ -62,6 +63,22 @@ def test_near_copy_groups_match_their_sql(spark, sample_dir):
         assert_rows(queries.jaccard_join(spark, sample_dir), database.sql(sql).fetchall())
 
 
+def test_a_reported_assignment_runs_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # The keys and passwords are made up for the test.
+    cases = {
+        '🎸 Token = "0123456789abcdef"': (1, 0, 1, "assign:2:27,hex:11:27"),
+        "my_API_KEY:AKIAMADEUP00MADEUP": (1, 1, 0, "assign:3:29,access:11:29"),
+        "password = made-up-pas passwd=made-up-pass": (1, 0, 0, "assign:23:42"),
+        None: (0, 0, 0, ""),
+    }
+    result = queries.secret_scan(spark, corpus_folder(spark, tmp_path, list(enumerate(cases)), []))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+    assert_rows(result.select(COLUMNS[queries.secret_scan].split()), expected)
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir):
     found = queries.language_id(spark, sample_dir).join(read_documents(spark, sample_dir), "doc_id")
     rows = found.drop("text").collect()
