@@ -210,6 +210,9 @@ class KeyedTable(_CommitTable):
         newest_by: Sequence[str] = (),
         order_by: Sequence[str] = (),
     ):
+        if order_by:
+            # A sort gives all rows that tie to one task, as it would all rows of a bulk load.
+            order_by = [*order_by, *(name for name in key if name not in order_by)]
         super().__init__(spark, path, f"{schema}, _version bigint, _deleted boolean", order_by)
         self._key = key
         self._newest_by = newest_by

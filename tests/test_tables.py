@@ -110,3 +110,15 @@ def test_time_ranges_stay_few_and_still_cover_every_row(spark):
     nearby = TimeRanges(batch, "time", "time")
     assert len(nearby.ranges) == MAX_TIME_RANGES
     assert_rows(batch.where(nearby.overlap()), times)
+
+
+@pytest.mark.parametrize("value", [None, 7])
+def test_compaction_shares_out_rows_that_tie_in_its_order(spark, data, many_partitions, value):
+    table = tables.KeyedTable(spark, data.path("table"), SCHEMA, key=["key"], order_by=["value"])
+    rows = [(f"key {number}", value) for number in range(2_000)]
+    table.upsert("first", frame(spark, SCHEMA, rows[:1_500]))
+    table.upsert("second", frame(spark, SCHEMA, rows[1_000:]))
+    table.settle()
+    assert_rows(table.read(), rows)
+    sizes = table.versions().select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert sizes.agg(F.max("count")).first()[0] <= len(rows) / 4
