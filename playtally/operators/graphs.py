@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import or_zero
 from playtally.operators.skew import lookup
+from playtally.session import block_count
 from playtally.sinks.tables import AppendTable
 from playtally.sources.workspace import fresh_folder, materialize
 
 WALK_STEPS_PER_PASS = 8
 
+# The fewest and the most edges that one task walks along. A hub's are dealt out in parts.
+EDGES_PER_BLOCK = (10_000, 4_000_000)
+EDGES_PER_PART = 50_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` that has an edge to another, with the least node of its `component`.
@@ -83,39 +88,71 @@ def page_rank(
     A walker at a node without edges jumps anywhere, like any other jump. The size of that even
     share only scales the solution, so it is held fixed for several steps, which then run as one
     Spark job. The passes end when no score moves by more than `tolerance` of itself in a step.
+
+    The edges are numbered and dealt out once and then stay where they are. A step shuffles only
+    the scores and, from each block of edges, one sum per target.
     """
-    outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
-    nodes = materialize(nodes.join(outgoing, "node", "left").fillna(0, "outgoing"), "nodes")
-    moves = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        "source", "target", (F.col("weight") / F.col("outgoing")).alias("chance")
+    exits = edges.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("outgoing"), F.ceil(F.count("*") / EDGES_PER_PART).alias("parts")
     )
-    # A loop without a chance keeps every node in the table and carries its own figures along.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    moves = materialize(moves.unionByName(loops, allowMissingColumns=True), "moves")
+    nodes = nodes.join(exits, "node", "left").fillna(0, ["outgoing", "parts"])
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    moves = materialize(_numbered_moves(nodes, edges), "moves")
+    blocks = block_count(edges.sparkSession, moves.count(), *EDGES_PER_BLOCK)
+    moves = moves.repartition(blocks, "source", "part").persist()
 
     # Walkers mostly leave a node as often as they enter it, so its traffic is a good first guess.
     scores = nodes.withColumns({"score": F.col("outgoing") + 1.0, "before": F.lit(0.0)})
     score = F.col("score")
-    while True:
-        size, total, stranded, change = scores.agg(
-            F.count("*"),
-            F.sum(score),
-            or_zero(F.sum(F.when(F.col("outgoing") == 0, score))),
-            F.max(F.abs(score - F.col("before")) / score),
-        ).first()
-        if size == 0 or change <= tolerance:
-            return scores.select("node", (score / F.lit(total)).alias("score"))
-        jump = ((1 - damping) * total + damping * stranded) / size
-        for _ in range(WALK_STEPS_PER_PASS):
-            scores = _walk(scores, moves, damping, jump)
-        scores = materialize(scores, "scores")
-
-
-def _walk(scores: DataFrame, moves: DataFrame, damping: float, jump: float) -> DataFrame:
-    flows = lookup(moves, scores.withColumnRenamed("node", "source"), ["source"])
+    try:
+        # Spark relies on the partitions of a cached table only once it has been filled.
+        moves.count()
+        while True:
+            size, total, stranded, change = scores.agg(
+                F.count("*"),
+                F.sum(score),
+                or_zero(F.sum(F.when(F.col("parts") == 0, score))),
+                F.max(F.abs(score - F.col("before")) / score),
+            ).first()
+            if size == 0 or change <= tolerance:
+                shares = scores.select("id", (score / F.lit(total)).alias("score"))
+                return nodes.select("id", "node").join(shares, "id").drop("id")
+            jump = ((1 - damping) * total + damping * stranded) / size
+            for _ in range(WALK_STEPS_PER_PASS):
+                scores = _walk(scores, moves, blocks, damping, jump)
+            scores = materialize(scores, "scores")
+    finally:
+        moves.unpersist()
+
+
+def _numbered_moves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The `chance` of each edge between the ids of two nodes, and its `part` of its source's."""
+    moves = (
+        edges.select("source", "target", "weight")
+        .join(nodes.selectExpr("node AS source", "id AS source_id", "outgoing", "parts"), "source")
+        .join(nodes.selectExpr("node AS target", "id AS target_id"), "target")
+        .selectExpr(
+            "source_id AS source",
+            "pmod(xxhash64(target_id), parts) AS part",
+            "target_id AS target",
+            "weight / outgoing AS chance",
+        )
+    )
+    # A loop without a chance keeps every node in the table and carries its own figures along.
+    loops = nodes.selectExpr("id AS source", "0L AS part", "id AS target")
+    return moves.unionByName(loops, allowMissingColumns=True)
+
+
+def _walk(
+    scores: DataFrame, moves: DataFrame, blocks: int, damping: float, jump: float
+) -> DataFrame:
+    part = F.explode(F.sequence(F.lit(0), F.greatest(F.col("parts") - 1, F.lit(0)))).alias("part")
+    copies = scores.select(F.col("id").alias("source"), part, "parts", "score")
+    copies = copies.repartition(blocks, "source", "part").hint("shuffle_hash")
+    flows = moves.join(copies, ["source", "part"])
     is_loop = F.col("chance").isNull()
-    return flows.groupBy(F.col("target").alias("node")).agg(
-        F.max(F.when(is_loop, F.col("outgoing"))).alias("outgoing"),
+    return flows.groupBy(F.col("target").alias("id")).agg(
+        F.max(F.when(is_loop, F.col("parts"))).alias("parts"),
         (jump + damping * or_zero(F.sum(F.col("score") * F.col("chance")))).alias("score"),
         F.max(F.when(is_loop, F.col("score"))).alias("before"),
     )

@@ -1,5 +1,6 @@
 """Spark session settings, and a helper that runs independent Spark actions side by side."""
 
+import math
 import os
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -72,6 +73,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def block_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
+    """Into how many blocks to cut rows: one per core, as far as the bounds on their size allow."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, rows // fewest), math.ceil(rows / most), 1)
+
+
 def side_by_side(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
     """Run one Spark action per argument at the same time and return the results in order."""
     arguments = list(arguments)

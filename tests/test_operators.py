@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.operators import skew
+from playtally.operators import graphs, skew
 from playtally.operators.graphs import breadth_first, connected_components, page_rank
 from playtally.operators.itemsets import frequent_sets
 from playtally.operators.neighbours import nearest_neighbours
@@ -20,7 +20,7 @@ from playtally.operators.ranking import best_first, with_position
 from playtally.operators.sequences import as_of_join, trailing_sums, with_previous, with_running
 from playtally.operators.spelling import one_edit_links
 from tests import brute_force
-from tests.support import assert_rows, at, frame, rows_of
+from tests.support import assert_rows, at, frame, rows_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -141,6 +141,32 @@ def test_page_rank_copes_with_traps_dead_ends_and_lone_nodes(spark):
     assert scores == pytest.approx(brute_force.page_rank(range(6), weights), rel=1e-3)
 
 
+def test_page_rank_deals_out_a_hub_and_leaves_the_edges_in_place(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_BLOCK", (10, 100))
+    monkeypatch.setattr(graphs, "EDGES_PER_PART", 10)
+    walk, steps = graphs._walk, []
+
+    def watched(scores, moves, *arguments):
+        result = walk(scores, moves, *arguments)
+        if not steps:
+            sizes = moves.groupBy(F.spark_partition_id()).count()
+            plan = result._jdf.queryExecution().executedPlan().toString()
+            steps.append((plan, dict(moves.dtypes), sizes.agg(F.max("count")).first()[0]))
+        return result
+
+    monkeypatch.setattr(graphs, "_walk", watched)
+    names = [f"artist {number}" for number in range(200)]
+    weights = {(names[0], name): len(name) for name in names[1:]} | {(names[1], names[0]): 1}
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = frame(spark, "source string, target string, weight int", rows)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = dict(rows_of(page_rank(frame(spark, "node string", list(zip(names))), edges)))
+    assert scores == pytest.approx(brute_force.page_rank(names, weights), rel=1e-3)
+    [(plan, types, largest_block)] = steps
+    assert "Exchange" not in plan[plan.index("Join") : plan.index("InMemoryTableScan")]
+    assert "string" not in types.values() and largest_block < len(names) - 1
+
+
 @pytest.mark.parametrize("min_shared, min_similarity", [(3, 0.0), (1, 0.5), (3, 0.25)])
 def test_overlap_loses_no_pair_to_accounts_that_heard_everything(
     spark, dice, monkeypatch, min_shared, min_similarity
