@@ -7,12 +7,19 @@ two tables, so neither training nor scoring holds the catalogue in one place.
 Every learned link counts. A famous artist has links to most others, so scoring follows only each
 artist's strongest ones and bounds what the rest could add. A list is accepted once that bound
 proves it exact; the other listeners are scored again with more links.
+
+A listener has far more candidates than artists, so candidates are never shuffled. A block of
+listeners receives the links of each of its artists once, and only shortlists leave the task.
 """
 
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +30,7 @@ from playtally.models.quality import report_quality
 from playtally.operators.ranking import best_first, top_per_group, with_position
 from playtally.operators.sequences import with_running
 from playtally.plans.flows import artist_moves, timed_listens
-from playtally.session import shuffle_width, side_by_side
+from playtally.session import block_count, side_by_side
 from playtally.sinks.parquet import save_table
 from playtally.sources import files
 from playtally.sources.tables import read_parquet, read_source, table_path
@@ -36,12 +43,28 @@ FIRST_DEPTH = 96
 DEPTH_GROWTH = 32
 SHORTLIST_FACTOR = 3
 
+# What one task is given: the fewest and the most rows of tastes, and the most links.
+TASTES_PER_BLOCK = (5_000, 1_000_000)
+LINKS_PER_BLOCK = 12_000_000
+# A listener who needs more links than this is a giant, whose scoring is shared between tasks.
+GIANT_LINKS = 2_000_000
+
 # Listeners added to every artist's evidence, so that a single odd move cannot look like a rule.
 SHRINKAGE = 20
 # How far an artist's general popularity is discounted, from 0 (not at all) to 1 (fully).
 POPULARITY_DISCOUNT = 0.3
 
 _RANKS_PER_ROW = 1024
+_SLACK = 1e-9
+_SHORTLIST_COLUMNS = {
+    "listener_id": "bigint",
+    "rank": "bigint",
+    "pull": "double",
+    "margin": "double",
+    "position": "int",
+    "contends": "boolean",
+}
+_SHORTLIST_SCHEMA = ", ".join(map(" ".join, _SHORTLIST_COLUMNS.items()))
 _MODEL_SCHEMAS = {
     "neighbours": "artist string, rank bigint, affinity double, place bigint",
     "popularity": "artist string, listeners bigint, rank bigint",
@@ -102,13 +125,16 @@ def recommend(model: TasteModel, heard: DataFrame, size: int = LIST_SIZE) -> Dat
     Artists that no neighbourhood leads to follow by popularity, with negative scores, so a list is
     short only if the listener has heard nearly everything.
     """
-    pending, depth, lists = heard, FIRST_DEPTH, []
+    numbers = model.popularity.select("artist", F.col("rank").alias("source"))
+    links = materialize(model.neighbours.join(numbers, "artist").drop("artist"), "links")
+    liked = materialize(heard.join(numbers, "artist").drop("artist"), "liked")
+    pending, depth, lists = liked, FIRST_DEPTH, []
     while True:
-        best, unproven = _by_links(model, pending, depth, size)
+        best, unproven = _by_links(links, pending, depth, size)
         lists.append(best.join(unproven, "listener_id", "left_anti"))
         if unproven.isEmpty():
             break
-        pending, depth = heard.join(unproven, "listener_id"), depth * DEPTH_GROWTH
+        pending, depth = liked.join(unproven, "listener_id"), depth * DEPTH_GROWTH
     linked = reduce(DataFrame.union, lists)
     short = heard.join(linked.where(F.col("position") == size), "listener_id", "left_anti")
     offers = linked.drop("position").unionByName(_by_popularity(model, short, size))
@@ -117,35 +143,24 @@ def recommend(model: TasteModel, heard: DataFrame, size: int = LIST_SIZE) -> Dat
 
 
 def _by_links(
-    model: TasteModel, heard: DataFrame, depth: int, size: int
+    links: DataFrame, heard: DataFrame, depth: int, size: int
 ) -> tuple[DataFrame, DataFrame]:
     """Exactly scored lists from each artist's first `depth` links, and whose may be incomplete.
 
     No further link of an artist is stronger than its `rest`. So a candidate's score is at most the
     sum of those over the listener's artists plus the `margin` by which its known links exceed them.
+    In both tables, an artist is the `source` of its links and goes by its rank.
     """
     pair, weight, place = ["listener_id", "rank"], F.sqrt("count"), F.col("place")
-    pull = (weight * F.col("affinity")).alias("pull")
-    rests = model.neighbours.where(place == depth + 1).selectExpr("artist", "affinity AS rest")
-    heads = model.neighbours.where(place <= depth).join(rests, "artist", "left")
-    liked = heard.join(heads, "artist").select(
-        *pair, pull, (weight * (F.col("affinity") - or_zero("rest"))).alias("margin")
-    )
-    known = heard.join(model.popularity, "artist").select(*pair, "count")
-    unheard = (
-        liked.unionByName(known, allowMissingColumns=True)
-        .groupBy(*pair)
-        .agg(*(F.sum(name).alias(name) for name in ("pull", "margin", "count")))
-        .where(F.col("count").isNull())
-    )
     length = SHORTLIST_FACTOR * size
-    shortlists = top_per_group(unheard, ["listener_id"], best_first("margin", "rank"), length)
+    rests = links.where(place == depth + 1).selectExpr("source", "affinity AS rest")
+    shortlists = _shortlists(links.where(place <= depth), rests, heard, size, length)
     shortlists = materialize(shortlists, "shortlists")
 
-    hubs = heard.join(rests, "artist")
-    tails = shortlists.select(*pair).join(hubs, "listener_id")
-    tails = tails.join(model.neighbours.where(place > depth), ["artist", "rank"])
-    pulls = shortlists.select(*pair, "pull").union(tails.select(*pair, pull))
+    hubs, contenders = heard.join(rests, "source"), shortlists.where("contends")
+    tails = contenders.select(*pair).join(hubs, "listener_id")
+    tails = tails.join(links.where(place > depth), ["source", "rank"])
+    pulls = contenders.select(*pair, "pull").union(tails.select(*pair, weight * F.col("affinity")))
     scores = pulls.groupBy(*pair).agg(F.sum("pull").alias("score"))
     best = materialize(top_per_group(scores, ["listener_id"], _by_score(), size), "best")
 
@@ -158,6 +173,105 @@ def _by_links(
     return best, materialize(unproven.select("listener_id"), "unproven")
 
 
+def _shortlists(
+    heads: DataFrame, rests: DataFrame, heard: DataFrame, size: int, length: int
+) -> DataFrame:
+    """Each listener's `length` unheard artists of the greatest `margin`, with their known `pull`.
+
+    One `contends` unless its bound already shows that it is not among the best `size`.
+    """
+    packed = (
+        heads.where(F.col("place") <= GIANT_LINKS + 1)
+        .groupBy("source")
+        .agg(
+            F.collect_list("rank").alias("ranks"),
+            F.collect_list("affinity").alias("affinities"),
+            F.count("*").alias("links"),
+        )
+    )
+    packed = materialize(packed.join(rests, "source", "left").fillna(0, "rest"), "heads")
+    sizes = packed.select("source", "links")
+    loads = heard.join(sizes, "source").groupBy("listener_id").agg(F.sum("links").alias("links"))
+    giants = materialize(loads.where(F.col("links") > GIANT_LINKS).select("listener_id"), "giants")
+    ordinary = _in_blocks(heard.join(giants, "listener_id", "left_anti"), sizes)
+    needed = ordinary.select("block", "source").distinct().join(packed, "source")
+    needed = needed.withColumnsRenamed({"block": "for_block", "source": "of_source"})
+
+    def score(own: pa.Table, lists: pa.Table) -> pa.Table:
+        return _block_shortlists(own, lists, size, length)
+
+    shortlists = (
+        ordinary.groupBy("block")
+        .cogroup(needed.groupBy("for_block"))
+        .applyInArrow(score, _SHORTLIST_SCHEMA)
+    )
+    if giants.isEmpty():
+        return shortlists
+    heads, of_giants = heads.join(rests, "source", "left"), heard.join(giants, "listener_id")
+    return shortlists.unionByName(_giant_shortlists(heads, of_giants, length))
+
+
+def _in_blocks(heard: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Give each listener a `block`, so that the artists of none have too many `links` together."""
+    blocks = block_count(heard.sparkSession, heard.count(), *TASTES_PER_BLOCK)
+    all_fit = sizes.agg(or_zero(F.sum("links"))).first()[0] <= LINKS_PER_BLOCK
+    while True:
+        placed = heard.withColumn("block", F.pmod(F.xxhash64("listener_id"), F.lit(blocks)))
+        needed = placed.select("block", "source").distinct().join(sizes, "source")
+        loads = needed.groupBy("block").agg(F.sum("links").alias("links"))
+        if all_fit or loads.where(F.col("links") > LINKS_PER_BLOCK).isEmpty():
+            return placed
+        blocks *= 2
+
+
+def _block_shortlists(heard: pa.Table, heads: pa.Table, size: int, length: int) -> pa.Table:
+    heard = heard.sort_by([("listener_id", "ascending"), ("source", "ascending")])
+    listeners, starts = np.unique(heard["listener_id"].to_numpy(), return_index=True)
+    sources, weights = heard["source"].to_numpy(), np.sqrt(heard["count"].to_numpy())
+    rows = pc.index_in(heard["source"], heads["of_source"]).fill_null(-1).to_numpy()
+    ranks, affinities, links, rests = (
+        heads[name].to_numpy() for name in ("ranks", "affinities", "links", "rest")
+    )
+    lists = []
+    for listener, own in zip(listeners, np.split(np.arange(len(heard)), starts[1:])):
+        linked = own[rows[own] >= 0]
+        if not len(linked):
+            continue
+        at = rows[linked]
+        weight, rest = np.repeat(weights[linked], links[at]), np.repeat(rests[at], links[at])
+        affinity = np.concatenate(affinities[at])
+        slots, offered = pd.factorize(np.concatenate(ranks[at]))
+        pull, margin = (np.bincount(slots, weight * part) for part in (affinity, affinity - rest))
+        best = np.flatnonzero(~np.isin(offered, sources[own], kind="sort"))
+        best = best[margin[best] >= _nth_greatest(margin[best], length)]
+        best = best[np.lexsort((offered[best], -margin[best]))[:length]]
+        at_most = margin[best] + weights[linked] @ rests[at]
+        contends = at_most * (1 + _SLACK) >= _nth_greatest(pull[best], size)
+        owner = np.full(len(best), listener, dtype=np.int64)
+        positions = np.arange(1, len(best) + 1, dtype=np.int32)
+        lists.append((owner, offered[best], pull[best], margin[best], positions, contends))
+    return pa.table(dict(zip(_SHORTLIST_COLUMNS, map(np.concatenate, zip(*lists)))))
+
+
+def _nth_greatest(values: np.ndarray, n: int) -> float:
+    return np.partition(values, -n)[-n] if len(values) >= n else -np.inf
+
+
+def _giant_shortlists(heads: DataFrame, heard: DataFrame, length: int) -> DataFrame:
+    """The same shortlists from a join, in which no task needs all the links of a listener."""
+    pair, weight, affinity = ["listener_id", "rank"], F.sqrt("count"), F.col("affinity")
+    pull, margin = weight * affinity, weight * (affinity - or_zero("rest"))
+    liked = heard.join(heads, "source").select(*pair, pull.alias("pull"), margin.alias("margin"))
+    unheard = (
+        liked.unionByName(heard.withColumnRenamed("source", "rank"), allowMissingColumns=True)
+        .groupBy(*pair)
+        .agg(*(F.sum(name).alias(name) for name in ("pull", "margin", "count")))
+        .where(F.col("count").isNull())
+    )
+    shortlists = top_per_group(unheard, ["listener_id"], best_first("margin", "rank"), length)
+    return shortlists.drop("count").withColumn("contends", F.lit(True))
+
+
 def _by_popularity(model: TasteModel, heard: DataFrame, size: int) -> DataFrame:
     """For each listener, enough of the popularity ranking to hold `size` unheard artists."""
     depths = heard.groupBy("listener_id").agg((F.count("*") + size).alias("depth"))
@@ -196,9 +310,7 @@ def run_recommender(spark: SparkSession, source: str, output: str, cutoff: datet
     train(training).save(files.join(output, "model"))
     model = TasteModel.load(spark, files.join(output, "model"))
 
-    # With a listener's rows side by side, most of their scores are summed before the shuffle.
-    heard = tastes(training).repartitionByRange(shuffle_width(spark), "listener_id", "artist")
-    heard = materialize(heard.sortWithinPartitions("listener_id"), "tastes")
+    heard = materialize(tastes(training), "tastes")
     recommended = save_table(recommend(model, heard), files.join(output, "recommendations"))
     baseline = _named(model, _by_popularity(model, heard, LIST_SIZE), LIST_SIZE)
     own, popular = side_by_side(spark, lambda rows: hits(rows, later), [recommended, baseline])

@@ -81,6 +81,47 @@ def test_pruning_links_never_changes_a_list(spark, sample_dir, data, monkeypatch
         assert max(score, 0) == pytest.approx(true_score) == scores[listener][artist]
 
 
+def test_blocks_get_few_links_and_give_the_lists_of_a_plain_join(spark, data, monkeypatch):
+    dice = random.Random(8)
+    listens = [
+        {
+            "listener_id": listener,
+            "listened_at": AS_OF + timedelta(minutes=step),
+            "artist": f"artist {dice.randrange(150)}",
+        }
+        for listener, length in enumerate([200, *[6] * 80])
+        for step in range(length)
+    ]
+    listens = data.frame("listens", listens)
+    recommender.train(listens).save(data.path("model"))
+    model = recommender.TasteModel.load(spark, data.path("model"))
+    heard, shortlists = recommender.tastes(listens), recommender._block_shortlists
+
+    def bounded(own, heads, size, length):
+        found = shortlists(own, heads, size, length)
+        assert sum(heads["links"].to_pylist()) <= 600
+        assert len(found) <= length * len(own["listener_id"].unique())
+        return found
+
+    limits = {"LINKS_PER_BLOCK": 600, "GIANT_LINKS": 200, "_block_shortlists": bounded}
+    for name, value in limits.items():
+        monkeypatch.setattr(recommender, name, value)
+    expected = spark.sql(
+        """
+        SELECT listener_id, row_number() OVER (PARTITION BY listener_id ORDER BY score DESC, rank)
+            AS position, score
+        FROM (
+            SELECT listener_id, rank, sum(sqrt(count) * affinity) AS score
+            FROM {heard} JOIN {neighbours} USING (artist) GROUP BY ALL
+        ) JOIN {popularity} USING (rank) ANTI JOIN {heard} USING (listener_id, artist)
+        """,
+        heard=heard,
+        **model._asdict(),
+    )
+    result = recommender.recommend(model, heard).drop("artist")
+    assert_rows(result, rows_of(expected.where("position <= 10")))
+
+
 def test_a_saved_recommender_offers_only_unheard_artists_that_it_was_trained_on(spark, data):
     before, after = RECOMMENDER_CUTOFF - timedelta(days=1), RECOMMENDER_CUTOFF
     listens = [(1, "a", before), (1, "b", before), (1, "c", before), (2, "a", before)]
