@@ -5,12 +5,13 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import accumulate, combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.operators import graphs, skew
+from playtally.operators import graphs, skew, smoothing
 from playtally.operators.graphs import breadth_first, connected_components, page_rank
 from playtally.operators.itemsets import frequent_sets
 from playtally.operators.neighbours import nearest_neighbours
@@ -19,6 +20,7 @@ from playtally.operators.quantiles import exact_percentiles
 from playtally.operators.ranking import best_first, with_position
 from playtally.operators.sequences import as_of_join, trailing_sums, with_previous, with_running
 from playtally.operators.spelling import one_edit_links
+from playtally.sources.workspace import fresh_folder, scratch_space
 from tests import brute_force
 from tests.support import assert_rows, at, frame, rows_of, session_settings
 
@@ -220,3 +222,32 @@ def test_recall_of_neighbours_holds_as_the_table_grows_tenfold(spark, count):
         assert row.similarity == pytest.approx(points[row.id] @ points[row.other])
         found[row.id].add(row.other)
     assert sum(len(found[id_] & set(true)) for id_, true in enumerate(truth)) >= 0.95 * truth.size
+
+
+def test_tiles_lose_no_neighbour_and_store_no_copy_of_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr("playtally.operators.neighbours.TILE_SIDE", 150)
+    points = np.random.default_rng(6).normal(size=(700, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    truth = np.argsort(-(points @ points.T), axis=1)[:, 1:4]
+    vectors = frame(spark, "id bigint, vector array<double>", list(enumerate(points.tolist())))
+    with scratch_space(spark):
+        found = nearest_neighbours(vectors, 32, size=3, block_size=50)
+        expected = [(id_, place + 1, int(other)) for (id_, place), other in np.ndenumerate(truth)]
+        assert_rows(found.select("id", "position", "other"), expected)
+        assert not Path(fresh_folder(spark, "unused")).parent.exists()
+
+
+def test_smoothing_in_blocks_equals_the_matrix_product(spark, dice, monkeypatch):
+    monkeypatch.setattr(smoothing, "LINKS_PER_BLOCK", (10, 200))
+    links = [(0, node, 0.25) for node in range(1, 390)]
+    links += [(*dice.sample(range(390), 2), dice.random()) for _ in range(600)]
+    points, weights = np.sign(np.random.default_rng(7).normal(size=(400, 8))), np.eye(400)
+    vectors = frame(spark, "id bigint, vector array<float>", list(enumerate(points.tolist())))
+    for one, other, weight in links:
+        weights[[one, other], [other, one]] += weight
+    for _ in range(2):
+        points = weights @ points
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = frame(spark, "id bigint, other bigint, weight double", links)
+    ids, found = zip(*sorted(rows_of(smoothing.smoothed(vectors, table, 8, steps=2))))
+    assert ids == tuple(range(400)) and np.allclose(found, points, atol=1e-5)
